@@ -32,6 +32,8 @@ def cluster(
         k=k,
         maxIter=rounds,
         seed=_SEED,
+        # The block solver fails when there are fewer than k different points.
+        solver="row",
         featuresCol="_vector",
         weightCol="weight",
         predictionCol="cluster",

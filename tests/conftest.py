@@ -43,3 +43,9 @@ def no_broadcast(configure):
     """Take the paths that tables too large to broadcast would take."""
     configure(BROADCAST_SETTING, "-1")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def paths(tmp_path):
+    """Name output paths inside the test's own folder, as keyword arguments for a job."""
+    return lambda *names: {name: str(tmp_path / "written" / name) for name in names}

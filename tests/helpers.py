@@ -1,5 +1,7 @@
 """Building small tables and comparing results."""
 
+import contextlib
+import io
 import math
 import os
 from pathlib import Path
@@ -102,3 +104,10 @@ def assert_matches_sql(result, data_dir, sql):
     columns, expected = run_sql(data_dir, sql)
     assert result.dtypes == columns
     assert_same_rows(result.collect(), expected)
+
+
+def plan_of(result):
+    """The physical plan as text, from the last operator down to the scans."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()

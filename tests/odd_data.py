@@ -13,8 +13,8 @@ BROKEN_LINES = [
     "", "   ", "1,2,3,4", "1,2,34,5", "            ", "u7,3,2021-01-02", ",3,2021-01-02",
     "7,,2021-01-02", "7,4.5,2021-01-02", "7,2147483648,2021-01-02", "7,3,2021-02-30",
     "9223372036854775808,3,2021-01-02", "7,3,2021-1-2", "7,3,2021-01-02 10:00:00", "7,3,0000-01-01",
-    "7 ,3,2021-01-02", "７,3,2021-01-02", "7;3;2021-01-02", "7,3,2021-01-02,", "17:",
-    '"7",3,2021-01-02', "7\x7f,3,2021-01-02", "🎬🎬🎬🎬", "7,3,2021-01-02 ", "+,3,2021-01-02",
+    "7\u00a0,3,2021-01-02", "７,3,2021-01-02", "7;3;2021-01-02", "7,3,2021-01-02,", "17:",
+    '"7",3,2021-01-02', "7\x7f,3,2021-01-02", "🎬🎬🎬🎬", "7,3,2021-01-02\u2028", "+,3,2021-01-02",
 ]
 
 USERS = [*range(5, 110), 1000, 10_000, -3, 2**40, 2**63 - 1]
