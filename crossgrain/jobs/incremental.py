@@ -14,7 +14,7 @@ from crossgrain.operators.lookup import Lookup
 from crossgrain.plans.parsing import FILE_LINE, accepted, parse_file_lines, rejected
 from crossgrain.sources import storage
 from crossgrain.sources.deliveries import Delivery, in_subfolder, open_delivery
-from crossgrain.sources.scratch import cached, checkpoint, measure
+from crossgrain.sources.scratch import checkpoint, measure
 from crossgrain.sources.tables import RATINGS, Schema, read_output
 
 LOAD: Schema = {"load_date": "date", "load_no": "int"}
@@ -28,7 +28,7 @@ def load_new_files(
     output: str,
     quarantine: str,
     ledger: str,
-    days_per_pass: int = 7,
+    days_per_pass: int = 31,
 ) -> DataFrame:
     """Append the rating files that have not been loaded yet, oldest arrival day first.
 
@@ -44,10 +44,10 @@ def load_new_files(
     for start in range(0, len(days), days_per_pass):
         first, last = days[start], days[start : start + days_per_pass][-1]
         due = pending.where(F.col("load_date").between(first, last))
-        lines = Lookup(due, ["file_path"]).attach(delivery.lines((first, last)))
-        with cached(parse_file_lines(lines)) as parsed:
-            _write_loads(accepted(parsed, RATINGS | LOAD), output)
-            _write_loads(rejected(parsed, [*FILE_LINE, *LOAD]), quarantine)
+        lines = Lookup(due, ["file_path"], stored=True).attach(delivery.lines((first, last)))
+        parsed = parse_file_lines(lines)
+        _write_loads(accepted(parsed, RATINGS | LOAD), output)
+        _write_loads(rejected(parsed, [*FILE_LINE, *LOAD]), quarantine)
         _write_loads(due.hint("rebalance", "load_date"), ledger)
     return _history(read_output(spark, ledger, LEDGER), read_output(spark, output, RATINGS | LOAD))
 

@@ -2,6 +2,9 @@
 
 ``files`` is a folder of per-movie rating files; ``lines`` and ``titles`` are text files or
 folders of them. Each may also be a ``.parquet`` table of such text. Outputs replace earlier ones.
+
+Table and quarantine each get their own pass over the text. That is faster than caching the
+parsed lines, and needs no room on the executors.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +13,6 @@ from pyspark.sql import functions as F
 from crossgrain.plans import parsing, quality
 from crossgrain.plans.parsing import FILE_LINE, accepted, rejected
 from crossgrain.sources.deliveries import open_delivery
-from crossgrain.sources.scratch import cached
 from crossgrain.sources.sinks import write_lines, write_table
 from crossgrain.sources.storage import check_paths
 from crossgrain.sources.tables import RATINGS, TEXT_LINES, read_lines, read_ratings
@@ -25,17 +27,17 @@ def consolidate_files(spark: SparkSession, *, files: str, output: str) -> DataFr
 def load_files(spark: SparkSession, *, files: str, output: str, quarantine: str) -> DataFrame:
     """Load per-movie rating files into a ratings table, setting unreadable lines aside."""
     check_paths(spark, reads=[files], replaces=[output, quarantine])
-    with cached(parsing.parse_file_lines(open_delivery(spark, files).lines())) as parsed:
-        write_table(rejected(parsed, FILE_LINE), quarantine)
-        return write_table(accepted(parsed, RATINGS), output)
+    parsed = parsing.parse_file_lines(open_delivery(spark, files).lines())
+    write_table(rejected(parsed, FILE_LINE), quarantine)
+    return write_table(accepted(parsed, RATINGS), output)
 
 
 def load_lines(spark: SparkSession, *, lines: str, output: str, quarantine: str) -> DataFrame:
     """Load consolidated rating text into a ratings table, setting unreadable lines aside."""
     check_paths(spark, reads=[lines], replaces=[output, quarantine])
-    with cached(parsing.parse_rating_lines(read_lines(spark, lines))) as parsed:
-        write_table(rejected(parsed, TEXT_LINES), quarantine)
-        return write_table(accepted(parsed, RATINGS), output)
+    parsed = parsing.parse_rating_lines(read_lines(spark, lines))
+    write_table(rejected(parsed, TEXT_LINES), quarantine)
+    return write_table(accepted(parsed, RATINGS), output)
 
 
 def load_titles(spark: SparkSession, *, titles: str, output: str, quarantine: str) -> DataFrame:

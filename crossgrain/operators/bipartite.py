@@ -3,11 +3,12 @@
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.salting import SALT, HotKeys
 from crossgrain.session import shuffle_partitions
-from crossgrain.sources.scratch import cached
+from crossgrain.sources.scratch import cached, checkpoint
 
 
 class BipartiteGraph(ExitStack):
@@ -25,6 +26,7 @@ class BipartiteGraph(ExitStack):
         self._source = edges
         self._major = major
         self._minor = minor
+        self._minor_is_small: bool | None = None
         self._layouts: dict[str, tuple[HotKeys, DataFrame]] = {}
 
     @property
@@ -38,11 +40,16 @@ class BipartiteGraph(ExitStack):
         return self._join_in_place(values, self._major)
 
     def from_minor(self, values: DataFrame) -> DataFrame:
-        """The edges, each with the values of its minor node."""
-        lookup = Lookup(values, [self._minor])
-        if lookup.is_small:
-            return lookup.attach(self.edges)
-        return self._join_in_place(lookup.table, self._minor)
+        """The edges, each with the values of its minor node.
+
+        Every round must pass values of the same size, which is measured in the first.
+        """
+        values = checkpoint(values)
+        if self._minor_is_small is None:
+            self._minor_is_small = Lookup(values, [self._minor], stored=True).is_small
+        if self._minor_is_small:
+            return self.edges.join(F.broadcast(values), self._minor)
+        return self._join_in_place(values, self._minor)
 
     def _join_in_place(self, values: DataFrame, node: str) -> DataFrame:
         hot, edges = self._layout(node)

@@ -1,10 +1,11 @@
 """Joining a large, skewed fact table to a table of keys of unknown size."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, IntegralType, StringType
 
 from crossgrain.operators.salting import SALT, HotKeys
 from crossgrain.sources.scratch import checkpoint, measure
@@ -12,34 +13,53 @@ from crossgrain.sources.scratch import checkpoint, measure
 BROADCAST_SETTING = "spark.crossgrain.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+# Up to this many ids are written into a filter.
+FILTER_IDS = 256
+
 _WORD_BYTES = 8
 
 
 class Lookup:
-    """A table with one row per key, or a few, to be joined to facts on non-null keys.
+    """A table with one row per key, or a few, to be joined to facts.
+
+    The size of the table, proven or measured, decides how:
 
-    The table is broadcast only when its size is known to be within
-    ``spark.crossgrain.broadcastBytes``. Otherwise both sides are shuffled, with the hot keys
-    of the facts salted.
+    * A few ids become a filter, with which a Parquet scan skips row groups and pages.
+    * A table within ``spark.crossgrain.broadcastBytes`` is broadcast.
+    * A larger one is shuffled along with the facts, whose hot keys are salted.
 
     Args:
         table: columns of scalars, strings or arrays of numbers.
         on: the key columns.
         max_rows: a bound that the caller can prove, such as the k of a top-k list. If it
             settles the size, the table stays lazy; otherwise it is checkpointed and measured.
+        stored: the table is cheap to read again, so it is measured without a checkpoint.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str], max_rows: int | None = None):
+    def __init__(
+        self, table: DataFrame, on: Sequence[str], max_rows: int | None = None, stored: bool = False
+    ):
         self.on = list(on)
         limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         fixed_bytes = _WORD_BYTES * (len(table.columns) + 1)
         varying = _varying_bytes(table)
         if max_rows is not None and not varying and max_rows * fixed_bytes <= limit:
-            self.table, self.is_small = table, True
+            self.table, self.max_rows, self.is_small = table, max_rows, True
         else:
-            self.table = checkpoint(table)
-            size = measure(self.table, bytes=F.sum(sum(varying, F.lit(fixed_bytes))))
-            self.is_small = (size.bytes or 0) <= limit
+            self.table = table if stored else checkpoint(table)
+            row_bytes = sum(varying, F.lit(fixed_bytes))
+            size = measure(self.table, rows=F.count("*"), bytes=F.sum(row_bytes))
+            self.max_rows, self.is_small = size.rows, (size.bytes or 0) <= limit
+
+    @cached_property
+    def few_ids(self) -> list[int] | None:
+        """The keys, if they are single integers and at most ``FILTER_IDS`` of them."""
+        key, *more = (self.table.schema[name].dataType for name in self.on)
+        if more or not isinstance(key, IntegralType):
+            return None
+        if not self.is_small or self.max_rows > FILTER_IDS:
+            return None
+        return sorted({row[0] for row in self.table.select(self.on).collect()} - {None})
 
     def attach(self, facts: DataFrame, how: str = "inner", skewed: bool = True) -> DataFrame:
         """Join ``facts`` to the table; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
@@ -56,12 +76,24 @@ class Lookup:
 
     def matching(self, facts: DataFrame, skewed: bool = True) -> DataFrame:
         """The facts whose key is in the table."""
+        if self.few_ids is not None:
+            return facts.where(F.col(self.on[0]).isin(self.few_ids))
         return self.attach(facts, "semi", skewed).select(facts.columns)
 
     def missing(self, facts: DataFrame, skewed: bool = True) -> DataFrame:
         """The facts whose key is not in the table."""
+        if self.few_ids is not None:
+            key = F.col(self.on[0])
+            return facts.where(key.isNull() | ~key.isin(self.few_ids))
         return self.attach(facts, "anti", skewed).select(facts.columns)
 
+    def narrow(self, facts: DataFrame) -> DataFrame:
+        """The matching facts if that takes no shuffle, else all of them.
+
+        For facts that are aggregated by key next, after which they are cheaper to join.
+        """
+        return self.matching(facts) if self.is_small else facts
+
 
 def _varying_bytes(table: DataFrame) -> list[Column]:
     sizes = []

@@ -58,7 +58,8 @@ def with_position(frame: DataFrame, order: Order, by: Sequence[str] = ()) -> Dat
     sizes = ranges.groupBy(keys).agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
     last_position = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_range"))
     shifts = sizes.select(*keys, (last_position - F.col("_last_id")).alias("_shift"))
-    shifted = Lookup(shifts, keys).attach(ranges, skewed=False)
+    one_per_range = None if by else shuffle_partitions(frame.sparkSession)
+    shifted = Lookup(shifts, keys, one_per_range).attach(ranges, skewed=False)
     return shifted.select(*frame.columns, (F.col("_id") + F.col("_shift")).alias("position"))
 
 

@@ -1,12 +1,17 @@
 """Set operators that Spark has no single method for."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossgrain.operators.lookup import Lookup
 
+# Up to this many required items get a flag each, so that one aggregation decides.
+_FLAGGED_ITEMS = 32
+
 
 def divide(
     facts: DataFrame,
@@ -31,28 +36,35 @@ def divide(
         max_required: a bound on the rows of ``required``, if one is known.
     """
     keys = [*(column for column in by if column in facts.columns), item]
-    sizes = required.groupBy(*by).agg(F.count("*").alias("_needed"))
-    lists = required.select(*by, item)
-    lists = lists.join(sizes, list(by)) if by else lists.withColumn("_needed", sizes.scalar())
-    wanted = Lookup(lists, keys, max_required)
+    wanted = Lookup(required.select(*by, item), keys, max_required)
+    rows = wanted.matching(facts.select(*keys, member, measure))
+    if not by and wanted.few_ids is not None and len(wanted.few_ids) <= _FLAGGED_ITEMS:
+        flags = (F.bool_or(F.col(item) == key) for key in wanted.few_ids)
+        has_all = reduce(operator.and_, flags, F.lit(True))
+        covers = F.count("*") >= len(wanted.few_ids) if count_repeats else has_all
+        totals = rows.groupBy(member).agg(
+            F.count("*").alias("rows"), F.avg(measure).alias("mean"), covers.alias("_covers")
+        )
+        return totals.where("_covers").drop("_covers")
 
-    per_item = (
-        wanted.matching(facts.select(*keys, member, measure))
-        .groupBy(*keys, member)
-        .agg(F.count("*").alias("_rows"), F.sum(measure).alias("_sum"))
+    per_item = rows.groupBy(*keys, member).agg(
+        F.count("*").alias("_rows"), F.sum(measure).alias("_sum")
     )
-    covered = F.sum("_rows") if count_repeats else F.count("*")
-    return (
+    totals = (
         wanted.attach(per_item)
         .groupBy(*by, member)
         .agg(
             F.sum("_rows").alias("rows"),
             (F.sum("_sum") / F.sum("_rows")).alias("mean"),
-            (covered >= F.max("_needed")).alias("_covers"),
+            (F.sum("_rows") if count_repeats else F.count("*")).alias("_covered"),
         )
-        .where("_covers")
-        .drop("_covers")
     )
+    sizes = wanted.table.groupBy(*by).agg(F.count("*").alias("_needed"))
+    if by:
+        totals = Lookup(sizes, by, wanted.max_rows).attach(totals)
+    else:
+        totals = totals.withColumn("_needed", sizes.scalar())
+    return totals.where(F.col("_covered") >= F.col("_needed")).select(*by, member, "rows", "mean")
 
 
 def remainder(

@@ -11,6 +11,7 @@ from crossgrain.operators.sets import divide
 from crossgrain.plans.inputs import counted
 from crossgrain.plans.movies import supported_movies, top_movies
 from crossgrain.settings import DEFAULTS, STANDARD_RULES, ReportSettings, Rules
+from crossgrain.sources.scratch import checkpoint
 
 
 def contrarian_order(rules: Rules = STANDARD_RULES) -> list[Column]:
@@ -78,10 +79,10 @@ def top_movie_coverage(
     places they rated from the top without a gap.
     """
     top = top_movies(ratings, movies, ReportSettings(min_raters, max_movie_count))
-    top = top.select("movie_id", "position")
+    top = checkpoint(top.select("movie_id", "position"))
+    listed = Lookup(top, ["movie_id"], max_movie_count, stored=True)
     places = (
-        Lookup(top, ["movie_id"], max_movie_count)
-        .attach(counted(ratings))
+        listed.attach(listed.narrow(counted(ratings)))
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_set("position")).alias("places"))
     )

@@ -52,7 +52,7 @@ def favourite_candidates(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def tie_kinds(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Whether each user's favourite is ``unique``, decided ``by_year`` or ``by_title``."""
-    years = Lookup(catalogue(movies).drop("title"), ["movie_id"])
+    years = Lookup(catalogue(movies).drop("title"), ["movie_id"], stored=True)
     per_year = (
         years.attach(counted(ratings).select(*PAIR, "rating"), "left")
         .groupBy("user_id", "rating", "release_year")

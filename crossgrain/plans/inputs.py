@@ -41,4 +41,4 @@ def catalogue(movies: DataFrame) -> DataFrame:
 
 def with_titles(ratings: DataFrame, movies: DataFrame, how: str = "inner") -> DataFrame:
     """Add title and release year to rating rows, however many of them one movie has."""
-    return Lookup(catalogue(movies), ["movie_id"]).attach(ratings, how)
+    return Lookup(catalogue(movies), ["movie_id"], stored=True).attach(ratings, how)

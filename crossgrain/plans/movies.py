@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crossgrain.functions.aggregates import distinct_lower_bound
 from crossgrain.operators.lookup import Lookup
-from crossgrain.operators.ranking import top_k, with_position
+from crossgrain.operators.ranking import GROUP_LIMIT, top_k, with_position
 from crossgrain.plans.inputs import catalogue, counted, dated
 from crossgrain.settings import DEFAULTS, STANDARD_RULES, ReportSettings, Rules
 from crossgrain.sources.scratch import checkpoint
@@ -20,6 +20,9 @@ RANKING_COLUMNS = ["movie_id", "position", "title", "release_year", "raters", "m
 
 STARS = range(1, 6)
 
+# The places after the M-th that are looked at in case some ahead of them lack raters.
+_SPARE_PLACES = 200
+
 
 def tie_order() -> list[Column]:
     """Among equally good movies: the later one, then the title by code point, then the id."""
@@ -53,14 +56,14 @@ def min_support_movies(ratings: DataFrame, min_raters: int = DEFAULTS.min_raters
 
 
 def supported_movies(
-    ratings: DataFrame, min_raters: int = DEFAULTS.min_raters, by: Sequence[str] = ()
+    ratings: DataFrame, min_raters: int = DEFAULTS.min_raters, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Exactly the movies with at least ``min_raters`` distinct raters, with ``mean_rating``.
 
     Counting the raters of every movie would shuffle the whole table. Too few rows rule a movie
     out and a small bitmap proves it in, so only the movies in between are counted in full.
     """
-    return _settle_doubts(checkpoint(_screen(ratings, min_raters, by)), ratings, min_raters, by)
+    return _settle_doubts(checkpoint(_screen(ratings, min_raters, rules)), ratings, min_raters)
 
 
 def top_movies(
@@ -71,26 +74,33 @@ def top_movies(
 ) -> DataFrame:
     """The M best listed movies with R raters, overall or within each group ``by`` of ratings.
 
-    Returns ``by``, ``movie_id``, ``mean_rating``, ``release_year``, ``title`` and ``position``,
-    checkpointed. When screening already proves the support of all leaders, as it mostly does,
-    the ratings are read once and only per-movie totals are shuffled.
+    Returns ``by``, ``movie_id``, ``mean_rating``, ``release_year``, ``title`` and ``position``.
+    One scan gives per-movie totals. A second counts the raters of the few finalists that are
+    close to R, if there are any, and can skip whatever holds none of them.
     """
+    finalists, at_most = _finalists(ratings, movies, settings, by)
+    qualified = _settle_doubts(finalists, ratings, settings.min_raters, by, at_most)
+    return top_k(qualified, settings.movie_count, ranking_order(settings.rules), by)
 
-    def leaders(contenders: DataFrame) -> DataFrame:
-        return top_k(contenders, settings.movie_count, ranking_order(settings.rules), by)
-
-    screened = _screen(ratings, settings.min_raters, by)
-    listed = checkpoint(screened.join(catalogue(movies), "movie_id"))
-    if settings.rules.support_counts_rows or leaders(listed).where("NOT _proven").isEmpty():
-        return checkpoint(leaders(listed.drop("_proven")))
-    return checkpoint(leaders(_settle_doubts(listed, ratings, settings.min_raters, by)))
 
+def top_movies_with_raters(
+    ratings: DataFrame,
+    movies: DataFrame,
+    settings: ReportSettings = DEFAULTS,
+    per_release_year: bool = False,
+) -> DataFrame:
+    """The top list, or one per release year, with the exact number of ``raters`` of its movies.
 
-def with_raters(shortlist: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Complete a ranked list of movies with the exact number of raters of just these."""
-    listed = Lookup(shortlist, ["movie_id"])
-    raters = movie_support(listed.matching(ratings)).select("movie_id", "raters")
-    return listed.attach(raters, skewed=False).select(RANKING_COLUMNS)
+    The unknown release year is a group like any other.
+    """
+    by = ["release_year"] if per_release_year else []
+    finalists, at_most = _finalists(ratings, movies, settings, by)
+    rows = Lookup(finalists.select("movie_id"), ["movie_id"], at_most, stored=True).narrow(ratings)
+    qualified = finalists.join(movie_support(rows).select("movie_id", "raters"), "movie_id").where(
+        F.col("_proven") | (F.col("raters") >= settings.min_raters)
+    )
+    best = top_k(qualified, settings.movie_count, ranking_order(settings.rules), by)
+    return best.select(RANKING_COLUMNS)
 
 
 def movie_ranking(
@@ -107,21 +117,11 @@ def top_movie_ratings(
 ) -> DataFrame:
     """Every counted row of a top movie, with the movie's title and mean."""
     top = top_movies(ratings, movies, settings).select("movie_id", "title", "mean_rating")
-    rows = Lookup(top, ["movie_id"]).attach(counted(ratings))
+    top = Lookup(top, ["movie_id"])
+    rows = top.attach(top.narrow(counted(ratings)))
     return rows.select(*ratings.columns, "title", "mean_rating")
 
 
-def top_movies_per_release_year(
-    ratings: DataFrame,
-    movies: DataFrame,
-    min_raters: int = DEFAULTS.min_raters,
-    movie_count: int = DEFAULTS.movie_count,
-) -> DataFrame:
-    """The best movies of each release year; the unknown year is a group like any other."""
-    listed = supported_movies(ratings, min_raters).join(catalogue(movies), "movie_id")
-    return with_raters(top_k(listed, movie_count, ranking_order(), ["release_year"]), ratings)
-
-
 def top_movies_by_month(
     ratings: DataFrame,
     movies: DataFrame,
@@ -192,32 +192,61 @@ def rating_spread(ratings: DataFrame, min_raters: int = DEFAULTS.min_raters) ->
     )
 
 
-def _screen(ratings: DataFrame, min_raters: int, by: Sequence[str]) -> DataFrame:
+def _screen(ratings: DataFrame, min_raters: int, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
     """The movies with enough rows; ``_proven`` if they certainly have enough raters too."""
+    rows = F.count("*")
+    support = rows if rules.support_counts_rows else distinct_lower_bound("user_id", min_raters)
     return (
         counted(ratings)
         .groupBy(*by, "movie_id")
         .agg(
             F.avg("rating").alias("mean_rating"),
-            (distinct_lower_bound("user_id", min_raters) >= min_raters).alias("_proven"),
-            (F.count("*") >= min_raters).alias("_possible"),
+            (support >= min_raters).alias("_proven"),
+            (rows >= min_raters).alias("_possible"),
         )
         .where("_possible")
         .drop("_possible")
     )
 
 
+def _finalists(
+    ratings: DataFrame, movies: DataFrame, settings: ReportSettings, by: Sequence[str]
+) -> tuple[DataFrame, int | None]:
+    """The screened, listed movies that may still be top movies, and a bound on their number.
+
+    A movie is out once M proven ones rank ahead of it. That is nearly always settled within the
+    first places; if it is not, all movies stay in.
+    """
+    rating_groups = [column for column in by if column in ratings.columns]
+    screened = _screen(ratings, settings.min_raters, settings.rules, rating_groups)
+    contenders = screened.join(catalogue(movies), "movie_id")
+    places = settings.movie_count + _SPARE_PLACES
+    if places <= GROUP_LIMIT:
+        ahead = Window.partitionBy(*by).orderBy("position")
+        proven_ahead = F.count_if("_proven").over(ahead.rowsBetween(Window.unboundedPreceding, -1))
+        leaders = checkpoint(
+            top_k(contenders, places, ranking_order(settings.rules), by)
+            .withColumn("_open", proven_ahead < settings.movie_count)
+            .where("_open")
+        )
+        if leaders.where(F.col("position") == places).isEmpty():
+            return leaders.select(contenders.columns), None if by else places
+    return checkpoint(contenders), None
+
+
 def _settle_doubts(
-    screened: DataFrame, ratings: DataFrame, min_raters: int, by: Sequence[str]
+    screened: DataFrame,
+    ratings: DataFrame,
+    min_raters: int,
+    by: Sequence[str] = (),
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Keep the proven movies, and those others whose exact count of raters is enough."""
     keys = [*by, "movie_id"]
-    doubtful = screened.where("NOT _proven").select(keys)
-    doubts = doubtful.count()
-    if not doubts:
+    doubtful = Lookup(screened.where("NOT _proven").select(keys), keys, max_rows, stored=True)
+    if doubtful.max_rows == 0:
         return screened.drop("_proven")
-    recounted = movie_support(Lookup(doubtful, keys, doubts).matching(ratings), by)
-    too_few = recounted.where(F.col("raters") < min_raters)
+    too_few = movie_support(doubtful.narrow(ratings), by).where(F.col("raters") < min_raters)
     return screened.join(too_few, keys, "anti").drop("_proven")
 
 

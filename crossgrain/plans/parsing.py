@@ -40,32 +40,33 @@ def consolidated_lines(file_lines: DataFrame) -> DataFrame:
 
 def parse_file_lines(file_lines: DataFrame) -> DataFrame:
     """Parse the ``user,rating,date`` lines below the headers of a delivery."""
-    typed = _with_rating_fields(file_lines.where(F.col("line_no") > 1))
+    data_lines = file_lines.where(F.col("line_no") > 1)
+    typed = _with_fields(data_lines, 4, **_rating_fields(), has_extra=_field(3).isNotNull())
     reason = _first_fault(
         short=_is_short(),
         bad_header=F.isnull("movie_id"),
         **_rating_faults(),
-        extra_fields=F.size("fields") > 3,
+        extra_fields=F.col("has_extra"),
     )
-    return typed.withColumn("reason", reason).drop("fields", "movie_key")
+    return typed.withColumn("reason", reason).drop("has_extra", "movie_key")
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Parse consolidated ``user,rating,date,movie`` lines; further fields are ignored."""
-    typed = _with_rating_fields(lines).withColumn("movie_id", integer_field(_field(3), "bigint"))
+    typed = _with_fields(lines, 5, **_rating_fields(), movie_id=integer_field(_field(3), "bigint"))
     reason = _first_fault(**_rating_faults(), bad_movie=F.isnull("movie_id"))
-    return typed.withColumn("reason", reason).drop("fields")
+    return typed.withColumn("reason", reason)
 
 
 def parse_title_lines(lines: DataFrame) -> DataFrame:
     """Parse ``movie,year,title`` lines; the title keeps its commas and quotes."""
     is_unknown = text_field(_field(1)) == UNKNOWN_YEAR_TEXT
-    year = F.when(is_unknown, UNKNOWN_YEAR).otherwise(integer_field(_field(1), "int"))
-    typed = lines.withColumn("fields", F.split("line_text", ",", 3)).select(
-        "line_text",
-        integer_field(_field(0), "bigint").alias("movie_id"),
-        year.alias("release_year"),
-        text_field(_field(2)).alias("title"),
+    typed = _with_fields(
+        lines,
+        3,
+        movie_id=integer_field(_field(0), "bigint"),
+        release_year=F.when(is_unknown, UNKNOWN_YEAR).otherwise(integer_field(_field(1), "int")),
+        title=text_field(_field(2)),
     )
     reason = _first_fault(
         bad_movie=F.isnull("movie_id"),
@@ -98,17 +99,26 @@ def _is_short() -> Column:
 
 
 def _field(index: int) -> Column:
-    return F.get("fields", index)
+    return F.get("_fields", index)
 
 
-def _with_rating_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", F.split("line_text", ",", 5)).withColumns(
-        {
-            "user_id": integer_field(_field(0), "bigint"),
-            "rating": integer_field(_field(1), "int"),
-            "review_date": date_field(_field(2)),
-        }
-    )
+def _with_fields(lines: DataFrame, pieces: int, **readers: Column) -> DataFrame:
+    """Split each line into at most so many pieces and add the columns read from them.
+
+    The columns come out of a one-row generator. Filters are pushed through a projection, where
+    each would parse the line all over again, but not through a generator.
+    """
+    fields = F.struct(*(reader.alias(name) for name, reader in readers.items()))
+    split = lines.withColumn("_fields", F.split("line_text", ",", pieces))
+    return split.select(*lines.columns, F.inline(F.array(fields)))
+
+
+def _rating_fields() -> dict[str, Column]:
+    return {
+        "user_id": integer_field(_field(0), "bigint"),
+        "rating": integer_field(_field(1), "int"),
+        "review_date": date_field(_field(2)),
+    }
 
 
 def _rating_faults() -> dict[str, Column]:

@@ -27,8 +27,8 @@ def contrarian_report(
 ) -> DataFrame:
     """The favourite movie of each contrarian, overall or within each group ``by`` of ratings.
 
-    The ratings are scanned three times (movie totals, rows of the top movies, rows of the
-    contrarians) and never shuffled as a whole.
+    The ratings are never shuffled as a whole. One full scan gives the movies' totals; the later
+    ones ask for a few ids (finalists close to R, top movies, contrarians) and skip what they can.
     """
     users = contrarians(ratings, movies, settings, by)
     rows = ratings_of(ratings, users, None if by else settings.user_count, by)
@@ -93,8 +93,9 @@ def ranking_remainders(
     ratings: DataFrame, movies: DataFrame, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
     """The ranked movies and users that missed the cut, marking those that lost only a tie."""
-    ranked = checkpoint(_qualified_movies(ratings, settings).join(catalogue(movies), "movie_id"))
-    top = checkpoint(top_k(ranked, settings.movie_count, ranking_order(settings.rules)))
+    supported = supported_movies(ratings, settings.min_raters, settings.rules)
+    ranked = checkpoint(supported.join(catalogue(movies), "movie_id"))
+    top = top_k(ranked, settings.movie_count, ranking_order(settings.rules))
     pool = checkpoint(users_rating_all(ratings, top, settings))
     picked = pick_contrarians(pool, settings)
 
@@ -115,7 +116,7 @@ def report_funnel(
     ratings: DataFrame, movies: DataFrame, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
     """How many rows, movies or users are left at each ``stage`` of the report."""
-    supported = checkpoint(_qualified_movies(ratings, settings))
+    supported = checkpoint(supported_movies(ratings, settings.min_raters, settings.rules))
     ranked = supported.join(catalogue(movies), "movie_id")
     top = checkpoint(top_k(ranked, settings.movie_count, ranking_order(settings.rules)))
     pool = checkpoint(users_rating_all(ratings, top, settings))
@@ -170,10 +171,3 @@ def rule_differences(
         F.col("legacy.title").alias("legacy_title"),
         F.col("standard.title").alias("standard_title"),
     )
-
-
-def _qualified_movies(ratings: DataFrame, settings: ReportSettings) -> DataFrame:
-    if not settings.rules.support_counts_rows:
-        return supported_movies(ratings, settings.min_raters)
-    enough_rows = movie_support(ratings).where(F.col("rating_rows") >= settings.min_raters)
-    return enough_rows.select("movie_id", "mean_rating")

@@ -26,8 +26,7 @@ def top_movies(
     spark: SparkSession, data_dir: str, *, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
     """The M best-rated movies among those with R raters."""
-    ratings, movies = store(spark, data_dir)
-    return plans.with_raters(plans.top_movies(ratings, movies, settings), ratings)
+    return plans.top_movies_with_raters(*store(spark, data_dir), settings)
 
 
 def top_movie_ratings(
@@ -45,7 +44,8 @@ def top_movies_per_release_year(
     movie_count: int = DEFAULTS.movie_count,
 ) -> DataFrame:
     """The best-rated movies of each release year."""
-    return plans.top_movies_per_release_year(*store(spark, data_dir), min_raters, movie_count)
+    settings = ReportSettings(min_raters, movie_count)
+    return plans.top_movies_with_raters(*store(spark, data_dir), settings, per_release_year=True)
 
 
 def top_movies_by_month(

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# JVM options for a local session, in which batch throughput counts and pauses don't.
+THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the recommended settings; every job also runs on a session without them."""
@@ -12,6 +15,10 @@ def session_builder() -> SparkSession.Builder:
         # Deliveries are many small files; the default of 4 MiB packs only 32 into a task.
         .config("spark.sql.files.openCostInBytes", "256k")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Iterative jobs run the same stages again and again; keep their compiled code.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Recording the call site of every column expression takes a dozen calls to the JVM.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 

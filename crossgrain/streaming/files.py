@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossgrain.plans.parsing import FILE_LINE, accepted, parse_file_lines, rejected
 from crossgrain.sources.deliveries import open_delivery
-from crossgrain.sources.scratch import cached
 from crossgrain.sources.storage import check_paths
 from crossgrain.sources.tables import RATINGS, Schema, read_output
 from crossgrain.streaming.runner import CATCH_UP, StreamOptions, append_batch, run_batches
@@ -24,9 +23,9 @@ def stream_files(
     delivery = open_delivery(spark, files)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_file_lines(delivery.lines_of_batch(batch))) as parsed:
-            append_batch(accepted(parsed, TRACED_RATINGS), f"{output}/ratings", batch_id)
-            append_batch(rejected(parsed, FILE_LINE), f"{output}/quarantine", batch_id)
+        parsed = parse_file_lines(delivery.lines_of_batch(batch))
+        append_batch(accepted(parsed, TRACED_RATINGS), f"{output}/ratings", batch_id)
+        append_batch(rejected(parsed, FILE_LINE), f"{output}/quarantine", batch_id)
 
     run_batches(delivery.arrivals(options.files_per_batch), load, output, options)
     return read_output(spark, f"{output}/ratings", TRACED_RATINGS)

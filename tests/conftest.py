@@ -2,8 +2,8 @@
 
 import pytest
 
-from crossgrain.operators.lookup import BROADCAST_SETTING
-from crossgrain.session import session_builder
+from crossgrain.session import THROUGHPUT_JVM, session_builder
+from tests.helpers import NO_BROADCAST
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +13,8 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Many short queries on little data: quick compilation pays, optimised code does not.
+        .config("spark.driver.extraJavaOptions", f"{THROUGHPUT_JVM} -XX:TieredStopAtLevel=1")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -41,8 +43,8 @@ def configure(spark):
 @pytest.fixture
 def no_broadcast(configure):
     """Take the paths that tables too large to broadcast would take."""
-    configure(BROADCAST_SETTING, "-1")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for key, value in NO_BROADCAST.items():
+        configure(key, value)
 
 
 @pytest.fixture

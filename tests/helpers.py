@@ -10,8 +10,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from crossgrain.operators.lookup import BROADCAST_SETTING
 from crossgrain.sources import tables
 
+NO_BROADCAST = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 SCHEMAS = {
     "ratings": tables.RATINGS,
     "movies": tables.MOVIES,

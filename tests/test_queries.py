@@ -2,11 +2,19 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from crossgrain.queries import QUERIES
-from tests.helpers import assert_matches_sql, sample_folder, write_data_folder
+from tests.helpers import (
+    NO_BROADCAST,
+    assert_same_rows,
+    run_sql,
+    sample_folder,
+    write_data_folder,
+)
 from tests.odd_data import odd_tables
 
 
@@ -20,15 +28,40 @@ def sql_of(name):
 EXACT = [name for name in QUERIES if sql_of(name)]
 INEXACT = [name for name in QUERIES if not sql_of(name)]
 
+# The odd rows also take the paths of tables that are too large to broadcast.
+SETTINGS = {"sample": {}, "odd": NO_BROADCAST, "empty": {}}
+
 
 @pytest.fixture(scope="module")
-def odd_folder(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+def folders(tmp_path_factory):
+    return {
+        "sample": sample_folder("sf0.01"),
+        "odd": write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1)),
+        "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"))
+def outcomes(request, spark, folders):
+    """The columns and rows of each selected case, as futures.
+
+    A small query spends most of its time being planned on one thread, so a few run at once.
+    """
+
+    def run(data, name):
+        session = spark.newSession()
+        for key, value in SETTINGS[data].items():
+            session.conf.set(key, value)
+        result = QUERIES[name](session, folders[data])
+        return result.dtypes, result.collect()
+
+    # The first stream would do this, but two at once would race for it.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(item.callspec.params["data"], item.callspec.params["name"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 def test_only_sketches_and_learned_models_lack_sql():
@@ -42,21 +75,16 @@ def test_only_sketches_and_learned_models_lack_sql():
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_sample_data(spark, name):
-    folder = sample_folder("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, sql_of(name))
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_odd_rows_without_broadcasts(spark, odd_folder, no_broadcast, name):
-    assert_matches_sql(QUERIES[name](spark, odd_folder), odd_folder, sql_of(name))
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(QUERIES[name](spark, empty_folder), empty_folder, sql_of(name))
+@pytest.mark.parametrize("data", SETTINGS)
+def test_result_equals_its_sql(outcomes, folders, data, name):
+    expected_columns, expected_rows = run_sql(folders[data], sql_of(name))
+    columns, rows = outcomes[data, name].result()
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
 @pytest.mark.parametrize("name", INEXACT)
-def test_nothing_is_estimated_from_empty_tables(spark, empty_folder, name):
-    assert QUERIES[name](spark, empty_folder).collect() == []
+@pytest.mark.parametrize("data", ["empty"])
+def test_nothing_is_estimated_from_empty_tables(outcomes, data, name):
+    _, rows = outcomes[data, name].result()
+    assert rows == []
