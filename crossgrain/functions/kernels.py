@@ -24,39 +24,30 @@ def solve_ridge(sums: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, np
 
 
 def sparse_overlaps(
-    members: np.ndarray, items: np.ndarray, on_right: np.ndarray | None, min_common: int
+    members: np.ndarray, items: np.ndarray, on_right: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Multiply two blocks of a sparse 0/1 matrix, given as its (member, item) entries.
 
     ``items`` are numbered from 0, and ``on_right`` tells the two blocks apart; without it the
     one block is multiplied by itself. Returns two items and their number of common members,
-    once for each pair that has at least ``min_common``.
+    once for each pair that has any.
     """
     sides = np.zeros(len(items), dtype=bool) if on_right is None else on_right
     order = np.lexsort((items, sides, members))
     items, sides = items[order], sides[order]
     _, owner, lengths = np.unique(members[order], return_inverse=True, return_counts=True)
+    # An entry's partners are the last rows of its member: all after it, or all on the right.
     stop = np.cumsum(lengths)[owner]
     if on_right is None:
         partners = stop - np.arange(len(items)) - 1
     else:
         partners = np.bincount(owner[sides], minlength=len(lengths))[owner] * ~sides
+    partner_rows = np.arange(partners.sum()) + np.repeat(stop - np.cumsum(partners), partners)
 
-    # One member alone cannot make a pair qualify, so the costliest is only looked up.
     width = items.max() + 1
-    of_costliest = np.zeros(width, dtype=bool)
-    if min_common > 1:
-        costliest = owner == np.bincount(owner, weights=partners).argmax()
-        of_costliest[items[costliest]] = True
-        partners[costliest] = 0
-
-    partner_rows = np.arange(partners.sum()) + np.repeat(stop - np.cumsum(partners), partners)
     cells = np.repeat(items * width, partners) + items[partner_rows]
     cells, common = np.unique(cells, return_counts=True)
-    left, right = np.divmod(cells, width)
-    common += of_costliest[left] & of_costliest[right]
-    enough = common >= min_common
-    return left[enough], right[enough], common[enough]
+    return *np.divmod(cells, width), common
 
 
 def best_per_item(items: np.ndarray, others: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:

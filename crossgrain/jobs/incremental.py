@@ -5,9 +5,11 @@ A load is the not yet loaded files of one arrival day. It has its own partition,
 ``load_no`` rises when more files turn up for a day that was loaded before. The ledger is written
 last and is the commit. A load that stopped short of it gets the same partition again and
 replaces whatever it left there.
+
+The ledger also holds each file's movie and rows, so no run reads the ratings of earlier loads.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossgrain.operators.lookup import Lookup
@@ -18,7 +20,8 @@ from crossgrain.sources.scratch import checkpoint, measure
 from crossgrain.sources.tables import RATINGS, Schema, read_output
 
 LOAD: Schema = {"load_date": "date", "load_no": "int"}
-LEDGER: Schema = {"file_path": "string"} | LOAD
+LOADED_RATINGS: Schema = RATINGS | {"file_path": "string"} | LOAD
+LEDGER: Schema = {"file_path": "string", "movie_id": "bigint", "rows_loaded": "bigint"} | LOAD
 
 
 def load_new_files(
@@ -40,16 +43,18 @@ def load_new_files(
     storage.check_paths(spark, reads=[files], extends=[output, quarantine, ledger])
     delivery = open_delivery(spark, files)
     pending = checkpoint(_pending_files(delivery, read_output(spark, ledger, LEDGER)))
-    days = sorted(measure(pending, days=F.collect_set("load_date")).days)
-    for start in range(0, len(days), days_per_pass):
-        first, last = days[start], days[start : start + days_per_pass][-1]
-        due = pending.where(F.col("load_date").between(first, last))
-        lines = Lookup(due, ["file_path"], stored=True).attach(delivery.lines((first, last)))
+    loads = sorted(measure(pending, loads=F.collect_set(F.struct(*LOAD))).loads)
+    for start in range(0, len(loads), days_per_pass):
+        due_loads = loads[start : start + days_per_pass]
+        days = due_loads[0].load_date, due_loads[-1].load_date
+        due = pending.where(F.col("load_date").between(*days))
+        lines = Lookup(due, ["file_path"], stored=True).attach(delivery.lines(days))
         parsed = parse_file_lines(lines)
-        _write_loads(accepted(parsed, RATINGS | LOAD), output)
+        _write_loads(accepted(parsed, LOADED_RATINGS), output)
         _write_loads(rejected(parsed, [*FILE_LINE, *LOAD]), quarantine)
-        _write_loads(due.hint("rebalance", "load_date"), ledger)
-    return _history(read_output(spark, ledger, LEDGER), read_output(spark, output, RATINGS | LOAD))
+        entries = due.join(_rows_per_file(spark, output, due_loads), "file_path", "left")
+        _write_loads(entries.fillna({"rows_loaded": 0}).hint("rebalance", "load_date"), ledger)
+    return _history(read_output(spark, ledger, LEDGER))
 
 
 def _pending_files(delivery: Delivery, loaded: DataFrame) -> DataFrame:
@@ -64,19 +69,27 @@ def _pending_files(delivery: Delivery, loaded: DataFrame) -> DataFrame:
     return numbered.withColumn("load_no", F.coalesce("load_no", F.lit(0)) + 1)
 
 
-def _history(loaded: DataFrame, ratings: DataFrame) -> DataFrame:
-    per_movie = ratings.groupBy("movie_id", "load_date").agg(F.count("*").alias("rows"))
-    is_debut = F.col("load_date") == F.min("load_date").over(Window.partitionBy("movie_id"))
-    added = (
-        per_movie.withColumn("is_debut", is_debut)
+def _rows_per_file(spark: SparkSession, output: str, loads: list[Row]) -> DataFrame:
+    """What the given loads really put into the table."""
+    folders = [f"{output}/load_date={day}/load_no={number}" for day, number in loads]
+    written = [folder for folder in folders if storage.exists(spark, folder)]
+    ratings = spark.read.schema("file_path string, movie_id bigint").parquet(*written)
+    return ratings.groupBy("file_path", "movie_id").agg(F.count("*").alias("rows_loaded"))
+
+
+def _history(ledger: DataFrame) -> DataFrame:
+    debuts = (
+        ledger.where(F.isnotnull("movie_id"))
+        .groupBy("movie_id")
+        .agg(F.min("load_date").alias("load_date"))
         .groupBy("load_date")
-        .agg(F.sum("rows").alias("rows_loaded"), F.count_if("is_debut").alias("new_movies"))
+        .agg(F.count("*").alias("new_movies"))
     )
     days_so_far = Window.orderBy("load_date")
     return (
-        loaded.groupBy("load_date")
-        .agg(F.count("*").alias("files"))
-        .join(added, "load_date", "left")
+        ledger.groupBy("load_date")
+        .agg(F.count("*").alias("files"), F.sum("rows_loaded").alias("rows_loaded"))
+        .join(debuts, "load_date", "left")
         .fillna(0)
         .withColumn("total_rows", F.sum("rows_loaded").over(days_so_far))
         .withColumn("total_movies", F.sum("new_movies").over(days_so_far))

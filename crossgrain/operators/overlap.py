@@ -4,8 +4,10 @@ Joining memberships to themselves would shuffle a row for every pair of items of
 and a member of all sets would put a quadratic load on one task. Here items are hashed into
 blocks instead, and each pair of blocks is a tile that one task multiplies in memory:
 
+* Neighbours need two common members, so one member alone never makes a pair. The heaviest is
+  not multiplied at all; its items are marked, and a pair of marked items counts one more.
 * The number of blocks follows from the measured work, so a tile's share of it is bounded, and
-  a heavy member is spread over all tiles.
+  any other heavy member is spread over all tiles.
 * A tile that a hot item makes heavier than the rest is divided further, by member.
 * An undivided tile has final counts and gives up only each item's best k.
 
@@ -13,6 +15,7 @@ No member and no candidate is left out.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +26,13 @@ from crossgrain.functions.kernels import best_per_item, sparse_overlaps
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import top_k
 from crossgrain.session import shuffle_partitions
-from crossgrain.sources.scratch import checkpoint
+from crossgrain.sources.scratch import checkpoint, measure
 
 # The multiplications planned per tile; a task needs about 40 bytes of memory for each.
 TILE_WORK = 4_000_000
 
-_OVERLAP_COLUMNS = ["item", "other", "total", "common"]
+_TILE = ["left_block", "right_block", "shards", "shard"]
+_OVERLAP = ["item", "other", "total", "marked", "multiplied"]
 
 
 def most_similar_sets(
@@ -45,30 +49,18 @@ def most_similar_sets(
     lower ``other``.
     """
     memberships = checkpoint(memberships)
-    sizes = memberships.groupBy("item").agg(F.count("*").alias("size"))
-    entries = Lookup(sizes.where(F.col("size") >= min_size), ["item"]).attach(memberships)
-
-    def multiply(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        left_block, right_block, shards, _ = (part.as_py() for part in key)
-        ids, first_row, items = np.unique(tile["item"], return_index=True, return_inverse=True)
-        size = tile["size"].to_numpy()[first_row]
-        on_right = None if left_block == right_block else tile["block"].to_numpy() == right_block
-        left, right, common = sparse_overlaps(
-            tile["member"].to_numpy(), items, on_right, min_common if shards == 1 else 1
-        )
-        item, other, common = np.r_[left, right], np.r_[right, left], np.r_[common, common]
-        total = size[item] + size[other]
-        overlaps = pa.table([ids[item], ids[other], total, common], _OVERLAP_COLUMNS)
-        if shards > 1:
-            return overlaps
-        return overlaps.take(best_per_item(item, other, common / (total - common), k))
-
+    heaviest, work = _plan_work(memberships, set_one_aside=min_common > 1)
+    is_heaviest = F.col("member").eqNullSafe(heaviest)
+    sizes = memberships.groupBy("item").agg(
+        F.count("*").alias("size"), F.count_if(is_heaviest).alias("mark")
+    )
+    large = Lookup(sizes.where(F.col("size") >= min_size), ["item"])
     overlaps = (
-        _deal_into_tiles(entries, tile_work)
-        .groupBy("left_block", "right_block", "shards", "shard")
-        .applyInArrow(multiply, ", ".join(f"{name} bigint" for name in _OVERLAP_COLUMNS))
+        _deal_into_tiles(large.attach(memberships.where(~is_heaviest)), work, tile_work)
+        .groupBy(_TILE)
+        .applyInArrow(_multiplier(k, min_common), ", ".join(f"{name} bigint" for name in _OVERLAP))
         .groupBy("item", "other", "total")
-        .agg(F.sum("common").alias("common"))
+        .agg((F.sum("multiplied") + F.max("marked")).alias("common"))
         .where(F.col("common") >= min_common)
         .withColumn("similarity", F.col("common") / (F.col("total") - F.col("common")))
     )
@@ -76,10 +68,19 @@ def most_similar_sets(
     return nearest.select("item", "position", "other", "common", "similarity")
 
 
-def _deal_into_tiles(entries: DataFrame, tile_work: int) -> DataFrame:
+def _plan_work(memberships: DataFrame, set_one_aside: bool) -> tuple[int | None, float]:
+    """The member to set aside, if any, and a bound on the multiplications for all others."""
+    squares = memberships.groupBy("member").agg((F.count("*") ** 2).alias("work"))
+    plan = measure(
+        squares, member=F.max_by("member", "work"), most=F.max("work"), total=F.sum("work")
+    )
+    if plan.member is None or not set_one_aside:
+        return None, plan.total or 0.0
+    return plan.member, plan.total - plan.most
+
+
+def _deal_into_tiles(entries: DataFrame, work: float, tile_work: int) -> DataFrame:
     """Copy each entry to the tiles in which its member has something to multiply it by."""
-    degrees = entries.groupBy("member").agg(F.count("*").alias("degree"))
-    work = degrees.agg(F.sum(F.col("degree") ** 2)).first()[0] or 0.0
     tiles = max(work / tile_work, shuffle_partitions(entries.sparkSession))
     blocks = math.ceil(math.sqrt(tiles))
     entries = entries.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int"))
@@ -105,3 +106,27 @@ def _deal_into_tiles(entries: DataFrame, tile_work: int) -> DataFrame:
         .withColumn("shards", F.ceil(load / (2 * tile_work)))
         .withColumn("shard", F.pmod(F.xxhash64("member"), "shards"))
     )
+
+
+def _multiplier(k: int, min_common: int) -> Callable[..., pa.Table]:
+    """The function that turns the entries of one tile, or of a shard of it, into overlaps."""
+
+    def multiply(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        left_block, right_block, shards, _ = (part.as_py() for part in key)
+        ids, first_row, items = np.unique(tile["item"], return_index=True, return_inverse=True)
+        size, mark = (tile[name].to_numpy()[first_row] for name in ("size", "mark"))
+        on_right = None if left_block == right_block else tile["block"].to_numpy() == right_block
+        left, right, multiplied = sparse_overlaps(tile["member"].to_numpy(), items, on_right)
+        if shards == 1:
+            enough = multiplied + mark[left] * mark[right] >= min_common
+            left, right, multiplied = left[enough], right[enough], multiplied[enough]
+
+        item, other, multiplied = np.r_[left, right], np.r_[right, left], np.tile(multiplied, 2)
+        total, marked = size[item] + size[other], mark[item] * mark[other]
+        overlaps = pa.table([ids[item], ids[other], total, marked, multiplied], _OVERLAP)
+        if shards > 1:
+            return overlaps
+        common = multiplied + marked
+        return overlaps.take(best_per_item(item, other, common / (total - common), k))
+
+    return multiply

@@ -71,36 +71,46 @@ def top_movies(
     movies: DataFrame,
     settings: ReportSettings = DEFAULTS,
     by: Sequence[str] = (),
+    with_raters: bool = False,
 ) -> DataFrame:
-    """The M best listed movies with R raters, overall or within each group ``by`` of ratings.
+    """The M best listed movies with R raters, overall or within each group ``by``.
 
-    Returns ``by``, ``movie_id``, ``mean_rating``, ``release_year``, ``title`` and ``position``.
-    One scan gives per-movie totals. A second counts the raters of the few finalists that are
-    close to R, if there are any, and can skip whatever holds none of them.
+    Returns ``by``, ``movie_id``, ``mean_rating``, ``release_year``, ``title`` and ``position``,
+    and on request the exact number of ``raters``. Groups are columns of either table.
+
+    One scan gives per-movie totals, and from them the finalists: the movies with fewer than M
+    certain to have R raters ahead of them. A second scan counts raters for finalists only. They
+    are sought among the first places, and among all movies only if these leave a list short.
     """
-    finalists, at_most = _finalists(ratings, movies, settings, by)
-    qualified = _settle_doubts(finalists, ratings, settings.min_raters, by, at_most)
-    return top_k(qualified, settings.movie_count, ranking_order(settings.rules), by)
+    count, order, position = settings.movie_count, ranking_order(settings.rules), F.col("position")
+    rating_groups = [column for column in by if column in ratings.columns]
+    screened = _screen(ratings, settings.min_raters, settings.rules, rating_groups)
+    contenders = screened.join(catalogue(movies), "movie_id")
+    confirm = _count_raters if with_raters else _settle_doubts
 
+    def best_of(candidates: DataFrame, max_rows: int | None = None) -> DataFrame:
+        qualified = confirm(candidates, ratings, settings.min_raters, rating_groups, max_rows)
+        return top_k(qualified, count, order, by)
 
-def top_movies_with_raters(
-    ratings: DataFrame,
-    movies: DataFrame,
-    settings: ReportSettings = DEFAULTS,
-    per_release_year: bool = False,
-) -> DataFrame:
-    """The top list, or one per release year, with the exact number of ``raters`` of its movies.
+    def lists_reaching(ranked: DataFrame, place: int) -> DataFrame:
+        return ranked.where(position == place).select(*by, F.lit(True))
 
-    The unknown release year is a group like any other.
-    """
-    by = ["release_year"] if per_release_year else []
-    finalists, at_most = _finalists(ratings, movies, settings, by)
-    rows = Lookup(finalists.select("movie_id"), ["movie_id"], at_most, stored=True).narrow(ratings)
-    qualified = finalists.join(movie_support(rows).select("movie_id", "raters"), "movie_id").where(
-        F.col("_proven") | (F.col("raters") >= settings.min_raters)
-    )
-    best = top_k(qualified, settings.movie_count, ranking_order(settings.rules), by)
-    return best.select(RANKING_COLUMNS)
+    places = count + _SPARE_PLACES
+    if places <= GROUP_LIMIT:
+        ahead = Window.partitionBy(*by).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+        finalists = checkpoint(
+            top_k(contenders, places, order, by)
+            .withColumn("_proven_ahead", F.count_if("_proven").over(ahead))
+            .where(F.col("_proven_ahead") < count)
+        )
+        top = best_of(finalists.select(contenders.columns), None if by else places)
+        cut_off = lists_reaching(finalists, places)
+        if cut_off.isEmpty():
+            return top
+        top = checkpoint(top)
+        if cut_off.subtract(lists_reaching(top, count)).isEmpty():
+            return top
+    return best_of(checkpoint(contenders))
 
 
 def movie_ranking(
@@ -209,31 +219,6 @@ def _screen(ratings: DataFrame, min_raters: int, rules: Rules, by: Sequence[str]
     )
 
 
-def _finalists(
-    ratings: DataFrame, movies: DataFrame, settings: ReportSettings, by: Sequence[str]
-) -> tuple[DataFrame, int | None]:
-    """The screened, listed movies that may still be top movies, and a bound on their number.
-
-    A movie is out once M proven ones rank ahead of it. That is nearly always settled within the
-    first places; if it is not, all movies stay in.
-    """
-    rating_groups = [column for column in by if column in ratings.columns]
-    screened = _screen(ratings, settings.min_raters, settings.rules, rating_groups)
-    contenders = screened.join(catalogue(movies), "movie_id")
-    places = settings.movie_count + _SPARE_PLACES
-    if places <= GROUP_LIMIT:
-        ahead = Window.partitionBy(*by).orderBy("position")
-        proven_ahead = F.count_if("_proven").over(ahead.rowsBetween(Window.unboundedPreceding, -1))
-        leaders = checkpoint(
-            top_k(contenders, places, ranking_order(settings.rules), by)
-            .withColumn("_open", proven_ahead < settings.movie_count)
-            .where("_open")
-        )
-        if leaders.where(F.col("position") == places).isEmpty():
-            return leaders.select(contenders.columns), None if by else places
-    return checkpoint(contenders), None
-
-
 def _settle_doubts(
     screened: DataFrame,
     ratings: DataFrame,
@@ -250,6 +235,16 @@ def _settle_doubts(
     return screened.join(too_few, keys, "anti").drop("_proven")
 
 
+def _count_raters(
+    screened: DataFrame, ratings: DataFrame, min_raters: int, by: Sequence[str], max_rows: int | None
+) -> DataFrame:
+    """Like ``_settle_doubts``, but count the ``raters`` of the proven movies as well."""
+    keys = [*by, "movie_id"]
+    rows = Lookup(screened.select(keys), keys, max_rows, stored=True).narrow(ratings)
+    counts = screened.join(movie_support(rows, by).select(*keys, "raters"), keys)
+    return counts.where(F.col("_proven") | (F.col("raters") >= min_raters)).drop("_proven")
+
+
 def _monthly_changes(ratings: DataFrame) -> DataFrame:
     """What each month adds to each movie: ``rows``, ``stars`` and first-time ``new_raters``."""
     keys = ["movie_id", "month_start"]

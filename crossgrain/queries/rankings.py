@@ -26,7 +26,8 @@ def top_movies(
     spark: SparkSession, data_dir: str, *, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
     """The M best-rated movies among those with R raters."""
-    return plans.top_movies_with_raters(*store(spark, data_dir), settings)
+    top = plans.top_movies(*store(spark, data_dir), settings, with_raters=True)
+    return top.select(plans.RANKING_COLUMNS)
 
 
 def top_movie_ratings(
@@ -43,9 +44,10 @@ def top_movies_per_release_year(
     min_raters: int = DEFAULTS.min_raters,
     movie_count: int = DEFAULTS.movie_count,
 ) -> DataFrame:
-    """The best-rated movies of each release year."""
+    """The best-rated movies of each release year; the unknown year is a group like any other."""
     settings = ReportSettings(min_raters, movie_count)
-    return plans.top_movies_with_raters(*store(spark, data_dir), settings, per_release_year=True)
+    top = plans.top_movies(*store(spark, data_dir), settings, ["release_year"], with_raters=True)
+    return top.select(plans.RANKING_COLUMNS)
 
 
 def top_movies_by_month(

@@ -1,7 +1,11 @@
 """Fixtures shared by all tests."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
+from crossgrain.queries import QUERIES
 from crossgrain.session import THROUGHPUT_JVM, session_builder
 from tests.helpers import NO_BROADCAST
 
@@ -23,6 +27,32 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders):
+    """Columns and rows, as futures, for each ``data`` and query ``name`` that a test asks for.
+
+    A small query spends most of its time being planned on one thread, so a few run at once.
+    """
+
+    def run(data, name):
+        session = spark.newSession()
+        for key, value in folders[data].settings.items():
+            session.conf.set(key, value)
+        result = QUERIES[name](session, folders[data].path)
+        return result.dtypes, result.collect()
+
+    # The first stream would do this, but two at once would race for it.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    cases = [
+        (test.callspec.params["data"], test.callspec.params["name"])
+        for test in request.session.items
+        if test.module is request.module and "outcomes" in test.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -4,6 +4,7 @@ import contextlib
 import io
 import math
 import os
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import duckdb
@@ -35,6 +36,14 @@ _ARROW_TYPES = {
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
+@dataclass
+class DataFolder:
+    """Tables to run queries over, and the session settings to do it with."""
+
+    path: str
+    settings: dict[str, str] = field(default_factory=dict)
+
+
 def sample_folder(scale):
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 

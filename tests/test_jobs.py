@@ -198,6 +198,11 @@ def test_incremental_load_takes_each_file_once(spark, tmp_path, paths):
     history = [(date(2024, 1, 2), 2, 4, 4, 2), (date(2024, 1, 3), 1, 0, 4, 2)]
     assert rows_of(incremental.load_new_files(spark, files=folder, **out)) == history
     assert rows_of(spark.read.parquet(out["output"]).select(*RATINGS)) == LOADED
+    assert rows_of(spark.read.parquet(out["ledger"])) == [
+        ("a.txt", 1, 2, date(2024, 1, 2), 1),
+        ("b.txt", 2, 2, date(2024, 1, 2), 2),
+        ("empty.txt", None, 0, date(2024, 1, 3), 1),
+    ]
 
 
 @pytest.mark.parametrize("stop_before", ["quarantine", "ledger"])

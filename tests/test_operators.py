@@ -7,10 +7,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from crossgrain.operators import ranking
+from crossgrain.operators import ranking, sets
 from crossgrain.operators.bipartite import BipartiteGraph
 from crossgrain.operators.clustering import cluster
-from crossgrain.operators.lookup import BROADCAST_SETTING, Lookup
+from crossgrain.operators.lookup import BROADCAST_SETTING, FILTER_IDS, Lookup
 from crossgrain.operators.overlap import most_similar_sets
 from crossgrain.operators.ranking import first_unseen, top_k, with_position
 from crossgrain.operators.salting import HotKeys
@@ -70,6 +70,28 @@ def test_lookup_with_a_proven_bound_runs_nothing(spark):
     assert Lookup(failing, ["id"], max_rows=3).is_small
 
 
+def test_a_few_ids_reach_the_scan_as_a_filter(spark, tmp_path):
+    rows = [(key,) for key in (None, -(2**63), 1, 2, 2, 3, 2**63 - 1)]
+    spark.createDataFrame(rows, "key long").write.parquet(str(tmp_path / "facts"))
+    facts = spark.read.parquet(str(tmp_path / "facts"))
+    for ids in ([], [None, 2, 2, -(2**63), 99]):
+        table = spark.createDataFrame([(key,) for key in ids], "key long")
+        lookup = Lookup(table, ["key"], max_rows=5)
+        assert rows_of(lookup.matching(facts)) == rows_of(facts.join(table, "key", "semi"))
+        assert rows_of(lookup.missing(facts)) == rows_of(facts.join(table, "key", "anti"))
+    assert "PushedFilters: [In(key" in plan_of(lookup.matching(facts))
+
+
+def test_only_a_short_list_of_integers_is_collected(spark):
+    assert Lookup(spark.range(FILTER_IDS), ["id"]).few_ids == list(range(FILTER_IDS))
+    assert Lookup(spark.range(FILTER_IDS + 1), ["id"]).few_ids is None
+    assert Lookup(spark.range(3).select(F.hex("id").alias("id")), ["id"]).few_ids is None
+
+
+def test_narrowing_never_shuffles(skewed, labels, no_broadcast):
+    assert Lookup(labels, ["key"]).narrow(skewed) is skewed
+
+
 def test_hot_keys_and_hot_copies_are_cut_into_small_pieces(skewed):
     hot = HotKeys(skewed, ["key"])
     pieces = hot.scatter(skewed).groupBy(hot.join_keys).count()
@@ -133,7 +155,9 @@ def test_first_unseen_skips_any_number_of_seen_items(spark, monkeypatch):
     ]
 
 
-def test_divide(spark):
+@pytest.mark.parametrize("flagged_items", [0, 32])
+def test_divide(spark, monkeypatch, flagged_items):
+    monkeypatch.setattr(sets, "_FLAGGED_ITEMS", flagged_items)
     facts = spark.createDataFrame(
         [("ann", 1, 2), ("ann", 2, 4), ("ann", 3, 9), ("bo", 1, 1), ("bo", 1, 2), ("cy", 3, 5)],
         "who string, what int, stars int",
@@ -164,24 +188,26 @@ def test_remainder_marks_lost_ties(spark):
 def test_most_similar_sets_is_exact_with_heavy_members_and_a_hot_item(spark, tile_work, min_common):
     rng = random.Random(11)
     items = [2**40 * rng.choice([1, -1]) + number for number in range(60)]
-    sets = {item: set(rng.sample(range(150), rng.randint(1, 12))) | {-1} for item in items}
-    sets[items[0]] |= set(range(1500))
+    fans = {item: set(rng.sample(range(150), rng.randint(1, 12))) for item in items}
+    fans[items[0]] |= set(range(1500))
+    for item in items[:-8]:
+        fans[item].add(-1)
     for item in items[::2]:
-        sets[item].add(2**62)
+        fans[item].add(2**62)
 
     nearest = defaultdict(list)
-    large = [item for item in items if len(sets[item]) >= 4]
+    large = [item for item in items if len(fans[item]) >= 4]
     for item, other in itertools.permutations(large, 2):
-        common = len(sets[item] & sets[other])
+        common = len(fans[item] & fans[other])
         if common >= min_common:
-            nearest[item].append((other, common, common / len(sets[item] | sets[other])))
+            nearest[item].append((other, common, common / len(fans[item] | fans[other])))
     expected = [
         (item, place, *match)
         for item, matches in nearest.items()
         for place, match in enumerate(sorted(matches, key=lambda m: (-m[2], m[0]))[:3], 1)
     ]
 
-    rows = [(item, member) for item in items for member in sets[item]]
+    rows = [(item, member) for item in items for member in fans[item]]
     memberships = spark.createDataFrame(rows, "item long, member long")
     assert_same_rows(most_similar_sets(memberships, 3, 4, min_common, tile_work).collect(), expected)
 

@@ -2,14 +2,13 @@
 
 import importlib
 import importlib.util
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.java_gateway import ensure_callback_server_started
 
 from crossgrain.queries import QUERIES
 from tests.helpers import (
     NO_BROADCAST,
+    DataFolder,
     assert_same_rows,
     run_sql,
     sample_folder,
@@ -28,42 +27,18 @@ def sql_of(name):
 EXACT = [name for name in QUERIES if sql_of(name)]
 INEXACT = [name for name in QUERIES if not sql_of(name)]
 
-# The odd rows also take the paths of tables that are too large to broadcast.
-SETTINGS = {"sample": {}, "odd": NO_BROADCAST, "empty": {}}
-
 
 @pytest.fixture(scope="module")
 def folders(tmp_path_factory):
+    odd = write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
     return {
-        "sample": sample_folder("sf0.01"),
-        "odd": write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1)),
-        "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
+        "sample": DataFolder(sample_folder("sf0.01")),
+        # The odd rows also take the paths of tables that are too large to broadcast.
+        "odd": DataFolder(odd, NO_BROADCAST),
+        "empty": DataFolder(write_data_folder(tmp_path_factory.mktemp("empty"))),
     }
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark, folders):
-    """The columns and rows of each selected case, as futures.
-
-    A small query spends most of its time being planned on one thread, so a few run at once.
-    """
-
-    def run(data, name):
-        session = spark.newSession()
-        for key, value in SETTINGS[data].items():
-            session.conf.set(key, value)
-        result = QUERIES[name](session, folders[data])
-        return result.dtypes, result.collect()
-
-    # The first stream would do this, but two at once would race for it.
-    ensure_callback_server_started(spark.sparkContext._gateway)
-    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
-    cases = [(item.callspec.params["data"], item.callspec.params["name"]) for item in selected]
-    with ThreadPoolExecutor(4) as pool:
-        yield {case: pool.submit(run, *case) for case in cases}
-        pool.shutdown(cancel_futures=True)
-
-
 def test_only_sketches_and_learned_models_lack_sql():
     assert {name for name in INEXACT if not name.startswith("approx_")} == {
         "predict_ratings",
@@ -75,9 +50,9 @@ def test_only_sketches_and_learned_models_lack_sql():
 
 
 @pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("data", SETTINGS)
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 def test_result_equals_its_sql(outcomes, folders, data, name):
-    expected_columns, expected_rows = run_sql(folders[data], sql_of(name))
+    expected_columns, expected_rows = run_sql(folders[data].path, sql_of(name))
     columns, rows = outcomes[data, name].result()
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)

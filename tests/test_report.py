@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from crossgrain import LEGACY_RULES, ReportSettings, Rules
+from crossgrain.plans import movies as movie_plans
 from crossgrain.plans import report
 from crossgrain.plans.contrarians import contrarians, users_rating_all
 from crossgrain.plans.favourites import favourite_candidates, tie_kinds, user_favourites
@@ -66,6 +67,35 @@ def test_support_is_exact_beyond_what_screening_can_prove(spark):
     assert rows_of(supported_movies(frame(spark, "ratings", rows), 3000)) == [(3000, 3.0)]
 
 
+@pytest.mark.parametrize("with_raters", [False, True])
+@pytest.mark.parametrize("impostors", [1, 6])
+def test_movies_short_of_raters_never_crowd_out_the_rest(spark, monkeypatch, impostors, with_raters):
+    monkeypatch.setattr(movie_plans, "_SPARE_PLACES", 2)
+    rows = [(7, movie, 5, None) for movie in range(10, 10 + impostors)] * 3
+    rows += [(user, movie, 5 - movie, None) for user in range(3) for movie in (1, 2, 3)]
+    listed = frame(spark, "movies", [(movie, 2000 + movie // 3, "T") for movie in range(16)])
+    arguments = frame(spark, "ratings", rows), listed, ReportSettings(3, 2)
+    assert ids(top_movies(*arguments, with_raters=with_raters), "movie_id") == [1, 2]
+
+
+def test_one_short_list_among_many_is_completed(spark, monkeypatch):
+    monkeypatch.setattr(movie_plans, "_SPARE_PLACES", 1)
+    rows = [(7, movie, 5, None) for movie in (1, 2, 3)] * 2
+    rows += [(user, movie, 3, None) for user in (7, 8) for movie in (4, 5)]
+    listed = frame(spark, "movies", [(movie, 2000 + movie // 5, "T") for movie in range(6)])
+    top = top_movies(frame(spark, "ratings", rows), listed, ReportSettings(2, 1), ["release_year"])
+    assert rows_of(top.select("release_year", "movie_id")) == [(2000, 4), (2001, 5)]
+
+
+def test_a_threshold_beyond_proof_is_met_by_counting_the_leaders(spark, monkeypatch):
+    monkeypatch.setattr(movie_plans, "_SPARE_PLACES", 1)
+    sizes = {1: 1099, 2: 1100, 3: 1100}
+    rows = [(user, movie, 6 - movie, None) for movie in sizes for user in range(sizes[movie])] * 2
+    listed = frame(spark, "movies", [(movie, 2000, "T") for movie in sizes])
+    top = top_movies(frame(spark, "ratings", rows), listed, ReportSettings(1100, 1), (), True)
+    assert rows_of(top.select("movie_id", "raters")) == [(2, 1100)]
+
+
 def test_tied_movies_go_by_year_or_by_title(ratings, movies):
     assert ids(top_movies(ratings, movies, SMALL), "movie_id") == [1, 2]
     by_title = top_movies(ratings, movies, under(movie_ties_ignore_year=True))
