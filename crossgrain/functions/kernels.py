@@ -1,8 +1,9 @@
-"""The two steps that built-in functions cannot express, as array code for use inside tasks."""
+"""The few steps that built-in functions cannot express, as array code for use inside tasks."""
 
 import sys
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Send this module along with the tasks, so that executors need not have the package installed.
@@ -23,28 +24,32 @@ def solve_ridge(sums: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, np
     return np.einsum("nij,nj->ni", inverse, sums[:, :size]), np.einsum("nii->ni", inverse)
 
 
+def number_values(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a column, and for each row the index of its value among them."""
+    encoded = column.combine_chunks().dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
 def sparse_overlaps(
-    members: np.ndarray, items: np.ndarray, on_right: np.ndarray | None
+    members: np.ndarray, items: np.ndarray, on_right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Multiply two blocks of a sparse 0/1 matrix, given as its (member, item) entries.
 
-    ``items`` are numbered from 0, and ``on_right`` tells the two blocks apart; without it the
-    one block is multiplied by itself. Returns two items and their number of common members,
-    once for each pair that has any.
+    Members and items are numbered from 0. If no entry is ``on_right``, the one block is
+    multiplied by itself. Returns two items and their number of common members, once for each
+    pair that has any.
     """
-    sides = np.zeros(len(items), dtype=bool) if on_right is None else on_right
-    order = np.lexsort((items, sides, members))
-    items, sides = items[order], sides[order]
-    _, owner, lengths = np.unique(members[order], return_inverse=True, return_counts=True)
-    # An entry's partners are the last rows of its member: all after it, or all on the right.
-    stop = np.cumsum(lengths)[owner]
-    if on_right is None:
-        partners = stop - np.arange(len(items)) - 1
+    width = items.max() + 1
+    runs, items = np.divmod(np.sort((members * 2 + on_right) * width + items), width)
+    members, on_right = np.divmod(runs, 2)
+    # An entry's partners are the last rows of its member: all on the right, or all after it.
+    stop = np.cumsum(np.bincount(members))[members]
+    if on_right.any():
+        partners = np.bincount(members, on_right).astype(np.int64)[members] * (1 - on_right)
     else:
-        partners = np.bincount(owner[sides], minlength=len(lengths))[owner] * ~sides
+        partners = stop - np.arange(len(items)) - 1
     partner_rows = np.arange(partners.sum()) + np.repeat(stop - np.cumsum(partners), partners)
 
-    width = items.max() + 1
     cells = np.repeat(items * width, partners) + items[partner_rows]
     cells, common = np.unique(cells, return_counts=True)
     return *np.divmod(cells, width), common

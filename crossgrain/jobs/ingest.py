@@ -3,8 +3,8 @@
 ``files`` is a folder of per-movie rating files; ``lines`` and ``titles`` are text files or
 folders of them. Each may also be a ``.parquet`` table of such text. Outputs replace earlier ones.
 
-Table and quarantine each get their own pass over the text. That is faster than caching the
-parsed lines, and needs no room on the executors.
+Table and quarantine each get their own pass over the text, so a delivery never has to fit on
+the executors.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crossgrain.operators.bipartite import BipartiteGraph
 from crossgrain.operators.lookup import Lookup
 from crossgrain.plans.inputs import PAIR, counted, likes
-from crossgrain.sources.scratch import checkpoint
+from crossgrain.sources.scratch import checkpoint, stage
 
 
 def bias_adjusted_means(ratings: DataFrame, rounds: int = 10, damping: float = 5) -> DataFrame:
@@ -65,7 +65,7 @@ def taste_walk(
     """
     _check_rounds(rounds)
     starts = Lookup(seeds.select("user_id", F.lit(1.0).alias("start")), ["user_id"])
-    edges = starts.attach(checkpoint(likes(ratings)), "left").fillna({"start": 0.0})
+    edges = starts.attach(stage(likes(ratings)), "left").fillna({"start": 0.0})
     start, degree = F.max("start"), F.count("*")
     to_user = (F.sum("to_movie") / degree).alias("to_user")
     to_movie = (((1 - restart) * F.sum("to_user") + restart * start) / degree).alias("to_movie")

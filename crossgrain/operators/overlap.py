@@ -22,16 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossgrain.functions.kernels import best_per_item, sparse_overlaps
+from crossgrain.functions.kernels import best_per_item, number_values, sparse_overlaps
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import top_k
 from crossgrain.session import shuffle_partitions
-from crossgrain.sources.scratch import checkpoint, measure
+from crossgrain.sources.scratch import measure, stage
 
 # The multiplications planned per tile; a task needs about 40 bytes of memory for each.
 TILE_WORK = 4_000_000
 
-_TILE = ["left_block", "right_block", "shards", "shard"]
 _OVERLAP = ["item", "other", "total", "marked", "multiplied"]
 
 
@@ -48,7 +47,7 @@ def most_similar_sets(
     Returns ``item``, ``position``, ``other``, ``common`` and ``similarity``; ties go to the
     lower ``other``.
     """
-    memberships = checkpoint(memberships)
+    memberships = stage(memberships)
     heaviest, work = _plan_work(memberships, set_one_aside=min_common > 1)
     is_heaviest = F.col("member").eqNullSafe(heaviest)
     sizes = memberships.groupBy("item").agg(
@@ -57,7 +56,7 @@ def most_similar_sets(
     large = Lookup(sizes.where(F.col("size") >= min_size), ["item"])
     overlaps = (
         _deal_into_tiles(large.attach(memberships.where(~is_heaviest)), work, tile_work)
-        .groupBy(_TILE)
+        .groupBy("tile")
         .applyInArrow(_multiplier(k, min_common), ", ".join(f"{name} bigint" for name in _OVERLAP))
         .groupBy("item", "other", "total")
         .agg((F.sum("multiplied") + F.max("marked")).alias("common"))
@@ -80,19 +79,25 @@ def _plan_work(memberships: DataFrame, set_one_aside: bool) -> tuple[int | None,
 
 
 def _deal_into_tiles(entries: DataFrame, work: float, tile_work: int) -> DataFrame:
-    """Copy each entry to the tiles in which its member has something to multiply it by."""
+    """Copy each entry to the tiles in which its member has something to multiply it by.
+
+    ``tile`` numbers the undivided tiles from 0 up, and the shards of the others from -1 down.
+    """
     tiles = max(work / tile_work, shuffle_partitions(entries.sparkSession))
     blocks = math.ceil(math.sqrt(tiles))
-    entries = entries.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int"))
+    block = F.pmod(F.xxhash64("item"), F.lit(blocks))
+    left, right = F.least(block, "partner"), F.greatest(block, "partner")
 
-    block_rows = dict(entries.groupBy("block").count().collect())
+    block_rows = dict(entries.groupBy(block).count().collect())
     rows = sum(block_rows.values()) or 1
-    shares = F.lit([block_rows.get(block, 0) / rows for block in range(blocks)])
-    left, right = F.col("left_block"), F.col("right_block")
+    shares = F.lit([block_rows.get(number, 0) / rows for number in range(blocks)])
     load = shares[left] * (shares[right] * work + F.when(left == right, rows).otherwise(0))
+    shards = F.ceil(load / (2 * tile_work))
+    whole = left * blocks + right
+    shard = -1 - whole - F.pmod(F.xxhash64("member"), shards) * blocks**2
 
     reach = entries.groupBy("member").agg(
-        F.collect_set("block").alias("blocks"), F.count("*").alias("degree")
+        F.collect_set(block).alias("blocks"), F.count("*").alias("degree")
     )
     return (
         Lookup(reach.where(F.col("degree") > 1).drop("degree"), ["member"])
@@ -100,33 +105,31 @@ def _deal_into_tiles(entries: DataFrame, work: float, tile_work: int) -> DataFra
         .withColumn("partner", F.explode("blocks"))
         .select(
             *entries.columns,
-            F.least("block", "partner").alias("left_block"),
-            F.greatest("block", "partner").alias("right_block"),
+            (block > F.col("partner")).alias("on_right"),
+            F.when(shards > 1, shard).otherwise(whole).alias("tile"),
         )
-        .withColumn("shards", F.ceil(load / (2 * tile_work)))
-        .withColumn("shard", F.pmod(F.xxhash64("member"), "shards"))
     )
 
 
 def _multiplier(k: int, min_common: int) -> Callable[..., pa.Table]:
     """The function that turns the entries of one tile, or of a shard of it, into overlaps."""
 
-    def multiply(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        left_block, right_block, shards, _ = (part.as_py() for part in key)
-        ids, first_row, items = np.unique(tile["item"], return_index=True, return_inverse=True)
-        size, mark = (tile[name].to_numpy()[first_row] for name in ("size", "mark"))
-        on_right = None if left_block == right_block else tile["block"].to_numpy() == right_block
-        left, right, multiplied = sparse_overlaps(tile["member"].to_numpy(), items, on_right)
-        if shards == 1:
+    def multiply(key: tuple[pa.Scalar], tile: pa.Table) -> pa.Table:
+        is_whole = key[0].as_py() >= 0
+        (ids, items), (_, members) = number_values(tile["item"]), number_values(tile["member"])
+        size, mark = np.empty((2, len(ids)), dtype=np.int64)
+        size[items], mark[items] = tile["size"].to_numpy(), tile["mark"].to_numpy()
+        left, right, multiplied = sparse_overlaps(members, items, tile["on_right"].to_numpy())
+        if is_whole:
             enough = multiplied + mark[left] * mark[right] >= min_common
             left, right, multiplied = left[enough], right[enough], multiplied[enough]
 
         item, other, multiplied = np.r_[left, right], np.r_[right, left], np.tile(multiplied, 2)
         total, marked = size[item] + size[other], mark[item] * mark[other]
         overlaps = pa.table([ids[item], ids[other], total, marked, multiplied], _OVERLAP)
-        if shards > 1:
+        if not is_whole:
             return overlaps
         common = multiplied + marked
-        return overlaps.take(best_per_item(item, other, common / (total - common), k))
+        return overlaps.take(best_per_item(item, ids[other], common / (total - common), k))
 
     return multiply

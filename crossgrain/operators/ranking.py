@@ -17,8 +17,10 @@ Order = Sequence[Column | str]
 
 # Up to this k, Spark cuts every group to k rows in each input partition before it shuffles.
 GROUP_LIMIT = 1000
-# Up to this k, one task may merge the first k rows of every partition.
+# Up to this k, Spark keeps a partition's first k rows in memory instead of sorting it.
 GLOBAL_LIMIT = 10_000
+# One task may merge this many rows out of the first k of every partition.
+MERGE_LIMIT = 5_000_000
 
 _PAGE_PLACES = 4096
 
@@ -28,7 +30,8 @@ def top_k(frame: DataFrame, k: int, order: Order, by: Sequence[str] = ()) -> Dat
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     position = F.col("position")
-    if k > (GROUP_LIMIT if by else GLOBAL_LIMIT):
+    to_merge = k * shuffle_partitions(frame.sparkSession)
+    if k > (GROUP_LIMIT if by else GLOBAL_LIMIT) or to_merge > MERGE_LIMIT:
         first = with_position(frame, order, by).where(position <= k)
         return first.withColumn("position", position.cast("int"))
     number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
@@ -74,23 +77,39 @@ def first_unseen(
 ) -> DataFrame:
     """For each reader, the first ``k`` items of a ranked list that they have not seen.
 
-    Who has seen n items finds k others within the first k + n places. Reading only that far
-    is exact, and the work grows with readers plus seen items, not with readers times items.
+    Who has seen n items finds k others within the first k + n places. So only the seen items
+    that far up are gathered, page by page of places, and the picks are the places left free.
+    That is exact, and the work grows with readers plus seen items, not with their product.
 
     Args:
         readers: ``reader``, the list they read (``by``) and ``seen_count``, at least their n.
         ranked: ``item`` and its ``position`` in each list, without gaps.
-        seen: distinct pairs of ``reader`` and ``item``.
+        seen: pairs of ``reader`` and ``item``.
     """
+    place, depth = F.col("_place"), F.col("_depth")
     lists = Lookup(ranked.withColumnRenamed("position", "_place"), [*by, "_place"])
-    longest = lists.table.agg(F.max("_place")).scalar()
-    page_end = F.least(F.col("_page") + (_PAGE_PLACES - 1), "_depth")
-    places = (
-        readers.withColumn("_depth", F.least(F.col("seen_count") + k, longest))
-        .withColumn("_page", F.explode(F.sequence(F.lit(1), "_depth", F.lit(_PAGE_PLACES))))
-        .repartition(shuffle_partitions(readers.sparkSession), reader, "_page")
-        .withColumn("_place", F.explode(F.sequence("_page", page_end)))
-        .drop("_depth", "_page", "seen_count")
+    places = Lookup(lists.table.select(*by, item, place), [*by, item], lists.max_rows, stored=True)
+    enough = F.least(F.col("seen_count") + k, F.lit(max(lists.max_rows, 1)))
+    readers = checkpoint(readers.withColumn("_depth", enough).drop("seen_count"))
+    depths = Lookup(readers.select(reader, *by, depth), [reader], stored=True)
+
+    taken = (
+        places.attach(depths.attach(seen.select(reader, item)))
+        .where(place <= depth)
+        .groupBy(reader, (place - (place - 1) % _PAGE_PLACES).alias("_page"))
+        .agg(F.collect_set(place).alias("_taken"))
     )
-    unseen = lists.attach(places).join(seen.select(reader, item), [reader, item], "anti")
-    return top_k(unseen, k, ["_place"], [reader]).drop("_place")
+    page = F.sequence("_page", F.least(F.col("_page") + (_PAGE_PLACES - 1), depth))
+    free = F.slice(F.array_except(page, F.coalesce("_taken", F.array())), 1, k)
+    free_so_far = F.sum(F.size("_free")).over(Window.partitionBy(reader).orderBy("_page"))
+    picks = (
+        readers.withColumn("_page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE_PLACES))))
+        .join(taken, [reader, "_page"], "left")
+        .select(*readers.columns, "_page", free.alias("_free"))
+        .withColumn("_before", free_so_far - F.size("_free"))
+        .select(*readers.columns, "_before", F.posexplode("_free").alias("_index", "_place"))
+        .withColumn("position", (F.col("_before") + F.col("_index") + 1).cast("int"))
+        .where(F.col("position") <= k)
+        .drop("_depth", "_before", "_index")
+    )
+    return lists.attach(picks).drop("_place")

@@ -1,79 +1,86 @@
-"""Studies of the contrarian cohort: what it loves, what to suggest to it, who resembles it."""
+"""Studies of the contrarian cohort: what it loves, what to suggest to it, who resembles it.
 
-from pyspark.sql import DataFrame
+A user loves the movies to which they gave their own highest rating.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import first_unseen, top_k, with_position
 from crossgrain.plans.contrarians import contrarians, ratings_of
+from crossgrain.plans.favourites import best_rows, favourite_candidates
 from crossgrain.plans.inputs import PAIR, catalogue, counted
 from crossgrain.plans.movies import tie_order
 from crossgrain.settings import DEFAULTS, ReportSettings
 from crossgrain.sources.scratch import checkpoint
 
 
-def contrarian_ratings(
-    ratings: DataFrame, movies: DataFrame, settings: ReportSettings = DEFAULTS
-) -> DataFrame:
-    """All counted rows of the contrarians, checkpointed: the ``cohort`` of the studies below."""
-    users = contrarians(ratings, movies, settings)
-    return checkpoint(ratings_of(ratings, users, settings.user_count))
-
+class Cohort:
+    """The contrarians with all their ratings, found once for any number of studies."""
 
-def loved_movies(cohort: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The listed movies that a member loves, with the cohort's mean beside everyone's."""
-    own = cohort.groupBy("movie_id").agg(F.avg("rating").alias("contrarian_mean"))
-    overall = counted(ratings).groupBy("movie_id").agg(F.avg("rating").alias("overall_mean"))
-    loved = _lovers(cohort, movies).select("movie_id", "title", "release_year", "lovers")
-    return loved.join(own, "movie_id").join(overall, "movie_id")
+    def __init__(self, ratings: DataFrame, movies: DataFrame, settings: ReportSettings = DEFAULTS):
+        self._everyone = counted(ratings)
+        self._movies = movies
+        self._max_members = settings.user_count
+        members = contrarians(ratings, movies, settings)
+        self.ratings = checkpoint(ratings_of(ratings, members, self._max_members))
 
+    def favourite_candidates(self) -> DataFrame:
+        """The members' rows for the listed movies they love, before ties are settled."""
+        return favourite_candidates(self.ratings, self._movies, self._max_members)
 
-def suggestions(cohort: DataFrame, movies: DataFrame, count: int = 10) -> DataFrame:
-    """For each member, the movies they haven't rated that most fellow members love."""
-    ranked = with_position(_lovers(cohort, movies), [F.desc("lovers"), *tie_order()])
-    seen = cohort.select(PAIR).distinct()
-    members = seen.groupBy("user_id").agg(F.count("*").alias("seen_count"))
-    picks = first_unseen(members, ranked, seen, count, reader="user_id", item="movie_id")
-    return picks.select("user_id", "position", "movie_id", "title", "lovers")
+    def loved_movies(self) -> DataFrame:
+        """The listed movies that a member loves, with the cohort's mean beside everyone's."""
+        own = self.ratings.groupBy("movie_id").agg(F.avg("rating").alias("contrarian_mean"))
+        overall = self._everyone.groupBy("movie_id").agg(F.avg("rating").alias("overall_mean"))
+        loved = self._lovers().select("movie_id", "title", "release_year", "lovers")
+        return loved.join(own, "movie_id").join(overall, "movie_id")
 
+    def suggestions(self, count: int = 10) -> DataFrame:
+        """For each member, the movies they haven't rated that most fellow members love."""
+        ranked = with_position(self._lovers(), [F.desc("lovers"), *tie_order()])
+        seen = self.ratings.select(PAIR)
+        members = seen.groupBy("user_id").agg(F.count("*").alias("seen_count"))
+        picks = first_unseen(members, ranked, seen, count, reader="user_id", item="movie_id")
+        return picks.select("user_id", "position", "movie_id", "title", "lovers")
 
-def neighbours(
-    cohort: DataFrame, ratings: DataFrame, count: int = 10, min_common: int = 5
-) -> DataFrame:
-    """For each member, the users whose scores differ least over the movies both have rated.
+    def neighbours(self, count: int = 10, min_common: int = 5) -> DataFrame:
+        """For each member, the users whose scores differ least over the movies both have rated.
 
-    A score is a user's highest rating of a movie. Only the cohort's movies are looked at, and
-    a score meets at most one other per member, so the work is linear in the ratings.
-    """
-    own = cohort.groupBy(PAIR).agg(F.max("rating").alias("own_score"))
-    own_scores = Lookup(own, ["movie_id"])
-    others = counted(ratings).select(F.col("user_id").alias("neighbour_id"), "movie_id", "rating")
-    scores = (
-        own_scores.matching(others)
-        .groupBy("neighbour_id", "movie_id")
-        .agg(F.max("rating").alias("score"))
-    )
-    gaps = (
-        own_scores.attach(scores)
-        .where(F.col("user_id") != F.col("neighbour_id"))
-        .groupBy("user_id", "neighbour_id")
-        .agg(
-            F.count("*").alias("common_movies"),
-            F.avg(F.abs(F.col("score").cast("bigint") - F.col("own_score"))).alias("mean_gap"),
+        A score is a user's highest rating of a movie. Only the cohort's movies are looked at,
+        and a score meets at most one other per member, so the work is linear in the ratings.
+        """
+        own = self.ratings.groupBy(PAIR).agg(F.max("rating").alias("own_score"))
+        own_scores = Lookup(own, ["movie_id"])
+        scores = (
+            own_scores.narrow(self._everyone)
+            .groupBy(F.col("user_id").alias("neighbour_id"), "movie_id")
+            .agg(F.max("rating").cast("bigint").alias("score"))
         )
-        .where(F.col("common_movies") >= min_common)
-    )
-    closest = top_k(gaps, count, ["mean_gap", F.desc("common_movies"), "neighbour_id"], ["user_id"])
-    return closest.select("user_id", "position", "neighbour_id", "common_movies", "mean_gap")
-
+        if own_scores.is_small:
+            # Then no neighbour has more scores than fit a broadcast, and they can be gathered.
+            # Most have too few, and the others meet the members without another shuffle.
+            scored = F.count("*").over(Window.partitionBy("neighbour_id"))
+            scores = scores.withColumn("scored", scored).where(F.col("scored") >= min_common)
+        gaps = (
+            own_scores.attach(scores)
+            .where(F.col("user_id") != F.col("neighbour_id"))
+            .groupBy("user_id", "neighbour_id")
+            .agg(
+                F.count("*").alias("common_movies"),
+                F.avg(F.abs(F.col("score") - F.col("own_score"))).alias("mean_gap"),
+            )
+            .where(F.col("common_movies") >= min_common)
+        )
+        order = ["mean_gap", F.desc("common_movies"), "neighbour_id"]
+        closest = top_k(gaps, count, order, ["user_id"])
+        return closest.select("user_id", "position", "neighbour_id", "common_movies", "mean_gap")
 
-def _lovers(cohort: DataFrame, movies: DataFrame) -> DataFrame:
-    """The listed movies that got a member's own highest rating, with the number of ``lovers``."""
-    highest = cohort.groupBy("user_id").agg(F.max("rating").alias("rating"))
-    return (
-        Lookup(highest, ["user_id", "rating"])
-        .matching(cohort)
-        .groupBy("movie_id")
-        .agg(F.count_distinct("user_id").alias("lovers"))
-        .join(catalogue(movies), "movie_id")
-    )
+    def _lovers(self) -> DataFrame:
+        return (
+            best_rows(self.ratings, self._max_members)
+            .groupBy("movie_id")
+            .agg(F.count_distinct("user_id").alias("lovers"))
+            .join(catalogue(self._movies), "movie_id")
+        )

@@ -42,12 +42,18 @@ def cohort_favourites(
     return _latest_candidate(rows, by)
 
 
-def favourite_candidates(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Every candidate row of every user, repeats included."""
+def best_rows(ratings: DataFrame, max_users: int | None = None) -> DataFrame:
+    """The counted rows at their user's highest rating, of at most ``max_users`` users."""
     rows = counted(ratings)
     highest = rows.groupBy("user_id").agg(F.max("rating").alias("rating"))
-    best_rows = Lookup(highest, ["user_id", "rating"]).matching(rows)
-    return with_titles(best_rows, movies).select(FAVOURITE_COLUMNS)
+    return Lookup(highest, ["user_id", "rating"], max_users).matching(rows)
+
+
+def favourite_candidates(
+    ratings: DataFrame, movies: DataFrame, max_users: int | None = None
+) -> DataFrame:
+    """Every candidate row of every user, repeats included."""
+    return with_titles(best_rows(ratings, max_users), movies).select(FAVOURITE_COLUMNS)
 
 
 def tie_kinds(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossgrain.plans import cohort, contrarians, favourites
+from crossgrain.plans import contrarians, favourites
+from crossgrain.plans.cohort import Cohort
 from crossgrain.plans.movies import top_movies
 from crossgrain.queries.folder import store, stored_ratings
 from crossgrain.settings import DEFAULTS, ReportSettings
@@ -41,34 +42,28 @@ def contrarian_favourite_candidates(
     spark: SparkSession, data_dir: str, *, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
     """All movies that got a contrarian's own highest rating, before ties are settled."""
-    ratings, movies = store(spark, data_dir)
-    rows = cohort.contrarian_ratings(ratings, movies, settings)
-    return favourites.favourite_candidates(rows, movies)
+    return Cohort(*store(spark, data_dir), settings).favourite_candidates()
 
 
 def contrarian_loved_movies(
     spark: SparkSession, data_dir: str, *, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
     """The movies that contrarians love, set against everyone's opinion."""
-    ratings, movies = store(spark, data_dir)
-    rows = cohort.contrarian_ratings(ratings, movies, settings)
-    return cohort.loved_movies(rows, ratings, movies)
+    return Cohort(*store(spark, data_dir), settings).loved_movies()
 
 
 def contrarian_suggestions(
     spark: SparkSession, data_dir: str, *, settings: ReportSettings = DEFAULTS, count: int = 10
 ) -> DataFrame:
     """For each contrarian, movies that fellow contrarians love and they haven't rated."""
-    ratings, movies = store(spark, data_dir)
-    return cohort.suggestions(cohort.contrarian_ratings(ratings, movies, settings), movies, count)
+    return Cohort(*store(spark, data_dir), settings).suggestions(count)
 
 
 def contrarian_neighbours(
     spark: SparkSession, data_dir: str, *, settings: ReportSettings = DEFAULTS, count: int = 10
 ) -> DataFrame:
     """For each contrarian, the users whose ratings agree most with theirs."""
-    ratings, movies = store(spark, data_dir)
-    return cohort.neighbours(cohort.contrarian_ratings(ratings, movies, settings), ratings, count)
+    return Cohort(*store(spark, data_dir), settings).neighbours(count)
 
 
 def user_favourites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from crossgrain.functions.fields import header_key, integer_field, lines_of
 from crossgrain.operators.lookup import Lookup
 from crossgrain.session import shuffle_partitions
 from crossgrain.sources import storage, tables
-from crossgrain.sources.scratch import checkpoint
+from crossgrain.sources.scratch import checkpoint, stage
 
 LINE_COLUMNS = ["file_path", "modified_at", "movie_key", "movie_id", "line_no", "line_text"]
 
@@ -195,26 +195,22 @@ def _number_splits(scan: DataFrame) -> DataFrame:
     """Number the lines of files that are read split by split, and give them their header.
 
     Lines get consecutive ids within a split. One summary row per split then tells how many
-    lines come before it, so the lines themselves are never gathered by file.
+    lines come before it, so the lines themselves are never shuffled. They are staged because
+    a second scan may cut the files differently.
     """
     split = ["file_path", "split_start"]
-    lines = checkpoint(
-        scan.select(
-            *split,
-            "modified_at",
-            F.col("value").alias("line_text"),
-            F.monotonically_increasing_id().alias("line_id"),
-        )
-    )
-    summaries = lines.groupBy(split).agg(
-        F.count("*").alias("size"),
-        F.min("line_id").alias("first_id"),
-        F.min_by("line_text", "line_id").alias("first_line"),
-    )
-    so_far = Window.partitionBy("file_path").orderBy("split_start")
-    first_line_no = F.sum("size").over(so_far) - F.col("size") + 1
-    heads = _with_header(summaries, F.first("first_line").over(so_far)).select(
-        *split, "movie_key", "movie_id", (first_line_no - F.col("first_id")).alias("shift")
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    lines = stage(scan.select(*split, "modified_at", F.col("value").alias("line_text"), line_id))
+    summaries = checkpoint(
+        lines.groupBy(split).agg(F.count("*").alias("size"), F.min("line_id").alias("first_id"))
     )
-    numbered = Lookup(heads, split).attach(lines)
+    at_start = F.col("split_start") == 0
+    header_ids = summaries.where(at_start).select(F.col("first_id").alias("line_id"))
+    headers = Lookup(header_ids, ["line_id"]).matching(lines.where(at_start), skewed=False)
+    keys = _with_header(headers, F.col("line_text")).select("file_path", "movie_key", "movie_id")
+
+    lines_so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
+    shift = lines_so_far - F.col("size") + 1 - F.col("first_id")
+    heads = summaries.select(*split, shift.alias("shift")).join(keys, "file_path")
+    numbered = Lookup(heads, split).attach(lines, skewed=False)
     return numbered.withColumn("line_no", F.col("line_id") + F.col("shift")).select(LINE_COLUMNS)

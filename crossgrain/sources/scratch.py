@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from crossgrain.sources.sinks import write_table
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,6 +38,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for frames as large as the ratings.
+
+    A Parquet table takes longer to set up, but it is several times smaller and its readers skip
+    the columns and rows that they don't need.
+    """
+    return write_table(frame, scratch_folder(frame.sparkSession))
+
+
 def measure(frame: DataFrame, **aggregates: Column) -> Row:
     """Evaluate named aggregates over a whole frame, for a decision about the next step."""
     return frame.agg(*(value.alias(name) for name, value in aggregates.items())).collect()[0]
