@@ -5,6 +5,7 @@ name=value per line and # for comments.
 """
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -16,10 +17,9 @@ from pyspark.sql import DataFrame
 from crossgrain.jobs import incremental, ingest, learning, maintenance, reports
 from crossgrain.queries import QUERIES
 from crossgrain.session import session_builder
-from crossgrain.settings import DEFAULTS, LEGACY_RULES, STANDARD_RULES, ReportSettings
+from crossgrain.settings import LEGACY_RULES, Rules
 from crossgrain.sources.storage import check_paths
 from crossgrain.streaming import current, files, totals
-from crossgrain.streaming.runner import CATCH_UP, StreamOptions
 
 Job = Callable[..., DataFrame]
 
@@ -39,8 +39,10 @@ JOBS: dict[str, Job] = {
     "quarantine-files": ingest.quarantine_files,
     "quarantine-lines": ingest.quarantine_lines,
     "deduplicate-ratings": maintenance.deduplicate_ratings,
+    "sort-ratings": maintenance.sort_ratings,
     "merge-titles": maintenance.merge_titles,
     "merge-feed": maintenance.merge_feed,
+    "build-history": maintenance.build_history,
     "reload-movies": maintenance.reload_movies,
     "fit-tastes": learning.fit_tastes,
     "evaluate-tastes": learning.evaluate_tastes,
@@ -72,15 +74,21 @@ _HELP = {
     "min_raters": "R: the raters a movie needs",
     "movie_count": "M: the number of top movies",
     "user_count": "U: the number of contrarians",
+    "rules": "count rows and break ties the older way",
     "count": "the length of each list",
     "days_per_pass": "the arrival days to load with one scan",
     "hold_out_from": "first review date (yyyy-mm-dd) not to learn from",
+    "rank": "the length of a taste vector",
+    "iterations": "how often users and movies are fitted to each other",
+    "bias_penalty": "the pull of each bias towards zero, in ratings",
+    "taste_penalty": "the pull of each taste towards zero, in ratings",
+    "noise": "the variance of ratings that no model explains",
     "late_after_days": "the days after its review within which an event must be received",
     "files_per_batch": "the most input files in one micro-batch",
     "every": "keep watching at this interval, e.g. '1 minute', instead of catching up once",
 }
 _SHORT_FLAGS = {"min_raters": ["-R"], "movie_count": ["-M"], "user_count": ["-U"]}
-_CONVERTERS = {int: int, date: date.fromisoformat}
+_CONVERTERS = {int: int, float: float, date: date.fromisoformat}
 
 
 class _Parser(argparse.ArgumentParser):
@@ -139,20 +147,19 @@ def _inputs(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_flags(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.annotation is ReportSettings:
-        for name in _SHORT_FLAGS:
-            _add_flag(command, name, int, getattr(DEFAULTS, name))
-        command.add_argument(
-            "--legacy-rules", action="store_true", help="count rows and break ties the older way"
-        )
-    elif parameter.annotation is StreamOptions:
-        _add_flag(command, "files_per_batch", int, CATCH_UP.files_per_batch)
-        _add_flag(command, "every", str, None)
+    """One flag for a plain parameter, or one for each field of a group of settings."""
+    if dataclasses.is_dataclass(parameter.annotation):
+        for field in dataclasses.fields(parameter.annotation):
+            _add_flag(command, field.name, field.type, field.default)
     else:
         _add_flag(command, parameter.name, parameter.annotation, parameter.default)
 
 
 def _add_flag(command: argparse.ArgumentParser, name: str, kind: type, default: Any) -> None:
+    if kind is Rules:
+        switch = {"action": "store_const", "const": LEGACY_RULES, "default": default}
+        command.add_argument("--legacy-rules", dest=name, help=_HELP[name], **switch)
+        return
     required = default is inspect.Parameter.empty
     command.add_argument(
         *_SHORT_FLAGS.get(name, []),
@@ -169,9 +176,7 @@ def _flag(name: str) -> str:
 
 
 def _value(parameter: inspect.Parameter, given: argparse.Namespace) -> Any:
-    if parameter.annotation is ReportSettings:
-        rules = LEGACY_RULES if given.legacy_rules else STANDARD_RULES
-        return ReportSettings(given.min_raters, given.movie_count, given.user_count, rules)
-    if parameter.annotation is StreamOptions:
-        return StreamOptions(given.files_per_batch, given.every)
+    if dataclasses.is_dataclass(parameter.annotation):
+        names = (field.name for field in dataclasses.fields(parameter.annotation))
+        return parameter.annotation(**{name: getattr(given, name) for name in names})
     return getattr(given, parameter.name)

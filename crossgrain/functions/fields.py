@@ -34,6 +34,11 @@ def lines_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_LINE), 1)
 
 
+def blocks_of(text: Column, lines: int) -> Column:
+    """A text cut into an array of texts with so many whole lines each; the last may have fewer."""
+    return F.regexp_extract_all(text, F.lit(f"(?:{_LINE}){{1,{lines}}}+"), 0)
+
+
 def header_key(text: Column) -> Column:
     """The first line of a text up to its first colon, untrimmed."""
     return F.regexp_extract(text, _HEADER_KEY, 0)

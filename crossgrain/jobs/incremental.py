@@ -9,14 +9,15 @@ replaces whatever it left there.
 The ledger also holds each file's movie and rows, so no run reads the ratings of earlier loads.
 """
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossgrain.operators.lookup import Lookup
-from crossgrain.plans.parsing import FILE_LINE, accepted, parse_file_lines, rejected
+from crossgrain.plans.parsing import FILE_LINE, divided, parse_file_lines
 from crossgrain.sources import storage
 from crossgrain.sources.deliveries import Delivery, in_subfolder, open_delivery
 from crossgrain.sources.scratch import checkpoint, measure
+from crossgrain.sources.sinks import write_partitions
 from crossgrain.sources.tables import RATINGS, Schema, read_output
 
 LOAD: Schema = {"load_date": "date", "load_no": "int"}
@@ -43,17 +44,17 @@ def load_new_files(
     storage.check_paths(spark, reads=[files], extends=[output, quarantine, ledger])
     delivery = open_delivery(spark, files)
     pending = checkpoint(_pending_files(delivery, read_output(spark, ledger, LEDGER)))
-    loads = sorted(measure(pending, loads=F.collect_set(F.struct(*LOAD))).loads)
-    for start in range(0, len(loads), days_per_pass):
-        due_loads = loads[start : start + days_per_pass]
-        days = due_loads[0].load_date, due_loads[-1].load_date
-        due = pending.where(F.col("load_date").between(*days))
-        lines = Lookup(due, ["file_path"], stored=True).attach(delivery.lines(days))
+    days = sorted(measure(pending, days=F.collect_set("load_date")).days)
+    for start in range(0, len(days), days_per_pass):
+        due_days = days[start : start + days_per_pass]
+        span = due_days[0], due_days[-1]
+        due = pending.where(F.col("load_date").between(*span))
+        lines = Lookup(due, ["file_path"], stored=True).attach(delivery.lines(span))
         parsed = parse_file_lines(lines)
-        _write_loads(accepted(parsed, LOADED_RATINGS), output)
-        _write_loads(rejected(parsed, [*FILE_LINE, *LOAD]), quarantine)
-        entries = due.join(_rows_per_file(spark, output, due_loads), "file_path", "left")
-        _write_loads(entries.fillna({"rows_loaded": 0}).hint("rebalance", "load_date"), ledger)
+        with divided(parsed, LOADED_RATINGS, [*FILE_LINE, *LOAD]) as (ratings, bad_lines):
+            write_partitions(ratings, output, list(LOAD))
+            write_partitions(bad_lines.hint("rebalance", *LOAD), quarantine, list(LOAD))
+            write_partitions(_entries(due, ratings).hint("rebalance", *LOAD), ledger, list(LOAD))
     return _history(read_output(spark, ledger, LEDGER))
 
 
@@ -69,12 +70,10 @@ def _pending_files(delivery: Delivery, loaded: DataFrame) -> DataFrame:
     return numbered.withColumn("load_no", F.coalesce("load_no", F.lit(0)) + 1)
 
 
-def _rows_per_file(spark: SparkSession, output: str, loads: list[Row]) -> DataFrame:
-    """What the given loads really put into the table."""
-    folders = [f"{output}/load_date={day}/load_no={number}" for day, number in loads]
-    written = [folder for folder in folders if storage.exists(spark, folder)]
-    ratings = spark.read.schema("file_path string, movie_id bigint").parquet(*written)
-    return ratings.groupBy("file_path", "movie_id").agg(F.count("*").alias("rows_loaded"))
+def _entries(files: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The ledger's row for each loaded file, also for one that gave no rating."""
+    rows = ratings.groupBy("file_path", "movie_id").agg(F.count("*").alias("rows_loaded"))
+    return files.join(rows, "file_path", "left").fillna({"rows_loaded": 0})
 
 
 def _history(ledger: DataFrame) -> DataFrame:
@@ -95,8 +94,3 @@ def _history(ledger: DataFrame) -> DataFrame:
         .withColumn("total_movies", F.sum("new_movies").over(days_so_far))
         .drop("new_movies")
     )
-
-
-def _write_loads(frame: DataFrame, path: str) -> None:
-    writer = frame.write.option("partitionOverwriteMode", "dynamic").partitionBy(*LOAD)
-    writer.parquet(path, mode="overwrite")

@@ -2,20 +2,23 @@
 
 ``files`` is a folder of per-movie rating files; ``lines`` and ``titles`` are text files or
 folders of them. Each may also be a ``.parquet`` table of such text. Outputs replace earlier ones.
-
-Table and quarantine each get their own pass over the text, so a delivery never has to fit on
-the executors.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossgrain.plans import parsing, quality
-from crossgrain.plans.parsing import FILE_LINE, accepted, rejected
+from crossgrain.plans import intake, parsing
+from crossgrain.plans.parsing import FILE_LINE, accepted, divided, rejected
 from crossgrain.sources.deliveries import open_delivery
 from crossgrain.sources.sinks import write_lines, write_table
 from crossgrain.sources.storage import check_paths
-from crossgrain.sources.tables import RATINGS, TEXT_LINES, read_lines, read_ratings
+from crossgrain.sources.tables import (
+    RATINGS,
+    TEXT_LINES,
+    read_lines,
+    read_rating_lines,
+    read_ratings,
+)
 
 
 def consolidate_files(spark: SparkSession, *, files: str, output: str) -> DataFrame:
@@ -28,16 +31,18 @@ def load_files(spark: SparkSession, *, files: str, output: str, quarantine: str)
     """Load per-movie rating files into a ratings table, setting unreadable lines aside."""
     check_paths(spark, reads=[files], replaces=[output, quarantine])
     parsed = parsing.parse_file_lines(open_delivery(spark, files).lines())
-    write_table(rejected(parsed, FILE_LINE), quarantine)
-    return write_table(accepted(parsed, RATINGS), output)
+    with divided(parsed, RATINGS, FILE_LINE) as (ratings, bad_lines):
+        write_table(bad_lines, quarantine)
+        return write_table(ratings, output)
 
 
 def load_lines(spark: SparkSession, *, lines: str, output: str, quarantine: str) -> DataFrame:
     """Load consolidated rating text into a ratings table, setting unreadable lines aside."""
     check_paths(spark, reads=[lines], replaces=[output, quarantine])
-    parsed = parsing.parse_rating_lines(read_lines(spark, lines))
-    write_table(rejected(parsed, TEXT_LINES), quarantine)
-    return write_table(accepted(parsed, RATINGS), output)
+    parsed = parsing.parse_rating_lines(read_rating_lines(spark, lines))
+    with divided(parsed, RATINGS, TEXT_LINES) as (ratings, bad_lines):
+        write_table(bad_lines, quarantine)
+        return write_table(ratings, output)
 
 
 def load_titles(spark: SparkSession, *, titles: str, output: str, quarantine: str) -> DataFrame:
@@ -58,7 +63,7 @@ def audit_files(spark: SparkSession, *, files: str, output: str) -> DataFrame:
     """Account for every file of a delivery and for what becomes of its lines."""
     check_paths(spark, reads=[files], replaces=[output])
     delivery = open_delivery(spark, files)
-    return write_table(quality.file_audit(delivery.files(), delivery.lines()), output)
+    return write_table(intake.file_audit(delivery.files(), delivery.lines()), output)
 
 
 def quarantine_files(spark: SparkSession, *, files: str, quarantine: str) -> DataFrame:
@@ -74,7 +79,7 @@ def quarantine_lines(spark: SparkSession, *, lines: str, titles: str, quarantine
     bad_ratings, bad_titles = (
         rejected(parsed, TEXT_LINES).withColumn("source", F.lit(source))
         for source, parsed in (
-            ("rating_lines", parsing.parse_rating_lines(read_lines(spark, lines))),
+            ("rating_lines", parsing.parse_rating_lines(read_rating_lines(spark, lines))),
             ("title_lines", parsing.parse_title_lines(read_lines(spark, titles))),
         )
     )

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from crossgrain.models import prediction
-from crossgrain.models.factors import FactorModel, fit_factors
+from crossgrain.models.factors import FACTOR_DEFAULTS, FactorModel, FactorSettings, fit_factors
 from crossgrain.sources.sinks import write_table
 from crossgrain.sources.storage import check_paths
 from crossgrain.sources.tables import read_movies, read_ratings
@@ -14,10 +14,12 @@ from crossgrain.sources.tables import read_movies, read_ratings
 log = logging.getLogger(__name__)
 
 
-def fit_tastes(spark: SparkSession, *, ratings: str, output: str) -> DataFrame:
+def fit_tastes(
+    spark: SparkSession, *, ratings: str, output: str, settings: FactorSettings = FACTOR_DEFAULTS
+) -> DataFrame:
     """Learn and store a bias and a taste vector for every user and movie."""
     check_paths(spark, reads=[ratings], replaces=[output])
-    return write_table(fit_factors(read_ratings(spark, ratings)).to_table(), output)
+    return write_table(fit_factors(read_ratings(spark, ratings), settings).to_table(), output)
 
 
 def evaluate_tastes(
@@ -27,11 +29,13 @@ def evaluate_tastes(
     output: str,
     errors: str,
     hold_out_from: date = prediction.HOLD_OUT_FROM,
+    settings: FactorSettings = FACTOR_DEFAULTS,
 ) -> DataFrame:
     """Predict the later ratings from the earlier ones, and report the error beside a baseline's."""
     check_paths(spark, reads=[ratings], replaces=[output, errors])
     learning, held_out = prediction.split_by_date(read_ratings(spark, ratings), hold_out_from)
-    predictions = write_table(prediction.predict_held_out(fit_factors(learning), held_out), output)
+    model = fit_factors(learning, settings)
+    predictions = write_table(prediction.predict_held_out(model, held_out), output)
     summary = write_table(prediction.prediction_errors(predictions, learning), errors).first()
     log.info("%s held-out ratings: RMSE %s, against %s for movie means", *summary)
     return predictions

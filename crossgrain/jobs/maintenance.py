@@ -7,6 +7,7 @@ of the next run. No input is touched, so a stopped job is simply run again.
 from pyspark.sql import DataFrame, SparkSession
 
 from crossgrain.jobs.ingest import load_files, screen_titles
+from crossgrain.operators.ranking import sort_evenly
 from crossgrain.plans import merging
 from crossgrain.sources import tables
 from crossgrain.sources.scratch import scratch_folder
@@ -20,6 +21,17 @@ def deduplicate_ratings(spark: SparkSession, *, ratings: str, output: str) -> Da
     return write_table(merging.current_ratings(tables.read_ratings(spark, ratings)), output)
 
 
+def sort_ratings(spark: SparkSession, *, ratings: str, output: str) -> DataFrame:
+    """Rewrite a ratings table in order of movie and user, keeping every row and column.
+
+    Loads leave many small files in order of arrival. In a sorted table each task meets few
+    movies, so their totals are all but complete before the shuffle, and a scan for the top
+    movies skips the row groups of all others.
+    """
+    check_paths(spark, reads=[ratings], replaces=[output])
+    return write_table(sort_evenly(spark.read.parquet(ratings), ["movie_id", "user_id"]), output)
+
+
 def merge_titles(
     spark: SparkSession, *, movies: str, titles: str, output: str, quarantine: str
 ) -> DataFrame:
@@ -37,13 +49,20 @@ def merge_feed(
     The merged table keeps each row's event, so that the next merge can compare against it.
     """
     check_paths(spark, reads=[ratings, feed], replaces=[output, quarantine])
-    events = tables.read_table(spark, feed, tables.RATING_EVENTS)
+    events = tables.read_feed(spark, feed)
     write_table(merging.unusable_events(events), quarantine)
     stored = tables.read_merged_ratings(spark, ratings)
     merged = write_table(merging.latest_events(stored.unionByName(events)), output)
     return merging.with_source(merged)
 
 
+def build_history(spark: SparkSession, *, ratings: str, feed: str, output: str) -> DataFrame:
+    """Write when each rating was given and when it was changed, which a merge forgets."""
+    check_paths(spark, reads=[ratings, feed], replaces=[output])
+    events = tables.read_merged_ratings(spark, ratings).unionByName(tables.read_feed(spark, feed))
+    return write_table(merging.rating_history(events), output)
+
+
 def reload_movies(
     spark: SparkSession, *, ratings: str, files: str, output: str, quarantine: str
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crossgrain.jobs.ingest import load_files, load_lines, screen_titles
 from crossgrain.plans import report as plans
 from crossgrain.plans.parsing import rejected
+from crossgrain.session import side_by_side
 from crossgrain.settings import DEFAULTS, ReportSettings
 from crossgrain.sources.scratch import checkpoint, scratch_folder
 from crossgrain.sources.sinks import write_report, write_table
@@ -44,8 +45,11 @@ def report_from_files(
     bad_ratings, bad_titles = f"{quarantine}/ratings", f"{quarantine}/titles"
     replaced = [consolidated, bad_ratings, bad_titles]
     check_paths(spark, reads=[files, titles], replaces=replaced, creates=[output])
-    ratings = load_files(spark, files=files, output=consolidated, quarantine=bad_ratings)
-    movies = checkpoint(screen_titles(spark, titles, bad_titles))
+    ratings, movies = side_by_side(
+        spark,
+        lambda: load_files(spark, files=files, output=consolidated, quarantine=bad_ratings),
+        lambda: checkpoint(screen_titles(spark, titles, bad_titles)),
+    )
     return write_report(plans.contrarian_report(ratings, movies, settings), output)
 
 
@@ -64,8 +68,12 @@ def report_from_lines(
     """
     bad_ratings, bad_titles = f"{quarantine}/ratings", f"{quarantine}/titles"
     check_paths(spark, reads=[lines, titles], replaces=[bad_ratings, bad_titles], creates=[output])
-    ratings = load_lines(spark, lines=lines, output=scratch_folder(spark), quarantine=bad_ratings)
-    movies = checkpoint(screen_titles(spark, titles, bad_titles))
+    typed = scratch_folder(spark)
+    ratings, movies = side_by_side(
+        spark,
+        lambda: load_lines(spark, lines=lines, output=typed, quarantine=bad_ratings),
+        lambda: checkpoint(screen_titles(spark, titles, bad_titles)),
+    )
     return write_report(plans.contrarian_report(ratings, movies, settings), output)
 
 

@@ -1,5 +1,7 @@
 """Telling from a user's other ratings whether they dislike the top movies."""
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 from crossgrain.models.factors import dot
 from crossgrain.operators.lookup import Lookup
 from crossgrain.plans.inputs import counted
-from crossgrain.sources.scratch import checkpoint
+from crossgrain.session import side_by_side
+from crossgrain.sources.scratch import checkpoint, measure
 
 # A user dislikes the top movies if their mean rating of them is at most this.
 DISLIKED_UP_TO = 3
@@ -36,7 +39,8 @@ def predict_dislike(
     habits = _rating_habits(top_ids.missing(counted(ratings)), min_other_rows)
     examples = checkpoint(labels.join(habits, "user_id"))
     fold = F.pmod(F.hash("user_id"), F.lit(folds))
-    log_odds = F.array(*(_fit_log_odds(examples.where(fold != index)) for index in range(folds)))
+    fits = (partial(_fit_log_odds, examples.where(fold != index)) for index in range(folds))
+    log_odds = F.array(*side_by_side(ratings.sparkSession, *fits))
     return examples.select("user_id", "dislikes", (1 / (1 + F.exp(-log_odds[fold]))).alias("score"))
 
 
@@ -53,11 +57,15 @@ def _fit_log_odds(examples: DataFrame) -> Column:
 
 def _rating_habits(ratings: DataFrame, min_rows: int) -> DataFrame:
     """``habits``: how each user's ratings depart from the crowd's."""
-    overall = ratings.agg(F.avg("rating")).first()[0] or 0.0
-    damped_rows = F.count("*") + _DAMPING
-    acclaim = ratings.groupBy("movie_id").agg(
-        (F.sum(F.col("rating") - overall) / damped_rows).alias("acclaim")
+    totals = checkpoint(
+        ratings.groupBy("movie_id").agg(F.count("*").alias("rows"), F.sum("rating").alias("stars"))
     )
+    whole = measure(totals, movies=F.count("*"), mean=F.sum("stars") / F.sum("rows"))
+    overall = whole.mean or 0.0
+    surplus = F.col("stars") - overall * F.col("rows")
+    acclaim = totals.select("movie_id", (surplus / (F.col("rows") + _DAMPING)).alias("acclaim"))
+
+    damped_rows = F.count("*") + _DAMPING
     crowd = F.col("acclaim")
     praise = F.greatest(crowd, F.lit(0.0))
     gap = F.col("rating") - overall - crowd
@@ -71,7 +79,7 @@ def _rating_habits(ratings: DataFrame, min_rows: int) -> DataFrame:
     )
     habits = F.array(leniency, scatter, gap_on_acclaimed, slope, F.log(damped_rows))
     return (
-        Lookup(acclaim, ["movie_id"])
+        Lookup(acclaim, ["movie_id"], whole.movies, stored=True)
         .attach(ratings)
         .groupBy("user_id")
         .agg(habits.alias("habits"), F.count("*").alias("rows"))

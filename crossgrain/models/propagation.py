@@ -1,4 +1,4 @@
-"""Scores that users and movies give each other over repeated rounds."""
+"""Scores that users and movies give each other in turn, over a fixed number of iterations."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from crossgrain.operators.bipartite import BipartiteGraph
 from crossgrain.operators.lookup import Lookup
 from crossgrain.plans.inputs import PAIR, counted, likes
-from crossgrain.sources.scratch import checkpoint, stage
+from crossgrain.sources.scratch import checkpoint, measure, stage
 
 
-def bias_adjusted_means(ratings: DataFrame, rounds: int = 10, damping: float = 5) -> DataFrame:
+def bias_adjusted_means(ratings: DataFrame, iterations: int = 10, damping: float = 5) -> DataFrame:
     """Movie means corrected for harsh or generous raters and for small audiences.
 
     Movie and user biases are fitted in turn, each pulled towards zero as if by ``damping``
     more average ratings. ``adjusted_mean`` is the overall mean plus the movie's bias.
     """
-    with _rating_graph(ratings, rounds) as graph:
-        overall = graph.edges.agg(F.avg("rating")).first()[0] or 0.0
+    with _rating_graph(ratings, iterations) as graph:
+        overall = measure(graph.edges, mean=F.avg("rating")).mean or 0.0
 
         def bias_given(other_bias: str) -> Column:
             return F.sum(F.col("rating") - overall - F.col(other_bias)) / (F.count("*") + damping)
@@ -24,7 +24,7 @@ def bias_adjusted_means(ratings: DataFrame, rounds: int = 10, damping: float = 5
         movie_bias = bias_given("user_bias").alias("movie_bias")
         user_bias = bias_given("movie_bias").alias("user_bias")
         rows = graph.edges.withColumn("user_bias", F.lit(0.0))
-        for _ in range(rounds - 1):
+        for _ in range(iterations - 1):
             movies = rows.groupBy("movie_id").agg(movie_bias)
             rows = graph.from_major(graph.from_minor(movies).groupBy("user_id").agg(user_bias))
         return checkpoint(
@@ -36,7 +36,7 @@ def bias_adjusted_means(ratings: DataFrame, rounds: int = 10, damping: float = 5
         )
 
 
-def consensus_weights(ratings: DataFrame, rounds: int = 10) -> DataFrame:
+def consensus_weights(ratings: DataFrame, iterations: int = 10) -> DataFrame:
     """Each user's ``weight`` in a consensus that discounts those who stray from it.
 
     A movie's consensus is its weighted mean rating, and a user's weight is 1 / (1 + their mean
@@ -46,9 +46,9 @@ def consensus_weights(ratings: DataFrame, rounds: int = 10) -> DataFrame:
     consensus = (F.sum(F.col("weight") * rating) / F.sum("weight")).alias("consensus")
     gap = rating - F.col("consensus")
     weight = (1 / (1 + F.avg(gap * gap))).alias("weight")
-    with _rating_graph(ratings, rounds) as graph:
+    with _rating_graph(ratings, iterations) as graph:
         rows = graph.edges.withColumn("weight", F.lit(1.0))
-        for _ in range(rounds):
+        for _ in range(iterations):
             judged = graph.from_minor(rows.groupBy("movie_id").agg(consensus))
             users = judged.groupBy("user_id").agg(F.count("*").alias("rating_rows"), weight)
             rows = graph.from_major(users)
@@ -56,14 +56,14 @@ def consensus_weights(ratings: DataFrame, rounds: int = 10) -> DataFrame:
 
 
 def taste_walk(
-    ratings: DataFrame, seeds: DataFrame, rounds: int = 10, restart: float = 0.15
+    ratings: DataFrame, seeds: DataFrame, iterations: int = 10, restart: float = 0.15
 ) -> DataFrame:
     """Score movies by a random walk from the ``seeds`` along likes; the scores sum to 1.
 
     Mass flows from users to the movies they like and on to those movies' other fans. In each
-    round the share ``restart`` returns to the seeds (personalised PageRank).
+    iteration the share ``restart`` returns to the seeds (personalised PageRank).
     """
-    _check_rounds(rounds)
+    _check_iterations(iterations)
     starts = Lookup(seeds.select("user_id", F.lit(1.0).alias("start")), ["user_id"])
     edges = starts.attach(stage(likes(ratings)), "left").fillna({"start": 0.0})
     start, degree = F.max("start"), F.count("*")
@@ -71,7 +71,7 @@ def taste_walk(
     to_movie = (((1 - restart) * F.sum("to_user") + restart * start) / degree).alias("to_movie")
     with BipartiteGraph(edges, major="user_id", minor="movie_id") as graph:
         users = graph.edges.groupBy("user_id").agg((start / degree).alias("to_movie"))
-        for _ in range(rounds - 1):
+        for _ in range(iterations - 1):
             movies = graph.from_major(users).groupBy("movie_id").agg(to_user)
             users = graph.from_minor(movies).groupBy("user_id").agg(to_movie)
         masses = graph.from_major(users).groupBy("movie_id").agg(F.sum("to_movie").alias("mass"))
@@ -81,12 +81,12 @@ def taste_walk(
     return reached.select("movie_id", score.alias("score"))
 
 
-def _rating_graph(ratings: DataFrame, rounds: int) -> BipartiteGraph:
-    _check_rounds(rounds)
+def _rating_graph(ratings: DataFrame, iterations: int) -> BipartiteGraph:
+    _check_iterations(iterations)
     edges = counted(ratings).select(*PAIR, "rating")
     return BipartiteGraph(edges, major="user_id", minor="movie_id")
 
 
-def _check_rounds(rounds: int) -> None:
-    if rounds < 1:
-        raise ValueError(f"rounds must be at least 1, not {rounds}")
+def _check_iterations(iterations: int) -> None:
+    if iterations < 1:
+        raise ValueError(f"iterations must be at least 1, not {iterations}")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossgrain.operators.clustering import cluster
-from crossgrain.plans.inputs import counted
-from crossgrain.plans.movies import STARS
+from crossgrain.plans.inputs import STARS, counted
 from crossgrain.sources.scratch import checkpoint
 
 

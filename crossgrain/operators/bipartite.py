@@ -15,10 +15,10 @@ class BipartiteGraph(ExitStack):
     """Edges between a ``major`` side with many nodes and a ``minor`` side with fewer.
 
     The edges are shuffled once, by major node with hot nodes salted, and stay cached until the
-    ``with`` block ends. A round then moves only values per node. Those of the minor side are
-    checkpointed on their way, so lineage never grows past one round and a lost executor costs
-    no more than that. They are broadcast while their measured size allows it; beyond that the
-    edges get a second layout, by minor node.
+    ``with`` block ends. An iteration then moves only values per node. Those of the minor side
+    are checkpointed on their way, so lineage never grows past one iteration and a lost executor
+    costs no more than that. They are broadcast while their measured size allows it; beyond that
+    the edges get a second layout, by minor node.
     """
 
     def __init__(self, edges: DataFrame, major: str, minor: str):
@@ -42,7 +42,7 @@ class BipartiteGraph(ExitStack):
     def from_minor(self, values: DataFrame) -> DataFrame:
         """The edges, each with the values of its minor node.
 
-        Every round must pass values of the same size, which is measured in the first.
+        Every iteration must pass values of the same size, which is measured in the first.
         """
         values = checkpoint(values)
         if self._minor_is_small is None:

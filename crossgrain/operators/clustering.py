@@ -12,7 +12,7 @@ _SEED = 7
 
 
 def cluster(
-    frame: DataFrame, point: Column, k: int, rounds: int = 15
+    frame: DataFrame, point: Column, k: int, iterations: int = 15
 ) -> tuple[DataFrame, list[list[float]]]:
     """Learn up to ``k`` centres and add to each row the index of its nearest as ``cluster``.
 
@@ -30,7 +30,7 @@ def cluster(
         return frame.withColumn("cluster", F.lit(0)), []
     model = KMeans(
         k=k,
-        maxIter=rounds,
+        maxIter=iterations,
         seed=_SEED,
         # The block solver fails when there are fewer than k different points.
         solver="row",

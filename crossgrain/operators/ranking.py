@@ -22,8 +22,6 @@ GLOBAL_LIMIT = 10_000
 # One task may merge this many rows out of the first k of every partition.
 MERGE_LIMIT = 5_000_000
 
-_PAGE_PLACES = 4096
-
 
 def top_k(frame: DataFrame, k: int, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows of the frame, or of each group ``by``, with ``position`` from 1."""
@@ -66,50 +64,10 @@ def with_position(frame: DataFrame, order: Order, by: Sequence[str] = ()) -> Dat
     return shifted.select(*frame.columns, (F.col("_id") + F.col("_shift")).alias("position"))
 
 
-def first_unseen(
-    readers: DataFrame,
-    ranked: DataFrame,
-    seen: DataFrame,
-    k: int,
-    reader: str,
-    item: str,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """For each reader, the first ``k`` items of a ranked list that they have not seen.
-
-    Who has seen n items finds k others within the first k + n places. So only the seen items
-    that far up are gathered, page by page of places, and the picks are the places left free.
-    That is exact, and the work grows with readers plus seen items, not with their product.
-
-    Args:
-        readers: ``reader``, the list they read (``by``) and ``seen_count``, at least their n.
-        ranked: ``item`` and its ``position`` in each list, without gaps.
-        seen: pairs of ``reader`` and ``item``.
+def sort_evenly(frame: DataFrame, order: Order) -> DataFrame:
+    """Sort into even ranges, also where a great many rows tie.
+
+    A plain sort keeps tied rows in one partition. Here they are told apart by where they came from.
     """
-    place, depth = F.col("_place"), F.col("_depth")
-    lists = Lookup(ranked.withColumnRenamed("position", "_place"), [*by, "_place"])
-    places = Lookup(lists.table.select(*by, item, place), [*by, item], lists.max_rows, stored=True)
-    enough = F.least(F.col("seen_count") + k, F.lit(max(lists.max_rows, 1)))
-    readers = checkpoint(readers.withColumn("_depth", enough).drop("seen_count"))
-    depths = Lookup(readers.select(reader, *by, depth), [reader], stored=True)
-
-    taken = (
-        places.attach(depths.attach(seen.select(reader, item)))
-        .where(place <= depth)
-        .groupBy(reader, (place - (place - 1) % _PAGE_PLACES).alias("_page"))
-        .agg(F.collect_set(place).alias("_taken"))
-    )
-    page = F.sequence("_page", F.least(F.col("_page") + (_PAGE_PLACES - 1), depth))
-    free = F.slice(F.array_except(page, F.coalesce("_taken", F.array())), 1, k)
-    free_so_far = F.sum(F.size("_free")).over(Window.partitionBy(reader).orderBy("_page"))
-    picks = (
-        readers.withColumn("_page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE_PLACES))))
-        .join(taken, [reader, "_page"], "left")
-        .select(*readers.columns, "_page", free.alias("_free"))
-        .withColumn("_before", free_so_far - F.size("_free"))
-        .select(*readers.columns, "_before", F.posexplode("_free").alias("_index", "_place"))
-        .withColumn("position", (F.col("_before") + F.col("_index") + 1).cast("int"))
-        .where(F.col("position") <= k)
-        .drop("_depth", "_before", "_index")
-    )
-    return lists.attach(picks).drop("_place")
+    marked = frame.withColumn("_origin", F.spark_partition_id())
+    return marked.orderBy(*order, "_origin").drop("_origin")

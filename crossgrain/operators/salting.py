@@ -6,31 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossgrain.session import shuffle_partitions
-from crossgrain.sources.scratch import checkpoint
+from crossgrain.sources.scratch import checkpoint, measure
 
 SALT = "_salt"
 
+_SLOT = "_slot"
 _PIECES = "_pieces"
+_SLOTS_PER_PARTITION = 32
 _PIECES_PER_PARTITION = 4
 
 
 class HotKeys:
     """The keys of ``facts`` that would overload a task, and the pieces to cut each into.
 
-    A key is cut into pieces of at most a quarter of an even partition. So there are fewer
-    than four hot keys per shuffle partition whatever the data, and their list is always
+    Rows are counted per hash slot of their key, so the search shuffles a few counters however
+    many keys there are. A slot is cut into pieces of at most a quarter of an even partition.
+    Fewer than four slots per shuffle partition can therefore be hot, and their list is always
     small enough to broadcast. Join ``scatter(facts)`` to ``replicate(table)`` on ``join_keys``.
     """
 
     def __init__(self, facts: DataFrame, on: Sequence[str]):
-        self._on = list(on)
-        counts = facts.groupBy(self._on).agg(F.count("*").alias("_rows"))
-        share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-        pieces = F.ceil(share * _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession))
-        hot = counts.select(*self._on, pieces.cast("int").alias(_PIECES)).where(F.col(_PIECES) > 1)
-        self._hot = checkpoint(hot)
-        self._any = self._hot.count() > 0
-        self.join_keys = [*self._on, SALT] if self._any else self._on
+        partitions = shuffle_partitions(facts.sparkSession)
+        # Equal numbers of different types hash differently, so both sides use the facts' types.
+        keys = (F.col(name).try_cast(facts.schema[name].dataType) for name in on)
+        self._slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS_PER_PARTITION * partitions))
+
+        slots = checkpoint(facts.groupBy(self._slot.alias(_SLOT)).agg(F.count("*").alias("rows")))
+        load = measure(slots, total=F.sum("rows"), heaviest=F.max("rows"))
+        piece_rows = max(1, (load.total or 0) // (_PIECES_PER_PARTITION * partitions))
+        pieces = F.ceil(F.col("rows") / piece_rows).cast("int")
+        self._hot = slots.where(pieces > 1).select(_SLOT, pieces.alias(_PIECES))
+        self._any = (load.heaviest or 0) > piece_rows
+        self.join_keys = [*on, SALT] if self._any else list(on)
 
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Give each row one of its key's salts.
@@ -51,4 +58,5 @@ class HotKeys:
         return self._with_pieces(table).withColumn(SALT, salts).drop(_PIECES)
 
     def _with_pieces(self, frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(self._hot), self._on, "left").fillna({_PIECES: 1})
+        slotted = frame.withColumn(_SLOT, self._slot).join(F.broadcast(self._hot), _SLOT, "left")
+        return slotted.drop(_SLOT).fillna({_PIECES: 1})

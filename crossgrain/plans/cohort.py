@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossgrain.operators.lookup import Lookup
-from crossgrain.operators.ranking import first_unseen, top_k, with_position
+from crossgrain.operators.ranking import top_k
+from crossgrain.operators.unseen import first_unseen
 from crossgrain.plans.contrarians import contrarians, ratings_of
 from crossgrain.plans.favourites import best_rows, favourite_candidates
 from crossgrain.plans.inputs import PAIR, catalogue, counted
@@ -39,10 +40,15 @@ class Cohort:
 
     def suggestions(self, count: int = 10) -> DataFrame:
         """For each member, the movies they haven't rated that most fellow members love."""
-        ranked = with_position(self._lovers(), [F.desc("lovers"), *tie_order()])
-        seen = self.ratings.select(PAIR)
-        members = seen.groupBy("user_id").agg(F.count("*").alias("seen_count"))
-        picks = first_unseen(members, ranked, seen, count, reader="user_id", item="movie_id")
+        picks = first_unseen(
+            readers=self.ratings.select("user_id").distinct(),
+            offers=self._lovers(),
+            seen=self.ratings,
+            k=count,
+            order=[F.desc("lovers"), *tie_order()],
+            reader="user_id",
+            item="movie_id",
+        )
         return picks.select("user_id", "position", "movie_id", "title", "lovers")
 
     def neighbours(self, count: int = 10, min_common: int = 5) -> DataFrame:

@@ -9,7 +9,8 @@ from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import top_k
 from crossgrain.operators.sets import divide
 from crossgrain.plans.inputs import counted
-from crossgrain.plans.movies import supported_movies, top_movies
+from crossgrain.plans.movies import top_movies
+from crossgrain.plans.support import supported_movies
 from crossgrain.settings import DEFAULTS, STANDARD_RULES, ReportSettings, Rules
 from crossgrain.sources.scratch import checkpoint
 

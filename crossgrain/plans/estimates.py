@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossgrain.plans.inputs import counted, dated
-from crossgrain.plans.movies import movie_support
+from crossgrain.plans.support import movie_support
 from crossgrain.settings import DEFAULTS
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)

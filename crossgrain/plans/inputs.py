@@ -7,6 +7,8 @@ from crossgrain.operators.lookup import Lookup
 
 # Stands in for an unknown release year, so that such a movie loses every tie on recency.
 UNKNOWN_YEAR = 1000
+# The ratings that users are meant to give.
+STARS = range(1, 6)
 # From this many stars on, a user likes a movie.
 LIKED_FROM = 4
 

@@ -1,11 +1,11 @@
 """Merging new data into stored tables. Every merge is idempotent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import first_per_group
-from crossgrain.plans.inputs import PAIR, catalogue, counted
+from crossgrain.plans.inputs import PAIR, catalogue, counted, dated
 from crossgrain.plans.parsing import flag_nulls, rejected
 
 
@@ -21,8 +21,28 @@ def latest_events(events: DataFrame) -> DataFrame:
     neither, so it loses to an event of its day. The winner keeps these columns. That makes the
     merge associative: batches, their order and their repetition cannot change the outcome.
     """
-    precedence = ("review_date", "received_at", "event_id", "rating")
-    return first_per_group(counted(events), [F.desc(name) for name in precedence], PAIR)
+    return first_per_group(counted(events), _precedence(), PAIR)
+
+
+def rating_history(events: DataFrame) -> DataFrame:
+    """The periods in which a user's rating of a movie stood at one value.
+
+    A period runs from ``valid_from`` up to but not including ``valid_until``, which is null for
+    the rating that still stands. Of one day's rows the same wins as in ``latest_events``, so a
+    window holds at most one row per day. Undated rows have no place in time and are left out.
+    """
+    timeline = Window.partitionBy(*PAIR).orderBy("review_date")
+    return (
+        first_per_group(dated(events), _precedence(), [*PAIR, "review_date"])
+        .withColumn("previous", F.lag("rating").over(timeline))
+        .where(~F.col("rating").eqNullSafe(F.col("previous")))
+        .select(
+            *PAIR,
+            "rating",
+            F.col("review_date").alias("valid_from"),
+            F.lead("review_date").over(timeline).alias("valid_until"),
+        )
+    )
 
 
 def unusable_events(events: DataFrame) -> DataFrame:
@@ -76,3 +96,7 @@ def reload_summary(stored: DataFrame, delivered: DataFrame) -> DataFrame:
             "totals.*",
         )
     )
+
+
+def _precedence() -> list[Column]:
+    return [F.desc(name) for name in ("review_date", "received_at", "event_id", "rating")]

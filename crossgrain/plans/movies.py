@@ -1,4 +1,4 @@
-"""Which movies have enough raters, and how they rank.
+"""How the movies with enough raters rank.
 
 A mean is one division of two exact integers, so means that are equal as fractions are equal as
 doubles and really tie.
@@ -9,17 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossgrain.functions.aggregates import distinct_lower_bound
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import GROUP_LIMIT, top_k, with_position
-from crossgrain.plans.inputs import catalogue, counted, dated
+from crossgrain.plans import support
+from crossgrain.plans.inputs import STARS, catalogue, counted
 from crossgrain.settings import DEFAULTS, STANDARD_RULES, ReportSettings, Rules
 from crossgrain.sources.scratch import checkpoint
 
 RANKING_COLUMNS = ["movie_id", "position", "title", "release_year", "raters", "mean_rating"]
 
-STARS = range(1, 6)
-
 # The places after the M-th that are looked at in case some ahead of them lack raters.
 _SPARE_PLACES = 200
 
@@ -35,37 +33,6 @@ def ranking_order(rules: Rules = STANDARD_RULES) -> list[Column]:
     return [F.desc("mean_rating"), *ties]
 
 
-def movie_support(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``rating_rows``, distinct ``raters`` and ``mean_rating`` of every rated movie."""
-    return (
-        counted(ratings)
-        .groupBy(*by, "movie_id")
-        .agg(
-            F.count("*").alias("rating_rows"),
-            F.count_distinct("user_id").alias("raters"),
-            F.avg("rating").alias("mean_rating"),
-        )
-    )
-
-
-def min_support_movies(ratings: DataFrame, min_raters: int = DEFAULTS.min_raters) -> DataFrame:
-    """The movies with enough rows, marking whether they have enough distinct raters too."""
-    enough = (F.col("raters") >= min_raters).alias("enough_raters")
-    supported = movie_support(ratings).where(F.col("rating_rows") >= min_raters)
-    return supported.select("movie_id", "rating_rows", "raters", enough)
-
-
-def supported_movies(
-    ratings: DataFrame, min_raters: int = DEFAULTS.min_raters, rules: Rules = STANDARD_RULES
-) -> DataFrame:
-    """Exactly the movies with at least ``min_raters`` distinct raters, with ``mean_rating``.
-
-    Counting the raters of every movie would shuffle the whole table. Too few rows rule a movie
-    out and a small bitmap proves it in, so only the movies in between are counted in full.
-    """
-    return _settle_doubts(checkpoint(_screen(ratings, min_raters, rules)), ratings, min_raters)
-
-
 def top_movies(
     ratings: DataFrame,
     movies: DataFrame,
@@ -82,33 +49,25 @@ def top_movies(
     certain to have R raters ahead of them. A second scan counts raters for finalists only. They
     are sought among the first places, and among all movies only if these leave a list short.
     """
-    count, order, position = settings.movie_count, ranking_order(settings.rules), F.col("position")
+    count, order = settings.movie_count, ranking_order(settings.rules)
     rating_groups = [column for column in by if column in ratings.columns]
-    screened = _screen(ratings, settings.min_raters, settings.rules, rating_groups)
+    screened = support.screen(ratings, settings.min_raters, settings.rules, rating_groups)
     contenders = screened.join(catalogue(movies), "movie_id")
-    confirm = _count_raters if with_raters else _settle_doubts
+    confirm = support.count_raters if with_raters else support.settle_doubts
 
     def best_of(candidates: DataFrame, max_rows: int | None = None) -> DataFrame:
         qualified = confirm(candidates, ratings, settings.min_raters, rating_groups, max_rows)
         return top_k(qualified, count, order, by)
 
-    def lists_reaching(ranked: DataFrame, place: int) -> DataFrame:
-        return ranked.where(position == place).select(*by, F.lit(True))
-
     places = count + _SPARE_PLACES
     if places <= GROUP_LIMIT:
-        ahead = Window.partitionBy(*by).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-        finalists = checkpoint(
-            top_k(contenders, places, order, by)
-            .withColumn("_proven_ahead", F.count_if("_proven").over(ahead))
-            .where(F.col("_proven_ahead") < count)
-        )
-        top = best_of(finalists.select(contenders.columns), None if by else places)
-        cut_off = lists_reaching(finalists, places)
+        finalists = checkpoint(_finalists(top_k(contenders, places, order, by), count, by))
+        top = best_of(finalists.drop("position"), None if by else places)
+        cut_off = _lists_reaching(finalists, places, by)
         if cut_off.isEmpty():
             return top
         top = checkpoint(top)
-        if cut_off.subtract(lists_reaching(top, count)).isEmpty():
+        if cut_off.subtract(_lists_reaching(top, count, by)).isEmpty():
             return top
     return best_of(checkpoint(contenders))
 
@@ -117,7 +76,7 @@ def movie_ranking(
     ratings: DataFrame, movies: DataFrame, min_raters: int = DEFAULTS.min_raters
 ) -> DataFrame:
     """Every listed movie with enough raters, numbered from the best."""
-    supported = movie_support(ratings).where(F.col("raters") >= min_raters)
+    supported = support.movie_support(ratings).where(F.col("raters") >= min_raters)
     listed = supported.join(catalogue(movies), "movie_id").drop("rating_rows")
     return with_position(listed, ranking_order()).select(RANKING_COLUMNS)
 
@@ -132,45 +91,42 @@ def top_movie_ratings(
     return rows.select(*ratings.columns, "title", "mean_rating")
 
 
-def top_movies_by_month(
-    ratings: DataFrame,
-    movies: DataFrame,
-    min_raters: int = DEFAULTS.min_raters,
-    movie_count: int = DEFAULTS.movie_count,
+def top_list_margins(
+    ratings: DataFrame, movies: DataFrame, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
-    """The top list at the end of every month with ratings; ``is_new`` marks its new entries.
+    """How few extreme ratings would push each ranked movie out of the top list, or into it.
 
-    Ratings are reduced to monthly changes per movie once; running totals replay them. The
-    windows here hold at most one row per calendar month.
+    For a top movie, ``ratings_needed`` one-star ratings take its mean below that of the first
+    movie outside the list. For any other, as many five-star ratings lift it above the last top
+    movie. It is null where no number would do.
     """
-    changes = checkpoint(_monthly_changes(ratings))
-    months = changes.select("month_start").distinct()
-    calendar = Lookup(
-        months.withColumn("step", F.row_number().over(Window.orderBy("month_start"))),
-        ["month_start"],
+    totals = (
+        counted(ratings)
+        .groupBy("movie_id")
+        .agg(F.struct(F.count("*").alias("rows"), F.sum("rating").alias("stars")).alias("own"))
     )
-    history = Window.partitionBy("movie_id").orderBy("step")
-    last_step = calendar.table.agg(F.max("step")).scalar()
-    standings = (
-        calendar.attach(changes)
-        .select(
-            "movie_id",
-            F.sum("new_raters").over(history).alias("raters"),
-            (F.sum("stars").over(history) / F.sum("rows").over(history)).alias("mean_rating"),
-            F.col("step").alias("since"),
-            (F.lead("step").over(history) - 1).alias("until"),
-        )
-        .where(F.col("raters") >= min_raters)
-        .withColumn("until", F.coalesce("until", last_step))
-        .join(catalogue(movies), "movie_id")
-        .withColumn("step", F.explode(F.sequence("since", "until")))
+    supported = support.supported_movies(ratings, settings.min_raters, settings.rules)
+    listed = supported.join(totals, "movie_id").join(catalogue(movies), "movie_id")
+    ranked = with_position(listed, ranking_order(settings.rules))
+
+    def totals_at(place: int) -> Column:
+        return ranked.where(F.col("position") == place).select("own").scalar()
+
+    is_top = F.col("position") <= settings.movie_count
+    runner_up, last_top = totals_at(settings.movie_count + 1), totals_at(settings.movie_count)
+    rivalries = ranked.withColumn("rival", F.when(is_top, runner_up).otherwise(last_top))
+    # Means are compared by multiplying out, in decimals because the products outgrow 64 bits.
+    stars, rows, rival_stars, rival_rows = (
+        F.col(name).cast("decimal(19, 0)")
+        for name in ("own.stars", "own.rows", "rival.stars", "rival.rows")
     )
-    stayed = F.lag("step").over(history).eqNullSafe(F.col("step") - 1)
-    return (
-        top_k(standings, movie_count, ranking_order(), ["step"])
-        .withColumn("is_new", ~stayed)
-        .join(calendar.table, "step")
-        .select("month_start", "position", "movie_id", "raters", "mean_rating", "is_new")
+    gap = F.abs(stars * rival_rows - rival_stars * rows)
+    gain_per_rating = F.when(is_top, rival_stars - min(STARS) * rival_rows).otherwise(
+        max(STARS) * rival_rows - rival_stars
+    )
+    needed = F.when(gain_per_rating > 0, F.call_function("div", gap, gain_per_rating) + 1)
+    return rivalries.withColumns({"is_top": is_top, "ratings_needed": needed}).select(
+        "movie_id", "position", "title", "mean_rating", "is_top", "ratings_needed"
     )
 
 
@@ -189,7 +145,7 @@ def rating_spread(ratings: DataFrame, min_raters: int = DEFAULTS.min_raters) ->
         return F.sum(F.when(condition, rows).otherwise(0))
 
     return (
-        histogram.join(supported_movies(ratings, min_raters), "movie_id")
+        histogram.join(support.supported_movies(ratings, min_raters), "movie_id")
         .withColumn("past_middle", past_middle)
         .groupBy("movie_id")
         .agg(
@@ -202,61 +158,13 @@ def rating_spread(ratings: DataFrame, min_raters: int = DEFAULTS.min_raters) ->
     )
 
 
-def _screen(ratings: DataFrame, min_raters: int, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
-    """The movies with enough rows; ``_proven`` if they certainly have enough raters too."""
-    rows = F.count("*")
-    support = rows if rules.support_counts_rows else distinct_lower_bound("user_id", min_raters)
-    return (
-        counted(ratings)
-        .groupBy(*by, "movie_id")
-        .agg(
-            F.avg("rating").alias("mean_rating"),
-            (support >= min_raters).alias("_proven"),
-            (rows >= min_raters).alias("_possible"),
-        )
-        .where("_possible")
-        .drop("_possible")
-    )
+def _finalists(leaders: DataFrame, count: int, by: Sequence[str]) -> DataFrame:
+    """The leaders with fewer than ``count`` proven movies ahead of them."""
+    ahead = Window.partitionBy(*by).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    marked = leaders.withColumn("_proven_ahead", F.count_if(support.PROVEN).over(ahead))
+    return marked.where(F.col("_proven_ahead") < count).drop("_proven_ahead")
 
 
-def _settle_doubts(
-    screened: DataFrame,
-    ratings: DataFrame,
-    min_raters: int,
-    by: Sequence[str] = (),
-    max_rows: int | None = None,
-) -> DataFrame:
-    """Keep the proven movies, and those others whose exact count of raters is enough."""
-    keys = [*by, "movie_id"]
-    doubtful = Lookup(screened.where("NOT _proven").select(keys), keys, max_rows, stored=True)
-    if doubtful.max_rows == 0:
-        return screened.drop("_proven")
-    too_few = movie_support(doubtful.narrow(ratings), by).where(F.col("raters") < min_raters)
-    return screened.join(too_few, keys, "anti").drop("_proven")
-
-
-def _count_raters(
-    screened: DataFrame, ratings: DataFrame, min_raters: int, by: Sequence[str], max_rows: int | None
-) -> DataFrame:
-    """Like ``_settle_doubts``, but count the ``raters`` of the proven movies as well."""
-    keys = [*by, "movie_id"]
-    rows = Lookup(screened.select(keys), keys, max_rows, stored=True).narrow(ratings)
-    counts = screened.join(movie_support(rows, by).select(*keys, "raters"), keys)
-    return counts.where(F.col("_proven") | (F.col("raters") >= min_raters)).drop("_proven")
-
-
-def _monthly_changes(ratings: DataFrame) -> DataFrame:
-    """What each month adds to each movie: ``rows``, ``stars`` and first-time ``new_raters``."""
-    keys = ["movie_id", "month_start"]
-    monthly = dated(ratings).withColumn("month_start", F.trunc("review_date", "month"))
-    volume = monthly.select(*keys, F.lit(1).alias("rows"), F.col("rating").alias("stars"))
-    debuts = (
-        monthly.groupBy("movie_id", "user_id")
-        .agg(F.min("month_start").alias("month_start"))
-        .select(*keys, F.lit(1).alias("new_raters"))
-    )
-    return (
-        volume.unionByName(debuts, allowMissingColumns=True)
-        .groupBy(keys)
-        .agg(*(F.sum(name).alias(name) for name in ("rows", "stars", "new_raters")))
-    )
+def _lists_reaching(ranked: DataFrame, place: int, by: Sequence[str]) -> DataFrame:
+    """One row for each list that is at least ``place`` long."""
+    return ranked.where(F.col("position") == place).select(*by, F.lit(True))

@@ -4,7 +4,8 @@ Each parser keeps every line and adds the typed fields and a ``reason``: null fo
 line, else its first fault. ``accepted`` and ``rejected`` divide the result without loss.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from crossgrain.functions.fields import date_field, integer_field, text_field
 from crossgrain.operators.ranking import first_per_group
 from crossgrain.plans.inputs import UNKNOWN_YEAR
+from crossgrain.sources.scratch import cached
 from crossgrain.sources.tables import MOVIES
 
 # A line of a rating file with at most this many characters is noise rather than a rating.
@@ -32,17 +34,33 @@ def rejected(parsed: DataFrame, columns: Iterable[str]) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*columns, "reason")
 
 
+@contextmanager
+def divided(
+    parsed: DataFrame, columns: Collection[str], evidence: Collection[str]
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The ``columns`` of the accepted rows and the ``evidence`` of the rejected, from one pass.
+
+    Parsing is the costly part of a load, so its outcome is cached until the block ends. The
+    cache keeps the text of faulty lines only.
+    """
+    is_faulty = F.col("reason").isNotNull()
+    kept = (F.when(is_faulty, F.col(name)).alias(name) for name in evidence if name not in columns)
+    with cached(parsed.select(*columns, *kept, "reason")) as rows:
+        yield accepted(rows, columns), rejected(rows, evidence)
+
+
 def consolidated_lines(file_lines: DataFrame) -> DataFrame:
     """Append its file's key to each data line that isn't short; nothing else is checked."""
-    kept = file_lines.where((F.col("line_no") > 1) & ~_is_short())
+    kept = file_lines.where(~_is_header() & ~_is_short())
     return kept.select(F.concat_ws(",", "line_text", "movie_key").alias("line_text"))
 
 
-def parse_file_lines(file_lines: DataFrame) -> DataFrame:
-    """Parse the ``user,rating,date`` lines below the headers of a delivery."""
-    data_lines = file_lines.where(F.col("line_no") > 1)
-    typed = _with_fields(data_lines, 4, **_rating_fields(), has_extra=_field(3).isNotNull())
+def parse_file_lines(file_lines: DataFrame, keep_headers: bool = False) -> DataFrame:
+    """Parse a delivery's ``user,rating,date`` lines. A kept header has the reason ``header``."""
+    lines = file_lines if keep_headers else file_lines.where(~_is_header())
+    typed = _with_fields(lines, 4, **_rating_fields(), has_extra=_field(3).isNotNull())
     reason = _first_fault(
+        header=_is_header(),
         short=_is_short(),
         bad_header=F.isnull("movie_id"),
         **_rating_faults(),
@@ -94,6 +112,10 @@ def format_rating_lines(ratings: DataFrame) -> DataFrame:
     return ratings.select(F.concat_ws(",", "user_id", "rating", day, "movie_id").alias("line_text"))
 
 
+def _is_header() -> Column:
+    return F.col("line_no") == 1
+
+
 def _is_short() -> Column:
     return F.length("line_text") <= SHORT_LINE_LENGTH
 

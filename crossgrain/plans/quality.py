@@ -1,41 +1,10 @@
-"""Checks of deliveries and stored ratings against what the analyses take for granted."""
+"""Checks of the stored tables against what the analyses take for granted."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossgrain.plans.inputs import PAIR, counted
-from crossgrain.plans.movies import STARS
-from crossgrain.plans.parsing import parse_file_lines
-from crossgrain.sources.deliveries import in_subfolder
-
-
-def file_audit(files: DataFrame, file_lines: DataFrame) -> DataFrame:
-    """One row per file of a delivery: its ``status``, its movie and the fate of its lines."""
-    headers = file_lines.where(F.col("line_no") == 1).select("file_path", "movie_key", "movie_id")
-    reason = F.col("reason")
-    fates = {
-        "data_lines": F.count("*"),
-        "short_lines": F.count_if(reason == "short"),
-        "accepted_lines": F.count_if(reason.isNull()),
-        "malformed_lines": F.count_if(reason != "short"),
-    }
-    counts = (
-        parse_file_lines(file_lines)
-        .groupBy("file_path")
-        .agg(*(count.alias(name) for name, count in fates.items()))
-    )
-    status = (
-        F.when(in_subfolder(), "subfolder")
-        .when(F.isnull("movie_key"), "empty")
-        .when(F.isnull("movie_id"), "bad_header")
-        .otherwise("ok")
-    )
-    return (
-        files.join(headers, "file_path", "left")
-        .join(counts, "file_path", "left")
-        .select("file_path", status.alias("status"), "movie_id", *fates)
-        .fillna(0, list(fates))
-    )
+from crossgrain.operators.lookup import Lookup
+from crossgrain.plans.inputs import PAIR, STARS, catalogue, counted
 
 
 def quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -103,6 +72,15 @@ def catalogue_mismatches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def ambiguous_titles(movies: DataFrame) -> DataFrame:
+    """The movies that share title and year, and how many ``namesakes`` each has."""
+    name = ["title", "release_year"]
+    listed = catalogue(movies)
+    names = listed.groupBy(name).agg((F.count("*") - 1).alias("namesakes"))
+    shared = Lookup(names.where(F.col("namesakes") > 0), name)
+    return shared.attach(listed).select("movie_id", *name, "namesakes")
+
+
 def _one_row_per_check(totals: DataFrame) -> DataFrame:
     checks = totals.fillna(0).unpivot("total_rows", None, "check_name", "failed_rows")
     return checks.select("check_name", "failed_rows", "total_rows")

@@ -12,7 +12,8 @@ from crossgrain.operators.sets import remainder
 from crossgrain.plans.contrarians import contrarians, pick_contrarians, ratings_of, users_rating_all
 from crossgrain.plans.favourites import cohort_favourites
 from crossgrain.plans.inputs import catalogue, counted, dated, is_counted
-from crossgrain.plans.movies import movie_support, ranking_order, supported_movies
+from crossgrain.plans.movies import ranking_order
+from crossgrain.plans.support import movie_support, supported_movies
 from crossgrain.settings import DEFAULTS, LEGACY_RULES, STANDARD_RULES, ReportSettings
 from crossgrain.sources.scratch import checkpoint, measure
 

@@ -1,8 +1,8 @@
 """Every job and analysis as a function of a session and a data folder.
 
 The folder holds the tables ``ratings``, ``movies``, ``rating_feed``, ``rating_files``,
-``rating_lines``, ``title_lines`` and ``report_runs`` as ``<table>.parquet``. Queries that write
-do so under their ``output_dir``, or else in a new folder under ``spark.checkpoint.dir``.
+``rating_lines``, ``title_lines`` and ``report_runs``; see ``folder.DataFolder``. Queries that
+write do so under their ``output_dir``, or else in a new folder under ``spark.checkpoint.dir``.
 
 Beside each module, ``<module>_sql`` states the results of its exact queries in DuckDB SQL, for
 the tests to compare with.

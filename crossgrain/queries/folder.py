@@ -1,25 +1,45 @@
-"""The layout of a data folder: one ``<table>.parquet`` per table."""
+"""Where the queries find their input and put their output."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossgrain.sources import storage
 from crossgrain.sources.scratch import scratch_folder
 from crossgrain.sources.tables import read_movies, read_ratings
 
-# The table behind each input parameter of the jobs.
-_TABLES = {
-    "ratings": "ratings",
-    "movies": "movies",
-    "feed": "rating_feed",
-    "files": "rating_files",
-    "lines": "rating_lines",
-    "titles": "title_lines",
-    "runs": "report_runs",
-}
 
+class DataFolder:
+    """A folder with one ``<table>.parquet`` per table.
 
-def inputs(data_dir: str, *parameters: str) -> dict[str, str]:
-    """The paths for a job's input parameters."""
-    return {name: f"{data_dir}/{_TABLES[name]}.parquet" for name in parameters}
+    Delivered text may instead lie there as it came: ``rating_files`` as a folder of text files,
+    ``rating_lines`` and ``title_lines`` as a text file or a folder of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+        self.ratings = f"{path}/ratings.parquet"
+        self.movies = f"{path}/movies.parquet"
+        self.feed = f"{path}/rating_feed.parquet"
+        self.runs = f"{path}/report_runs.parquet"
+
+    @property
+    def files(self) -> str:
+        """The path of the per-movie rating files."""
+        return self._packed_or_plain("rating_files")
+
+    @property
+    def lines(self) -> str:
+        """The path of the consolidated rating text."""
+        return self._packed_or_plain("rating_lines")
+
+    @property
+    def titles(self) -> str:
+        """The path of the title list."""
+        return self._packed_or_plain("title_lines")
+
+    def _packed_or_plain(self, name: str) -> str:
+        packed = f"{self._path}/{name}.parquet"
+        return packed if storage.exists(self._spark, packed) else f"{self._path}/{name}"
 
 
 def outputs(spark: SparkSession, output_dir: str | None, *parameters: str) -> dict[str, str]:
@@ -30,9 +50,14 @@ def outputs(spark: SparkSession, output_dir: str | None, *parameters: str) -> di
 
 def stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's ratings."""
-    return read_ratings(spark, inputs(data_dir, "ratings")["ratings"])
+    return read_ratings(spark, DataFolder(spark, data_dir).ratings)
+
+
+def stored_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's movies."""
+    return read_movies(spark, DataFolder(spark, data_dir).movies)
 
 
 def store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The folder's ratings and movies."""
-    return stored_ratings(spark, data_dir), read_movies(spark, inputs(data_dir, "movies")["movies"])
+    return stored_ratings(spark, data_dir), stored_movies(spark, data_dir)

@@ -3,74 +3,124 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crossgrain.jobs import incremental, ingest
-from crossgrain.queries.folder import inputs, outputs
+from crossgrain.plans import intake
+from crossgrain.plans.parsing import parse_title_lines
+from crossgrain.queries.folder import DataFolder, outputs
+from crossgrain.sources.deliveries import open_delivery
+from crossgrain.sources.tables import read_lines
 
 
 def consolidate_rating_files(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """All per-movie files as one text dataset, each line carrying its file's key."""
-    written = outputs(spark, output_dir, "output")
-    return ingest.consolidate_files(spark, **inputs(data_dir, "files"), **written)
+    """All per-movie files as one text dataset, each line carrying its file's key.
+
+    A file names its movie only in its first line; afterwards every line stands on its own.
+    Lines too short to be a rating are dropped, and nothing else is checked.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output")
+    return ingest.consolidate_files(spark, files=data.files, **out)
 
 
 def load_rating_files(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """The per-movie files as a typed ratings table."""
-    written = outputs(spark, output_dir, "output", "quarantine")
-    return ingest.load_files(spark, **inputs(data_dir, "files"), **written)
+    """The per-movie files as a typed ratings table.
+
+    One row per readable line, repeats included. The others are quarantined with file and line.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output", "quarantine")
+    return ingest.load_files(spark, files=data.files, **out)
 
 
 def load_rating_lines(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """The consolidated rating text as a typed ratings table."""
-    written = outputs(spark, output_dir, "output", "quarantine")
-    return ingest.load_lines(spark, **inputs(data_dir, "lines"), **written)
+    """The consolidated rating text as a typed ratings table.
+
+    Every line ends up either in the table or in the quarantine.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output", "quarantine")
+    return ingest.load_lines(spark, lines=data.lines, **out)
 
 
 def load_titles(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """The title list as a typed movie table."""
-    written = outputs(spark, output_dir, "output", "quarantine")
-    return ingest.load_titles(spark, **inputs(data_dir, "titles"), **written)
+    """The title list as a typed movie table.
+
+    One row per movie. Titles keep their commas, and an unknown year becomes 1000.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output", "quarantine")
+    return ingest.load_titles(spark, titles=data.titles, **out)
 
 
 def incremental_file_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the files by day of arrival, resuming from ``output_dir``; one row per day."""
-    written = outputs(spark, output_dir, "output", "quarantine", "ledger")
-    return incremental.load_new_files(spark, **inputs(data_dir, "files"), **written)
+    """Load the files by day of arrival, each exactly once.
+
+    One row per day, with what it added and the table's totals after it. A run with the same
+    ``output_dir`` goes on where the last one ended or was stopped.
+    """
+    out = outputs(spark, output_dir, "output", "quarantine", "ledger")
+    return incremental.load_new_files(spark, files=DataFolder(spark, data_dir).files, **out)
 
 
 def export_consolidated_ratings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """The complete stored ratings as consolidated text."""
-    written = outputs(spark, output_dir, "output", "quarantine")
-    return ingest.export_ratings(spark, **inputs(data_dir, "ratings"), **written)
+    """The stored ratings as consolidated text, for readers that take nothing else.
+
+    The text cannot express a null, so incomplete rows are quarantined.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output", "quarantine")
+    return ingest.export_ratings(spark, ratings=data.ratings, **out)
 
 
 def rating_file_audit(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """For every delivered file: whether it was read, for which movie, and its lines' fates."""
-    written = outputs(spark, output_dir, "output")
-    return ingest.audit_files(spark, **inputs(data_dir, "files"), **written)
+    """For every delivered file: whether it was read, for which movie, and its lines' fates.
+
+    Empty files and those in subfolders get a row too, so that nothing vanishes unnoticed.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output")
+    return ingest.audit_files(spark, files=data.files, **out)
 
 
 def rating_file_rejects(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Every unusable line of the per-movie files, with its place and the reason."""
-    written = outputs(spark, output_dir, "quarantine")
-    return ingest.quarantine_files(spark, **inputs(data_dir, "files"), **written)
+    """Every unusable line of the per-movie files, with its place and the reason.
+
+    This is the list to send back to whoever delivered the files.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "quarantine")
+    return ingest.quarantine_files(spark, files=data.files, **out)
+
+
+def rating_file_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that bring ratings which the delivery has brought before.
+
+    Loads keep repeats, so a file that was sent twice doubles the weight of its ratings.
+    """
+    return intake.file_repeats(open_delivery(spark, DataFolder(spark, data_dir).files).lines())
 
 
 def text_line_rejects(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """The unreadable lines of rating text and title list, with reason and frequency."""
-    written = outputs(spark, output_dir, "quarantine")
-    return ingest.quarantine_lines(spark, **inputs(data_dir, "lines", "titles"), **written)
+    """The unreadable lines of rating text and title list, with reason and frequency.
+
+    Equal lines are counted together, which brings the systematic faults to the top.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "quarantine")
+    return ingest.quarantine_lines(spark, lines=data.lines, titles=data.titles, **out)
+
+
+def title_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the title list that another line for the same movie overrules.
+
+    They are readable, so they reach neither the movie table nor its quarantine.
+    """
+    lines = read_lines(spark, DataFolder(spark, data_dir).titles)
+    return intake.title_conflicts(parse_title_lines(lines))

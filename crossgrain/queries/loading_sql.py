@@ -133,3 +133,24 @@ FROM (SELECT 'rating_lines' AS source, line_text, reason FROM parsed_lines
       UNION ALL SELECT 'title_lines', line_text, reason FROM parsed_titles)
 WHERE reason IS NOT NULL GROUP BY ALL
 """
+
+RATING_FILE_REPEATS = f"""
+WITH {PARSED_FILES},
+numbered AS (
+    SELECT file_path, movie_id, row_number() OVER (
+        PARTITION BY user_id, movie_id, rating, review_date
+        ORDER BY modified_at, file_path) AS copy_no
+    FROM file_lines WHERE reason IS NULL)
+SELECT file_path, movie_id, count(*) AS accepted_lines,
+       count(*) FILTER (copy_no > 1) AS repeated_lines
+FROM numbered GROUP BY ALL HAVING repeated_lines > 0
+"""
+
+TITLE_CONFLICTS = f"""
+WITH {PARSED_TITLES}
+SELECT movie_id, line.release_year, line.title, count(*) AS copies,
+       loaded.release_year AS loaded_year, loaded.title AS loaded_title
+FROM parsed_titles line JOIN delivered_movies loaded USING (movie_id)
+WHERE reason IS NULL AND (line.release_year, line.title) <> (loaded.release_year, loaded.title)
+GROUP BY ALL
+"""

@@ -1,9 +1,8 @@
-"""Support, rankings and likeness of movies."""
+"""Support, rankings, trends and likeness of movies."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossgrain.plans import movies as plans
-from crossgrain.plans import similarity
+from crossgrain.plans import movies, similarity, support, trends
 from crossgrain.queries.folder import store, stored_ratings
 from crossgrain.settings import DEFAULTS, ReportSettings
 
@@ -11,30 +10,46 @@ from crossgrain.settings import DEFAULTS, ReportSettings
 def min_support_movies(
     spark: SparkSession, data_dir: str, *, min_raters: int = DEFAULTS.min_raters
 ) -> DataFrame:
-    """The movies with enough ratings to be ranked, by rows and by distinct users."""
-    return plans.min_support_movies(stored_ratings(spark, data_dir), min_raters)
+    """The movies with enough ratings to be ranked, by rows and by distinct users.
+
+    ``enough_raters`` is false where only repeated ratings carry a movie over the threshold.
+    """
+    return support.min_support_movies(stored_ratings(spark, data_dir), min_raters)
 
 
 def movie_ranking(
     spark: SparkSession, data_dir: str, *, min_raters: int = DEFAULTS.min_raters
 ) -> DataFrame:
-    """All sufficiently rated movies in order of mean rating."""
-    return plans.movie_ranking(*store(spark, data_dir), min_raters)
+    """All listed movies with R raters, numbered without gaps from the best mean rating."""
+    return movies.movie_ranking(*store(spark, data_dir), min_raters)
 
 
 def top_movies(
     spark: SparkSession, data_dir: str, *, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
-    """The M best-rated movies among those with R raters."""
-    top = plans.top_movies(*store(spark, data_dir), settings, with_raters=True)
-    return top.select(plans.RANKING_COLUMNS)
+    """The M best-rated movies among those with R raters.
+
+    Ties go to the later release, then the first title, so the list never grows beyond M.
+    """
+    top = movies.top_movies(*store(spark, data_dir), settings, with_raters=True)
+    return top.select(movies.RANKING_COLUMNS)
+
+
+def top_list_margins(
+    spark: SparkSession, data_dir: str, *, settings: ReportSettings = DEFAULTS
+) -> DataFrame:
+    """How many extreme ratings it would take to push each movie out of the top list or into it.
+
+    The whole report hangs on that list, so a small margin means that a few users can change it.
+    """
+    return movies.top_list_margins(*store(spark, data_dir), settings)
 
 
 def top_movie_ratings(
     spark: SparkSession, data_dir: str, *, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
     """Every rating of the top movies, as a working set for cohort studies."""
-    return plans.top_movie_ratings(*store(spark, data_dir), settings)
+    return movies.top_movie_ratings(*store(spark, data_dir), settings)
 
 
 def top_movies_per_release_year(
@@ -46,8 +61,8 @@ def top_movies_per_release_year(
 ) -> DataFrame:
     """The best-rated movies of each release year; the unknown year is a group like any other."""
     settings = ReportSettings(min_raters, movie_count)
-    top = plans.top_movies(*store(spark, data_dir), settings, ["release_year"], with_raters=True)
-    return top.select(plans.RANKING_COLUMNS)
+    top = movies.top_movies(*store(spark, data_dir), settings, ["release_year"], with_raters=True)
+    return top.select(movies.RANKING_COLUMNS)
 
 
 def top_movies_by_month(
@@ -57,17 +72,34 @@ def top_movies_by_month(
     min_raters: int = DEFAULTS.min_raters,
     movie_count: int = DEFAULTS.movie_count,
 ) -> DataFrame:
-    """The top list as it stood at the end of every month."""
-    return plans.top_movies_by_month(*store(spark, data_dir), min_raters, movie_count)
+    """The top list as it stood at the end of every month.
+
+    ``is_new`` marks the entries that were not in the list a month before, to show how it settles.
+    """
+    return trends.top_movies_by_month(*store(spark, data_dir), min_raters, movie_count)
+
+
+def movie_rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's ratings of a movie depart from its earlier ones, in standard errors.
+
+    The largest shifts point to campaigns or faulty deliveries that a lifetime mean hides.
+    """
+    return trends.rating_shifts(stored_ratings(spark, data_dir))
 
 
 def movie_rating_spread(
     spark: SparkSession, data_dir: str, *, min_raters: int = DEFAULTS.min_raters
 ) -> DataFrame:
-    """How divided opinion is on each sufficiently rated movie."""
-    return plans.rating_spread(stored_ratings(spark, data_dir), min_raters)
+    """How divided opinion is on each movie with R raters.
+
+    Star counts, deviation and median tell a lukewarm movie from one that is loved and hated.
+    """
+    return movies.rating_spread(stored_ratings(spark, data_dir), min_raters)
 
 
 def similar_movies(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """For each movie, the movies most liked by the same users."""
+    """For each movie, the movies most liked by the same users.
+
+    A fan gave four stars or more; ``similarity`` is the fans of both over the fans of either.
+    """
     return similarity.similar_movies(stored_ratings(spark, data_dir), count)

@@ -77,6 +77,37 @@ SELECT movie_id,
 FROM counted GROUP BY movie_id HAVING count(DISTINCT user_id) >= 50
 """
 
+TOP_LIST_MARGINS = f"""
+WITH {top_movie_steps()},
+totals AS (
+    SELECT movie_id, position, title, mean_rating, position <= 5 AS is_top,
+           count(*) AS n, sum(rating) AS stars
+    FROM ranked JOIN counted USING (movie_id) GROUP BY ALL)
+SELECT own.movie_id, own.position, own.title, own.mean_rating, own.is_top,
+       (CASE WHEN own.is_top AND rival.stars > rival.n
+             THEN (own.stars * rival.n - rival.stars * own.n) // (rival.stars - rival.n)
+             WHEN NOT own.is_top AND rival.stars < 5 * rival.n
+             THEN (rival.stars * own.n - own.stars * rival.n) // (5 * rival.n - rival.stars)
+        END + 1)::BIGINT AS ratings_needed
+FROM totals own LEFT JOIN totals rival ON rival.position = if(own.is_top, 6, 5)
+"""
+
+MOVIE_RATING_SHIFTS = f"""
+WITH {top_movie_steps()},
+monthly AS (
+    SELECT movie_id, rating, date_trunc('month', review_date)::DATE AS month_start
+    FROM counted WHERE review_date IS NOT NULL),
+months AS (
+    SELECT movie_id, month_start, count(*) AS rating_rows, sum(rating) / count(*) AS mean_rating
+    FROM monthly GROUP BY ALL HAVING count(*) >= 10)
+SELECT months.*, sum(rating) / count(*) AS earlier_mean,
+       (mean_rating - earlier_mean)
+           / sqrt(greatest(var_pop(rating), 1 / 12) * (1 / rating_rows + 1 / count(*))) AS shift
+FROM months JOIN monthly earlier
+    ON earlier.movie_id = months.movie_id AND earlier.month_start < months.month_start
+GROUP BY months.movie_id, months.month_start, rating_rows, mean_rating HAVING count(*) >= 50
+"""
+
 SIMILAR_MOVIES = """
 WITH likes AS (
     SELECT DISTINCT user_id, movie_id FROM ratings WHERE user_id IS NOT NULL AND rating >= 4),

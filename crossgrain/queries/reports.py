@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossgrain.jobs import reports as jobs
 from crossgrain.plans import report as plans
-from crossgrain.queries.folder import inputs, outputs, store
+from crossgrain.queries.folder import DataFolder, outputs, store
 from crossgrain.settings import DEFAULTS, LEGACY_RULES, ReportSettings
 
 
@@ -17,9 +17,12 @@ def contrarian_report(
     settings: ReportSettings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The favourite movie of each user who likes the best-rated movies least."""
-    paths = inputs(data_dir, "ratings", "movies") | outputs(spark, output_dir, "output")
-    return jobs.report(spark, **paths, settings=settings)
+    """The favourite movie of each user who likes the best-rated movies least.
+
+    One row per contrarian with a favourite, as read back from the CSV report.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output")
+    return jobs.report(spark, ratings=data.ratings, movies=data.movies, settings=settings, **out)
 
 
 def contrarian_report_legacy_rules(
@@ -29,7 +32,10 @@ def contrarian_report_legacy_rules(
     settings: ReportSettings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The report with rows counted for raters, ties settled by title and ids sorted as text."""
+    """The report with rows counted for raters, ties settled by title and ids sorted as text.
+
+    For comparing with reports that were made under these older rules.
+    """
     legacy = replace(settings, rules=LEGACY_RULES)
     return contrarian_report(spark, data_dir, settings=legacy, output_dir=output_dir)
 
@@ -41,10 +47,15 @@ def contrarian_report_from_files(
     settings: ReportSettings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The whole way from per-movie rating files and the title list to the report."""
-    written = outputs(spark, output_dir, "consolidated", "quarantine", "output")
-    paths = inputs(data_dir, "files", "titles") | written
-    return jobs.report_from_files(spark, **paths, settings=settings)
+    """The whole way from per-movie rating files and the title list to the report.
+
+    Besides the report it leaves the consolidated ratings table and the quarantined lines.
+    """
+    data = DataFolder(spark, data_dir)
+    out = outputs(spark, output_dir, "consolidated", "quarantine", "output")
+    return jobs.report_from_files(
+        spark, files=data.files, titles=data.titles, settings=settings, **out
+    )
 
 
 def contrarian_report_from_lines(
@@ -54,9 +65,11 @@ def contrarian_report_from_lines(
     settings: ReportSettings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The report from consolidated rating text and the title list."""
-    paths = inputs(data_dir, "lines", "titles") | outputs(spark, output_dir, "quarantine", "output")
-    return jobs.report_from_lines(spark, **paths, settings=settings)
+    """The report from consolidated rating text and the title list, unreadable lines set aside."""
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "quarantine", "output")
+    return jobs.report_from_lines(
+        spark, lines=data.lines, titles=data.titles, settings=settings, **out
+    )
 
 
 def contrarian_report_per_year(
@@ -67,16 +80,21 @@ def contrarian_report_per_year(
     output_dir: str | None = None,
 ) -> DataFrame:
     """One report per year of reviews, to see how contrarians and their favourites change."""
-    paths = inputs(data_dir, "ratings", "movies") | outputs(spark, output_dir, "output")
-    return jobs.report_per_year(spark, **paths, settings=settings)
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output")
+    return jobs.report_per_year(
+        spark, ratings=data.ratings, movies=data.movies, settings=settings, **out
+    )
 
 
 def contrarian_report_sweep(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """One report for each setting of R, M and U in ``report_runs``."""
-    written = outputs(spark, output_dir, "quarantine", "output")
-    return jobs.report_sweep(spark, **inputs(data_dir, "ratings", "movies", "runs"), **written)
+    """One report for each setting of R, M and U in ``report_runs``.
+
+    The runs share their scans of the ratings. Invalid ones are quarantined and stop nothing.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "quarantine", "output")
+    return jobs.report_sweep(spark, ratings=data.ratings, movies=data.movies, runs=data.runs, **out)
 
 
 def report_funnel(

@@ -15,7 +15,7 @@ def approx_movie_support(
 
 
 def approx_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies that hold a large share of all ratings."""
+    """The movies that hold a large share of all ratings, found without counting every movie."""
     return estimates.approx_most_rated_movies(stored_ratings(spark, data_dir))
 
 

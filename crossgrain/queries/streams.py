@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossgrain.queries.folder import inputs, outputs
+from crossgrain.queries.folder import DataFolder, outputs
 from crossgrain.settings import DEFAULTS, ReportSettings
 from crossgrain.streaming import current, files, totals
 
@@ -10,41 +10,47 @@ from crossgrain.streaming import current, files, totals
 def stream_rating_files(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """The ratings of all files that have arrived, each with its file and line."""
-    paths = inputs(data_dir, "files") | outputs(spark, output_dir, "output")
-    return files.stream_files(spark, **paths)
+    """The ratings of all files that have arrived, each traceable to its file and line."""
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output")
+    return files.stream_files(spark, files=data.files, **out)
 
 
 def stream_top_movies(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """The top list, kept current while the ratings stream in."""
-    paths = inputs(data_dir, "ratings", "movies") | outputs(spark, output_dir, "output")
-    return totals.stream_top_movies(spark, **paths)
+    """The top list, kept current while the ratings stream in.
+
+    A user who turns up in several batches is one rater, so the list equals the batch result.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output")
+    return totals.stream_top_movies(spark, ratings=data.ratings, movies=data.movies, **out)
 
 
 def stream_daily_ratings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """The number and mean of each movie's timely feed events per review day."""
-    paths = inputs(data_dir, "feed") | outputs(spark, output_dir, "output")
-    return totals.stream_daily_ratings(spark, **paths)
+    """The number and mean of each movie's timely feed events per review day.
+
+    Copies count once. Events received over a week after their review go to a side table.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output")
+    return totals.stream_daily_ratings(spark, feed=data.feed, **out)
 
 
 def stream_movie_means(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Each movie's raters and mean from the feed, changed ratings replacing earlier ones."""
-    paths = inputs(data_dir, "feed") | outputs(spark, output_dir, "output")
-    return current.stream_movie_means(spark, **paths)
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output")
+    return current.stream_movie_means(spark, feed=data.feed, **out)
 
 
 def stream_user_favourites(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Each user's favourite from the feed, also after they lower a rating."""
-    paths = inputs(data_dir, "feed", "movies") | outputs(spark, output_dir, "output")
-    return current.stream_favourites(spark, **paths)
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output")
+    return current.stream_favourites(spark, feed=data.feed, movies=data.movies, **out)
 
 
 def stream_contrarian_report(
@@ -54,6 +60,11 @@ def stream_contrarian_report(
     settings: ReportSettings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The report over the stored ratings as the feed has changed them."""
-    paths = inputs(data_dir, "ratings", "feed", "movies") | outputs(spark, output_dir, "output")
-    return current.stream_report(spark, **paths, settings=settings)
+    """The report over the stored ratings as the feed has changed them.
+
+    Each batch is merged into the ratings and replaces the CSV report.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output")
+    return current.stream_report(
+        spark, ratings=data.ratings, feed=data.feed, movies=data.movies, settings=settings, **out
+    )

@@ -3,17 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crossgrain.jobs import maintenance
-from crossgrain.plans import quality
-from crossgrain.queries.folder import inputs, outputs, store, stored_ratings
+from crossgrain.plans import intake, quality
+from crossgrain.plans.parsing import accepted, parse_file_lines
+from crossgrain.queries.folder import DataFolder, outputs, store, stored_movies, stored_ratings
+from crossgrain.sources.deliveries import open_delivery
+from crossgrain.sources.scratch import stage
+from crossgrain.sources.tables import RATINGS, read_feed
 
 
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stored ratings fail each assumption of the report."""
+    """How many stored ratings fail each assumption of the report.
+
+    One row per check: nulls, odd stars, unlisted movies, reviews before release, and repeats.
+    """
     return quality.quality_report(*store(spark, data_dir))
 
 
 def repeated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a user rated a movie more than once."""
+    """Where a user rated a movie more than once.
+
+    Each such row weighs in the movie's mean; the extremes tell copies from changes of mind.
+    """
     return quality.repeated_ratings(stored_ratings(spark, data_dir))
 
 
@@ -22,33 +32,87 @@ def catalogue_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.catalogue_mismatches(*store(spark, data_dir))
 
 
+def ambiguous_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed movies that share both title and release year with another.
+
+    The report names a movie by these two alone, so its readers cannot tell them apart.
+    """
+    return quality.ambiguous_titles(stored_movies(spark, data_dir))
+
+
 def current_ratings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """The latest rating of each user and movie."""
-    written = outputs(spark, output_dir, "output")
-    return maintenance.deduplicate_ratings(spark, **inputs(data_dir, "ratings"), **written)
+    """The latest rating of each user and movie, so that nobody has two votes."""
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output")
+    return maintenance.deduplicate_ratings(spark, ratings=data.ratings, **out)
+
+
+def sort_ratings_by_movie(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """The stored ratings, rewritten in the order in which rankings and reports read least."""
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output")
+    return maintenance.sort_ratings(spark, ratings=data.ratings, **out)
 
 
 def upsert_titles(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """The catalogue after merging the delivered title list, with each movie's outcome."""
-    written = outputs(spark, output_dir, "output", "quarantine")
-    return maintenance.merge_titles(spark, **inputs(data_dir, "movies", "titles"), **written)
+    """The catalogue after merging the delivered title list, with each movie's outcome.
+
+    The delivery adds movies and corrects years and titles, but never takes a movie away.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output", "quarantine")
+    return maintenance.merge_titles(spark, movies=data.movies, titles=data.titles, **out)
+
+
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their review each day's feed events arrived, and how many came twice.
+
+    Use it to choose after how many days the daily stream sets an event aside as late.
+    """
+    return intake.feed_delays(read_feed(spark, DataFolder(spark, data_dir).feed))
 
 
 def upsert_rating_feed(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """The ratings after merging the feed, with the source of each."""
-    written = outputs(spark, output_dir, "output", "quarantine")
-    return maintenance.merge_feed(spark, **inputs(data_dir, "ratings", "feed"), **written)
+    """The ratings after merging the feed, with the source of each.
+
+    One row per user and movie. The latest review wins, whenever it arrived.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output", "quarantine")
+    return maintenance.merge_feed(spark, ratings=data.ratings, feed=data.feed, **out)
+
+
+def rating_history(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """From when until when each rating stood, over store and feed.
+
+    A filter on the two dates gives the ratings as of any day, to repeat an earlier report.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output")
+    return maintenance.build_history(spark, ratings=data.ratings, feed=data.feed, **out)
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered movie, the raters who are the same, changed, new or lost.
+
+    Run it before a reload: a file that was cut short would wipe out good ratings.
+    """
+    lines = open_delivery(spark, DataFolder(spark, data_dir).files).lines()
+    delivered = stage(accepted(parse_file_lines(lines), RATINGS))
+    return intake.reconcile(stored_ratings(spark, data_dir), delivered)
 
 
 def reload_movie_ratings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace the ratings of redelivered movies; one row per movie with its outcome."""
-    written = outputs(spark, output_dir, "output", "quarantine")
-    return maintenance.reload_movies(spark, **inputs(data_dir, "ratings", "files"), **written)
+    """Replace the stored ratings of redelivered movies by the content of their files.
+
+    One row per movie of the new table, with its outcome and its rows before and after.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output", "quarantine")
+    return maintenance.reload_movies(spark, ratings=data.ratings, files=data.files, **out)

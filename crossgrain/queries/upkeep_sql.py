@@ -72,3 +72,54 @@ SELECT movie_id,
        sum(rating) / count(rating) AS mean_after
 FROM reloaded LEFT JOIN stored USING (movie_id) GROUP BY ALL
 """
+
+AMBIGUOUS_TITLES = f"""
+WITH {top_movie_steps()}
+SELECT movie_id, title, release_year,
+       count(*) OVER (PARTITION BY title, release_year) - 1 AS namesakes
+FROM listed QUALIFY namesakes > 0
+"""
+
+DELIVERY_RECONCILIATION = f"""
+WITH {PARSED_FILES},
+stored AS (SELECT * FROM ({CURRENT_RATINGS}) SEMI JOIN file_ratings USING (movie_id)),
+delivered AS (
+    SELECT user_id, movie_id, first(rating ORDER BY review_date DESC, rating DESC) AS rating
+    FROM file_ratings GROUP BY ALL)
+SELECT movie_id,
+       count(*) FILTER (stored.rating = delivered.rating) AS same_raters,
+       count(*) FILTER (stored.rating <> delivered.rating) AS changed_raters,
+       count(*) FILTER (stored.rating IS NULL) AS new_raters,
+       count(*) FILTER (delivered.rating IS NULL) AS lost_raters
+FROM stored FULL JOIN delivered USING (user_id, movie_id) GROUP BY ALL
+"""
+
+FEED_DELAYS = """
+WITH days AS (
+    SELECT received_at::DATE AS received_date, count(*) AS events, sum(copies)::BIGINT AS copies,
+           list_sort(list((received_at::DATE - review_date)::INTEGER)
+                     FILTER (review_date IS NOT NULL)) AS delays
+    FROM (SELECT *, count(*) AS copies FROM rating_feed GROUP BY ALL) GROUP BY received_date)
+SELECT received_date, events, copies - events AS redeliveries,
+       delays[(len(delays) + 1) // 2] AS median_delay,
+       delays[(len(delays) * 95 + 99) // 100] AS p95_delay, delays[-1] AS longest_delay
+FROM days
+"""
+
+RATING_HISTORY = """
+WITH daily AS (
+    SELECT * FROM (SELECT * FROM ratings UNION ALL BY NAME SELECT * FROM rating_feed)
+    WHERE user_id IS NOT NULL AND rating IS NOT NULL AND review_date IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, movie_id, review_date
+        ORDER BY received_at DESC NULLS LAST, event_id DESC, rating DESC) = 1),
+changes AS (
+    SELECT * FROM daily
+    QUALIFY rating IS DISTINCT FROM
+            lag(rating) OVER (PARTITION BY user_id, movie_id ORDER BY review_date))
+SELECT user_id, movie_id, rating, review_date AS valid_from,
+       lead(review_date) OVER (PARTITION BY user_id, movie_id ORDER BY review_date) AS valid_until
+FROM changes
+"""
+
+SORT_RATINGS_BY_MOVIE = "SELECT * FROM ratings"

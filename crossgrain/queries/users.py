@@ -12,7 +12,10 @@ from crossgrain.settings import DEFAULTS, ReportSettings
 def users_rating_all_top_movies(
     spark: SparkSession, data_dir: str, *, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
-    """The users who rated every top movie, with their mean rating of them."""
+    """The users who rated every top movie, with their mean rating of them.
+
+    This is the pool from which the contrarians are taken.
+    """
     ratings, movies = store(spark, data_dir)
     return contrarians.users_rating_all(ratings, top_movies(ratings, movies, settings), settings)
 
@@ -27,14 +30,21 @@ def contrarian_users(
 def top_movie_coverage(
     spark: SparkSession, data_dir: str, *, min_raters: int = DEFAULTS.min_raters
 ) -> DataFrame:
-    """How the pool of users who rated all top movies shrinks as M grows."""
+    """How the pool of users who rated all top movies shrinks as M grows.
+
+    One row for each M up to 20. Choose an M whose pool is well above U, or the report will call
+    everyone in it a contrarian.
+    """
     return contrarians.top_movie_coverage(*store(spark, data_dir), min_raters)
 
 
 def user_contrarian_scores(
     spark: SparkSession, data_dir: str, *, min_raters: int = DEFAULTS.min_raters
 ) -> DataFrame:
-    """How far every user stands from the crowd, over all sufficiently rated movies."""
+    """How far every user stands from the crowd, over all sufficiently rated movies.
+
+    Unlike the report, this does not depend on a user having rated a particular few.
+    """
     return contrarians.contrarian_scores(stored_ratings(spark, data_dir), min_raters)
 
 
@@ -62,17 +72,26 @@ def contrarian_suggestions(
 def contrarian_neighbours(
     spark: SparkSession, data_dir: str, *, settings: ReportSettings = DEFAULTS, count: int = 10
 ) -> DataFrame:
-    """For each contrarian, the users whose ratings agree most with theirs."""
+    """For each contrarian, the users whose ratings agree most with theirs.
+
+    They widen the cohort by like-minded users who have not rated every top movie.
+    """
     return Cohort(*store(spark, data_dir), settings).neighbours(count)
 
 
 def user_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's one favourite movie."""
+    """Every user's one favourite movie.
+
+    Of the movies with the user's highest rating the latest release wins, then the first title.
+    """
     return favourites.user_favourites(*store(spark, data_dir))
 
 
 def favourite_tie_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each user's favourite is unique, or decided by release year or by title."""
+    """Whether each user's favourite is unique, or decided by release year or by title.
+
+    A favourite that only the alphabet decided says little about the user.
+    """
     return favourites.tie_kinds(*store(spark, data_dir))
 
 

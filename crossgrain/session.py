@@ -1,6 +1,13 @@
 """Creating and inspecting the Spark session. The master is always left to the deployment."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Result = TypeVar("Result")
 
 # JVM options for a local session, in which batch throughput counts and pauses don't.
 THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
@@ -25,3 +32,15 @@ def session_builder() -> SparkSession.Builder:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has tasks for at most half of the cores, as compressed text often has."""
+    return scan.rdd.getNumPartitions() * 2 <= scan.sparkSession.sparkContext.defaultParallelism
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Submit independent steps at once, so that one uses the cores that another leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

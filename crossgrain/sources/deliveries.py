@@ -11,9 +11,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crossgrain.functions.fields import header_key, integer_field, lines_of
+from crossgrain.functions.fields import blocks_of, header_key, integer_field, lines_of
 from crossgrain.operators.lookup import Lookup
-from crossgrain.session import shuffle_partitions
+from crossgrain.session import leaves_cores_idle, shuffle_partitions
 from crossgrain.sources import storage, tables
 from crossgrain.sources.scratch import checkpoint, stage
 
@@ -21,7 +21,7 @@ LINE_COLUMNS = ["file_path", "modified_at", "movie_key", "movie_id", "line_no",
 
 DayRange = tuple[date, date]
 
-_BLOCK_LINES = 8192
+_BLOCK_LINES = 2048
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -82,6 +82,8 @@ class ArchiveDelivery(Delivery):
         return self._split(batch.where(_is_wanted()))
 
     def _split(self, files: DataFrame) -> DataFrame:
+        if leaves_cores_idle(files):
+            return _spread_bodies(files)
         is_large = F.octet_length("body") > self._large_file_bytes
         return _explode_bodies(files.where(~is_large)).union(_spread_bodies(files.where(is_large)))
 
@@ -164,31 +166,26 @@ def _with_header(frame: DataFrame, text: Column) -> DataFrame:
     return keyed.withColumn("movie_id", integer_field(F.col("movie_key"), "bigint"))
 
 
+def _explode_lines(texts: DataFrame, text: str, lines_before: Column) -> DataFrame:
+    lines = texts.select("*", F.posexplode(lines_of(F.col(text))).alias("index", "line_text"))
+    line_no = lines_before.cast("bigint") + F.col("index") + 1
+    return lines.withColumn("line_no", line_no).select(LINE_COLUMNS)
+
+
 def _explode_bodies(files: DataFrame) -> DataFrame:
     """Turn each ``body`` into lines inside the task that read it."""
-    lines = _with_header(files, F.col("body")).select(
-        "*", F.posexplode(lines_of(F.col("body"))).alias("index", "line_text")
-    )
-    return lines.withColumn("line_no", F.col("index").cast("bigint") + 1).select(LINE_COLUMNS)
+    return _explode_lines(_with_header(files, F.col("body")), "body", F.lit(0))
 
 
 def _spread_bodies(files: DataFrame) -> DataFrame:
-    """Turn each ``body`` into blocks of lines and deal the blocks out over the cluster."""
-    split = _with_header(files, F.col("body")).withColumn("lines", lines_of(F.col("body")))
-    blocks = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(_BLOCK_LINES)),
-        lambda first: F.struct(
-            first.cast("bigint").alias("first_line_no"),
-            F.slice("lines", first, _BLOCK_LINES).alias("block"),
-        ),
-    )
-    return (
-        split.select("file_path", "modified_at", "movie_key", "movie_id", F.inline(blocks))
-        .repartition(shuffle_partitions(files.sparkSession), "file_path", "first_line_no")
-        .select("*", F.posexplode("block").alias("index", "line_text"))
-        .withColumn("line_no", F.col("first_line_no") + F.col("index"))
-        .select(LINE_COLUMNS)
+    """Cut each ``body`` into blocks, and deal these out over the cluster to become lines."""
+    numbered = F.posexplode(blocks_of(F.col("body"), _BLOCK_LINES)).alias("block_no", "block")
+    blocks = (
+        _with_header(files, F.col("body"))
+        .select("file_path", "modified_at", "movie_key", "movie_id", numbered)
+        .repartition(shuffle_partitions(files.sparkSession), "file_path", "block_no")
     )
+    return _explode_lines(blocks, "block", F.col("block_no") * _BLOCK_LINES)
 
 
 def _number_splits(scan: DataFrame) -> DataFrame:

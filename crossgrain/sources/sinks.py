@@ -1,12 +1,21 @@
-"""Writers. Each returns a frame over the files it wrote, so later steps see what readers see."""
+"""Writers. Most return a frame over the files they wrote, so later steps see what readers see.
+
+A writer replaces only what one of them wrote before, and refuses a folder with any other file.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from crossgrain.sources import storage
+
 REPORT_SCHEMA = "user_id bigint, title string, release_year int, review_date date"
 
+_FILE_OPTIONS = {
+    "mapreduce.output.basename": storage.FILE_PREFIX,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
 # RFC 4180 quoting with nothing trimmed, so that titles come through unchanged.
 _CSV_OPTIONS = {
     "header": False,
@@ -20,14 +29,19 @@ _CSV_OPTIONS = {
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write Parquet, replacing an earlier output."""
-    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(path, mode="overwrite")
+    _replacing(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_partitions(frame: DataFrame, path: str, split_by: Sequence[str]) -> None:
+    """Add partitions to a Parquet table; each takes the place of an earlier attempt at it."""
+    writer = _writer(frame).option("partitionOverwriteMode", "dynamic").partitionBy(*split_by)
+    writer.parquet(path, mode="overwrite")
+
+
 def write_lines(lines: DataFrame, path: str) -> DataFrame:
     """Write the column ``line_text`` as one text dataset, replacing an earlier output."""
-    lines.select("line_text").write.mode("overwrite").text(path)
+    _replacing(lines.select("line_text"), path).text(path)
     return lines.sparkSession.read.text(path).toDF("line_text")
 
 
@@ -38,8 +52,8 @@ def write_report(
 
     An existing report is an error unless ``replace`` is set.
     """
-    writer = report.write.options(**_CSV_OPTIONS).partitionBy(*split_by)
-    writer.csv(path, mode="overwrite" if replace else "errorifexists")
+    writer = _replacing(report, path) if replace else _writer(report).mode("errorifexists")
+    writer.options(**_CSV_OPTIONS).partitionBy(*split_by).csv(path)
     return read_report(report.sparkSession, path, report.schema).select(report.columns)
 
 
@@ -49,3 +63,12 @@ def read_report(
     """Read a CSV report. Titles are never null, so an empty field is an empty title."""
     reader = spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True, mode="FAILFAST")
     return reader.csv(path).fillna({"title": ""})
+
+
+def _writer(frame: DataFrame) -> DataFrameWriter:
+    return frame.write.options(**_FILE_OPTIONS)
+
+
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    storage.require_replaceable(frame.sparkSession, path)
+    return _writer(frame).mode("overwrite")

@@ -8,13 +8,19 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# The data files that this library writes carry this name, which tells them from anyone else's.
+FILE_PREFIX = "part-crossgrain"
 
-# What an unfinished Spark write leaves behind: part files, partition folders and staging areas.
-_SPARK_OUTPUT_NAME = re.compile(r"part-.*|\w+=.*|_temporary|\.spark-staging-.*")
+# All that one of its writes leaves in a folder, whether it finished or not.
+_OWN_NAMES = f"{{{FILE_PREFIX}-*,{SUCCESS_MARKER},_temporary}}"
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -81,6 +87,16 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if ``path`` holds anything but this library's own output."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    own = file_system.listStatus(location, _hadoop_class(spark, "GlobFilter")(_OWN_NAMES))
+    if not file_system.isDirectory(location) or len(own) < len(file_system.listStatus(location)):
+        raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
+
+
 def check_paths(
     spark: SparkSession,
     reads: Sequence[str],
@@ -92,7 +108,7 @@ def check_paths(
 
     Args:
         reads: inputs, which must exist.
-        replaces: outputs that may hold an earlier Spark output, but nothing else.
+        replaces: outputs that may hold an earlier output of this library, but nothing else.
         creates: outputs that must not exist yet.
         extends: outputs that the job adds to.
 
@@ -109,14 +125,4 @@ def check_paths(
         if exists(spark, path):
             raise FileExistsError(f"output exists already: {path}")
     for path in replaces:
-        if not _is_replaceable(spark, path):
-            raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
-
-
-def _is_replaceable(spark: SparkSession, path: str) -> bool:
-    if not exists(spark, path):
-        return True
-    return is_folder(spark, path) and (
-        is_complete(spark, path)
-        or all(_SPARK_OUTPUT_NAME.fullmatch(name) for name in child_names(spark, path))
-    )
+        require_replaceable(spark, path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from crossgrain.session import leaves_cores_idle
 from crossgrain.sources import storage
 
 Schema = dict[str, str]
@@ -81,6 +82,11 @@ def read_merged_ratings(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, RATING_EVENTS, optional=EVENT_ORIGIN)
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The events of the feed that have arrived, with their copies."""
+    return read_table(spark, path, RATING_EVENTS)
+
+
 def read_movies(spark: SparkSession, path: str) -> DataFrame:
     """The catalogue, one row per movie."""
     return read_table(spark, path, MOVIES)
@@ -93,6 +99,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(storage.require(spark, path)).toDF("line_text")
 
 
+def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, but text that few tasks can read is dealt out to be parsed by all."""
+    lines = read_lines(spark, path)
+    if leaves_cores_idle(lines):
+        return lines.repartition(spark.sparkContext.defaultParallelism)
+    return lines
+
+
 def _conform(
     frame: DataFrame, path: str, schema: Schema, optional: Collection[str] = ()
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossgrain.plans.parsing import FILE_LINE, accepted, parse_file_lines, rejected
+from crossgrain.plans.parsing import FILE_LINE, divided, parse_file_lines
 from crossgrain.sources.deliveries import open_delivery
 from crossgrain.sources.storage import check_paths
 from crossgrain.sources.tables import RATINGS, Schema, read_output
@@ -24,8 +24,9 @@ def stream_files(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_file_lines(delivery.lines_of_batch(batch))
-        append_batch(accepted(parsed, TRACED_RATINGS), f"{output}/ratings", batch_id)
-        append_batch(rejected(parsed, FILE_LINE), f"{output}/quarantine", batch_id)
+        with divided(parsed, TRACED_RATINGS, FILE_LINE) as (ratings, bad_lines):
+            append_batch(ratings, f"{output}/ratings", batch_id)
+            append_batch(bad_lines, f"{output}/quarantine", batch_id)
 
     run_batches(delivery.arrivals(options.files_per_batch), load, output, options)
     return read_output(spark, f"{output}/ratings", TRACED_RATINGS)

@@ -1,10 +1,12 @@
 """Building small tables and comparing results."""
 
 import contextlib
+import importlib.util
 import io
 import math
 import os
 from dataclasses import dataclass, field
+from datetime import UTC
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from crossgrain.operators.lookup import BROADCAST_SETTING
+from crossgrain.queries import QUERIES
 from crossgrain.sources import tables
 
 NO_BROADCAST = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -37,7 +40,7 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
 @dataclass
-class DataFolder:
+class Scenario:
     """Tables to run queries over, and the session settings to do it with."""
 
     path: str
@@ -78,6 +81,22 @@ def write_text_files(folder, bodies):
     return str(folder)
 
 
+def write_delivery(folder, files):
+    """Write rows of ``rating_files`` as the real files that they stand for."""
+    write_text_files(folder, {name: body for name, _, body in files})
+    for name, modified_at, _ in files:
+        os.utime(folder / name, (0, modified_at.replace(tzinfo=UTC).timestamp()))
+    return str(folder)
+
+
+def sql_of(name):
+    """The SQL that states a query's result; None if it has none."""
+    module = f"{QUERIES[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
+
+
 def run_sql(data_dir, sql):
     """The column names and Spark types of a DuckDB query over a data folder, and its rows."""
     with duckdb.connect() as database:

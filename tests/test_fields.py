@@ -8,7 +8,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crossgrain.functions.aggregates import distinct_lower_bound
-from crossgrain.functions.fields import date_field, header_key, integer_field, lines_of, text_field
+from crossgrain.functions.fields import (
+    blocks_of,
+    date_field,
+    header_key,
+    integer_field,
+    lines_of,
+    text_field,
+)
 
 PADDING = "".join(map(chr, range(0x21)))
 
@@ -34,7 +41,8 @@ few_large_examples = settings(max_examples=4, deadline=None, derandomize=True, d
 
 def evaluate(spark, texts, *readers):
     frame = spark.createDataFrame([(text,) for text in texts], "text string")
-    return [tuple(row) for row in frame.select(*(read(F.col("text")) for read in readers)).collect()]
+    columns = [read(F.col("text")) for read in readers]
+    return [tuple(row) for row in frame.select(columns).collect()]
 
 
 def plain_integer(field, bits):
@@ -87,6 +95,16 @@ def test_lines_end_at_lf_crlf_or_cr_only(spark, texts):
     assert evaluate(spark, texts, lines_of, header_key) == expected
 
 
+@few_large_examples
+@given(texts=st.lists(st.text("a🎬\r\n\u2028", max_size=16), min_size=150, max_size=150))
+def test_blocks_hold_whole_lines_and_lose_none(spark, texts):
+    expected = []
+    for text in texts:
+        lines = [line.decode() for line in text.encode().splitlines(keepends=True)]
+        expected.append((["".join(lines[at : at + 3]) for at in range(0, len(lines), 3)],))
+    assert evaluate(spark, texts, lambda text: blocks_of(text, 3)) == expected
+
+
 def test_distinct_lower_bound_never_overstates_and_proves_clear_cases(spark):
     values = spark.range(1, 200).select(
         F.col("id").alias("size"), F.explode(F.sequence(F.lit(1), F.col("id") * 3)).alias("row")

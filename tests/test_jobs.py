@@ -210,16 +210,16 @@ def test_incremental_load_resumes_after_a_stop(spark, tmp_path, paths, monkeypat
     folder, out = str(tmp_path / "in"), paths("output", "quarantine", "ledger")
     arrive(folder, "a.txt", 1, BODIES["a.txt"])
     arrive(folder, "b.txt", 2, BODIES["b.txt"])
-    write, written = incremental._write_loads, []
+    write, written = incremental.write_partitions, []
 
-    def stop_on_the_second_day(frame, path):
+    def stop_on_the_second_day(frame, path, split_by):
         if path == out[stop_before] and path in written:
             raise InterruptedError
         written.append(path)
-        write(frame, path)
+        write(frame, path, split_by)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(incremental, "_write_loads", stop_on_the_second_day)
+        patch.setattr(incremental, "write_partitions", stop_on_the_second_day)
         incremental.load_new_files(spark, files=folder, days_per_pass=1, **out)
 
     history = incremental.load_new_files(spark, files=folder, **out)

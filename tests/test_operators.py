@@ -7,14 +7,15 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from crossgrain.operators import ranking, sets
+from crossgrain.operators import sets, unseen
 from crossgrain.operators.bipartite import BipartiteGraph
 from crossgrain.operators.clustering import cluster
 from crossgrain.operators.lookup import BROADCAST_SETTING, FILTER_IDS, Lookup
 from crossgrain.operators.overlap import most_similar_sets
-from crossgrain.operators.ranking import first_unseen, top_k, with_position
+from crossgrain.operators.ranking import sort_evenly, top_k, with_position
 from crossgrain.operators.salting import HotKeys
 from crossgrain.operators.sets import divide, remainder
+from crossgrain.operators.unseen import first_unseen
 from tests.helpers import assert_same_rows, plan_of, rows_of
 
 
@@ -104,6 +105,19 @@ def test_salts_do_not_depend_on_row_order(skewed):
     assert rows_of(hot.scatter(skewed)) == rows_of(hot.scatter(reordered))
 
 
+def test_hot_keys_meet_their_rows_in_a_table_of_wider_keys(skewed, labels, no_broadcast):
+    facts = skewed.withColumn("key", F.col("key").cast("int"))
+    table = labels.union(labels.withColumn("key", F.col("key") + 2**40))
+    assert rows_of(Lookup(table, ["key"]).attach(facts)) == rows_of(facts.join(table, "key"))
+
+
+def test_a_hot_null_key_is_cut_too(skewed):
+    facts = skewed.withColumn("key", F.nullif("key", F.lit(-1)))
+    hot = HotKeys(facts, ["key"])
+    pieces = hot.scatter(facts).groupBy(hot.join_keys).count()
+    assert pieces.agg(F.max("count")).first()[0] < 9000 / 8
+
+
 def test_even_keys_are_not_salted(spark):
     assert HotKeys(spark.range(1000), ["id"]).join_keys == ["id"]
 
@@ -131,19 +145,26 @@ def test_positions_run_on_across_ranges(scores, configure, by):
     assert rows_of(placed) == sorted(numbered(rows, by))
 
 
+def test_an_even_sort_divides_a_group_of_copies(skewed, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = sort_evenly(skewed, ["key", "value"]).select("*", F.spark_partition_id()).collect()
+    assert [row[:2] for row in rows] == rows_of(skewed)
+    assert max(Counter(row[2] for row in rows).values()) < 9000 / 5
+
+
 def test_first_unseen_skips_any_number_of_seen_items(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "_PAGE_PLACES", 16)
+    monkeypatch.setattr(unseen, "_PAGE_PLACES", 16)
     rng = random.Random(5)
     lists = {0: rng.sample(range(200), 200), 1: rng.sample(range(200), 4), 2: []}
     seen = {reader: set(rng.sample(range(220), rng.randint(0, 220))) for reader in range(30)}
     seen |= {30: set(lists[0][:-2]), 33: set(lists[0]), 36: set(), 39: set(lists[0][:64])}
-    readers = [(reader, reader % 3, len(items)) for reader, items in seen.items()]
     ranked = [(n, item, place) for n in lists for place, item in enumerate(lists[n], 1)]
     picks = first_unseen(
-        spark.createDataFrame(readers, "who int, list int, seen_count long"),
-        spark.createDataFrame(ranked, "list int, what int, position long"),
+        spark.createDataFrame([(reader, reader % 3) for reader in seen], "who int, list int"),
+        spark.createDataFrame(ranked, "list int, what int, place long"),
         spark.createDataFrame([(r, item) for r in seen for item in seen[r]], "who int, what int"),
         k=5,
+        order=["place"],
         reader="who",
         item="what",
         by=["list"],
@@ -209,7 +230,8 @@ def test_most_similar_sets_is_exact_with_heavy_members_and_a_hot_item(spark, til
 
     rows = [(item, member) for item in items for member in fans[item]]
     memberships = spark.createDataFrame(rows, "item long, member long")
-    assert_same_rows(most_similar_sets(memberships, 3, 4, min_common, tile_work).collect(), expected)
+    found = most_similar_sets(memberships, 3, 4, min_common, tile_work)
+    assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize("limit", ["-1", "1000000"])

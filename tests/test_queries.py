@@ -1,29 +1,19 @@
 """Every exact query against its SQL, on sample data, on odd rows and on empty tables."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from crossgrain.queries import QUERIES
 from tests.helpers import (
     NO_BROADCAST,
-    DataFolder,
+    Scenario,
     assert_same_rows,
     run_sql,
     sample_folder,
+    sql_of,
     write_data_folder,
 )
 from tests.odd_data import odd_tables
 
-
-def sql_of(name):
-    module = f"{QUERIES[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
-
-
 EXACT = [name for name in QUERIES if sql_of(name)]
 INEXACT = [name for name in QUERIES if not sql_of(name)]
 
@@ -32,10 +22,10 @@ INEXACT = [name for name in QUERIES if not sql_of(name)]
 def folders(tmp_path_factory):
     odd = write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
     return {
-        "sample": DataFolder(sample_folder("sf0.01")),
+        "sample": Scenario(sample_folder("sf0.01")),
         # The odd rows also take the paths of tables that are too large to broadcast.
-        "odd": DataFolder(odd, NO_BROADCAST),
-        "empty": DataFolder(write_data_folder(tmp_path_factory.mktemp("empty"))),
+        "odd": Scenario(odd, NO_BROADCAST),
+        "empty": Scenario(write_data_folder(tmp_path_factory.mktemp("empty"))),
     }
 
 

@@ -10,7 +10,8 @@ from crossgrain.plans import movies as movie_plans
 from crossgrain.plans import report
 from crossgrain.plans.contrarians import contrarians, users_rating_all
 from crossgrain.plans.favourites import favourite_candidates, tie_kinds, user_favourites
-from crossgrain.plans.movies import min_support_movies, supported_movies, top_movies
+from crossgrain.plans.movies import top_movies
+from crossgrain.plans.support import min_support_movies, supported_movies
 from tests.helpers import frame, rows_of
 from tests.odd_data import odd_tables
 
@@ -69,7 +70,7 @@ def test_support_is_exact_beyond_what_screening_can_prove(spark):
 
 @pytest.mark.parametrize("with_raters", [False, True])
 @pytest.mark.parametrize("impostors", [1, 6])
-def test_movies_short_of_raters_never_crowd_out_the_rest(spark, monkeypatch, impostors, with_raters):
+def test_movies_short_of_raters_never_crowd_out_others(spark, monkeypatch, impostors, with_raters):
     monkeypatch.setattr(movie_plans, "_SPARE_PLACES", 2)
     rows = [(7, movie, 5, None) for movie in range(10, 10 + impostors)] * 3
     rows += [(user, movie, 5 - movie, None) for user in range(3) for movie in (1, 2, 3)]
@@ -156,8 +157,7 @@ def test_funnel_and_remainders_follow_the_legacy_rules(ratings, movies):
 def test_partitioning_does_not_change_the_report(spark):
     rows = odd_tables(seed=2)
     ratings, movies = (frame(spark, table, rows[table]) for table in ("ratings", "movies"))
-    first, *others = (
-        rows_of(report.contrarian_report(ratings.repartition(parts), movies)) for parts in (1, 7, 64)
-    )
+    layouts = (ratings.repartition(parts) for parts in (1, 7, 64))
+    first, *others = (rows_of(report.contrarian_report(layout, movies)) for layout in layouts)
     assert first
     assert others == [first, first]

@@ -1,8 +1,7 @@
 """Deliveries, sinks and the checks on paths. The broken text here is made up for the tests."""
 
 import csv
-import os
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -11,9 +10,9 @@ from pyspark.sql import functions as F
 
 from crossgrain.sources import scratch, tables
 from crossgrain.sources.deliveries import ArchiveDelivery, FolderDelivery
-from crossgrain.sources.sinks import REPORT_SCHEMA, read_report, write_report
-from crossgrain.sources.storage import check_paths
-from tests.helpers import rows_of, write_parquet, write_text_files
+from crossgrain.sources.sinks import REPORT_SCHEMA, read_report, write_report, write_table
+from crossgrain.sources.storage import FILE_PREFIX, check_paths
+from tests.helpers import rows_of, write_delivery, write_parquet, write_text_files
 from tests.odd_data import TITLES, odd_tables
 
 FILES = odd_tables(seed=3)["rating_files"]
@@ -22,10 +21,8 @@ FILES = odd_tables(seed=3)["rating_files"]
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     root = tmp_path_factory.mktemp("delivery") / "in box+1"
-    write_text_files(root, {name: body for name, _, body in FILES} | {"_SUCCESS": ""})
-    for name, modified_at, _ in FILES:
-        os.utime(root / name, (0, modified_at.replace(tzinfo=UTC).timestamp()))
-    return str(root)
+    write_text_files(root, {"_SUCCESS": ""})
+    return write_delivery(root, FILES)
 
 
 @pytest.fixture(params=["folder", "split folder", "archive", "split archive"])
@@ -36,7 +33,8 @@ def delivery(request, spark, folder, tmp_path, configure):
         configure("spark.sql.files.maxPartitionBytes", "1000")
     if "folder" in request.param:
         return FolderDelivery(spark, folder, limit)
-    return ArchiveDelivery(spark, write_parquet(tmp_path / "f.parquet", "rating_files", FILES), limit)
+    archive = write_parquet(tmp_path / "f.parquet", "rating_files", FILES)
+    return ArchiveDelivery(spark, archive, limit)
 
 
 def test_every_line_gets_its_number_and_header(delivery):
@@ -120,15 +118,26 @@ def test_outputs_may_not_overlap_inputs_or_each_other(spark, tmp_path, outputs):
         check_paths(spark, reads=[source], replaces=[f"{tmp_path}/{name}" for name in outputs])
 
 
-def test_only_earlier_outputs_may_be_replaced(spark, tmp_path):
-    write_text_files(
-        tmp_path,
-        {"done/_SUCCESS": "", "stopped/_temporary/0": "", "stopped/part-0": "", "own/notes": ""},
-    )
-    check_paths(spark, [], replaces=[f"{tmp_path}/{name}" for name in ("done", "stopped", "done2")])
-    for name in ("own", "own/notes"):
-        with pytest.raises(FileExistsError):
-            check_paths(spark, [], replaces=[f"{tmp_path}/{name}"])
+def test_an_earlier_output_may_be_replaced_whether_it_was_finished_or_not(spark, tmp_path):
+    done, stopped = str(tmp_path / "done"), str(tmp_path / "stopped")
+    write_table(spark.range(5), done)
+    write_text_files(tmp_path / "stopped", {"_temporary/0": "", f"{FILE_PREFIX}-00000": "cut off"})
+    check_paths(spark, [], replaces=[done, stopped, f"{done}2"])
+    for path in (done, stopped):
+        assert rows_of(write_table(spark.range(1), path)) == [(0,)]
+
+
+@pytest.mark.parametrize("name", ["notes", "notes/today", "foreign table", "mixed"])
+def test_nothing_else_is_ever_replaced(spark, tmp_path, name):
+    spark.range(5).write.parquet(str(tmp_path / "foreign table"))
+    write_table(spark.range(5), str(tmp_path / "mixed"))
+    write_text_files(tmp_path, {"notes/today": "", "mixed/notes": ""})
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError):
+        check_paths(spark, [], replaces=[f"{tmp_path}/{name}"])
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), f"{tmp_path}/{name}")
+    assert set(tmp_path.rglob("*")) == before
 
 
 class SessionStub:
