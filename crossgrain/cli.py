@@ -19,7 +19,7 @@ from crossgrain.queries import QUERIES
 from crossgrain.session import session_builder
 from crossgrain.settings import LEGACY_RULES, Rules
 from crossgrain.sources.storage import check_paths
-from crossgrain.streaming import current, files, totals
+from crossgrain.streaming import current, files, keyed_table, totals
 
 Job = Callable[..., DataFrame]
 
@@ -53,6 +53,7 @@ JOBS: dict[str, Job] = {
     "stream-movie-means": current.stream_movie_means,
     "stream-favourites": current.stream_favourites,
     "stream-report": current.stream_report,
+    "snapshot-table": keyed_table.snapshot_table,
 }
 
 _HELP = {
@@ -64,6 +65,7 @@ _HELP = {
     "feed": "Parquet table of rating events",
     "runs": "Parquet table of requested settings",
     "tastes": "taste model written by fit-tastes",
+    "table": "table that a stream keeps current, such as OUTPUT/means",
     "data_dir": "folder with one <table>.parquet per table",
     "output": "where the result goes",
     "output_dir": "folder for all that the query writes",

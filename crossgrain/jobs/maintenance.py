@@ -10,7 +10,7 @@ from crossgrain.jobs.ingest import load_files, screen_titles
 from crossgrain.operators.ranking import sort_evenly
 from crossgrain.plans import merging
 from crossgrain.sources import tables
-from crossgrain.sources.scratch import scratch_folder
+from crossgrain.sources.scratch import staging_folder
 from crossgrain.sources.sinks import write_table
 from crossgrain.sources.storage import check_paths
 
@@ -72,6 +72,6 @@ def reload_movies(
     """
     check_paths(spark, reads=[ratings, files], replaces=[output, quarantine])
     stored = tables.read_ratings(spark, ratings)
-    delivered = load_files(spark, files=files, output=scratch_folder(spark), quarantine=quarantine)
+    delivered = load_files(spark, files=files, output=staging_folder(spark), quarantine=quarantine)
     write_table(merging.replace_movies(stored, delivered), output)
     return merging.reload_summary(stored, delivered)

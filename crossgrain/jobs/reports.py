@@ -9,7 +9,7 @@ from crossgrain.plans import report as plans
 from crossgrain.plans.parsing import rejected
 from crossgrain.session import side_by_side
 from crossgrain.settings import DEFAULTS, ReportSettings
-from crossgrain.sources.scratch import checkpoint, scratch_folder
+from crossgrain.sources.scratch import checkpoint, staging_folder
 from crossgrain.sources.sinks import write_report, write_table
 from crossgrain.sources.storage import check_paths
 from crossgrain.sources.tables import REPORT_RUNS, read_movies, read_ratings, read_table
@@ -68,7 +68,7 @@ def report_from_lines(
     """
     bad_ratings, bad_titles = f"{quarantine}/ratings", f"{quarantine}/titles"
     check_paths(spark, reads=[lines, titles], replaces=[bad_ratings, bad_titles], creates=[output])
-    typed = scratch_folder(spark)
+    typed = staging_folder(spark)
     ratings, movies = side_by_side(
         spark,
         lambda: load_lines(spark, lines=lines, output=typed, quarantine=bad_ratings),

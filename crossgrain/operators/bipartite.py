@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.salting import SALT, HotKeys
-from crossgrain.session import shuffle_partitions
+from crossgrain.session import partitions_for
 from crossgrain.sources.scratch import cached, checkpoint
 
 
@@ -58,7 +58,7 @@ class BipartiteGraph(ExitStack):
     def _layout(self, node: str) -> tuple[HotKeys, DataFrame]:
         if node not in self._layouts:
             hot = HotKeys(self._source, [node])
-            partitions = shuffle_partitions(self._source.sparkSession)
+            partitions = partitions_for(self._source.sparkSession, hot.total_rows)
             placed = hot.scatter(self._source).repartition(partitions, *hot.join_keys)
             edges = self.enter_context(cached(placed.sortWithinPartitions(hot.join_keys)))
             # The planner relies on the layout of a cache only once it is filled.

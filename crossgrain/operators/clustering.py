@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossgrain.session import shuffle_partitions
+from crossgrain.session import partitions_for
 from crossgrain.sources.scratch import checkpoint
 
 _SEED = 7
@@ -19,15 +19,16 @@ def cluster(
     Equal points are fitted as one weighted point. They are laid out by value first, so the
     random start does not depend on how the input happens to be partitioned.
     """
+    rows = frame.count()
+    if rows == 0:
+        return frame.withColumn("cluster", F.lit(0)), []
     weighted = checkpoint(
         frame.groupBy(point.alias("point"))
         .agg(F.count("*").alias("weight"))
-        .repartition(shuffle_partitions(frame.sparkSession), "point")
+        .repartition(partitions_for(frame.sparkSession, rows), "point")
         .sortWithinPartitions("point")
         .select(array_to_vector("point").alias("_vector"), "weight")
     )
-    if weighted.isEmpty():
-        return frame.withColumn("cluster", F.lit(0)), []
     model = KMeans(
         k=k,
         maxIter=iterations,

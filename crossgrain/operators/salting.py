@@ -33,7 +33,8 @@ class HotKeys:
 
         slots = checkpoint(facts.groupBy(self._slot.alias(_SLOT)).agg(F.count("*").alias("rows")))
         load = measure(slots, total=F.sum("rows"), heaviest=F.max("rows"))
-        piece_rows = max(1, (load.total or 0) // (_PIECES_PER_PARTITION * partitions))
+        self.total_rows = load.total or 0
+        piece_rows = max(1, self.total_rows // (_PIECES_PER_PARTITION * partitions))
         pieces = F.ceil(F.col("rows") / piece_rows).cast("int")
         self._hot = slots.where(pieces > 1).select(_SLOT, pieces.alias(_PIECES))
         self._any = (load.heaviest or 0) > piece_rows

@@ -44,20 +44,32 @@ def top_movies(
 
     Returns ``by``, ``movie_id``, ``mean_rating``, ``release_year``, ``title`` and ``position``,
     and on request the exact number of ``raters``. Groups are columns of either table.
+    """
+    rating_groups = [column for column in by if column in ratings.columns]
+    screened = support.screen(ratings, [settings.min_raters], settings.rules, rating_groups)
+    return top_lists(screened, ratings, movies, settings, by, with_raters).drop("min_raters")
+
+
+def top_lists(
+    screened: DataFrame,
+    ratings: DataFrame,
+    movies: DataFrame,
+    settings: ReportSettings,
+    by: Sequence[str] = (),
+    with_raters: bool = False,
+) -> DataFrame:
+    """The M best of the screened movies in each group ``by``, counting as few raters as possible.
 
-    One scan gives per-movie totals, and from them the finalists: the movies with fewer than M
-    certain to have R raters ahead of them. A second scan counts raters for finalists only. They
+    Only finalists can make a list: the movies with fewer than M proven ones ahead of them. They
     are sought among the first places, and among all movies only if these leave a list short.
     """
     count, order = settings.movie_count, ranking_order(settings.rules)
     rating_groups = [column for column in by if column in ratings.columns]
-    screened = support.screen(ratings, settings.min_raters, settings.rules, rating_groups)
     contenders = screened.join(catalogue(movies), "movie_id")
     confirm = support.count_raters if with_raters else support.settle_doubts
 
     def best_of(candidates: DataFrame, max_rows: int | None = None) -> DataFrame:
-        qualified = confirm(candidates, ratings, settings.min_raters, rating_groups, max_rows)
-        return top_k(qualified, count, order, by)
+        return top_k(confirm(candidates, ratings, rating_groups, max_rows), count, order, by)
 
     places = count + _SPARE_PLACES
     if places <= GROUP_LIMIT:

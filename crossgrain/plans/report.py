@@ -12,8 +12,8 @@ from crossgrain.operators.sets import remainder
 from crossgrain.plans.contrarians import contrarians, pick_contrarians, ratings_of, users_rating_all
 from crossgrain.plans.favourites import cohort_favourites
 from crossgrain.plans.inputs import catalogue, counted, dated, is_counted
-from crossgrain.plans.movies import ranking_order
-from crossgrain.plans.support import movie_support, supported_movies
+from crossgrain.plans.movies import ranking_order, top_lists
+from crossgrain.plans.support import screen, supported_movies
 from crossgrain.settings import DEFAULTS, LEGACY_RULES, STANDARD_RULES, ReportSettings
 from crossgrain.sources.scratch import checkpoint, measure
 
@@ -67,15 +67,9 @@ def report_sweep(ratings: DataFrame, movies: DataFrame, runs: DataFrame) -> Data
         user_count=F.coalesce(F.max("user_count"), F.lit(1)),
     )
     widest = ReportSettings(movie_count=span.movie_count, user_count=span.user_count)
-    thresholds = F.lit(sorted(span.thresholds)).cast("array<int>")
-    qualified = (
-        movie_support(ratings)
-        .join(catalogue(movies), "movie_id")
-        .withColumn("min_raters", F.explode(F.filter(thresholds, lambda r: r <= F.col("raters"))))
-    )
     top_list = ["min_raters", "movie_count"]
     top = checkpoint(
-        top_k(qualified, widest.movie_count, ranking_order(), ["min_raters"])
+        top_lists(screen(ratings, span.thresholds), ratings, movies, widest, by=["min_raters"])
         .join(runs.select(top_list).distinct(), "min_raters")
         .where(F.col("position") <= F.col("movie_count"))
         .select(*top_list, "movie_id")

@@ -8,7 +8,7 @@ counted in full, so the answer stays exact.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossgrain.functions.aggregates import distinct_lower_bound
@@ -45,32 +45,36 @@ def supported_movies(
     ratings: DataFrame, min_raters: int = DEFAULTS.min_raters, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Exactly the movies with at least ``min_raters`` distinct raters, with ``mean_rating``."""
-    return settle_doubts(checkpoint(screen(ratings, min_raters, rules)), ratings, min_raters)
+    screened = checkpoint(screen(ratings, [min_raters], rules))
+    return settle_doubts(screened, ratings).select("movie_id", "mean_rating")
 
 
-def screen(ratings: DataFrame, min_raters: int, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
-    """The movies with enough rows, with their ``mean_rating`` and whether they are ``PROVEN``."""
+def screen(
+    ratings: DataFrame,
+    thresholds: Sequence[int],
+    rules: Rules = STANDARD_RULES,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """One row per movie and threshold (``min_raters``) for which the movie has enough rows.
+
+    It holds the movie's ``mean_rating`` and whether enough raters are ``PROVEN`` too.
+    """
     rows = F.count("*")
-    certain = rows if rules.support_counts_rows else distinct_lower_bound("user_id", min_raters)
+    lowest = min(thresholds, default=1)
+    certain = rows if rules.support_counts_rows else distinct_lower_bound("user_id", lowest)
     return (
         counted(ratings)
         .groupBy(*by, "movie_id")
-        .agg(
-            F.avg("rating").alias("mean_rating"),
-            (certain >= min_raters).alias(PROVEN),
-            (rows >= min_raters).alias("_possible"),
-        )
-        .where("_possible")
-        .drop("_possible")
+        .agg(F.avg("rating").alias("mean_rating"), rows.alias("_rows"), certain.alias("_certain"))
+        .withColumn("min_raters", F.explode(F.lit(list(thresholds)).cast("array<bigint>")))
+        .where(F.col("_rows") >= F.col("min_raters"))
+        .withColumn(PROVEN, F.col("_certain") >= F.col("min_raters"))
+        .drop("_rows", "_certain")
     )
 
 
 def settle_doubts(
-    screened: DataFrame,
-    ratings: DataFrame,
-    min_raters: int,
-    by: Sequence[str] = (),
-    max_rows: int | None = None,
+    screened: DataFrame, ratings: DataFrame, by: Sequence[str] = (), max_rows: int | None = None
 ) -> DataFrame:
     """Keep the proven movies, and those others whose exact count of raters is enough.
 
@@ -80,19 +84,19 @@ def settle_doubts(
     doubtful = Lookup(screened.where(~F.col(PROVEN)).select(keys), keys, max_rows, stored=True)
     if doubtful.max_rows == 0 or doubtful.few_ids == []:
         return screened.drop(PROVEN)
-    too_few = movie_support(doubtful.narrow(ratings), by).where(F.col("raters") < min_raters)
-    return screened.join(too_few, keys, "anti").drop(PROVEN)
+    counts = movie_support(doubtful.narrow(ratings), by).select(*keys, "raters")
+    return screened.join(counts, keys, "left").where(_has_enough()).drop(PROVEN, "raters")
 
 
 def count_raters(
-    screened: DataFrame,
-    ratings: DataFrame,
-    min_raters: int,
-    by: Sequence[str] = (),
-    max_rows: int | None = None,
+    screened: DataFrame, ratings: DataFrame, by: Sequence[str] = (), max_rows: int | None = None
 ) -> DataFrame:
-    """Like ``settle_doubts``, but count the ``raters`` of the proven movies as well."""
+    """Like ``settle_doubts``, but count and keep the ``raters`` of the proven movies as well."""
     keys = [*by, "movie_id"]
-    rows = Lookup(screened.select(keys), keys, max_rows, stored=True).narrow(ratings)
-    counts = screened.join(movie_support(rows, by).select(*keys, "raters"), keys)
-    return counts.where(F.col(PROVEN) | (F.col("raters") >= min_raters)).drop(PROVEN)
+    wanted = Lookup(screened.select(keys), keys, max_rows, stored=True)
+    counts = movie_support(wanted.narrow(ratings), by).select(*keys, "raters")
+    return screened.join(counts, keys).where(_has_enough()).drop(PROVEN)
+
+
+def _has_enough() -> Column:
+    return F.col(PROVEN) | (F.col("raters") >= F.col("min_raters"))

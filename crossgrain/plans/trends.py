@@ -12,7 +12,7 @@ from crossgrain.operators.ranking import top_k
 from crossgrain.plans.inputs import catalogue, dated
 from crossgrain.plans.movies import ranking_order
 from crossgrain.settings import DEFAULTS
-from crossgrain.sources.scratch import checkpoint
+from crossgrain.sources.scratch import stage
 
 # The variance that rounding to whole stars causes, even among raters who all agree.
 _ROUNDING_VARIANCE = 1 / 12
@@ -25,7 +25,7 @@ def top_movies_by_month(
     movie_count: int = DEFAULTS.movie_count,
 ) -> DataFrame:
     """The top list at the end of every month with ratings; ``is_new`` marks its new entries."""
-    changes = checkpoint(_monthly_changes(ratings))
+    changes = stage(_monthly_changes(ratings))
     months = changes.select("month_start").distinct()
     calendar = Lookup(
         months.withColumn("step", F.row_number().over(Window.orderBy("month_start"))),

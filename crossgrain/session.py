@@ -12,6 +12,9 @@ Result = TypeVar("Result")
 # JVM options for a local session, in which batch throughput counts and pauses don't.
 THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
 
+_ROWS_PER_PARTITION = 2_000_000
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the recommended settings; every job also runs on a session without them."""
@@ -34,9 +37,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions to keep ``rows`` in where adaptive execution cannot merge small ones."""
+    return min(shuffle_partitions(spark), max(cores(spark), rows // _ROWS_PER_PARTITION))
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan has tasks for at most half of the cores, as compressed text often has."""
-    return scan.rdd.getNumPartitions() * 2 <= scan.sparkSession.sparkContext.defaultParallelism
+    return scan.rdd.getNumPartitions() * 2 <= cores(scan.sparkSession)
+
+
+def pin_file_splits(spark: SparkSession) -> None:
+    """Make all later scans of the same files cut them alike.
+
+    Unless told otherwise, Spark goes by the number of cores, which changes as executors come
+    and go. This fixes the setting at its present default.
+    """
+    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(_MIN_SPLITS_SETTING, cores(spark))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from crossgrain.functions.fields import blocks_of, header_key, integer_field, lines_of
 from crossgrain.operators.lookup import Lookup
-from crossgrain.session import leaves_cores_idle, shuffle_partitions
+from crossgrain.session import cores, leaves_cores_idle, pin_file_splits, shuffle_partitions
 from crossgrain.sources import storage, tables
-from crossgrain.sources.scratch import checkpoint, stage
+from crossgrain.sources.scratch import checkpoint
 
 LINE_COLUMNS = ["file_path", "modified_at", "movie_key", "movie_id", "line_no", "line_text"]
 
 DayRange = tuple[date, date]
 
-_BLOCK_LINES = 2048
+_BLOCK_LINES = 4096
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -83,9 +83,10 @@ class ArchiveDelivery(Delivery):
 
     def _split(self, files: DataFrame) -> DataFrame:
         if leaves_cores_idle(files):
-            return _spread_bodies(files)
+            return _spread_bodies(files, cores(self._spark))
         is_large = F.octet_length("body") > self._large_file_bytes
-        return _explode_bodies(files.where(~is_large)).union(_spread_bodies(files.where(is_large)))
+        large = _spread_bodies(files.where(is_large), shuffle_partitions(self._spark))
+        return _explode_bodies(files.where(~is_large)).union(large)
 
 
 class FolderDelivery(Delivery):
@@ -101,6 +102,7 @@ class FolderDelivery(Delivery):
         self._spark = spark
         self._root = storage.qualified(spark, path)
         self._is_large = F.col("file_size") > large_file_bytes
+        pin_file_splits(spark)
 
     def files(self) -> DataFrame:
         empty = self._spark.createDataFrame(
@@ -142,13 +144,16 @@ class FolderDelivery(Delivery):
 
     def _describe(self, scan: DataFrame) -> DataFrame:
         """Add the file's properties. Filters on them skip files without opening them."""
-        address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        url = F.col("_metadata.file_path")
+        decoded = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+        address = F.when(url.contains("%"), decoded).otherwise(url)
         return scan.select(
             "*",
             F.substr(address, F.lit(len(self._root) + 2)).alias("file_path"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
             F.col("_metadata.file_size").alias("file_size"),
             F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("_metadata.file_block_length").alias("split_length"),
         )
 
 
@@ -177,13 +182,13 @@ def _explode_bodies(files: DataFrame) -> DataFrame:
     return _explode_lines(_with_header(files, F.col("body")), "body", F.lit(0))
 
 
-def _spread_bodies(files: DataFrame) -> DataFrame:
+def _spread_bodies(files: DataFrame, partitions: int) -> DataFrame:
     """Cut each ``body`` into blocks, and deal these out over the cluster to become lines."""
     numbered = F.posexplode(blocks_of(F.col("body"), _BLOCK_LINES)).alias("block_no", "block")
     blocks = (
         _with_header(files, F.col("body"))
         .select("file_path", "modified_at", "movie_key", "movie_id", numbered)
-        .repartition(shuffle_partitions(files.sparkSession), "file_path", "block_no")
+        .repartition(partitions, "file_path", "block_no")
     )
     return _explode_lines(blocks, "block", F.col("block_no") * _BLOCK_LINES)
 
@@ -191,23 +196,31 @@ def _spread_bodies(files: DataFrame) -> DataFrame:
 def _number_splits(scan: DataFrame) -> DataFrame:
     """Number the lines of files that are read split by split, and give them their header.
 
-    Lines get consecutive ids within a split. One summary row per split then tells how many
-    lines come before it, so the lines themselves are never shuffled. They are staged because
-    a second scan may cut the files differently.
+    Lines get consecutive ids within a split. A first scan boils each split down to one row,
+    which tells the second how many lines come before it. So the lines themselves are neither
+    shuffled nor stored. Should the two scans cut the files differently, the job fails.
     """
-    split = ["file_path", "split_start"]
-    line_id = F.monotonically_increasing_id().alias("line_id")
-    lines = stage(scan.select(*split, "modified_at", F.col("value").alias("line_text"), line_id))
+    split = ["file_path", "split_start", "split_length", "task"]
+    lines = scan.withColumns(
+        {"task": F.spark_partition_id(), "line_id": F.monotonically_increasing_id()}
+    )
     summaries = checkpoint(
-        lines.groupBy(split).agg(F.count("*").alias("size"), F.min("line_id").alias("first_id"))
+        lines.groupBy(*split, "modified_at").agg(
+            F.count("*").alias("size"),
+            F.max("line_id").alias("last_id"),
+            F.min_by(F.when(F.col("split_start") == 0, F.col("value")), "line_id").alias("header"),
+        )
+    )
+    so_far = Window.partitionBy("file_path").orderBy("split_start")
+    heads = summaries.select(
+        *split,
+        "modified_at",
+        F.first("header").over(so_far).alias("header"),
+        (F.sum("size").over(so_far) - F.col("last_id")).alias("shift"),
     )
-    at_start = F.col("split_start") == 0
-    header_ids = summaries.where(at_start).select(F.col("first_id").alias("line_id"))
-    headers = Lookup(header_ids, ["line_id"]).matching(lines.where(at_start), skewed=False)
-    keys = _with_header(headers, F.col("line_text")).select("file_path", "movie_key", "movie_id")
-
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shift = lines_so_far - F.col("size") + 1 - F.col("first_id")
-    heads = summaries.select(*split, shift.alias("shift")).join(keys, "file_path")
-    numbered = Lookup(heads, split).attach(lines, skewed=False)
-    return numbered.withColumn("line_no", F.col("line_id") + F.col("shift")).select(LINE_COLUMNS)
+    keyed = Lookup(_with_header(heads, F.col("header")).drop("header"), split)
+    numbered = keyed.attach(lines.select(*split, "line_id", "value"), "left", skewed=False)
+    shift = F.coalesce("shift", F.raise_error("the files were split differently on a second scan"))
+    return numbered.withColumns(
+        {"line_no": F.col("line_id") + shift, "line_text": F.col("value")}
+    ).select(LINE_COLUMNS)

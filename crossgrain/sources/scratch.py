@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from crossgrain.sources.sinks import write_table
+from crossgrain.sources.storage import make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,10 +29,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path on shared storage that nothing has used before."""
+    """A path on shared storage that nothing has used before, for output that stays."""
     return f"{checkpoint_root(spark)}/output-{uuid.uuid4().hex}"
 
 
+def staging_folder(spark: SparkSession) -> str:
+    """A new folder on shared storage, for a table that only this application needs."""
+    return make_temporary_folder(spark, checkpoint_root(spark))
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, keep it on shared storage and cut its lineage."""
     checkpoint_root(frame.sparkSession)
@@ -44,7 +50,7 @@ def stage(frame: DataFrame) -> DataFrame:
     A Parquet table takes longer to set up, but it is several times smaller and its readers skip
     the columns and rows that they don't need.
     """
-    return write_table(frame, scratch_folder(frame.sparkSession))
+    return write_table(frame, staging_folder(frame.sparkSession))
 
 
 def measure(frame: DataFrame, **aggregates: Column) -> Row:

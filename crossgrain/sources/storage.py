@@ -1,7 +1,8 @@
-"""Looking at paths on any file system that Spark can read. Nothing here changes a file."""
+"""Looking at paths on any file system that Spark can read."""
 
 import itertools
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from typing import Any
 
@@ -80,6 +81,15 @@ def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
             yield name, status.getModificationTime()
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name inside ``parent``; it alone goes when the application ends."""
+    path = f"{parent}/staged-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def require(spark: SparkSession, path: str) -> str:
     """Return ``path``, or raise ``FileNotFoundError`` if nothing is there."""
     if not exists(spark, path):

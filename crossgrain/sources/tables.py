@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from crossgrain.session import leaves_cores_idle
+from crossgrain.session import cores, leaves_cores_idle
 from crossgrain.sources import storage
 
 Schema = dict[str, str]
@@ -102,9 +102,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_lines``, but text that few tasks can read is dealt out to be parsed by all."""
     lines = read_lines(spark, path)
-    if leaves_cores_idle(lines):
-        return lines.repartition(spark.sparkContext.defaultParallelism)
-    return lines
+    return lines.repartition(cores(spark)) if leaves_cores_idle(lines) else lines
 
 
 def _conform(

@@ -1,5 +1,6 @@
 """Parquet tables that a stream updates by key without rewriting them."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from crossgrain.sources import storage
 from crossgrain.sources.sinks import write_table
 from crossgrain.sources.tables import Schema, ddl
 
+log = logging.getLogger(__name__)
+
 FOLD_EVERY = 8
 
 
@@ -31,12 +34,25 @@ class KeyedTable:
         self._values = list(values)
         self._schema = keys | values
 
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> "KeyedTable":
+        """The table that a stream keeps at ``path``; its files say which columns are the keys."""
+        unknown = KeyedTable(spark, path, {}, {})
+        version = unknown.latest_version()
+        if version < 0:
+            raise FileNotFoundError(f"no stream has written a table to {path}")
+        keys, values = {}, {}
+        for field in spark.read.parquet(unknown._folder(version)).drop("version").schema:
+            role = keys if field.metadata["is_key"] else values
+            role[field.name] = field.dataType.simpleString()
+        return KeyedTable(spark, path, keys, values)
+
     def latest_version(self) -> int:
         """The last complete version; -1 for a table without any."""
-        names = storage.child_names(self._spark, self._path)
-        versions = sorted((int(name) for name in names if name.isdigit()), reverse=True)
-        complete = (n for n in versions if storage.is_complete(self._spark, self._folder(n)))
-        return next(complete, -1)
+        for version in self._versions():
+            if storage.is_complete(self._spark, self._folder(version)):
+                return version
+        return -1
 
     def read(self, version: int | None = None, matching: Lookup | None = None) -> DataFrame:
         """The rows as of a version, by default the latest.
@@ -55,7 +71,10 @@ class KeyedTable:
         """Make ``version`` by replacing or adding ``rows``, one per key; return them as stored."""
         if storage.exists(self._spark, self._folder(version + 1)):
             raise RuntimeError(f"{self._path} is ahead of the stream's checkpoint")
-        typed = [F.col(name).cast(data_type) for name, data_type in self._schema.items()]
+        typed = (
+            F.col(name).cast(data_type).alias(name, metadata={"is_key": name in self.keys})
+            for name, data_type in self._schema.items()
+        )
         layer = rows.select(*typed, F.lit(version).cast("bigint").alias("version"))
         folded = sorted(set(_layers(version - 1)) - set(_layers(version)))
         if folded:
@@ -63,6 +82,16 @@ class KeyedTable:
         written = write_table(layer, self._folder(version))
         return written.where(F.col("version") == version).drop("version")
 
+    def superseded(self) -> list[str]:
+        """The folders that neither the latest version nor a repetition of its batch reads."""
+        latest = self.latest_version()
+        needed = {*_layers(latest), *_layers(latest - 1)}
+        return [self._folder(n) for n in self._versions() if n < latest and n not in needed]
+
+    def _versions(self) -> list[int]:
+        names = storage.child_names(self._spark, self._path)
+        return sorted((int(name) for name in names if name.isdigit()), reverse=True)
+
     def _folder(self, version: int) -> str:
         return f"{self._path}/{version:010d}"
 
@@ -96,6 +125,15 @@ class RunningTotals(KeyedTable):
         return increments.groupBy(self.keys).agg(*sums)
 
 
+def snapshot_table(spark: SparkSession, *, table: str, output: str) -> DataFrame:
+    """Write the current rows of a stream's table as plain Parquet, for any other reader."""
+    storage.check_paths(spark, reads=[table], replaces=[output])
+    source = KeyedTable.open(spark, table)
+    for folder in source.superseded():
+        log.info("The stream no longer needs %s", folder)
+    return write_table(source.read(), output)
+
+
 def as_increments(ratings: DataFrame, keys: Sequence[str], sign: int = 1) -> DataFrame:
     """Ratings as increments of ``RunningTotals``; a ``sign`` of -1 takes them back."""
     stars = F.col("rating").cast("bigint") * sign

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from crossgrain.sources import scratch, tables
@@ -67,6 +67,19 @@ def test_a_hot_file_is_parsed_by_many_tasks(spark, tmp_path, configure):
         assert max(loads) < sum(loads) / 3
 
 
+def test_splits_of_several_files_in_one_task_keep_their_own_numbers(spark, folder, configure):
+    configure("spark.sql.files.openCostInBytes", "1")
+    whole, in_splits = (FolderDelivery(spark, folder, limit).lines() for limit in (1 << 20, 0))
+    assert rows_of(in_splits) == rows_of(whole)
+
+
+def test_lines_are_never_numbered_from_other_splits(spark, folder, configure):
+    lines = FolderDelivery(spark, folder, 0).lines()
+    configure("spark.sql.files.maxPartitionBytes", "3000")
+    with pytest.raises(SparkRuntimeException, match="split differently"):
+        lines.where("line_no > 1").collect()
+
+
 @pytest.mark.parametrize("limit", [0, 1000])
 def test_a_byte_order_mark_is_no_part_of_the_header(spark, tmp_path, limit):
     folder = write_text_files(tmp_path, {"a.txt": "\ufeff7:\nline"})

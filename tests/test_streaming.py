@@ -15,7 +15,7 @@ from crossgrain.operators.lookup import Lookup
 from crossgrain.queries import loading_sql, streams_sql
 from crossgrain.sources.deliveries import FolderDelivery
 from crossgrain.streaming import current, files, keyed_table, totals
-from crossgrain.streaming.keyed_table import KeyedTable
+from crossgrain.streaming.keyed_table import KeyedTable, snapshot_table
 from crossgrain.streaming.runner import StreamOptions, run_batches
 from tests.helpers import (
     assert_matches_sql,
@@ -192,11 +192,17 @@ def test_keyed_table_follows_a_dictionary_through_folds(spark, tmp_path, monkeyp
     some = Lookup(spark.createDataFrame([(key,) for key in range(6)], "key int"), ["key"])
     assert dict(table.read(matching=some).collect()) == {k: v for k, v in state.items() if k < 6}
 
+    assert sorted(int(Path(folder).name) for folder in table.superseded()) == list(range(1, 8))
+    snapshot = snapshot_table(spark, table=str(tmp_path), output=f"{tmp_path}-snapshot")
+    assert dict(snapshot.collect()) == state
+
 
 def test_keyed_table_ignores_half_a_version_and_refuses_to_go_back(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"key": "int"}, {"value": "int"})
     assert table.latest_version() == -1
     assert table.read().isEmpty()
+    with pytest.raises(FileNotFoundError):
+        KeyedTable.open(spark, str(tmp_path))
     rows = spark.createDataFrame([(1, 1)], "key int, value int")
     table.upsert(rows, 0)
     write_text_files(tmp_path, {"0000000001/part-0.parquet": "cut off"})
