@@ -1,4 +1,4 @@
-"""The few steps that built-in functions cannot express, as array code for use inside tasks."""
+"""Array code that multiplies one tile of a sparse matrix inside a task."""
 
 import sys
 
@@ -10,20 +10,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def solve_ridge(sums: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Solve one small ridge regression per column of ``sums``.
-
-    A column holds X'y followed by the upper triangle of X'X, row by row. Returns the
-    coefficients and their variances in units of the noise variance, again a column each.
-    """
-    size = len(penalties)
-    upper_rows, upper_columns = np.triu_indices(size)
-    gram = np.empty((sums.shape[1], size, size))
-    gram[:, upper_rows, upper_columns] = gram[:, upper_columns, upper_rows] = sums[size:].T
-    inverse = np.linalg.inv(gram + np.diag(penalties))
-    return np.einsum("nij,jn->in", inverse, sums[:size]), np.einsum("nii->in", inverse)
-
-
 def number_values(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of a column, and for each row the index of its value among them."""
     encoded = column.combine_chunks().dictionary_encode()

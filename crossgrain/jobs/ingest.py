@@ -4,6 +4,9 @@
 folders of them. Each may also be a ``.parquet`` table of such text. Outputs replace earlier ones.
 """
 
+import logging
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,8 @@ from crossgrain.sources.tables import (
     read_ratings,
 )
 
+log = logging.getLogger(__name__)
+
 
 def consolidate_files(spark: SparkSession, *, files: str, output: str) -> DataFrame:
     """Merge per-movie rating files into one text dataset, each line ending in its movie's key."""
@@ -31,18 +36,14 @@ def load_files(spark: SparkSession, *, files: str, output: str, quarantine: str)
     """Load per-movie rating files into a ratings table, setting unreadable lines aside."""
     check_paths(spark, reads=[files], replaces=[output, quarantine])
     parsed = parsing.parse_file_lines(open_delivery(spark, files).lines())
-    with divided(parsed, RATINGS, FILE_LINE) as (ratings, bad_lines):
-        write_table(bad_lines, quarantine)
-        return write_table(ratings, output)
+    return _write_ratings(parsed, FILE_LINE, output, quarantine)
 
 
 def load_lines(spark: SparkSession, *, lines: str, output: str, quarantine: str) -> DataFrame:
     """Load consolidated rating text into a ratings table, setting unreadable lines aside."""
     check_paths(spark, reads=[lines], replaces=[output, quarantine])
     parsed = parsing.parse_rating_lines(read_rating_lines(spark, lines))
-    with divided(parsed, RATINGS, TEXT_LINES) as (ratings, bad_lines):
-        write_table(bad_lines, quarantine)
-        return write_table(ratings, output)
+    return _write_ratings(parsed, TEXT_LINES, output, quarantine)
 
 
 def load_titles(spark: SparkSession, *, titles: str, output: str, quarantine: str) -> DataFrame:
@@ -92,3 +93,15 @@ def screen_titles(spark: SparkSession, titles: str, quarantine: str) -> DataFram
     parsed = parsing.parse_title_lines(read_lines(spark, titles))
     write_table(rejected(parsed, TEXT_LINES), quarantine)
     return parsing.delivered_movies(parsed)
+
+
+def _write_ratings(
+    parsed: DataFrame, evidence: Collection[str], output: str, quarantine: str
+) -> DataFrame:
+    with divided(parsed, RATINGS, evidence) as (ratings, bad_lines):
+        set_aside = write_table(bad_lines, quarantine)
+        loaded = write_table(ratings, output)
+    if log.isEnabledFor(logging.INFO):
+        log.info("Loaded %d ratings into %s", loaded.count(), output)
+        log.info("Set %d lines aside in %s", set_aside.count(), quarantine)
+    return loaded

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from crossgrain import cli
@@ -56,6 +58,18 @@ def test_refusals_write_nothing(tmp_path, job_file, capsys, flags, message):
     assert {path.name for path in tmp_path.iterdir()} == {"in", "titles.txt", "job.conf"}
 
 
+def test_a_load_says_what_it_did(job_file, caplog):
+    cli.main(["report-from-files", job_file])
+    assert "Loaded 2 ratings" in caplog.text
+    assert "Set 0 lines aside" in caplog.text
+
+
+def test_the_settings_of_a_model_are_flags_too(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["fit-tastes", "--ratings", "in", "--output", "out", "--noise", "-0.5"])
+    assert "noise must be positive" in capsys.readouterr().err
+
+
 def test_a_query_can_be_saved(spark, tmp_path):
     data, saved = sample_folder("sf0.001"), str(tmp_path / "top")
     cli.main(["query", "top_movies", "--data-dir", data, "-M", "3", "--save", saved])
@@ -74,3 +88,8 @@ def test_every_command_explains_itself(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([*command, "--help"])
         assert "--save" in capsys.readouterr().out
+
+
+def test_the_readme_names_every_job_and_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in (*cli.JOBS, *QUERIES) if f"`{name}`" not in readme] == []

@@ -1,6 +1,7 @@
 """The learned models: held-out accuracy, freedom from leaks, and their behaviour on thin data."""
 
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from crossgrain.models.factors import FactorSettings, fit_factors
 from crossgrain.models.prediction import HOLD_OUT_FROM
 from crossgrain.models.segments import rater_segments
 from crossgrain.queries import learned, rankings_sql
+from crossgrain.session import side_by_side
 from tests.helpers import (
     assert_same_rows,
     frame,
@@ -81,6 +83,10 @@ def assert_complete_lists(recommended, folder):
         assert own["score"] == sorted(own["score"], reverse=True)
 
 
+def on_each(spark, query, *folders):
+    return side_by_side(spark, *(partial(query, spark, folder) for folder in folders))
+
+
 def two_camps():
     """Users who love every other movie and hate the rest, and who each leave a few unrated."""
     cells = [(user, movie) for user in range(120) for movie in range(12)]
@@ -112,10 +118,8 @@ def test_predictions_beat_movie_means_and_the_job_says_by_how_much(spark, sample
 
 
 def test_held_out_ratings_change_no_prediction(spark, odd, odd_with_another_future):
-    first, second = (
-        learned.predict_ratings(spark, folder).drop("actual_rating").collect()
-        for folder in (odd, odd_with_another_future)
-    )
+    results = on_each(spark, learned.predict_ratings, odd, odd_with_another_future)
+    first, second = (result.drop("actual_rating").collect() for result in results)
     assert first
     assert_same_rows(first, second)
 
@@ -123,9 +127,10 @@ def test_held_out_ratings_change_no_prediction(spark, odd, odd_with_another_futu
 def test_strangers_get_a_prediction_but_only_if_anything_was_learned(spark, tmp_path):
     later = [(1, 2, 4, LATE), (2, 1, 4, LATE), (2, 2, 4, LATE)]
     thin = write_data_folder(tmp_path / "thin", ratings=[(1, 1, 6, EARLY), *later])
-    assert rows_of(learned.predict_ratings(spark, thin)) == [(*row[:2], 4.0, 5.0) for row in later]
     untrained = write_data_folder(tmp_path / "untrained", ratings=later)
-    assert learned.predict_ratings(spark, untrained).isEmpty()
+    guessed, unguessed = on_each(spark, learned.predict_ratings, thin, untrained)
+    assert rows_of(guessed) == [(*row[:2], 4.0, 5.0) for row in later]
+    assert unguessed.isEmpty()
 
 
 def test_recommendations_are_complete_personal_and_liked_later(spark, sample):
@@ -141,7 +146,7 @@ def test_recommendations_are_complete_personal_and_liked_later(spark, sample):
 
 
 def test_held_out_ratings_change_no_recommendation(spark, odd, odd_with_another_future):
-    first, second = (learned.recommend_movies(spark, f) for f in (odd, odd_with_another_future))
+    first, second = on_each(spark, learned.recommend_movies, odd, odd_with_another_future)
     assert not first.isEmpty()
     assert_complete_lists(first.toPandas(), odd)
     assert_same_rows(first.collect(), second.collect())

@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from crossgrain.operators.clustering import cluster
 from crossgrain.operators.lookup import BROADCAST_SETTING, FILTER_IDS, Lookup
 from crossgrain.operators.overlap import most_similar_sets
 from crossgrain.operators.ranking import sort_evenly, top_k, with_position
+from crossgrain.operators.regression import ridge_per_group
 from crossgrain.operators.salting import HotKeys
 from crossgrain.operators.sets import divide, remainder
 from crossgrain.operators.unseen import first_unseen
@@ -249,6 +251,22 @@ def test_graph_passes_values_both_ways_and_frees_its_cache(spark, skewed, config
     assert "InMemoryTableScan" not in plan_of(graph.edges.select("key"))
 
 
+def test_ridge_equals_numpy_for_groups_of_any_size(spark):
+    rng, penalties = np.random.default_rng(2), [0.5, 1.0, 2.0]
+    groups = {size: rng.normal(size=(size, 3)) for size in (1, 2, 300)}
+    expected = []
+    for size, rows in groups.items():
+        inputs = np.column_stack([np.ones(size), rows[:, 0], rows[:, 0] - rows[:, 1]])
+        inverse = np.linalg.inv(inputs.T @ inputs + np.diag(penalties))
+        expected.append((size, *(inverse @ inputs.T @ rows[:, 2]), *np.diag(inverse)))
+
+    rows = [(size, *row) for size, rows in groups.items() for row in rows.tolist()]
+    frame = spark.createDataFrame(rows, "size int, a double, b double, y double")
+    fitted = ridge_per_group(frame, "size", ["1", "a", "a - b"], "y", list(map(str, penalties)))
+    assert "Python" not in plan_of(fitted)
+    assert_same_rows(fitted.collect(), expected)
+
+
 def test_cluster_finds_separate_groups_whatever_the_partitioning(spark):
     points = spark.range(90).withColumn("group", F.col("id") % 3)
     point = F.array(F.col("group") * 10.0, F.col("id") / 100)

@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -153,6 +154,12 @@ def test_nothing_else_is_ever_replaced(spark, tmp_path, name):
     assert set(tmp_path.rglob("*")) == before
 
 
+def test_staged_tables_lie_in_new_folders_under_the_checkpoint_folder(spark):
+    first, second = (scratch.stage(spark.range(0, 1, 1, 1)).inputFiles()[0] for _ in range(2))
+    assert Path(first).parent != Path(second).parent
+    assert Path(first).parents[1] == Path(scratch.checkpoint_root(spark))
+
+
 class SessionStub:
     """Just enough of a session to choose a checkpoint folder."""
 
