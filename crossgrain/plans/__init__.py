@@ -1 +1,5 @@
-"""The analyses, as functions from DataFrames to DataFrames."""
+"""The analyses, as functions from DataFrames to DataFrames.
+
+Some run Spark jobs while they are being built: they measure or checkpoint a small intermediate
+result in order to choose the next step.
+"""

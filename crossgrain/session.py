@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-# JVM options for a local session, in which batch throughput counts and pauses don't.
-THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
-
 _ROWS_PER_PARTITION = 2_000_000
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 

@@ -4,7 +4,6 @@ from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from crossgrain.session import cores, leaves_cores_idle
@@ -112,9 +111,9 @@ def _conform(
     missing = [name for name in schema if name not in present and name not in optional]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return frame.select(
-        [
-            (F.col(name) if name in present else F.lit(None)).cast(data_type).alias(name)
+    return frame.selectExpr(
+        *(
+            f"CAST({name if name in present else 'NULL'} AS {data_type}) AS {name}"
             for name, data_type in schema.items()
-        ]
+        )
     )

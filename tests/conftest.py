@@ -6,9 +6,15 @@ import pytest
 from pyspark.java_gateway import ensure_callback_server_started
 
 from crossgrain.queries import QUERIES
-from crossgrain.session import THROUGHPUT_JVM, session_builder
+from crossgrain.session import session_builder
 from tests.helpers import NO_BROADCAST
 
+# Many short queries on little data: quick compilation pays, optimised code does not.
+QUICK_JVM = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+    " -XX:TieredStopAtLevel=1"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,8 +23,7 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # Many short queries on little data: quick compilation pays, optimised code does not.
-        .config("spark.driver.extraJavaOptions", f"{THROUGHPUT_JVM} -XX:TieredStopAtLevel=1")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -88,6 +88,12 @@ def test_a_byte_order_mark_is_no_part_of_the_header(spark, tmp_path, limit):
     assert rows_of(lines.select("movie_id", "line_text")) == [(7, "7:"), (7, "line")]
 
 
+def test_files_that_are_not_wanted_are_never_opened(spark, tmp_path):
+    folder = write_text_files(tmp_path, {"a.txt": "7:", "old/unreadable.txt.gz": "not compressed"})
+    for limit in (0, 1000):
+        assert FolderDelivery(spark, folder, limit).lines().count() == 1
+
+
 def test_a_delivery_must_be_an_existing_folder(spark, folder):
     with pytest.raises(FileNotFoundError):
         FolderDelivery(spark, f"{folder}/nowhere")
