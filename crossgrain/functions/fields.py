@@ -19,14 +19,17 @@ def text_field(field: Column) -> Column:
     return F.nullif(F.btrim(field, F.lit(_PADDING)), F.lit(""))
 
 
-def integer_field(field: Column, data_type: str) -> Column:
-    """An optional sign and ASCII digits that fit ``data_type``."""
-    return F.when(field.rlike(_INTEGER), field.try_cast(data_type))
+def integer_field(field: Column, data_type: str, well_formed: Column | None = None) -> Column:
+    """An optional sign and ASCII digits that fit ``data_type``.
 
+    Where the caller has found the field to be ``well_formed``, only its value is checked.
+    """
+    return _cast_if(field, _INTEGER, data_type, well_formed)
 
-def date_field(field: Column) -> Column:
+
+def date_field(field: Column, well_formed: Column | None = None) -> Column:
     """A real date written exactly yyyy-MM-dd; a bare cast would also take ``2022-3-7``."""
-    return F.when(field.rlike(_DATE), field.try_cast("date"))
+    return _cast_if(field, _DATE, "date", well_formed)
 
 
 def lines_of(text: Column) -> Column:
@@ -42,3 +45,8 @@ def blocks_of(text: Column, lines: int) -> Column:
 def header_key(text: Column) -> Column:
     """The first line of a text up to its first colon, untrimmed."""
     return F.regexp_extract(text, _HEADER_KEY, 0)
+
+
+def _cast_if(field: Column, pattern: str, data_type: str, well_formed: Column | None) -> Column:
+    matches = field.rlike(pattern) if well_formed is None else well_formed | field.rlike(pattern)
+    return F.when(matches, field.try_cast(data_type))

@@ -11,9 +11,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def number_values(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of a column, and for each row the index of its value among them."""
+    """A column's distinct values in ascending order, and each row's index among them."""
     encoded = column.combine_chunks().dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+    values, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return values, ranks[encoded.indices.to_numpy()]
 
 
 def sparse_overlaps(
@@ -42,7 +43,17 @@ def sparse_overlaps(
 
 
 def best_per_item(items: np.ndarray, others: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """The indices of each item's ``k`` highest scores, ties going to the lower other item."""
-    order = np.lexsort((others, -scores, items))
+    """The indices of each item's ``k`` highest scores, ties going to the lower other item.
+
+    Long lists are thinned out before they are sorted. Dealt into k piles, a list has at least k
+    scores that reach the best of its weakest pile, so nothing below that can be among the best.
+    """
+    hopeful = np.arange(len(scores))
+    pile_count = (int(items.max(initial=0)) + 1) * k
+    if pile_count < len(scores):
+        piles = np.full(pile_count, -np.inf)
+        np.maximum.at(piles, items * k + others % k, scores)
+        hopeful = hopeful[scores >= piles.reshape(-1, k).min(axis=1)[items]]
+    order = hopeful[np.lexsort((others[hopeful], -scores[hopeful], items[hopeful]))]
     places = np.arange(len(order)) - np.searchsorted(items[order], items[order])
     return order[places < k]

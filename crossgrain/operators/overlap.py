@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from crossgrain.functions.kernels import best_per_item, number_values, sparse_overlaps
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import top_k
-from crossgrain.session import shuffle_partitions
+from crossgrain.session import cores, shuffle_partitions
 from crossgrain.sources.scratch import measure, stage
 
-# The multiplications planned per tile; a task needs about 40 bytes of memory for each.
+# The multiplications planned per tile; a task needs 40 to 80 bytes of memory for each.
 TILE_WORK = 4_000_000
 
+_TASKS_PER_CORE = 4
 _OVERLAP = ["item", "other", "total", "marked", "multiplied"]
 
 
@@ -47,15 +48,18 @@ def most_similar_sets(
     Returns ``item``, ``position``, ``other``, ``common`` and ``similarity``; ties go to the
     lower ``other``.
     """
-    memberships = stage(memberships)
+    spark, memberships = memberships.sparkSession, stage(memberships)
     heaviest, work = _plan_work(memberships, set_one_aside=min_common > 1)
     is_heaviest = F.col("member").eqNullSafe(heaviest)
     sizes = memberships.groupBy("item").agg(
         F.count("*").alias("size"), F.count_if(is_heaviest).alias("mark")
     )
     large = Lookup(sizes.where(F.col("size") >= min_size), ["item"])
+    # A tile's work does not show in its bytes, so adaptive execution must not merge these tasks.
+    tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * cores(spark))
     overlaps = (
         _deal_into_tiles(large.attach(memberships.where(~is_heaviest)), work, tile_work)
+        .repartition(tasks, "tile")
         .groupBy("tile")
         .applyInArrow(_multiplier(k, min_common), ", ".join(f"{name} bigint" for name in _OVERLAP))
         .groupBy("item", "other", "total")
@@ -83,7 +87,7 @@ def _deal_into_tiles(entries: DataFrame, work: float, tile_work: int) -> DataFra
 
     ``tile`` numbers the undivided tiles from 0 up, and the shards of the others from -1 down.
     """
-    tiles = max(work / tile_work, shuffle_partitions(entries.sparkSession))
+    tiles = max(work / tile_work, cores(entries.sparkSession))
     blocks = math.ceil(math.sqrt(tiles))
     block = F.pmod(F.xxhash64("item"), F.lit(blocks))
     left, right = F.least(block, "partner"), F.greatest(block, "partner")
@@ -120,16 +124,18 @@ def _multiplier(k: int, min_common: int) -> Callable[..., pa.Table]:
         size, mark = np.empty((2, len(ids)), dtype=np.int64)
         size[items], mark[items] = tile["size"].to_numpy(), tile["mark"].to_numpy()
         left, right, multiplied = sparse_overlaps(members, items, tile["on_right"].to_numpy())
+        common = multiplied + mark[left] * mark[right]
         if is_whole:
-            enough = multiplied + mark[left] * mark[right] >= min_common
-            left, right, multiplied = left[enough], right[enough], multiplied[enough]
-
-        item, other, multiplied = np.r_[left, right], np.r_[right, left], np.tile(multiplied, 2)
-        total, marked = size[item] + size[other], mark[item] * mark[other]
-        overlaps = pa.table([ids[item], ids[other], total, marked, multiplied], _OVERLAP)
-        if not is_whole:
-            return overlaps
-        common = multiplied + marked
-        return overlaps.take(best_per_item(item, ids[other], common / (total - common), k))
+            enough = common >= min_common
+            left, right, common = left[enough], right[enough], common[enough]
+        similarity = common / (size[left] + size[right] - common)
+
+        def overlaps_of(item: np.ndarray, other: np.ndarray) -> pa.Table:
+            kept = best_per_item(item, other, similarity, k) if is_whole else slice(None)
+            item, other = item[kept], other[kept]
+            total, marked = size[item] + size[other], mark[item] * mark[other]
+            return pa.table([ids[item], ids[other], total, marked, common[kept] - marked], _OVERLAP)
+
+        return pa.concat_tables([overlaps_of(left, right), overlaps_of(right, left)])
 
     return multiply

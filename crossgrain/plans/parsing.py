@@ -23,6 +23,9 @@ UNKNOWN_YEAR_TEXT = "NULL"
 
 FILE_LINE = ["file_path", "line_no", "line_text"]
 
+# Nearly all rating lines are written like this, and one match then spares one for each field.
+_PLAIN_LINE = r"\A *+[0-9]++,[0-9]++,[12][0-9]{3}-[0-9]{2}-[0-9]{2}(?:,[0-9]++)?\z"
+
 
 def accepted(parsed: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The given columns of the rows without a fault."""
@@ -58,7 +61,7 @@ def consolidated_lines(file_lines: DataFrame) -> DataFrame:
 def parse_file_lines(file_lines: DataFrame, keep_headers: bool = False) -> DataFrame:
     """Parse a delivery's ``user,rating,date`` lines. A kept header has the reason ``header``."""
     lines = file_lines if keep_headers else file_lines.where(~_is_header())
-    typed = _with_fields(lines, 4, **_rating_fields(), has_extra=_field(3).isNotNull())
+    typed = _with_rating_fields(lines, has_extra=_field(3).isNotNull())
     reason = _first_fault(
         header=_is_header(),
         short=_is_short(),
@@ -71,7 +74,7 @@ def parse_file_lines(file_lines: DataFrame, keep_headers: bool = False) -> DataF
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Parse consolidated ``user,rating,date,movie`` lines; further fields are ignored."""
-    typed = _with_fields(lines, 5, **_rating_fields(), movie_id=integer_field(_field(3), "bigint"))
+    typed = _with_rating_fields(lines, movie_id=integer_field(_field(3), "bigint", F.col("_plain")))
     reason = _first_fault(**_rating_faults(), bad_movie=F.isnull("movie_id"))
     return typed.withColumn("reason", reason)
 
@@ -135,12 +138,17 @@ def _with_fields(lines: DataFrame, pieces: int, **readers: Column) -> DataFrame:
     return split.select(*lines.columns, F.inline(F.array(fields)))
 
 
-def _rating_fields() -> dict[str, Column]:
-    return {
-        "user_id": integer_field(_field(0), "bigint"),
-        "rating": integer_field(_field(1), "int"),
-        "review_date": date_field(_field(2)),
-    }
+def _with_rating_fields(lines: DataFrame, **fourth_field: Column) -> DataFrame:
+    """Add user, rating and date from the first three fields, and what is read from the fourth."""
+    is_plain = F.col("_plain")
+    return _with_fields(
+        lines.withColumn("_plain", F.col("line_text").rlike(_PLAIN_LINE)),
+        5,
+        user_id=integer_field(_field(0), "bigint", is_plain),
+        rating=integer_field(_field(1), "int", is_plain),
+        review_date=date_field(_field(2), is_plain),
+        **fourth_field,
+    ).drop("_plain")
 
 
 def _rating_faults() -> dict[str, Column]:

@@ -125,7 +125,7 @@ def stream_report(
     if options.every:
         publish(means.latest_version())
     run_batches(_events(spark, feed, options), update, output, options)
-    if not storage.exists(spark, report):
+    if not storage.is_complete(spark, report):
         publish(means.latest_version())
     return read_report(spark, report)
 

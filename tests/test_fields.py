@@ -1,5 +1,6 @@
 """The field readers against a plain Python statement of the same rules."""
 
+import itertools
 import re
 from datetime import date
 
@@ -16,6 +17,7 @@ from crossgrain.functions.fields import (
     lines_of,
     text_field,
 )
+from crossgrain.plans.parsing import parse_rating_lines
 
 PADDING = "".join(map(chr, range(0x21)))
 
@@ -79,6 +81,18 @@ def test_fields_are_read_strictly(spark, texts):
     ]
 
 
+def test_plain_lines_are_read_as_strictly_as_any_other(spark):
+    integers = ["7", "007", str(2**31), str(2**63), "", "7\x7f", "7.0"]
+    days = ["2020-02-29", "2021-02-29", "2021-00-01", "0999-01-01", "0000-01-01", "2021-01-02T"]
+    rows = list(itertools.product(integers, integers, days, integers))
+    lines = spark.createDataFrame([(",".join(row),) for row in rows], "line_text string")
+    parsed = parse_rating_lines(lines).select("user_id", "rating", "review_date", "movie_id")
+    assert parsed.collect() == [
+        (plain_integer(user, 64), plain_integer(stars, 32), plain_date(day), plain_integer(key, 64))
+        for user, stars, day, key in rows
+    ]
+
+
 def test_every_character_up_to_the_space_is_padding(spark):
     texts = [f"{pad}{value}{pad}" for pad in PADDING for value in ("7", "2020-02-29")]
     actual = evaluate(spark, texts, lambda field: integer_field(field, "int"), date_field)

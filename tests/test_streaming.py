@@ -146,6 +146,18 @@ def test_lowered_ratings_move_the_favourite_and_can_take_it_away(spark, tmp_path
         assert [row.title for row in favourites.collect()] == titles
 
 
+def test_a_report_that_was_cut_off_is_published_again_without_new_events(spark, tmp_path):
+    report = current.stream_report(
+        spark,
+        ratings=write_parquet(tmp_path / "r.parquet", "ratings", [(7, 1, 3, None)]),
+        movies=write_parquet(tmp_path / "m.parquet", "movies", [(1, 2001, "A")]),
+        feed=write_text_files(tmp_path / "feed", {}),
+        output=write_text_files(tmp_path / "out", {"report/_temporary/0": ""}),
+        settings=ReportSettings(1, 1, 1),
+    )
+    assert rows_of(report) == [(7, "A", 2001, None)]
+
+
 def test_a_watching_job_publishes_at_once_and_follows_the_feed(spark, tmp_path):
     arguments = {
         "ratings": write_parquet(tmp_path / "r.parquet", "ratings", [(7, 1, 3, None)]),
