@@ -9,6 +9,9 @@ _WORD_BITS = 64
 _BITS_PER_VALUE = 4
 _MAX_WORDS = 16
 
+# The bitmap stops growing at this many wanted values, and proves higher numbers ever more rarely.
+PROVABLE = _MAX_WORDS * _WORD_BITS // _BITS_PER_VALUE
+
 
 def distinct_lower_bound(column: str, wanted: int) -> Column:
     """A number that the count of distinct values of a non-null column certainly reaches.

@@ -68,7 +68,7 @@ def report_sweep(ratings: DataFrame, movies: DataFrame, runs: DataFrame) -> Data
     )
     widest = ReportSettings(movie_count=span.movie_count, user_count=span.user_count)
     top_list = ["min_raters", "movie_count"]
-    top = checkpoint(
+    top = (
         top_lists(screen(ratings, span.thresholds), ratings, movies, widest, by=["min_raters"])
         .join(runs.select(top_list).distinct(), "min_raters")
         .where(F.col("position") <= F.col("movie_count"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossgrain.functions.aggregates import distinct_lower_bound
+from crossgrain.functions.aggregates import PROVABLE, distinct_lower_bound
 from crossgrain.operators.lookup import Lookup
 from crossgrain.plans.inputs import counted
 from crossgrain.settings import DEFAULTS, STANDARD_RULES, Rules
@@ -60,8 +60,8 @@ def screen(
     It holds the movie's ``mean_rating`` and whether enough raters are ``PROVEN`` too.
     """
     rows = F.count("*")
-    lowest = min(thresholds, default=1)
-    certain = rows if rules.support_counts_rows else distinct_lower_bound("user_id", lowest)
+    wanted = max((r for r in thresholds if r <= PROVABLE), default=PROVABLE)
+    certain = rows if rules.support_counts_rows else distinct_lower_bound("user_id", wanted)
     return (
         counted(ratings)
         .groupBy(*by, "movie_id")
