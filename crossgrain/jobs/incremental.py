@@ -36,7 +36,7 @@ def load_new_files(
 ) -> DataFrame:
     """Append the rating files that have not been loaded yet, oldest arrival day first.
 
-    A backlog is worked off ``days_per_pass`` days at a time, with one scan for these days.
+    A backlog is worked off ``days_per_pass`` days at a time, and only their new files are read.
     Returns the history of the table: one row per day with what it added and the totals after it.
     """
     if days_per_pass < 1:
@@ -47,9 +47,9 @@ def load_new_files(
     days = sorted(measure(pending, days=F.collect_set("load_date")).days)
     for start in range(0, len(days), days_per_pass):
         due_days = days[start : start + days_per_pass]
-        span = due_days[0], due_days[-1]
-        due = pending.where(F.col("load_date").between(*span))
-        lines = Lookup(due, ["file_path"], stored=True).attach(delivery.lines(span))
+        due_files = pending.where(F.col("load_date").between(due_days[0], due_days[-1]))
+        due = due_files.drop("modified_at")
+        lines = Lookup(due, ["file_path"], stored=True).attach(delivery.lines(only=due_files))
         parsed = parse_file_lines(lines)
         with divided(parsed, LOADED_RATINGS, [*FILE_LINE, *LOAD]) as (ratings, bad_lines):
             write_partitions(ratings, output, list(LOAD))
@@ -64,7 +64,7 @@ def _pending_files(delivery: Delivery, loaded: DataFrame) -> DataFrame:
         delivery.files()
         .where(~in_subfolder())
         .join(loaded, "file_path", "anti")
-        .select("file_path", F.col("modified_at").cast("date").alias("load_date"))
+        .withColumn("load_date", F.col("modified_at").cast("date"))
     )
     numbered = Lookup(last_loads, ["load_date"]).attach(new_files, "left")
     return numbered.withColumn("load_no", F.coalesce("load_no", F.lit(0)) + 1)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from crossgrain.plans import intake, parsing
 from crossgrain.plans.parsing import FILE_LINE, accepted, divided, rejected
-from crossgrain.sources.deliveries import open_delivery
+from crossgrain.sources.deliveries import in_subfolder, open_delivery
+from crossgrain.sources.folders import TextFolder
 from crossgrain.sources.sinks import write_lines, write_table
 from crossgrain.sources.storage import check_paths
 from crossgrain.sources.tables import (
@@ -32,6 +33,19 @@ def consolidate_files(spark: SparkSession, *, files: str, output: str) -> DataFr
     return write_lines(parsing.consolidated_lines(open_delivery(spark, files).lines()), output)
 
 
+def pack_files(spark: SparkSession, *, files: str, output: str) -> DataFrame:
+    """Pack the exact bytes of every file directly in a folder into one table; return its manifest.
+
+    Named ``*.parquet``, the table serves all other jobs as their ``files``, which spares them
+    opening thousands of small ones. The manifest has each file's name, size and SHA-256.
+    """
+    check_paths(spark, reads=[files], replaces=[output])
+    folder = TextFolder(spark, files)
+    packed = write_table(folder.packed(folder.listing().where(~in_subfolder())), output)
+    last_blocks = packed.where(F.col("checksum").isNotNull())
+    return last_blocks.select(F.col("file_path").alias("file_name"), "size_bytes", "checksum")
+
+
 def load_files(spark: SparkSession, *, files: str, output: str, quarantine: str) -> DataFrame:
     """Load per-movie rating files into a ratings table, setting unreadable lines aside."""
     check_paths(spark, reads=[files], replaces=[output, quarantine])
@@ -100,7 +114,8 @@ def _write_ratings(
 ) -> DataFrame:
     with divided(parsed, RATINGS, evidence) as (ratings, bad_lines):
         set_aside = write_table(bad_lines, quarantine)
-        loaded = write_table(ratings, output)
+        # In files sorted by movie, a scan for the top movies skips nearly all pages.
+        loaded = write_table(ratings.sortWithinPartitions("movie_id"), output)
     if log.isEnabledFor(logging.INFO):
         log.info("Loaded %d ratings into %s", loaded.count(), output)
         log.info("Set %d lines aside in %s", set_aside.count(), quarantine)

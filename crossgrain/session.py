@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 _ROWS_PER_PARTITION = 2_000_000
-_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def session_builder() -> SparkSession.Builder:
@@ -49,16 +48,6 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() * 2 <= cores(scan.sparkSession)
 
 
-def pin_file_splits(spark: SparkSession) -> None:
-    """Make all later scans of the same files cut them alike.
-
-    Unless told otherwise, Spark goes by the number of cores, which changes as executors come
-    and go. This fixes the setting at its present default.
-    """
-    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLITS_SETTING, cores(spark))
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit independent steps at once, so that one uses the cores that another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -6,23 +6,22 @@ movie can hold a large share of the delivery; it is cut into blocks that many ta
 """
 
 from abc import ABC, abstractmethod
-from datetime import date
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossgrain.functions.fields import blocks_of, header_key, integer_field, lines_of
 from crossgrain.operators.lookup import Lookup
-from crossgrain.session import cores, leaves_cores_idle, pin_file_splits, shuffle_partitions
+from crossgrain.session import cores, leaves_cores_idle, shuffle_partitions
 from crossgrain.sources import storage, tables
-from crossgrain.sources.scratch import checkpoint
+from crossgrain.sources.folders import BLOCK_BYTES, TextFolder
+from crossgrain.sources.scratch import checkpoint, measure
+from crossgrain.sources.sinks import append_table
 
 LINE_COLUMNS = ["file_path", "modified_at", "movie_key", "movie_id", "line_no", "line_text"]
 
-DayRange = tuple[date, date]
-
 _BLOCK_LINES = 4096
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def in_subfolder() -> Column:
@@ -38,17 +37,20 @@ class Delivery(ABC):
     number, or null.
     """
 
+    # Whether a running stream of ``arrivals`` sees later files, or has to be made anew for them.
+    follows_arrivals = True
+
     @abstractmethod
     def files(self) -> DataFrame:
         """``file_path`` and ``modified_at`` of every file, empty and nested ones too."""
 
     @abstractmethod
-    def lines(self, days: DayRange | None = None) -> DataFrame:
-        """The lines of the files outside subfolders, or of those that arrived within ``days``."""
+    def lines(self, only: DataFrame | None = None) -> DataFrame:
+        """The lines of the files outside subfolders, or ``only`` of some rows of ``files``."""
 
     @abstractmethod
-    def arrivals(self, files_per_batch: int) -> DataFrame:
-        """A stream with one row per arriving file, however old its date."""
+    def arrivals(self, files_per_batch: int, state: str) -> DataFrame:
+        """A stream of the arriving files, however old their date; it may keep notes in ``state``."""
 
     @abstractmethod
     def lines_of_batch(self, batch: DataFrame) -> DataFrame:
@@ -61,27 +63,37 @@ def open_delivery(spark: SparkSession, path: str) -> Delivery:
 
 
 class ArchiveDelivery(Delivery):
-    """Files packed into a Parquet table, one row each, with the text in ``body``."""
+    """Files in a Parquet table: one row each with the text in ``body``, or as packed blocks."""
 
     def __init__(self, spark: SparkSession, path: str, large_file_bytes: int = 1 << 20):
         self._spark = spark
         self._path = path
         self._large_file_bytes = large_file_bytes
-        self._files = tables.read_table(spark, path, tables.ARCHIVED_FILES)
+        stored = spark.read.parquet(storage.require(spark, path))
+        self._in_blocks = "checksum" in stored.columns and "body" not in stored.columns
+        self._schema = tables.PACKED_BLOCKS if self._in_blocks else tables.ARCHIVED_FILES
+        self._rows = tables.conform(stored, path, self._schema)
 
     def files(self) -> DataFrame:
-        return self._files.select("file_path", "modified_at")
+        files = self._rows.where(F.col("start") == 0) if self._in_blocks else self._rows
+        return files.select("file_path", "modified_at")
 
-    def lines(self, days: DayRange | None = None) -> DataFrame:
-        return self._split(self._files.where(_is_wanted(days)))
+    def lines(self, only: DataFrame | None = None) -> DataFrame:
+        if only is None:
+            return self.lines_of_batch(self._rows)
+        # The span of arrival times reaches the scan, which can skip row groups by it.
+        ends = (end("modified_at").cast("string") for end in (F.min, F.max))
+        span = (F.lit(end).cast("timestamp_ntz") for end in measure(only, span=F.array(*ends)).span)
+        recent = self._rows.where(F.col("modified_at").between(*span))
+        return self.lines_of_batch(_among(recent, only))
 
-    def arrivals(self, files_per_batch: int) -> DataFrame:
-        return tables.stream_table(self._spark, self._path, tables.ARCHIVED_FILES, files_per_batch)
+    def arrivals(self, files_per_batch: int, state: str) -> DataFrame:
+        return tables.stream_table(self._spark, self._path, self._schema, files_per_batch)
 
     def lines_of_batch(self, batch: DataFrame) -> DataFrame:
-        return self._split(batch.where(_is_wanted()))
-
-    def _split(self, files: DataFrame) -> DataFrame:
+        files = batch.where(~in_subfolder())
+        if self._in_blocks:
+            return _explode_blocks(files)
         if leaves_cores_idle(files):
             return _spread_bodies(files, cores(self._spark))
         is_large = F.octet_length("body") > self._large_file_bytes
@@ -90,76 +102,42 @@ class ArchiveDelivery(Delivery):
 
 
 class FolderDelivery(Delivery):
-    """UTF-8 text files in a folder.
+    """The plain files of a folder, all read as UTF-8 text whatever their name or size.
 
-    As everywhere in Spark, names that start with ``_`` or ``.`` are markers or unfinished
-    uploads and no part of the delivery.
+    The folder is listed once, when its files or lines are first asked for.
     """
 
-    def __init__(self, spark: SparkSession, path: str, large_file_bytes: int = 32 << 20):
-        if not storage.is_folder(spark, storage.require(spark, path)):
-            raise NotADirectoryError(f"input is not a folder: {path}")
+    follows_arrivals = False
+
+    def __init__(self, spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES):
         self._spark = spark
-        self._root = storage.qualified(spark, path)
-        self._is_large = F.col("file_size") > large_file_bytes
-        pin_file_splits(spark)
+        self._folder = TextFolder(spark, path, block_bytes)
+
+    @cached_property
+    def _listing(self) -> DataFrame:
+        return self._folder.listing()
 
     def files(self) -> DataFrame:
-        empty = self._spark.createDataFrame(
-            list(storage.empty_files(self._spark, self._root)), "file_path string, millis bigint"
-        )
-        empty = empty.select("file_path", F.timestamp_millis("millis").cast("timestamp_ntz"))
-        return self._scan("binaryFile").select("file_path", "modified_at").union(empty)
-
-    def lines(self, days: DayRange | None = None) -> DataFrame:
-        whole = self._scan("text", wholetext=True).where(_is_wanted(days) & ~self._is_large)
-        lines = _explode_bodies(whole.withColumn("body", _without_byte_order_mark(F.col("value"))))
-        large = _is_wanted(days) & self._is_large
-        if self._scan("binaryFile").where(large).isEmpty():
-            return lines
-        return lines.union(_number_splits(self._scan("text").where(large)))
-
-    def arrivals(self, files_per_batch: int) -> DataFrame:
-        reader = tables.watch(self._spark, files_per_batch).option("recursiveFileLookup", True)
-        scan = reader.schema(_BINARY_FILE_SCHEMA).format("binaryFile").load(self._root)
-        files = self._describe(scan).where(_is_wanted())
-        body = _without_byte_order_mark(F.col("content").cast("string")).alias("body")
-        small = files.where(~self._is_large).select("file_path", "modified_at", body)
-        large = files.where(self._is_large).select("file_path", "modified_at")
-        return small.unionByName(large, allowMissingColumns=True)
+        return self._listing.select("file_path", "modified_at")
+
+    def lines(self, only: DataFrame | None = None) -> DataFrame:
+        return self.lines_of_batch(self._listing if only is None else _among(self._listing, only))
+
+    def arrivals(self, files_per_batch: int, state: str) -> DataFrame:
+        # Spark's file source hides some names, so it is given lists of the new files instead.
+        storage.make_folder(self._spark, state)
+        known = tables.read_output(self._spark, state, tables.LISTED_FILES)
+        new = checkpoint(self._folder.listing().join(known, "file_path", "anti"))
+        if not new.isEmpty():
+            append_table(new.hint("rebalance"), state, files_per_batch)
+        return tables.stream_table(self._spark, state, tables.LISTED_FILES, 1)
 
     def lines_of_batch(self, batch: DataFrame) -> DataFrame:
-        # Large files arrive by name only, at most files_per_batch of them, and are read here.
-        lines = _explode_bodies(batch.where(F.col("body").isNotNull()))
-        large = batch.where(F.col("body").isNull()).select("file_path").collect()
-        if not large:
-            return lines
-        patterns = [storage.as_pattern(f"{self._root}/{row.file_path}") for row in large]
-        return lines.union(_number_splits(self._scan("text", patterns)))
-
-    def _scan(self, file_format: str, only: list[str] | None = None, **options: bool) -> DataFrame:
-        # A recursive listing stops Spark from taking a subfolder like year=2020 for a partition.
-        reader = self._spark.read.options(recursiveFileLookup=True, **options)
-        return self._describe(reader.format(file_format).load(only or self._root))
-
-    def _describe(self, scan: DataFrame) -> DataFrame:
-        """Add the file's properties. Filters on them skip files without opening them."""
-        url = F.col("_metadata.file_path")
-        decoded = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
-        address = F.when(url.contains("%"), decoded).otherwise(url)
-        return scan.select(
-            "*",
-            F.substr(address, F.lit(len(self._root) + 2)).alias("file_path"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-            F.col("_metadata.file_size").alias("file_size"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("_metadata.file_block_length").alias("split_length"),
-        )
-
-
-def _is_wanted(days: DayRange | None = None) -> Column:
-    wanted = ~in_subfolder()
-    return wanted & F.col("modified_at").cast("date").between(*days) if days else wanted
+        return _explode_blocks(self._folder.blocks(batch.where(~in_subfolder())))
+
+
+def _among(rows: DataFrame, files: DataFrame) -> DataFrame:
+    return Lookup(files.select("file_path"), ["file_path"], stored=True).matching(rows, False)
 
 
 def _without_byte_order_mark(text: Column) -> Column:
@@ -193,34 +171,9 @@ def _spread_bodies(files: DataFrame, partitions: int) -> DataFrame:
     return _explode_lines(blocks, "block", F.col("block_no") * _BLOCK_LINES)
 
 
-def _number_splits(scan: DataFrame) -> DataFrame:
-    """Number the lines of files that are read split by split, and give them their header.
-
-    Lines get consecutive ids within a split. A first scan boils each split down to one row,
-    which tells the second how many lines come before it. So the lines themselves are neither
-    shuffled nor stored. Should the two scans cut the files differently, the job fails.
-    """
-    split = ["file_path", "split_start", "split_length", "task"]
-    lines = scan.withColumns(
-        {"task": F.spark_partition_id(), "line_id": F.monotonically_increasing_id()}
-    )
-    summaries = checkpoint(
-        lines.groupBy(*split, "modified_at").agg(
-            F.count("*").alias("size"),
-            F.max("line_id").alias("last_id"),
-            F.min_by(F.when(F.col("split_start") == 0, F.col("value")), "line_id").alias("header"),
-        )
-    )
-    so_far = Window.partitionBy("file_path").orderBy("split_start")
-    heads = summaries.select(
-        *split,
-        "modified_at",
-        F.first("header").over(so_far).alias("header"),
-        (F.sum("size").over(so_far) - F.col("last_id")).alias("shift"),
-    )
-    keyed = Lookup(_with_header(heads, F.col("header")).drop("header"), split)
-    numbered = keyed.attach(lines.select(*split, "line_id", "value"), "left", skewed=False)
-    shift = F.coalesce("shift", F.raise_error("the files were split differently on a second scan"))
-    return numbered.withColumns(
-        {"line_no": F.col("line_id") + shift, "line_text": F.col("value")}
-    ).select(LINE_COLUMNS)
+def _explode_blocks(blocks: DataFrame) -> DataFrame:
+    """Turn ``FILE_BLOCKS`` into lines inside the task that read them."""
+    header, text = (F.col(name).cast("string") for name in ("header", "content"))
+    text = F.when(F.col("start") == 0, _without_byte_order_mark(text)).otherwise(text)
+    keyed = _with_header(blocks.withColumn("text", text), _without_byte_order_mark(header))
+    return _explode_lines(keyed, "text", F.col("lines_before"))

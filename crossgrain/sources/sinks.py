@@ -33,6 +33,18 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_split_table(frame: DataFrame, path: str, split_by: Sequence[str], page_rows: int) -> None:
+    """Write Parquet in partition folders and pages of ``page_rows``, replacing an earlier output."""
+    storage.require_replaceable(frame.sparkSession, path, split_by)
+    writer = _writer(frame).option("parquet.page.row.count.limit", page_rows)
+    writer.partitionBy(*split_by).parquet(path, mode="overwrite")
+
+
+def append_table(frame: DataFrame, path: str, file_rows: int) -> None:
+    """Add Parquet files of at most ``file_rows`` rows to a folder."""
+    _writer(frame).option("maxRecordsPerFile", file_rows).parquet(path, mode="append")
+
+
 def write_partitions(frame: DataFrame, path: str, split_by: Sequence[str]) -> None:
     """Add partitions to a Parquet table; each takes the place of an earlier attempt at it."""
     writer = _writer(frame).option("partitionOverwriteMode", "dynamic").partitionBy(*split_by)

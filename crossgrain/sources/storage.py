@@ -3,7 +3,7 @@
 import itertools
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,7 +13,7 @@ SUCCESS_MARKER = "_SUCCESS"
 FILE_PREFIX = "part-crossgrain"
 
 # All that one of its writes leaves in a folder, whether it finished or not.
-_OWN_NAMES = f"{{{FILE_PREFIX}-*,{SUCCESS_MARKER},_temporary}}"
+_OWN_NAMES = [f"{FILE_PREFIX}-*", SUCCESS_MARKER, "_temporary"]
 
 
 def _hadoop_class(spark: SparkSession, name: str) -> Any:
@@ -61,24 +61,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """Relative path and modification time (epoch ms) of each visible file without content.
-
-    Spark's readers leave such files out, so they can only be found by listing.
-    """
-    file_system, location = _locate(spark, folder)
-    for status in file_system.listStatus(location):
-        nested = status.isDirectory()
-        if not nested and status.getLen():
-            continue
-        name = status.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        if nested:
-            for path, modified in empty_files(spark, f"{folder}/{name}"):
-                yield f"{name}/{path}", modified
-        else:
-            yield name, status.getModificationTime()
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
@@ -97,13 +83,26 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Raise ``FileExistsError`` if ``path`` holds anything but this library's own output."""
+def require_replaceable(spark: SparkSession, path: str, split_by: Sequence[str] = ()) -> None:
+    """Raise ``FileExistsError`` if ``path`` holds anything but this library's own output.
+
+    That may lie in partition folders for the columns ``split_by``.
+    """
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return
-    own = file_system.listStatus(location, _hadoop_class(spark, "GlobFilter")(_OWN_NAMES))
-    if not file_system.isDirectory(location) or len(own) < len(file_system.listStatus(location)):
+
+    def matches(*pattern: str) -> int:
+        glob = _hadoop_class(spark, "Path")("/".join([as_pattern(path), *pattern]))
+        return len(file_system.globStatus(glob))
+
+    folders = [f"{name}=*" for name in split_by]
+    only_own = all(
+        matches(*folders[:depth], "*")
+        == matches(*folders[:depth], "{" + ",".join([*_OWN_NAMES, *folders[depth:]]) + "}")
+        for depth in range(len(folders) + 1)
+    )
+    if not file_system.isDirectory(location) or not only_own:
         raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
 
 

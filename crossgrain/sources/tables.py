@@ -27,6 +27,19 @@ REPORT_RUNS: Schema = {
     "user_count": "int",
 }
 ARCHIVED_FILES: Schema = {"file_path": "string", "modified_at": "timestamp_ntz", "body": "string"}
+LISTED_FILES: Schema = {
+    "file_path": "string",
+    "modified_at": "timestamp_ntz",
+    "size_bytes": "bigint",
+}
+# The lines of a file that begin in one range of its bytes, with the file's first line.
+FILE_BLOCKS: Schema = LISTED_FILES | {
+    "start": "bigint",
+    "lines_before": "bigint",
+    "header": "binary",
+    "content": "binary",
+}
+PACKED_BLOCKS: Schema = FILE_BLOCKS | {"checksum": "string"}
 TEXT_LINES: Schema = {"line_text": "string"}
 
 
@@ -44,7 +57,7 @@ def read_table(
     spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = ()
 ) -> DataFrame:
     """Read Parquet as ``schema``. A missing column is an error unless it is ``optional``."""
-    return _conform(spark.read.parquet(storage.require(spark, path)), path, schema, optional)
+    return conform(spark.read.parquet(storage.require(spark, path)), path, schema, optional)
 
 
 def read_output(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -53,7 +66,7 @@ def read_output(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(*paths).select(*schema)
 
 
-def watch(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+def _watch(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader of arriving files. Spark's default would skip those dated over a week back."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
@@ -68,7 +81,7 @@ def stream_table(spark: SparkSession, path: str, schema: Schema, files_per_batch
         stored = ddl(schema)
     # The file source takes folders and patterns only, so one file is named by a pattern.
     source = path if storage.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
-    return _conform(watch(spark, files_per_batch).schema(stored).parquet(source), path, schema)
+    return conform(_watch(spark, files_per_batch).schema(stored).parquet(source), path, schema)
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -104,9 +117,10 @@ def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.repartition(cores(spark)) if leaves_cores_idle(lines) else lines
 
 
-def _conform(
+def conform(
     frame: DataFrame, path: str, schema: Schema, optional: Collection[str] = ()
 ) -> DataFrame:
+    """The frame that was read from ``path``, as ``schema``."""
     present = set(frame.columns)
     missing = [name for name in schema if name not in present and name not in optional]
     if missing:

@@ -1,5 +1,8 @@
 """Consolidating rating files as they arrive."""
 
+import time
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crossgrain.plans.parsing import FILE_LINE, divided, parse_file_lines
@@ -28,5 +31,12 @@ def stream_files(
             append_batch(ratings, f"{output}/ratings", batch_id)
             append_batch(bad_lines, f"{output}/quarantine", batch_id)
 
-    run_batches(delivery.arrivals(options.files_per_batch), load, output, options)
+    def run(options: StreamOptions) -> None:
+        arrivals = delivery.arrivals(options.files_per_batch, f"{output}/arrivals")
+        run_batches(arrivals, load, output, options)
+
+    while options.every and not delivery.follows_arrivals:
+        run(replace(options, every=None))
+        time.sleep(options.pause(spark).total_seconds())
+    run(options)
     return read_output(spark, f"{output}/ratings", TRACED_RATINGS)

@@ -8,6 +8,7 @@ doubled. A job keeps its checkpoint and its tables in one folder; they only make
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,10 @@ class StreamOptions:
     files_per_batch: int = 10_000
     every: str | None = None
 
+    def pause(self, spark: SparkSession) -> timedelta:
+        """The interval ``every``, as Spark reads it."""
+        return spark.range(1).select(F.expr(f"INTERVAL '{self.every}'")).first()[0]
+
 
 CATCH_UP = StreamOptions()
 
@@ -58,9 +63,9 @@ def run_batches(
         query.stop()
 
 
-def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Add rows to a Parquet table as its partition ``batch_id=N``."""
-    write_table(rows, f"{table}/batch_id={batch_id}")
+def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Add rows to a Parquet table as its partition ``batch_id=N``, and return them as stored."""
+    return write_table(rows, f"{table}/batch_id={batch_id}")
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -5,12 +5,16 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from crossgrain.sources import scratch, tables
 from crossgrain.sources.deliveries import ArchiveDelivery, FolderDelivery
+from crossgrain.sources.raw_files import count_line_ends, read_lines
 from crossgrain.sources.sinks import REPORT_SCHEMA, read_report, write_report, write_table
 from crossgrain.sources.storage import FILE_PREFIX, check_paths
 from tests.helpers import rows_of, write_delivery, write_parquet, write_text_files
@@ -21,14 +25,12 @@ FILES = odd_tables(seed=3)["rating_files"]
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
-    root = tmp_path_factory.mktemp("delivery") / "in box+1"
-    write_text_files(root, {"_SUCCESS": ""})
-    return write_delivery(root, FILES)
+    return write_delivery(tmp_path_factory.mktemp("delivery") / "in box+1%", FILES)
 
 
 @pytest.fixture(params=["folder", "split folder", "archive", "split archive"])
 def delivery(request, spark, folder, tmp_path, configure):
-    """The same files in both forms, read whole, or the larger ones in splits of 1,000 bytes."""
+    """The same files in both forms, read whole, or those over 2,000 bytes in blocks."""
     limit = 2000 if "split" in request.param else 1 << 20
     if "split" in request.param:
         configure("spark.sql.files.maxPartitionBytes", "1000")
@@ -49,7 +51,8 @@ def test_every_line_gets_its_number_and_header(delivery):
 
 def test_files_are_listed_and_can_be_picked_by_day(delivery):
     assert rows_of(delivery.files()) == sorted(file[:2] for file in FILES)
-    picked = delivery.lines((date(2024, 1, 3), date(2024, 1, 6))).select("file_path").distinct()
+    wanted = delivery.files().where(F.dayofmonth("modified_at").between(3, 6))
+    picked = delivery.lines(only=wanted).select("file_path").distinct()
     assert rows_of(picked) == sorted(
         (name,) for name, at, body in FILES if 3 <= at.day <= 6 and body and "/" not in name
     )
@@ -60,7 +63,7 @@ def test_a_hot_file_is_parsed_by_many_tasks(spark, tmp_path, configure):
     body = "17:\n" + "".join(f"{number}\n" for number in range(2, 200_001))
     archive = write_parquet(tmp_path / "f.parquet", "rating_files", [("hot", datetime.now(), body)])
     folder = write_text_files(tmp_path / "in", {"hot": body})
-    for source in (ArchiveDelivery(spark, archive), FolderDelivery(spark, folder, 1 << 20)):
+    for source in (ArchiveDelivery(spark, archive), FolderDelivery(spark, folder, 20_000)):
         lines = source.lines().withColumn("task", F.spark_partition_id())
         right = lines.where("movie_id = 17 AND string(line_no) = line_text")
         loads = [row["count"] for row in right.groupBy("task").count().collect()]
@@ -68,20 +71,16 @@ def test_a_hot_file_is_parsed_by_many_tasks(spark, tmp_path, configure):
         assert max(loads) < sum(loads) / 3
 
 
-def test_splits_of_several_files_in_one_task_keep_their_own_numbers(spark, folder, configure):
-    configure("spark.sql.files.openCostInBytes", "1")
-    whole, in_splits = (FolderDelivery(spark, folder, limit).lines() for limit in (1 << 20, 0))
-    assert rows_of(in_splits) == rows_of(whole)
+@given(st.lists(st.sampled_from([b"\r", b"\n", b"ab", b"x" * 4094])), st.integers(1, 5))
+def test_blocks_of_any_size_hold_each_line_once(pieces, parts):
+    text = b"".join(pieces)
+    step, file = len(text) // parts + 1, pa.BufferReader(text)
+    blocks = [read_lines(file, len(text), at, at + step) for at in range(0, len(text), step)]
+    assert [line for block in blocks for line in block.splitlines(True)] == text.splitlines(True)
+    assert sum(map(count_line_ends, blocks)) == len((text + b"end").splitlines()) - 1
 
 
-def test_lines_are_never_numbered_from_other_splits(spark, folder, configure):
-    lines = FolderDelivery(spark, folder, 0).lines()
-    configure("spark.sql.files.maxPartitionBytes", "3000")
-    with pytest.raises(SparkRuntimeException, match="split differently"):
-        lines.where("line_no > 1").collect()
-
-
-@pytest.mark.parametrize("limit", [0, 1000])
+@pytest.mark.parametrize("limit", [2, 1000])
 def test_a_byte_order_mark_is_no_part_of_the_header(spark, tmp_path, limit):
     folder = write_text_files(tmp_path, {"a.txt": "\ufeff7:\nline"})
     lines = FolderDelivery(spark, folder, limit).lines()
@@ -89,9 +88,12 @@ def test_a_byte_order_mark_is_no_part_of_the_header(spark, tmp_path, limit):
 
 
 def test_files_that_are_not_wanted_are_never_opened(spark, tmp_path):
-    folder = write_text_files(tmp_path, {"a.txt": "7:", "old/unreadable.txt.gz": "not compressed"})
-    for limit in (0, 1000):
-        assert FolderDelivery(spark, folder, limit).lines().count() == 1
+    folder = write_text_files(tmp_path, {"a.txt": "7:", "b.txt": "8:", "old/c.txt": "9:"})
+    delivery = FolderDelivery(spark, folder)
+    wanted = delivery.files().where("file_path <> 'b.txt'")
+    for name in ("b.txt", "old/c.txt"):
+        (tmp_path / name).unlink()
+    assert rows_of(delivery.lines(only=wanted).select("line_text")) == [("7:",)]
 
 
 def test_a_delivery_must_be_an_existing_folder(spark, folder):
