@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import first_per_group
-from crossgrain.plans.inputs import PAIR, catalogue, counted, dated
+from crossgrain.plans.inputs import PAIR, catalogue, counted
 from crossgrain.plans.parsing import flag_nulls, rejected
 
 
@@ -29,11 +29,12 @@ def rating_history(events: DataFrame) -> DataFrame:
 
     A period runs from ``valid_from`` up to but not including ``valid_until``, which is null for
     the rating that still stands. Of one day's rows the same wins as in ``latest_events``, so a
-    window holds at most one row per day. Undated rows have no place in time and are left out.
+    window holds at most one row per day. An undated rating is the oldest, as in the merge: its
+    ``valid_from`` is null.
     """
     timeline = Window.partitionBy(*PAIR).orderBy("review_date")
     return (
-        first_per_group(dated(events), _precedence(), [*PAIR, "review_date"])
+        first_per_group(counted(events), _precedence(), [*PAIR, "review_date"])
         .withColumn("previous", F.lag("rating").over(timeline))
         .where(~F.col("rating").eqNullSafe(F.col("previous")))
         .select(

@@ -108,9 +108,9 @@ def top_list_margins(
 ) -> DataFrame:
     """How few extreme ratings would push each ranked movie out of the top list, or into it.
 
-    For a top movie, ``ratings_needed`` one-star ratings take its mean below that of the first
-    movie outside the list. For any other, as many five-star ratings lift it above the last top
-    movie. It is null where no number would do.
+    For a top movie, ``ratings_needed`` one-star ratings put it behind the first movie outside the
+    list. For any other, as many five-star ratings put it ahead of the last top movie. Drawing
+    level is enough where the tie then goes that way. It is null where no number would do.
     """
     totals = (
         counted(ratings)
@@ -120,9 +120,12 @@ def top_list_margins(
     supported = support.supported_movies(ratings, settings.min_raters, settings.rules)
     listed = supported.join(totals, "movie_id").join(catalogue(movies), "movie_id")
     ranked = with_position(listed, ranking_order(settings.rules))
+    age = F.lit(0) if settings.rules.movie_ties_ignore_year else -F.col("release_year").cast("long")
+    tie_key = F.struct(age.alias("age"), "title", "movie_id").alias("tie_key")
 
     def totals_at(place: int) -> Column:
-        return ranked.where(F.col("position") == place).select("own").scalar()
+        totals = F.struct("own.rows", "own.stars", tie_key)
+        return ranked.where(F.col("position") == place).select(totals).scalar()
 
     is_top = F.col("position") <= settings.movie_count
     runner_up, last_top = totals_at(settings.movie_count + 1), totals_at(settings.movie_count)
@@ -136,7 +139,9 @@ def top_list_margins(
     gain_per_rating = F.when(is_top, rival_stars - min(STARS) * rival_rows).otherwise(
         max(STARS) * rival_rows - rival_stars
     )
-    needed = F.when(gain_per_rating > 0, F.call_function("div", gap, gain_per_rating) + 1)
+    crosses_on_tie = is_top == (tie_key > F.col("rival.tie_key"))
+    too_few = F.call_function("div", gap - crosses_on_tie.cast("int"), gain_per_rating)
+    needed = F.when(gain_per_rating > 0, too_few + 1)
     return rivalries.withColumns({"is_top": is_top, "ratings_needed": needed}).select(
         "movie_id", "position", "title", "mean_rating", "is_top", "ratings_needed"
     )

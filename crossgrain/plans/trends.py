@@ -60,7 +60,9 @@ def rating_shifts(ratings: DataFrame, min_rows: int = 10, min_earlier_rows: int
     """How far each month's mean for a movie lies from the mean of all its earlier ratings.
 
     ``shift`` is the difference in standard errors. Chance rarely takes it beyond 3 either way;
-    a campaign for or against the movie, or a file delivered under the wrong id, does.
+    a campaign for or against the movie, or a file delivered under the wrong id, does. Every month
+    with earlier ratings has a row. ``thin_evidence`` marks those with under ``min_rows`` ratings
+    or under ``min_earlier_rows`` before them, whose standard error is only a rough guide.
     """
     earlier = (
         Window.partitionBy("movie_id")
@@ -84,15 +86,15 @@ def rating_shifts(ratings: DataFrame, min_rows: int = 10, min_earlier_rows: int
                 "earlier_square": F.sum("squares").over(earlier) / earlier_rows,
             }
         )
-        .where((F.col("rating_rows") >= min_rows) & (F.col("earlier_rows") >= min_earlier_rows))
+        .where(F.col("earlier_rows") > 0)
     )
     variance = F.col("earlier_square") - F.col("earlier_mean") ** 2
     thinness = 1 / F.col("rating_rows") + 1 / F.col("earlier_rows")
     error = F.sqrt(F.greatest(variance, F.lit(_ROUNDING_VARIANCE)) * thinness)
     shift = ((F.col("mean_rating") - F.col("earlier_mean")) / error).alias("shift")
-    return months.select(
-        "movie_id", "month_start", "rating_rows", "mean_rating", "earlier_mean", shift
-    )
+    is_thin = (F.col("rating_rows") < min_rows) | (F.col("earlier_rows") < min_earlier_rows)
+    counts = ["rating_rows", "mean_rating", "earlier_rows", "earlier_mean"]
+    return months.select("movie_id", "month_start", *counts, shift, is_thin.alias("thin_evidence"))
 
 
 def _by_month(ratings: DataFrame) -> DataFrame:

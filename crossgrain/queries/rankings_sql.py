@@ -81,15 +81,19 @@ TOP_LIST_MARGINS = f"""
 WITH {top_movie_steps()},
 totals AS (
     SELECT movie_id, position, title, mean_rating, position <= 5 AS is_top,
-           count(*) AS n, sum(rating) AS stars
-    FROM ranked JOIN counted USING (movie_id) GROUP BY ALL)
-SELECT own.movie_id, own.position, own.title, own.mean_rating, own.is_top,
-       (CASE WHEN own.is_top AND rival.stars > rival.n
-             THEN (own.stars * rival.n - rival.stars * own.n) // (rival.stars - rival.n)
-             WHEN NOT own.is_top AND rival.stars < 5 * rival.n
-             THEN (rival.stars * own.n - own.stars * rival.n) // (5 * rival.n - rival.stars)
-        END + 1)::BIGINT AS ratings_needed
-FROM totals own LEFT JOIN totals rival ON rival.position = if(own.is_top, 6, 5)
+           row(-release_year, title, movie_id) AS ties, count(*) AS n, sum(rating) AS stars
+    FROM ranked JOIN counted USING (movie_id) GROUP BY ALL),
+trials AS (
+    SELECT own.*, row(-rival.mean_rating, rival.ties) AS rival_order, if(own.is_top, 1, 5) AS given,
+           (rival.stars * own.n - own.stars * rival.n) // (given * rival.n - rival.stars)
+               + unnest([-1, 0, 1, 2]) AS added
+    FROM totals own JOIN totals rival ON rival.position = if(own.is_top, 6, 5)),
+crossings AS (
+    SELECT movie_id, min(added)::BIGINT AS ratings_needed FROM trials
+    WHERE added > 0 AND is_top = (row(-(stars + given * added) / (n + added), ties) > rival_order)
+    GROUP BY ALL)
+SELECT movie_id, position, title, mean_rating, is_top, ratings_needed
+FROM totals LEFT JOIN crossings USING (movie_id)
 """
 
 MOVIE_RATING_SHIFTS = f"""
@@ -99,13 +103,14 @@ monthly AS (
     FROM counted WHERE review_date IS NOT NULL),
 months AS (
     SELECT movie_id, month_start, count(*) AS rating_rows, sum(rating) / count(*) AS mean_rating
-    FROM monthly GROUP BY ALL HAVING count(*) >= 10)
-SELECT months.*, sum(rating) / count(*) AS earlier_mean,
+    FROM monthly GROUP BY ALL)
+SELECT months.*, count(*) AS earlier_rows, sum(rating) / count(*) AS earlier_mean,
        (mean_rating - earlier_mean)
-           / sqrt(greatest(var_pop(rating), 1 / 12) * (1 / rating_rows + 1 / count(*))) AS shift
+           / sqrt(greatest(var_pop(rating), 1 / 12) * (1 / rating_rows + 1 / count(*))) AS shift,
+       rating_rows < 10 OR earlier_rows < 50 AS thin_evidence
 FROM months JOIN monthly earlier
     ON earlier.movie_id = months.movie_id AND earlier.month_start < months.month_start
-GROUP BY months.movie_id, months.month_start, rating_rows, mean_rating HAVING count(*) >= 50
+GROUP BY months.movie_id, months.month_start, rating_rows, mean_rating
 """
 
 SIMILAR_MOVIES = """

@@ -109,17 +109,31 @@ FROM days
 RATING_HISTORY = """
 WITH daily AS (
     SELECT * FROM (SELECT * FROM ratings UNION ALL BY NAME SELECT * FROM rating_feed)
-    WHERE user_id IS NOT NULL AND rating IS NOT NULL AND review_date IS NOT NULL
+    WHERE user_id IS NOT NULL AND rating IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY user_id, movie_id, review_date
         ORDER BY received_at DESC NULLS LAST, event_id DESC, rating DESC) = 1),
 changes AS (
     SELECT * FROM daily
     QUALIFY rating IS DISTINCT FROM
-            lag(rating) OVER (PARTITION BY user_id, movie_id ORDER BY review_date))
+            lag(rating) OVER (PARTITION BY user_id, movie_id ORDER BY review_date NULLS FIRST))
 SELECT user_id, movie_id, rating, review_date AS valid_from,
-       lead(review_date) OVER (PARTITION BY user_id, movie_id ORDER BY review_date) AS valid_until
+       lead(review_date) OVER (PARTITION BY user_id, movie_id ORDER BY review_date NULLS FIRST)
+           AS valid_until
 FROM changes
 """
 
 SORT_RATINGS_BY_MOVIE = "SELECT * FROM ratings"
+
+DENSE_RATING_CORE = """
+WITH RECURSIVE
+counted AS (SELECT * FROM ratings WHERE user_id IS NOT NULL AND rating IS NOT NULL),
+peeling AS (
+    SELECT DISTINCT user_id, movie_id, true AS stays, false AS settled FROM counted
+    UNION ALL
+    SELECT *, bool_and(stays) OVER () FROM (
+        SELECT user_id, movie_id, count(*) OVER (PARTITION BY movie_id) >= 50
+                                  AND count(*) OVER (PARTITION BY user_id) >= 5 AS stays
+        FROM peeling WHERE peeling.stays AND NOT settled))
+SELECT * FROM counted SEMI JOIN (FROM peeling WHERE settled) USING (user_id, movie_id)
+"""

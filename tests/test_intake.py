@@ -54,6 +54,7 @@ def test_history_joins_up_unchanged_ratings(spark):
         (day(1), day(3), 4),
         (day(3), day(4), 2),
         (day(4), None, 4),
+        (None, day(1), 1),
     ]
 
 
@@ -61,6 +62,15 @@ def test_history_as_of_a_day_equals_a_merge_of_the_reviews_up_to_then(spark):
     events = frame(spark, "rating_feed", odd_tables(seed=8)["rating_feed"])
     history = merging.rating_history(events).collect()
     for then in (date(2022, 6, 14), date(2022, 6, 15), date(2030, 1, 1)):
-        merged = merging.latest_events(events.where(events.review_date <= then))
-        standing = [r[:3] for r in history if r.valid_from <= then < (r.valid_until or date.max)]
+        known = events.where(events.review_date.isNull() | (events.review_date <= then))
+        merged = merging.latest_events(known)
+        standing = [r[:3] for r in history if (r[3] or date.min) <= then < (r[4] or date.max)]
         assert sorted(standing) == rows_of(merged.select("user_id", "movie_id", "rating"))
+
+
+def test_the_open_periods_are_the_merged_ratings_undated_ones_too(spark):
+    undated = (404, 404, 3, None, None, None)
+    events = frame(spark, "rating_feed", [*odd_tables(seed=8)["rating_feed"], undated])
+    standing = merging.rating_history(events).where("valid_until IS NULL")
+    columns = ["user_id", "movie_id", "rating"]
+    assert rows_of(standing[columns]) == rows_of(merging.latest_events(events)[columns])

@@ -13,28 +13,31 @@ from crossgrain.plans.trends import rating_shifts, top_movies_by_month
 from tests.helpers import assert_same_rows, frame, rows_of
 
 
-def mean(stars):
-    return Fraction(sum(stars), len(stars))
+def place_of(movie, stars, years):
+    """A movie's place from 0 in the full order: mean, later year, title, id."""
+    order = sorted(stars, key=lambda m: (-Fraction(sum(stars[m]), len(stars[m])), -years[m], m))
+    return order.index(movie)
 
 
-def margins(spark, stars_by_place, movie_count):
+def margins(spark, stars_by_place, movie_count, years=(2000, 2000)):
     rows = [(u, m, r, None) for m, stars in enumerate(stars_by_place) for u, r in enumerate(stars)]
-    listed = frame(spark, "movies", [(movie, 2000, "T") for movie in range(len(stars_by_place))])
+    listed = frame(spark, "movies", [(movie, year, "T") for movie, year in enumerate(years)])
     result = top_list_margins(frame(spark, "ratings", rows), listed, ReportSettings(1, movie_count))
-    return [needed for _, needed in rows_of(result.select("position", "ratings_needed"))]
+    return [needed for _, needed in rows_of(result.select("movie_id", "ratings_needed"))]
 
 
-def test_margins_equal_adding_ratings_one_by_one(spark):
-    stars = [[5] * 30, [5, 4] * 7, [5, 4], [5, 4, 4] * 3, [1, 2, 3] * 5]
-    to_leave = [
-        next(n for n in itertools.count() if mean(own + [1] * n) < mean(stars[2]))
-        for own in stars[:2]
-    ]
-    to_enter = [
-        next(n for n in itertools.count() if mean(own + [5] * n) > mean(stars[1]))
-        for own in stars[2:]
-    ]
-    assert margins(spark, stars, movie_count=2) == to_leave + to_enter
+@pytest.mark.parametrize("years", [(1, 3, 2, 4, 5), (5, 4, 3, 2, 1), (1, 1, 1, 1, 1)])
+def test_margins_equal_adding_ratings_one_by_one_and_ranking_again(spark, years):
+    stars = dict(enumerate([[5] * 28, [5, 4] * 7, [5, 4], [5, 4, 4] * 3, [1, 2, 3] * 5]))
+
+    def needed(movie):
+        is_top = place_of(movie, stars, years) < 2
+        for added in itertools.count():
+            changed = stars | {movie: stars[movie] + [1 if is_top else 5] * added}
+            if (place_of(movie, changed, years) < 2) != is_top:
+                return added
+
+    assert margins(spark, stars.values(), 2, years) == [needed(movie) for movie in stars]
 
 
 @pytest.mark.parametrize("movie_count", [1, 2])
@@ -45,9 +48,17 @@ def test_no_margin_without_a_rival_that_can_be_passed(spark, movie_count):
 def test_a_flood_of_low_ratings_stands_out_even_after_a_unanimous_past(spark):
     months = {1: [5] * 50, 2: [5] * 10, 3: [5] * 9, 7: [1] * 10}
     rows = [(u, 1, r, date(2023, m, 9)) for m, stars in months.items() for u, r in enumerate(stars)]
-    shifts = rating_shifts(frame(spark, "ratings", rows)).select("month_start", "shift")
+    shifts = rating_shifts(frame(spark, "ratings", rows))
+    found = shifts.selectExpr("month(month_start)", "shift", "thin_evidence").collect()
     flood = -4 / math.sqrt((1 / 10 + 1 / 69) / 12)
-    assert_same_rows(shifts.collect(), [(date(2023, 2, 1), 0.0), (date(2023, 7, 1), flood)])
+    assert_same_rows(found, [(2, 0.0, False), (3, 0.0, True), (7, flood, False)])
+
+
+def test_a_campaign_for_a_little_known_movie_is_reported(spark):
+    months = {1: [2, 3, 2, 3], 2: [5] * 60}
+    rows = [(u, 1, r, date(2023, m, 9)) for m, stars in months.items() for u, r in enumerate(stars)]
+    (campaign,) = rating_shifts(frame(spark, "ratings", rows)).collect()
+    assert campaign.earlier_rows == 4 and campaign.shift > 9 and campaign.thin_evidence
 
 
 def test_a_movie_that_returns_to_the_list_is_new_again(spark):
