@@ -1,6 +1,7 @@
-"""Array code that multiplies one tile of a sparse matrix inside a task."""
+"""Array code that runs inside tasks."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,19 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """A task's batches, joined into tables of about ``rows`` rows."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
+
+
 def number_values(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """A column's distinct values in ascending order, and each row's index among them."""
     encoded = column.combine_chunks().dictionary_encode()

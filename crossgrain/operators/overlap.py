@@ -1,13 +1,14 @@
 """Exact nearest neighbours by Jaccard similarity, as a tiled sparse matrix product.
 
 Joining memberships to themselves would shuffle a row for every pair of items of every member,
-and a member of all sets would put a quadratic load on one task. Here items are hashed into
+and a member of all sets would put a quadratic load on one task. Here items are dealt into
 blocks instead, and each pair of blocks is a tile that one task multiplies in memory:
 
-* Neighbours need two common members, so one member alone never makes a pair. The heaviest is
-  not multiplied at all; its items are marked, and a pair of marked items counts one more.
-* The number of blocks follows from the measured work, so a tile's share of it is bounded, and
-  any other heavy member is spread over all tiles.
+* The number of blocks follows from the measured work, so a tile's share of it is bounded.
+* A task sends a tile one packed row for many members, with only the items' places in their
+  blocks. Ids and sizes join the tile once, after the shuffle.
+* The few heaviest members are not multiplied at all; each marks its items with a bit. Of equally
+  marked items that share nothing else with an item, only the smallest can be its neighbours.
 * A tile that a hot item makes heavier than the rest is divided further, by member.
 * An undivided tile has final counts and gives up only each item's best k.
 
@@ -15,24 +16,27 @@ No member and no candidate is left out.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossgrain.functions.kernels import best_per_item, number_values, sparse_overlaps
+from crossgrain.functions.tiles import BLOCK_FIELDS, OVERLAP, multiply_tile, pack_tiles
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import top_k
 from crossgrain.session import cores, shuffle_partitions
-from crossgrain.sources.scratch import measure, stage
+from crossgrain.sources.scratch import checkpoint, measure, stage
 
 # The multiplications planned per tile; a task needs 40 to 80 bytes of memory for each.
 TILE_WORK = 4_000_000
+# The most members to set aside. Each can double the kinds of marks.
+MARKED_MEMBERS = 6
 
-_TASKS_PER_CORE = 4
-_OVERLAP = ["item", "other", "total", "marked", "multiplied"]
+_TASKS_PER_CORE = 2
+_PAIR = ["item", "other", "total"]
 
 
 def most_similar_sets(
@@ -49,93 +53,118 @@ def most_similar_sets(
     lower ``other``.
     """
     spark, memberships = memberships.sparkSession, stage(memberships)
-    heaviest, work = _plan_work(memberships, set_one_aside=min_common > 1)
-    is_heaviest = F.col("member").eqNullSafe(heaviest)
-    sizes = memberships.groupBy("item").agg(
-        F.count("*").alias("size"), F.count_if(is_heaviest).alias("mark")
-    )
-    large = Lookup(sizes.where(F.col("size") >= min_size), ["item"])
-    # A tile's work does not show in its bytes, so adaptive execution must not merge these tasks.
-    tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * cores(spark))
-    overlaps = (
-        _deal_into_tiles(large.attach(memberships.where(~is_heaviest)), work, tile_work)
-        .repartition(tasks, "tile")
-        .groupBy("tile")
-        .applyInArrow(_multiplier(k, min_common), ", ".join(f"{name} bigint" for name in _OVERLAP))
-        .groupBy("item", "other", "total")
-        .agg((F.sum("multiplied") + F.max("marked")).alias("common"))
-        .where(F.col("common") >= min_common)
-        .withColumn("similarity", F.col("common") / (F.col("total") - F.col("common")))
-    )
-    nearest = top_k(overlaps, k, [F.desc("similarity"), "other"], ["item"])
+    heavy, work = _plan_work(memberships, tile_work)
+    blocks = math.ceil(math.sqrt(max(work / tile_work, cores(spark))))
+    items = checkpoint(_items(memberships, heavy, min_size, blocks))
+    sizes = items.groupBy("block").agg(F.sum("size"), F.count("*")).collect()
+    shards = _shards({block: rows for block, rows, _ in sizes}, blocks, work, tile_work)
+
+    item_count = sum(count for _, _, count in sizes)
+    places = Lookup(items.select("item", "number"), ["item"], item_count, stored=True)
+    tiles = _tiles(places.attach(memberships.where(~F.col("member").isin(heavy))), items, shards)
+    if shards.max() == 1:
+        overlaps = _multiply(tiles, k, min_common)
+    else:
+        parts = _multiply(tiles.where(F.col("shards") > 1), k, min_common)
+        summed = parts.groupBy(OVERLAP[:-1]).agg(F.sum("multiplied").alias("multiplied"))
+        overlaps = _multiply(tiles.where(F.col("shards") == 1), k, min_common).union(summed)
+    overlaps = overlaps.withColumn("common", F.col("multiplied") + F.col("marked"))
+    nearest = _nearest(overlaps, k, min_common)
+    if heavy and len(heavy) >= min_common:
+        both = nearest[[*_PAIR, "common"]].union(_marked_pairs(items, k, len(heavy)))
+        counted = both.groupBy(_PAIR).agg(F.max("common").alias("common"))
+        nearest = _nearest(counted, k, min_common)
     return nearest.select("item", "position", "other", "common", "similarity")
 
 
-def _plan_work(memberships: DataFrame, set_one_aside: bool) -> tuple[int | None, float]:
-    """The member to set aside, if any, and a bound on the multiplications for all others."""
-    squares = memberships.groupBy("member").agg((F.count("*") ** 2).alias("work"))
-    plan = measure(
-        squares, member=F.max_by("member", "work"), most=F.max("work"), total=F.sum("work")
-    )
-    if plan.member is None or not set_one_aside:
-        return None, plan.total or 0.0
-    return plan.member, plan.total - plan.most
-
-
-def _deal_into_tiles(entries: DataFrame, work: float, tile_work: int) -> DataFrame:
-    """Copy each entry to the tiles in which its member has something to multiply it by.
+def _nearest(overlaps: DataFrame, k: int, min_common: int) -> DataFrame:
+    similarity = F.col("common") / (F.col("total") - F.col("common"))
+    scored = overlaps.where(F.col("common") >= min_common).withColumn("similarity", similarity)
+    return top_k(scored, k, [F.desc("similarity"), "other"], ["item"])
 
-    ``tile`` numbers the undivided tiles from 0 up, and the shards of the others from -1 down.
-    """
-    tiles = max(work / tile_work, cores(entries.sparkSession))
-    blocks = math.ceil(math.sqrt(tiles))
-    block = F.pmod(F.xxhash64("item"), F.lit(blocks))
-    left, right = F.least(block, "partner"), F.greatest(block, "partner")
-
-    block_rows = dict(entries.groupBy(block).count().collect())
-    rows = sum(block_rows.values()) or 1
-    shares = F.lit([block_rows.get(number, 0) / rows for number in range(blocks)])
-    load = shares[left] * (shares[right] * work + F.when(left == right, rows).otherwise(0))
-    shards = F.ceil(load / (2 * tile_work))
-    whole = left * blocks + right
-    shard = -1 - whole - F.pmod(F.xxhash64("member"), shards) * blocks**2
-
-    reach = entries.groupBy("member").agg(
-        F.collect_set(block).alias("blocks"), F.count("*").alias("degree")
-    )
-    return (
-        Lookup(reach.where(F.col("degree") > 1).drop("degree"), ["member"])
-        .attach(entries)
-        .withColumn("partner", F.explode("blocks"))
-        .select(
-            *entries.columns,
-            (block > F.col("partner")).alias("on_right"),
-            F.when(shards > 1, shard).otherwise(whole).alias("tile"),
-        )
-    )
 
+def _marked_pairs(items: DataFrame, k: int, marks: int) -> DataFrame:
+    """Each item with the k + 1 smallest of every ``mark``, and the set-aside members they share."""
+    bits = F.explode(F.lit([1 << place for place in range(marks)]))
+    marked = items.withColumn("bit", bits).where(F.col("mark").bitwiseAND(F.col("bit")) > 0)
+    smallest = top_k(marked, k + 1, ["size", "item"], ["mark", "bit"])
+    others = smallest.selectExpr("bit", "item AS other", "size AS other_size", "mark AS other_mark")
+    pairs = Lookup(others, ["bit"], (k + 1) * marks << marks).attach(marked)
+    common = F.bit_count(F.col("mark").bitwiseAND(F.col("other_mark")))
+    total = F.col("size") + F.col("other_size")
+    return pairs.where(F.col("item") != F.col("other")).select("item", "other", total, common)
 
-def _multiplier(k: int, min_common: int) -> Callable[..., pa.Table]:
-    """The function that turns the entries of one tile, or of a shard of it, into overlaps."""
 
-    def multiply(key: tuple[pa.Scalar], tile: pa.Table) -> pa.Table:
-        is_whole = key[0].as_py() >= 0
-        (ids, items), (_, members) = number_values(tile["item"]), number_values(tile["member"])
-        size, mark = np.empty((2, len(ids)), dtype=np.int64)
-        size[items], mark[items] = tile["size"].to_numpy(), tile["mark"].to_numpy()
-        left, right, multiplied = sparse_overlaps(members, items, tile["on_right"].to_numpy())
-        common = multiplied + mark[left] * mark[right]
-        if is_whole:
-            enough = common >= min_common
-            left, right, common = left[enough], right[enough], common[enough]
-        similarity = common / (size[left] + size[right] - common)
+def _plan_work(memberships: DataFrame, tile_work: int) -> tuple[list[int], float]:
+    """The members to set aside, and a bound on the multiplications for all others."""
+    squares = memberships.groupBy("member").agg((F.count("*") ** 2).alias("work"))
+    plan = measure(squares, most=F.max("work"), total=F.sum("work"))
+    if (plan.most or 0) <= tile_work:
+        return [], plan.total or 0.0
+    heavy = squares.where(F.col("work") > tile_work).orderBy(F.desc("work"), "member")
+    heavy = dict(heavy.limit(MARKED_MEMBERS).collect())
+    return list(heavy), plan.total - sum(heavy.values())
 
-        def overlaps_of(item: np.ndarray, other: np.ndarray) -> pa.Table:
-            kept = best_per_item(item, other, similarity, k) if is_whole else slice(None)
-            item, other = item[kept], other[kept]
-            total, marked = size[item] + size[other], mark[item] * mark[other]
-            return pa.table([ids[item], ids[other], total, marked, common[kept] - marked], _OVERLAP)
 
-        return pa.concat_tables([overlaps_of(left, right), overlaps_of(right, left)])
+def _items(memberships: DataFrame, heavy: list[int], min_size: int, blocks: int) -> DataFrame:
+    """The ``BLOCK_FIELDS`` of each item that takes part, its ``block`` and its ``number``.
 
-    return multiply
+    The number is the item's place in its block, times the number of blocks, plus the block.
+    """
+    member, block = F.col("member"), F.col("block")
+    bit = sum(((member == one).cast("bigint") * 2**n for n, one in enumerate(heavy)), F.lit(0))
+    items = memberships.groupBy("item").agg(F.count("*").alias("size"), F.sum(bit).alias("mark"))
+    items = items.where(F.col("size") >= min_size)
+    place = F.row_number().over(Window.partitionBy(block).orderBy("item")).cast("bigint") - 1
+    placed = items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
+    return placed.select(*BLOCK_FIELDS, block, (place * blocks + block).alias("number"))
+
+
+def _shards(block_rows: dict[int, int], blocks: int, work: float, tile_work: int) -> np.ndarray:
+    """Into how many shards to divide the tile of each pair of blocks."""
+    rows = np.array([block_rows.get(block, 0) for block in range(blocks)])
+    shares = rows / max(1, rows.sum())
+    load = np.outer(shares, shares) * work + np.diag(rows)
+    return np.ceil(load / (2 * tile_work)).clip(min=1).astype(np.int32)
+
+
+def _tiles(entries: DataFrame, items: DataFrame, shards: np.ndarray) -> DataFrame:
+    """One row per tile or shard, with its packed ``entries`` and the items of its two blocks."""
+    spark = entries.sparkSession
+    layout = spark.sparkContext.broadcast(shards)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.list_value_length(batch["numbers"]).to_numpy()
+            numbers = pc.list_flatten(batch["numbers"]).to_numpy()
+            yield from pack_tiles(batch["lot"].to_numpy(), lengths, numbers, layout.value)
+
+    tile = ["left", "right", "shard", "shards"]
+    # A tile's work does not show in its bytes, so adaptive execution must not merge these tasks.
+    tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * cores(spark))
+    tiles = (
+        entries.groupBy("member")
+        .agg(F.collect_list("number").alias("numbers"))
+        .where(F.size("numbers") > 1)
+        .select(F.xxhash64("member").alias("lot"), "numbers")
+        .mapInArrow(deal, "left int, right int, shard int, shards int, entries binary")
+        .repartition(tasks, *tile)
+        .groupBy(tile)
+        .agg(F.collect_list("entries").alias("entries"))
+    )
+    listed = items.groupBy("block").agg(F.sort_array(F.collect_list(F.struct(*BLOCK_FIELDS))))
+    flat = F.flatten(F.transform(listed[1], lambda item: F.array(*(item[f] for f in BLOCK_FIELDS))))
+    blocks = Lookup(listed.select("block", flat.alias("items")), ["block"])
+    for side in ("left", "right"):
+        tiles = blocks.attach(tiles.withColumn("block", F.col(side)), skewed=False)
+        tiles = tiles.withColumnRenamed("items", f"{side}_items").drop("block")
+    return tiles
+
+
+def _multiply(tiles: DataFrame, k: int, min_common: int) -> DataFrame:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in batch.to_struct_array():
+                yield from multiply_tile(tile, k, min_common)
+
+    return tiles.mapInArrow(multiply, ", ".join(f"{name} bigint" for name in OVERLAP))
