@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossgrain.functions.kernels import gathered
 from crossgrain.sources.scratch import stage
 
 _EDGES_AT_ONCE = 1_000_000
@@ -48,15 +49,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point each node to the lowest one that it reaches through the edges at hand."""
-    held, edges = [], 0
-    for batch in batches:
-        held.append(batch)
-        edges += len(batch)
-        if edges >= _EDGES_AT_ONCE:
-            yield _stars(pa.Table.from_batches(held))
-            held, edges = [], 0
-    if edges:
-        yield _stars(pa.Table.from_batches(held))
+    return map(_stars, gathered(batches, _EDGES_AT_ONCE))
 
 
 def _stars(edges: pa.Table) -> pa.RecordBatch:

@@ -15,10 +15,8 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,6 +29,7 @@ from crossgrain.llm.warc_records import Capture
 from crossgrain.operators.lookup import Lookup
 from crossgrain.session import shuffle_partitions
 from crossgrain.sources import storage
+from crossgrain.sources.raw_files import locate
 from crossgrain.sources.scratch import measure, stage
 from crossgrain.sources.sinks import write_table
 
@@ -186,21 +185,11 @@ def _rows(batches: Iterator[pa.RecordBatch], step: int = 256) -> Iterator[dict]:
             yield from batch.slice(start, step).to_pylist()
 
 
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a folder that is named the way Hadoop names it."""
-    scheme, authority, *_ = urlsplit(folder)
-    path = folder.removeprefix(f"{scheme}:").removeprefix(f"//{authority}")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return system, root.rstrip("/") + path
-
-
 class _ArchiveFile:
     """A file that has a temporary name until it is committed."""
 
     def __init__(self, folder: str, name: str, opening: bytes):
-        self._system, path = _locate(folder)
+        self._system, path = locate(folder)
         self._temporary, self._final = f"{path}/.{name}.{uuid.uuid4().hex}.open", f"{path}/{name}"
         self._system.create_dir(path)
         self._stream = self._system.open_output_stream(self._temporary, None, buffer_size=1 << 20)
@@ -269,7 +258,7 @@ def _write_range(
 
 def _read_file(folder: str, name: str, records: int) -> Iterator[list[dict]]:
     """A file's pages, in lists of bounded size."""
-    system, path = _locate(folder)
+    system, path = locate(folder)
     pages, held, seen = [], 0, 0
     with system.open_input_stream(f"{path}/{name}", "gzip") as stream:
         for seen, page in enumerate(warc_records.read_pages(io.BufferedReader(stream)), 1):
