@@ -21,10 +21,14 @@ def distinct_lower_bound(column: str, wanted: int) -> Column:
     values for nearly every group that has a few more. Unlike ``count_distinct`` it combines
     before the shuffle, into a few words per group.
     """
+    return F.expr(" + ".join(f"bit_count(bit_or({word}))" for word in bitmap_words(column, wanted)))
+
+
+def bitmap_words(column: str, wanted: int = PROVABLE) -> list[str]:
+    """The SQL for each word of the bitmap that holds one value's bit."""
     words = min(_MAX_WORDS, max(1, math.ceil(wanted * _BITS_PER_VALUE / _WORD_BITS)))
     slot = f"pmod(hash(`{column}`), {words * _WORD_BITS})"
-    counts = (
-        f"bit_count(bit_or(if({slot} div {_WORD_BITS} = {word}, 1L << {slot} % {_WORD_BITS}, 0L)))"
+    return [
+        f"if({slot} div {_WORD_BITS} = {word}, 1L << {slot} % {_WORD_BITS}, 0L)"
         for word in range(words)
-    )
-    return F.expr(" + ".join(counts))
+    ]

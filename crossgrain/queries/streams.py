@@ -16,14 +16,20 @@ def stream_rating_files(
 
 
 def stream_top_movies(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_raters: int = DEFAULTS.min_raters,
+    movie_count: int = DEFAULTS.movie_count,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The top list, kept current while the ratings stream in.
 
     A user who turns up in several batches is one rater, so the list equals the batch result.
     """
     data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output")
-    return totals.stream_top_movies(spark, ratings=data.ratings, movies=data.movies, **out)
+    sizes = {"min_raters": min_raters, "movie_count": movie_count}
+    return totals.stream_top_movies(spark, ratings=data.ratings, movies=data.movies, **sizes, **out)
 
 
 def stream_daily_ratings(
@@ -38,11 +44,15 @@ def stream_daily_ratings(
 
 
 def stream_movie_means(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_raters: int = DEFAULTS.min_raters,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Each movie's raters and mean from the feed, changed ratings replacing earlier ones."""
     data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output")
-    return current.stream_movie_means(spark, feed=data.feed, **out)
+    return current.stream_movie_means(spark, feed=data.feed, min_raters=min_raters, **out)
 
 
 def stream_user_favourites(

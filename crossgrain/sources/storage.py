@@ -3,7 +3,7 @@
 import itertools
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -53,12 +53,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
+def child_names(spark: SparkSession, path: str) -> Iterator[str]:
     """The names directly inside a folder; none if it is missing."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    children = file_system.listStatus(location) if file_system.exists(location) else []
+    return (status.getPath().getName() for status in children)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -1,21 +1,28 @@
 """Parquet tables that a stream updates by key without rewriting them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import first_per_group
+from crossgrain.session import shuffle_partitions
 from crossgrain.sources import storage
-from crossgrain.sources.sinks import write_table
+from crossgrain.sources.scratch import measure
+from crossgrain.sources.sinks import write_split_table, write_table
 from crossgrain.sources.tables import Schema, ddl
 
 log = logging.getLogger(__name__)
 
 FOLD_EVERY = 8
 
+_PAGE_ROWS = 1000
+# An empty table with the columns, since a version without rows has no file to tell them.
+_COLUMNS = "columns"
+
 
 class KeyedTable:
     """One row per key, stored as numbered versions that hold only what changed.
@@ -25,6 +32,11 @@ class KeyedTable:
     of one. Every 8th version takes in the last 8, every 64th the last 64, and so on, which keeps
     the folders to read logarithmic in the number of batches. A row whose values are all null
     removes its key.
+
+    A version's folder is split by the hash of the first key column, into one bucket per shuffle
+    partition, and sorted by the last. A search for a few keys thus opens only their buckets, or
+    only their pages of each. The folder names say how many buckets there are, so a table can get
+    more as it grows.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Schema, values: Schema):
@@ -42,7 +54,7 @@ class KeyedTable:
         if version < 0:
             raise FileNotFoundError(f"no stream has written a table to {path}")
         keys, values = {}, {}
-        for field in spark.read.parquet(unknown._folder(version)).drop("version").schema:
+        for field in spark.read.parquet(f"{path}/{_COLUMNS}").drop("version").schema:
             role = keys if field.metadata["is_key"] else values
             role[field.name] = field.dataType.simpleString()
         return KeyedTable(spark, path, keys, values)
@@ -60,7 +72,7 @@ class KeyedTable:
         ``matching`` narrows them by some of the key columns before anything is shuffled.
         """
         layers = _layers(self.latest_version() if version is None else version)
-        rows = self._scan(layers)
+        rows = self._scan(layers, matching)
         if matching and layers:
             rows = matching.matching(rows, skewed=len(matching.on) < len(self.keys))
         if len(layers) > 1:
@@ -79,8 +91,12 @@ class KeyedTable:
         folded = sorted(set(_layers(version - 1)) - set(_layers(version)))
         if folded:
             layer = self._newest(layer.unionByName(self._scan(folded)))
-        written = write_table(layer, self._folder(version))
-        return written.where(F.col("version") == version).drop("version")
+        if version == 0:
+            write_table(layer.limit(0), f"{self._path}/{_COLUMNS}")
+        split = layer.withColumn("bucket", self._bucket(shuffle_partitions(self._spark)))
+        ordered = split.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys[::-1])
+        write_split_table(ordered, self._folder(version), ["bucket"], _PAGE_ROWS)
+        return self._scan([version]).where(F.col("version") == version).drop("version")
 
     def superseded(self) -> list[str]:
         """The folders that neither the latest version nor a repetition of its batch reads."""
@@ -95,20 +111,44 @@ class KeyedTable:
     def _folder(self, version: int) -> str:
         return f"{self._path}/{version:010d}"
 
-    def _scan(self, versions: Sequence[int]) -> DataFrame:
+    def _bucket(self, buckets: int) -> Column:
+        first = self.keys[0]
+        number = F.pmod(F.xxhash64(F.col(first).cast(self._schema[first])), F.lit(buckets))
+        return F.concat(number, F.lit(f"-of-{buckets}"))
+
+    def _scan(self, versions: Sequence[int], matching: Lookup | None = None) -> DataFrame:
+        folders = [self._folder(version) for version in versions]
+        if matching and self.keys[0] in matching.on:
+            folders = list(self._bucket_folders(folders, matching.table))
         reader = self._spark.read.schema(ddl(self._schema | {"version": "bigint"}))
-        return reader.parquet(*map(self._folder, versions))
+        return reader.parquet(*folders, recursiveFileLookup=True)
+
+    def _bucket_folders(self, folders: Sequence[str], keys: DataFrame) -> Iterator[str]:
+        """The parts of some versions' folders that can hold any of the keys."""
+
+        @cache
+        def touched(buckets: int) -> list[str]:
+            return measure(keys, touched=F.collect_set(self._bucket(buckets))).touched
+
+        for folder in folders:
+            names = storage.child_names(self._spark, folder)
+            if some := next((name for name in names if name.startswith("bucket=")), None):
+                paths = (f"{folder}/bucket={one}" for one in touched(int(some.split("-")[-1])))
+                yield from (path for path in paths if storage.exists(self._spark, path))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, [F.desc("version")], self.keys)
 
 
 class RunningTotals(KeyedTable):
-    """Per key: the number of ratings (``rows``), their sum (``stars``) and ``mean_rating``."""
+    """Per key: the number of ratings (``rows``), their sum (``stars``) and ``mean_rating``.
+
+    The columns ``bitmaps`` hold the union of the bits that increments bring for them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Schema, also: Sequence[str] = ()):
-        self._counters = ["rows", "stars", *also]
-        values = dict.fromkeys(self._counters, "bigint") | {"mean_rating": "double"}
+    def __init__(self, spark: SparkSession, path: str, keys: Schema, bitmaps: Sequence[str] = ()):
+        self._merges = dict.fromkeys(["rows", "stars"], F.sum) | dict.fromkeys(bitmaps, F.bit_or)
+        values = dict.fromkeys(self._merges, "bigint") | {"mean_rating": "double"}
         super().__init__(spark, path, keys, values)
 
     def add(self, increments: DataFrame, version: int) -> None:
@@ -121,7 +161,7 @@ class RunningTotals(KeyedTable):
         self.upsert(totals.withColumn("mean_rating", F.col("stars") / F.col("rows")), version)
 
     def _summed(self, increments: DataFrame) -> DataFrame:
-        sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in self._counters)
+        sums = (merge(name).alias(name) for name, merge in self._merges.items())
         return increments.groupBy(self.keys).agg(*sums)
 
 

@@ -1,17 +1,18 @@
-"""Streams in which ratings only add up. Spark's state remembers what has been seen before."""
+"""Streams in which ratings only add up."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossgrain.operators.ranking import top_k
-from crossgrain.plans.inputs import PAIR, catalogue, counted
-from crossgrain.plans.movies import RANKING_COLUMNS, ranking_order
+from crossgrain.functions.aggregates import bitmap_words
+from crossgrain.plans.inputs import counted
+from crossgrain.plans.movies import RANKING_COLUMNS, top_lists
 from crossgrain.plans.parsing import accepted, flag_nulls, rejected
+from crossgrain.plans.support import PROVEN
 from crossgrain.settings import DEFAULTS, ReportSettings
 from crossgrain.sources.scratch import cached, checkpoint
 from crossgrain.sources.sinks import write_table
-from crossgrain.sources.storage import check_paths
-from crossgrain.sources.tables import RATING_EVENTS, RATINGS, read_movies, stream_table
+from crossgrain.sources.storage import check_paths, is_complete
+from crossgrain.sources.tables import RATING_EVENTS, RATINGS, read_movies, read_output, stream_table
 from crossgrain.streaming.keyed_table import RunningTotals, as_increments
 from crossgrain.streaming.runner import (
     CATCH_UP,
@@ -32,26 +33,34 @@ def stream_top_movies(
     movie_count: int = DEFAULTS.movie_count,
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
-    """Keep the top list in ``output/top_movies`` current while ratings stream in."""
+    """Keep the top list in ``output/top_movies`` current while ratings stream in.
+
+    Nothing is remembered per user. Each movie has totals and a small bitmap that proves most to
+    have enough raters. The ratings are only appended to ``output/ratings``, in files sorted by
+    movie, from which the raters of the few finalists are counted exactly.
+    """
     settings = ReportSettings(min_raters, movie_count)
     check_paths(spark, reads=[ratings, movies], extends=[output])
-    listed = catalogue(read_movies(spark, movies))
-    totals = RunningTotals(spark, f"{output}/totals", {"movie_id": "bigint"}, also=["raters"])
+    listed = read_movies(spark, movies)
+    bits = {f"rater_bits_{n}": F.expr(word) for n, word in enumerate(bitmap_words("user_id"))}
+    totals = RunningTotals(spark, f"{output}/totals", {"movie_id": "bigint"}, list(bits))
+    log, published = f"{output}/ratings", f"{output}/top_movies"
 
-    def top_list(version: int | None = None) -> DataFrame:
-        supported = totals.read(version).where(F.col("raters") >= settings.min_raters)
-        best = top_k(supported.join(listed, "movie_id"), settings.movie_count, ranking_order())
-        return best.select(RANKING_COLUMNS)
+    def top_list() -> DataFrame:
+        screened = totals.read().where(F.col("rows") >= min_raters)
+        proof = {"min_raters": F.lit(min_raters), PROVEN: sum(map(F.bit_count, bits)) >= min_raters}
+        screened = screened.withColumns(proof).select("movie_id", "mean_rating", *proof)
+        so_far = read_output(spark, log, RATINGS)
+        return top_lists(screened, so_far, listed, settings, with_raters=True)[RANKING_COLUMNS]
 
-    def publish(increments: DataFrame, batch_id: int) -> None:
-        totals.add(increments, batch_id)
-        write_table(checkpoint(top_list(batch_id)), f"{output}/top_movies")
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        rows = append_batch(counted(batch).sortWithinPartitions("movie_id"), log, batch_id)
+        totals.add(as_increments(rows.withColumns(bits), ["movie_id", *bits]), batch_id)
+        write_table(checkpoint(top_list()), published)
 
-    rows = counted(stream_table(spark, ratings, RATINGS, options.files_per_batch))
-    new_raters = first_arrivals(rows.select(PAIR)).select("movie_id", F.lit(1).alias("raters"))
-    increments = as_increments(rows, ["movie_id"]).unionByName(new_raters, allowMissingColumns=True)
-    run_batches(increments, publish, output, options)
-    return top_list()
+    arriving = stream_table(spark, ratings, RATINGS, options.files_per_batch)
+    run_batches(arriving, publish, output, options)
+    return spark.read.parquet(published) if is_complete(spark, published) else top_list()
 
 
 def stream_daily_ratings(

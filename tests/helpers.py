@@ -142,3 +142,11 @@ def plan_of(result):
     with contextlib.redirect_stdout(io.StringIO()) as text:
         result.explain()
     return text.getvalue()
+
+
+def rows_scanned(result):
+    """The rows that file scans gave when a result was collected without adaptive execution."""
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    files = (scan for scan in scans if scan.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)

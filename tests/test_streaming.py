@@ -21,6 +21,7 @@ from tests.helpers import (
     assert_matches_sql,
     in_order,
     rows_of,
+    rows_scanned,
     write_data_folder,
     write_parquet,
     write_text_files,
@@ -99,6 +100,7 @@ def test_top_movies(spark, tmp_path, odd, run_interrupted):
     result = run_interrupted(totals, totals.stream_top_movies, "ratings", "ratings", movies=movies)
     assert_matches_sql(result, odd, streams_sql.STREAM_TOP_MOVIES)
     assert rows_of(side_table(spark, tmp_path, "top_movies")) == rows_of(result)
+    assert not (tmp_path / "out/checkpoint/state").exists()
 
 
 def test_daily_ratings(spark, tmp_path, odd, run_interrupted):
@@ -200,7 +202,7 @@ def test_keyed_table_follows_a_dictionary_through_folds(spark, tmp_path, monkeyp
         states.append(state)
 
     assert [dict(table.read(version).collect()) for version in range(10)] == states
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 3
     some = Lookup(spark.createDataFrame([(key,) for key in range(6)], "key int"), ["key"])
     assert dict(table.read(matching=some).collect()) == {k: v for k, v in state.items() if k < 6}
 
@@ -221,3 +223,17 @@ def test_keyed_table_ignores_half_a_version_and_refuses_to_go_back(spark, tmp_pa
     assert rows_of(table.read()) == [(1, 1)]
     with pytest.raises(RuntimeError, match="ahead"):
         table.upsert(rows, 0)
+
+
+def test_a_few_keys_are_found_in_a_small_share_of_the_stored_rows(spark, tmp_path, configure):
+    table = KeyedTable(spark, str(tmp_path), {"user": "bigint", "movie": "bigint"}, {"stars": "int"})
+    stored = spark.range(640_000).selectExpr("id div 10 AS user", "id % 997 AS movie", "3 AS stars")
+    batch = stored.where("user < 3").withColumn("stars", stored.stars + 1)
+    for version, (buckets, rows) in enumerate([(32, stored), (4, batch)]):
+        configure("spark.sql.shuffle.partitions", buckets)
+        table.upsert(rows, version)
+    configure("spark.sql.adaptive.enabled", "false")
+    for keys, expected in ((batch["user", "movie"], 30), (spark.range(1).toDF("movie"), 642)):
+        found = table.read(matching=Lookup(keys, keys.columns))
+        assert len(found.collect()) == expected
+        assert rows_scanned(found) < 640_000 / 8
