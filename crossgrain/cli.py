@@ -30,6 +30,7 @@ JOBS: dict[str, Job] = {
     "report-per-year": reports.report_per_year,
     "report-sweep": reports.report_sweep,
     "consolidate-files": ingest.consolidate_files,
+    "pack-files": ingest.pack_files,
     "load-files": ingest.load_files,
     "load-new-files": incremental.load_new_files,
     "load-lines": ingest.load_lines,
@@ -40,6 +41,7 @@ JOBS: dict[str, Job] = {
     "quarantine-lines": ingest.quarantine_lines,
     "deduplicate-ratings": maintenance.deduplicate_ratings,
     "sort-ratings": maintenance.sort_ratings,
+    "extract-core": maintenance.extract_core,
     "merge-titles": maintenance.merge_titles,
     "merge-feed": maintenance.merge_feed,
     "build-history": maintenance.build_history,
@@ -74,6 +76,8 @@ _HELP = {
     "ledger": "where the record of loaded files is kept",
     "errors": "where the held-out errors go",
     "min_raters": "R: the raters a movie needs",
+    "min_movies": "the distinct movies a user needs",
+    "groups": "the most groups to divide the linked movies into",
     "movie_count": "M: the number of top movies",
     "user_count": "U: the number of contrarians",
     "rules": "count rows and break ties the older way",

@@ -7,13 +7,18 @@ of the next run. No input is touched, so a stopped job is simply run again.
 from pyspark.sql import DataFrame, SparkSession
 
 from crossgrain.jobs.ingest import load_files, screen_titles
+from crossgrain.operators.peeling import dense_core
 from crossgrain.operators.ranking import sort_evenly
 from crossgrain.plans import merging
+from crossgrain.plans.inputs import counted
+from crossgrain.settings import DEFAULTS
 from crossgrain.sources import tables
 from crossgrain.sources.scratch import staging_folder
 from crossgrain.sources.sinks import write_table
 from crossgrain.sources.storage import check_paths
 
+MIN_CORE_MOVIES = 5
+
 
 def deduplicate_ratings(spark: SparkSession, *, ratings: str, output: str) -> DataFrame:
     """Reduce a ratings table to the latest rating of each user and movie."""
@@ -32,6 +37,20 @@ def sort_ratings(spark: SparkSession, *, ratings: str, output: str) -> DataFrame
     return write_table(sort_evenly(spark.read.parquet(ratings), ["movie_id", "user_id"]), output)
 
 
+def extract_core(
+    spark: SparkSession,
+    *,
+    ratings: str,
+    output: str,
+    min_raters: int = DEFAULTS.min_raters,
+    min_movies: int = MIN_CORE_MOVIES,
+) -> DataFrame:
+    """Keep the ratings of the largest set of users and movies in which all have enough of both."""
+    check_paths(spark, reads=[ratings], replaces=[output])
+    rows = counted(tables.read_ratings(spark, ratings))
+    return write_table(dense_core(rows, {"movie_id": min_raters, "user_id": min_movies}), output)
+
+
 def merge_titles(
     spark: SparkSession, *, movies: str, titles: str, output: str, quarantine: str
 ) -> DataFrame:

@@ -1,43 +1,78 @@
 """Repeatable k-means over an array column."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import json
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossgrain.session import partitions_for
 from crossgrain.sources.scratch import checkpoint
 
 _SEED = 7
+_STARTING_POINTS = 8192
+_STARTS = 4
+_STEPS_PER_START = 40
+# Sums in this type are exact, so they do not depend on the order of their terms.
+_EXACT = "decimal(18, 9)"
 
 
 def cluster(
-    frame: DataFrame, point: Column, k: int, iterations: int = 15
+    frame: DataFrame, point: Column, k: int, iterations: int = 15, tolerance: float = 1e-3
 ) -> tuple[DataFrame, list[list[float]]]:
     """Learn up to ``k`` centres and add to each row the index of its nearest as ``cluster``.
 
-    Equal points are fitted as one weighted point. They are laid out by value first, so the
-    random start does not depend on how the input happens to be partitioned.
+    Equal points are fitted as one weighted point. The centres start from a bounded sample that
+    hashes of the points choose. Lloyd's steps over all points follow, until no coordinate moves by
+    ``tolerance``. Neither part depends on how the rows are partitioned.
     """
-    rows = frame.count()
-    if rows == 0:
+    weighted = checkpoint(frame.groupBy(point.alias("point")).count())
+    chance = (F.pmod(F.xxhash64("point"), F.lit(1 << 52)) + 1) / F.col("count")
+    sample = weighted.orderBy(chance, "point").limit(_STARTING_POINTS).collect()
+    if not sample:
         return frame.withColumn("cluster", F.lit(0)), []
-    weighted = checkpoint(
-        frame.groupBy(point.alias("point"))
-        .agg(F.count("*").alias("weight"))
-        .repartition(partitions_for(frame.sparkSession, rows), "point")
-        .sortWithinPartitions("point")
-        .select(array_to_vector("point").alias("_vector"), "weight")
-    )
-    model = KMeans(
-        k=k,
-        maxIter=iterations,
-        seed=_SEED,
-        # The block solver fails when there are fewer than k different points.
-        solver="row",
-        featuresCol="_vector",
-        weightCol="weight",
-        predictionCol="cluster",
-    ).fit(weighted)
-    assigned = model.transform(frame.withColumn("_vector", array_to_vector(point)))
-    return assigned.drop("_vector"), [centre.tolist() for centre in model.clusterCenters()]
+    centres = _starting_centres(*map(np.array, zip(*sample, strict=True)), k)
+    weight = F.col("count").cast("decimal(18, 0)")
+    sums = (F.sum(F.col("point")[axis].cast(_EXACT) * weight) for axis in range(centres.shape[1]))
+    mean = F.array(*(total.cast("double") / F.sum("count") for total in sums))
+    for _ in range(iterations):
+        before = centres.copy()
+        for index, centre in weighted.groupBy(_nearest(F.col("point"), before)).agg(mean).collect():
+            centres[index] = centre
+        if np.abs(centres - before).max() < tolerance:
+            break
+    return frame.withColumn("cluster", _nearest(point, centres)), centres.tolist()
+
+
+def _nearest(point: Column, centres: np.ndarray) -> Column:
+    def distance(centre: Column, index: Column) -> Column:
+        squares = F.zip_with(point, centre, lambda own, other: (own - other) * (own - other))
+        total = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+        return F.struct(total.alias("distance"), index.alias("index"))
+
+    table = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+    return F.array_min(F.transform(table, distance))["index"]
+
+
+def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """The best of a few runs of k-means++ on the sample."""
+    random, points = np.random.default_rng(_SEED), points.astype(float)
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def run() -> np.ndarray:
+        centres, odds = points[:0], weights
+        while len(centres) < k and odds.any():
+            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
+            odds = weights * distances(centres).min(axis=1)
+        nearest = None
+        for _ in range(_STEPS_PER_START):
+            before, nearest = nearest, distances(centres).argmin(axis=1)
+            if np.array_equal(before, nearest):
+                break
+            for index in np.unique(nearest):
+                centres[index] = np.average(points, axis=0, weights=weights * (nearest == index))
+        return centres
+
+    runs = (run() for _ in range(_STARTS))
+    return min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))

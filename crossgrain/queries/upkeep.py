@@ -6,6 +6,7 @@ from crossgrain.jobs import maintenance
 from crossgrain.plans import intake, quality
 from crossgrain.plans.parsing import accepted, parse_file_lines
 from crossgrain.queries.folder import DataFolder, outputs, store, stored_movies, stored_ratings
+from crossgrain.settings import DEFAULTS
 from crossgrain.sources.deliveries import open_delivery
 from crossgrain.sources.scratch import stage
 from crossgrain.sources.tables import RATINGS, read_feed
@@ -116,3 +117,21 @@ def reload_movie_ratings(
     """
     data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output", "quarantine")
     return maintenance.reload_movies(spark, ratings=data.ratings, files=data.files, **out)
+
+
+def dense_rating_core(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_raters: int = DEFAULTS.min_raters,
+    min_movies: int = maintenance.MIN_CORE_MOVIES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The ratings among movies with R raters and users with enough movies, counted in that set.
+
+    Dropping a thin user can make a movie thin and the reverse, so one filter is not enough. The
+    result is the largest working set for models that need evidence on both sides.
+    """
+    data, out = DataFolder(spark, data_dir), outputs(spark, output_dir, "output")
+    thresholds = {"min_raters": min_raters, "min_movies": min_movies}
+    return maintenance.extract_core(spark, ratings=data.ratings, **thresholds, **out)

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossgrain.jobs import learning
+from crossgrain.models.audiences import audience_groups
 from crossgrain.models.dislike import predict_dislike
 from crossgrain.models.factors import FactorSettings, fit_factors
-from crossgrain.models.prediction import HOLD_OUT_FROM
+from crossgrain.models.prediction import HOLD_OUT_FROM, recommend
 from crossgrain.models.segments import rater_segments
 from crossgrain.queries import learned, rankings_sql
 from crossgrain.session import side_by_side
@@ -221,3 +222,37 @@ def test_fewer_styles_than_segments(spark):
     segments = rater_segments(frame(spark, "ratings", rows))
     assert segments.select("segment").distinct().count() == 2
     assert segments.select("segment", F.col("user_id") % 2).distinct().count() == 2
+
+
+def test_recommendations_are_the_top_ten_of_each_users_own_model(spark):
+    ratings, movies = (frame(spark, table, ODD[table]) for table in ("ratings", "movies"))
+    model = fit_factors(ratings, FactorSettings(iterations=2))
+    rated = {row[:2] for row in ODD["ratings"] if row[2] is not None}
+    listed = model.movies.join(movies, "movie_id", "semi").collect()
+    expected = []
+    for user, bias, taste in model.users.collect():
+        scores = {m: b + np.dot(taste, t) for m, b, t in listed if (user, m) not in rated}
+        best = enumerate(sorted(scores, key=lambda movie: (-scores[movie], movie))[:10], 1)
+        expected += [(user, place, m, model.overall_mean + bias + scores[m]) for place, m in best]
+    assert_same_rows(recommend(model, ratings, movies, min_raters=1).collect(), expected)
+
+
+def test_audience_groups_have_a_high_modularity(spark, sample):
+    groups = learned.movie_audience_groups(spark, sample).toPandas().set_index("movie_id")
+    liked = counted_rows(sample).query("rating >= 4")[PAIR].drop_duplicates()
+    fans = liked.assign(one=1.0).set_index(PAIR).one.unstack(fill_value=0)
+    assert dict(groups.fans) == dict(fans.sum())
+    assert all(name == members.index.min() for name, members in groups.groupby("group_id"))
+
+    matrix = fans[fans.sum(axis=1) > 1].to_numpy()
+    links = matrix.T @ (matrix / (matrix.sum(axis=1, keepdims=True) - 1))
+    np.fill_diagonal(links, 0)
+    links /= links.sum()
+    group, degrees = groups.group_id[fans.columns].to_numpy(), links.sum(axis=0)
+    assert (links - np.outer(degrees, degrees))[group[:, None] == group].sum() > 0.16
+
+
+def test_a_movie_whose_fans_like_nothing_else_stays_alone(spark):
+    loners = [(1, 100, 5, None), (1, 100, 4, None), (2, 101, 6, None), (2, 0, 3, None)]
+    groups = audience_groups(frame(spark, "ratings", [*two_camps()[0], *loners]), 1, sweeps=1)
+    assert rows_of(groups) == [*((movie, 50, 0) for movie in range(12)), (100, 1, 100), (101, 1, 101)]

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crossgrain.operators import sets, unseen
+from crossgrain.operators import peeling, sets, unseen
 from crossgrain.operators.bipartite import BipartiteGraph
 from crossgrain.operators.clustering import cluster
 from crossgrain.operators.lookup import BROADCAST_SETTING, FILTER_IDS, Lookup
+from crossgrain.operators.matching import best_unseen_matches
 from crossgrain.operators.overlap import most_similar_sets
 from crossgrain.operators.ranking import sort_evenly, top_k, with_position
 from crossgrain.operators.regression import ridge_per_group
@@ -214,7 +215,7 @@ def test_most_similar_sets_is_exact_with_heavy_members_and_a_hot_item(spark, til
     fans = {item: set(rng.sample(range(150), rng.randint(1, 12))) for item in items}
     fans[items[0]] |= set(range(1500))
     for item in items[:-8]:
-        fans[item].add(-1)
+        fans[item] |= {-1, -2, -3}
     for item in items[::2]:
         fans[item].add(2**62)
 
@@ -267,6 +268,44 @@ def test_ridge_equals_numpy_for_groups_of_any_size(spark):
     assert_same_rows(fitted.collect(), expected)
 
 
+@pytest.mark.parametrize("part_items", [150, 1000])
+def test_best_unseen_matches_equal_scoring_everything(spark, part_items):
+    rng = np.random.default_rng(3)
+    readers, items = rng.normal(size=(40, 3)), rng.normal(size=(400, 3)).round()
+    seen = {(r, i) for r in range(40) for i in rng.permutation(400)[: r * 10 + 5].tolist()}
+    expected = []
+    for reader, scores in enumerate((readers[:, None] * items).sum(axis=2).tolist()):
+        unseen_items = [item for item in range(400) if (reader, item) not in seen]
+        best = sorted(unseen_items, key=lambda item: -scores[item])[:10]
+        expected += [(reader, place, item, scores[item]) for place, item in enumerate(best, 1)]
+    vectors = (
+        spark.createDataFrame(enumerate(side.tolist()), "id long, vector array<double>")
+        for side in (readers, items)
+    )
+    pairs = spark.createDataFrame([*seen, (0, 999), (99, 0)], "who long, what long")
+    assert_same_rows(best_unseen_matches(*vectors, pairs, 10, part_items).collect(), expected)
+
+
+def test_the_dense_core_sheds_a_long_chain_in_few_passes(spark, monkeypatch):
+    passes, stage = [], peeling.stage
+    monkeypatch.setattr(peeling, "stage", lambda edges: passes.append(edges) or stage(edges))
+    ring = [(a, b) for a in (-1, -2) for b in (0, -1)]
+    chain = [(n, n + step) for n in range(500) for step in (0, 1)]
+    rows = spark.createDataFrame((ring + chain) * 2, "a long, b long")
+    assert rows_of(peeling.dense_core(rows, {"a": 2, "b": 2})) == sorted(ring * 2)
+    assert len(passes) <= 3
+
+
+def test_clusters_do_not_depend_on_the_number_of_partitions(spark, configure):
+    point = F.array(*(F.pmod(F.xxhash64("id", F.lit(axis)), F.lit(997)) / 997 for axis in range(3)))
+    results = []
+    for partitions in (2, 4, 16):
+        configure("spark.sql.shuffle.partitions", partitions)
+        assigned, centres = cluster(spark.range(0, 12_000, 1, partitions), point, 5, iterations=3)
+        results.append((rows_of(assigned), centres))
+    assert results[0] == results[1] == results[2]
+
+
 def test_cluster_finds_separate_groups_whatever_the_partitioning(spark):
     points = spark.range(90).withColumn("group", F.col("id") % 3)
     point = F.array(F.col("group") * 10.0, F.col("id") / 100)

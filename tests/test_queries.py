@@ -31,6 +31,7 @@ def folders(tmp_path_factory):
 
 def test_only_sketches_and_learned_models_lack_sql():
     assert {name for name in INEXACT if not name.startswith("approx_")} == {
+        "movie_audience_groups",
         "predict_ratings",
         "predict_top_movie_dislike",
         "rater_segments",
