@@ -17,19 +17,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it can reach, for every node that is not a root.
 
     ``links`` has two columns of ids. Small-star and large-star steps (Kiveris et al., 2014)
-    alternate until only stars remain, which takes about the logarithm of the longest chain.
-    Adaptive execution may split either step anywhere, so the neighbours of a hub are never
-    gathered. Each iteration is written to shared storage.
+    alternate until only stars remain, which takes about the logarithm of the longest chain. They
+    are a partial aggregate and joins that adaptive execution can split, so the neighbours of a hub
+    are never gathered. In between, each task contracts whatever edges it has at hand, which saves
+    iterations. Every iteration is written to shared storage.
     """
     edges = links.select(
         F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     )
     while True:
         dealt = edges.hint("rebalance", F.col("node"))
-        edges = stage(dealt.mapInArrow(_small_star, "node bigint, root bigint").distinct())
+        edges = stage(dealt.mapInArrow(_contract, "node bigint, root bigint").distinct())
         if _only_stars(edges):
             return edges
-        edges = _large_star(edges)
+        edges = _star_steps(edges)
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -39,15 +40,17 @@ def _only_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("points") == 1) & (F.col("edges") > 1)).count() == 0
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point the larger neighbours of each node to its lowest neighbour."""
-    # Written out, so that both sides of the join are plain shuffles whose skew can be split.
-    lowest = stage(edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest"))
-    moved = edges.join(lowest, "root", "left")
-    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
+def _star_steps(edges: DataFrame) -> DataFrame:
+    """Point the smaller neighbours of each node to its lowest one, and then the larger ones."""
+    # Written out, so that both sides of each join are plain shuffles whose skew can be split.
+    lowest = stage(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+    mover = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    small = edges.join(lowest, "node").select(mover, "lowest").toDF("node", "root")
+    large = small.join(lowest.toDF("root", "lowest"), "root", "left")
+    return large.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point each node to the lowest one that it reaches through the edges at hand."""
     return map(_stars, gathered(batches, _EDGES_AT_ONCE))
 

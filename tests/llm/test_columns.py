@@ -47,8 +47,8 @@ def test_offsets_are_running_totals_and_spread_a_hot_group(spark, configure, no_
     assert len({row.task for row in result if row.g == 0}) > 4
 
 
-def test_components_of_a_long_chain_and_a_hub(spark, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_components_of_a_long_chain_and_a_hub_whose_edges_stay_scattered(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.shuffle.partitions", "4")
     chain = random.Random(1).sample(range(60), 60)
     links = [*zip(chain, chain[1:], strict=False), *((500, n) for n in range(100, 400)), (7, 7)]
