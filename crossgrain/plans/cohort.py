@@ -34,9 +34,10 @@ class Cohort:
     def loved_movies(self) -> DataFrame:
         """The listed movies that a member loves, with the cohort's mean beside everyone's."""
         own = self.ratings.groupBy("movie_id").agg(F.avg("rating").alias("contrarian_mean"))
-        overall = self._everyone.groupBy("movie_id").agg(F.avg("rating").alias("overall_mean"))
-        loved = self._lovers().select("movie_id", "title", "release_year", "lovers")
-        return loved.join(own, "movie_id").join(overall, "movie_id")
+        loved = Lookup(self._lovers()["movie_id", "title", "release_year", "lovers"], ["movie_id"])
+        rows = loved.narrow(self._everyone)
+        overall = rows.groupBy("movie_id").agg(F.avg("rating").alias("overall_mean"))
+        return loved.table.join(own, "movie_id").join(overall, "movie_id")
 
     def suggestions(self, count: int = 10) -> DataFrame:
         """For each member, the movies they haven't rated that most fellow members love."""

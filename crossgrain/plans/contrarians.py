@@ -1,6 +1,6 @@
 """Finding the users who know the top movies and like them least."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,10 +9,10 @@ from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import top_k
 from crossgrain.operators.sets import divide
 from crossgrain.plans.inputs import counted
-from crossgrain.plans.movies import top_movies
+from crossgrain.plans.movies import few_finalists, top_movies
 from crossgrain.plans.support import supported_movies
 from crossgrain.settings import DEFAULTS, STANDARD_RULES, ReportSettings, Rules
-from crossgrain.sources.scratch import checkpoint
+from crossgrain.sources.scratch import checkpoint, measure
 
 
 def contrarian_order(rules: Rules = STANDARD_RULES) -> list[Column]:
@@ -56,8 +56,46 @@ def contrarians(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """The contrarian users, overall or within each group ``by`` of ratings."""
-    top = top_movies(ratings, movies, settings, by)
-    return pick_contrarians(users_rating_all(ratings, top, settings, by), settings, by)
+    finalists = None if by else few_finalists(ratings, movies, settings)
+    if finalists is None:
+        pool = users_rating_all(ratings, top_movies(ratings, movies, settings, by), settings, by)
+    else:
+        pool = _pool_among(finalists, ratings, settings)
+    return pick_contrarians(pool, settings, by)
+
+
+def _pool_among(
+    finalists: dict[int, bool], ratings: DataFrame, settings: ReportSettings
+) -> DataFrame:
+    """``users_rating_all`` top movies, from the scan that also settles which finalists they are."""
+    rows = {movie: F.col("rows")[place] for place, movie in enumerate(finalists)}
+    stars = {movie: F.col("stars")[place] for place, movie in enumerate(finalists)}
+
+    def total(values: dict[int, Column], movies: Iterable[int]) -> Column:
+        return sum((values[movie] for movie in movies), F.lit(0).cast("bigint"))
+
+    def per_finalist(value: Column) -> Column:
+        own = (F.when(F.col("movie_id") == movie, value).otherwise(0) for movie in finalists)
+        return F.array(*map(F.sum, own))
+
+    users = (
+        counted(ratings)
+        .where(F.col("movie_id").isin(list(finalists)))
+        .groupBy("user_id")
+        .agg(per_finalist(F.lit(1)).alias("rows"), per_finalist(F.col("rating")).alias("stars"))
+    )
+    top = list(finalists)
+    if doubtful := [movie for movie in top if not finalists[movie]]:
+        may_cover = total(rows, top) >= len(top) - len(doubtful)
+        users = checkpoint(users.where(may_cover | (total(rows, doubtful) > 0)))
+        counts = measure(users, raters=F.array(*(F.count_if(rows[movie] > 0) for movie in doubtful)))
+        raters = dict(zip(doubtful, counts.raters, strict=True))
+        top = [movie for movie in top if finalists[movie] or raters[movie] >= settings.min_raters]
+    top = top[: settings.movie_count]
+    covered = rows if settings.rules.coverage_counts_rows else {m: F.sign(rows[m]) for m in top}
+    return users.where(total(covered, top) >= max(1, len(top))).select(
+        "user_id", F.try_divide(total(stars, top), total(rows, top)).alias("top_mean")
+    )
 
 
 def ratings_of(

@@ -20,6 +20,8 @@ RANKING_COLUMNS = ["movie_id", "position", "title", "release_year", "raters", "m
 
 # The places after the M-th that are looked at in case some ahead of them lack raters.
 _SPARE_PLACES = 200
+# Up to this many finalists can each have a column of their own.
+_FEW_FINALISTS = 24
 
 
 def tie_order() -> list[Column]:
@@ -50,6 +52,24 @@ def top_movies(
     return top_lists(screened, ratings, movies, settings, by, with_raters).drop("min_raters")
 
 
+def few_finalists(
+    ratings: DataFrame, movies: DataFrame, settings: ReportSettings
+) -> dict[int, bool] | None:
+    """The movies that can make the top list, best first, and whether their raters are proven.
+
+    None if they may be too many to name one by one.
+    """
+    if settings.movie_count > _FEW_FINALISTS:
+        return None
+    screened = support.screen(ratings, [settings.min_raters], settings.rules)
+    ranked = screened.join(catalogue(movies), "movie_id").orderBy(ranking_order(settings.rules))
+    finalists = {}
+    for movie, proven in ranked.select("movie_id", support.PROVEN).take(_FEW_FINALISTS + 1):
+        if sum(finalists.values()) < settings.movie_count:
+            finalists[movie] = proven
+    return finalists if len(finalists) <= _FEW_FINALISTS else None
+
+
 def top_lists(
     screened: DataFrame,
     ratings: DataFrame,

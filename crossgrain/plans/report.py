@@ -7,15 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import top_k
 from crossgrain.operators.sets import remainder
 from crossgrain.plans.contrarians import contrarians, pick_contrarians, ratings_of, users_rating_all
 from crossgrain.plans.favourites import cohort_favourites
-from crossgrain.plans.inputs import catalogue, counted, dated, is_counted
+from crossgrain.plans.inputs import catalogue, dated, is_counted
 from crossgrain.plans.movies import ranking_order, top_lists
-from crossgrain.plans.support import screen, supported_movies
+from crossgrain.plans.support import PROVEN, screen, settle_doubts, supported_movies
 from crossgrain.settings import DEFAULTS, LEGACY_RULES, STANDARD_RULES, ReportSettings
-from crossgrain.sources.scratch import checkpoint, measure
+from crossgrain.sources.scratch import checkpoint, measure, stage
 
 REPORT_COLUMNS = ["user_id", "title", "release_year", "review_date"]
 
@@ -28,8 +29,8 @@ def contrarian_report(
 ) -> DataFrame:
     """The favourite movie of each contrarian, overall or within each group ``by`` of ratings.
 
-    The ratings are never shuffled as a whole. One full scan gives the movies' totals; the later
-    ones ask for a few ids (finalists close to R, top movies, contrarians) and skip what they can.
+    The ratings are never shuffled as a whole. One full scan gives the movies' totals. Two more ask
+    for a few ids, those of the finalists and of the contrarians, and skip what they can.
     """
     users = contrarians(ratings, movies, settings, by)
     rows = ratings_of(ratings, users, None if by else settings.user_count, by)
@@ -111,28 +112,35 @@ def report_funnel(
     ratings: DataFrame, movies: DataFrame, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
     """How many rows, movies or users are left at each ``stage`` of the report."""
-    supported = checkpoint(supported_movies(ratings, settings.min_raters, settings.rules))
+    count, order = settings.movie_count, ranking_order(settings.rules)
+    totals = checkpoint(screen(ratings, sorted({0, settings.min_raters}), settings.rules))
+    screened = totals.where(F.col("min_raters") == settings.min_raters)
+    # One scan fetches the rows both for settling doubts and for whichever top list results.
+    proven = top_k(screened.where(PROVEN).join(catalogue(movies), "movie_id"), count, order)
+    decisive = screened.where(~F.col(PROVEN)).select("movie_id").union(proven.select("movie_id"))
+    rows = stage(Lookup(decisive, ["movie_id"]).matching(ratings.drop("review_date")))
+    supported = checkpoint(settle_doubts(screened, rows))
     ranked = supported.join(catalogue(movies), "movie_id")
-    top = checkpoint(top_k(ranked, settings.movie_count, ranking_order(settings.rules)))
-    pool = checkpoint(users_rating_all(ratings, top, settings))
+    top = checkpoint(top_k(ranked, count, order))
+    pool = checkpoint(users_rating_all(rows, top, settings))
     picked = pick_contrarians(pool, settings)
     cohort_rows = ratings_of(ratings, picked, settings.user_count)
     stages = {
+        "rated_movies": totals.where(F.col("min_raters") == 0),
         "supported_movies": supported,
         "ranked_movies": ranked,
         "top_movies": top,
-        "raters": counted(ratings).select("user_id").distinct(),
         "rated_all_top": pool,
         "contrarians": picked,
         "report_rows": cohort_favourites(cohort_rows, movies, settings.rules),
     }
     intake = (
-        ratings.groupBy("movie_id")
+        ratings.groupBy("user_id")
         .agg(F.count("*").alias("rows"), F.count_if(is_counted()).alias("counted"))
         .agg(
             F.sum("rows").alias("input_rows"),
             F.sum("counted").alias("counted_rows"),
-            F.count_if(F.col("counted") > 0).alias("rated_movies"),
+            F.count_if(F.col("counted") > 0).alias("raters"),
         )
         .fillna(0)
         .unpivot([], None, "stage", "total")

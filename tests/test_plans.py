@@ -30,8 +30,13 @@ def test_screening_shuffles_totals_per_movie_and_never_reads_the_date(tables):
     assert "review_date" not in plan
 
 
-def test_contrarians_come_from_the_rows_of_the_top_movies_without_a_full_sort(tables):
-    plan = plan_of(contrarians.contrarians(*tables))
+def test_contrarians_come_from_one_scan_for_the_finalists_without_a_full_sort(tables, monkeypatch):
+    plans, checkpoint = [], contrarians.checkpoint
+    monkeypatch.setattr(
+        contrarians, "checkpoint", lambda frame: plans.append(plan_of(frame)) or checkpoint(frame)
+    )
+    plan = "".join([plan_of(contrarians.contrarians(*tables)), *plans])
+    assert plan.count("FileScan") == 1
     assert "In(movie_id" in plan
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
