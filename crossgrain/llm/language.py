@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from crossgrain.llm.byte_network import ByteNetwork
 from crossgrain.llm.columns import unused_name
 from crossgrain.llm.texts import Reader, annotate, utf8
+from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import top_k
 
 UNDETERMINED = "und"
 
+_OVERSAMPLING = 3
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, in the order of the network's classes; no network if there are none."""
+    """The learned languages in the order of the network's classes; no network without any."""
 
     languages: list[str]
     network: ByteNetwork | None
@@ -32,15 +35,23 @@ def fit_language_model(
     """Train on a bounded sample of ``text`` and ``lang``; rows without label or letter are unused.
 
     The sample has one excerpt of ``excerpt_bytes``, from anywhere in the text, of up to
-    ``texts_per_language`` texts of each language, and ``max_texts`` in all. Hashes of the texts
-    choose it, so the model depends neither on ids nor on the order or partitioning of the rows.
+    ``texts_per_language`` distinct texts of each language, and ``max_texts`` in all. Their hashes
+    choose them, so the model depends neither on ids nor on the order or partitioning of the rows.
     """
-    text, lot = utf8(F.col("text")), F.xxhash64(F.lit(seed), "text")
-    start = F.pmod(lot, F.greatest(F.length(text) - excerpt_bytes + 1, F.lit(1))).cast("int") + 1
-    excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", lot.alias("lot"), F.substring(text, start, excerpt_bytes).alias("excerpt")
+    is_usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    labelled = labelled.select("lang", "text").where(is_usable)
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("count"))
+    text, lot = utf8(F.col("text")), F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1)
+    start = (lot % F.greatest(F.length(text) - excerpt_bytes + 1, F.lit(1))).cast("int") + 1
+    # Thinned in the scan, so that what is shuffled does not grow with the corpus.
+    is_drawn = lot / 2.0**63 * F.col("count") < _OVERSAMPLING * texts_per_language
+    excerpts = (
+        Lookup(counts, ["lang"])
+        .attach(labelled, skewed=False)
+        .where(is_drawn)
+        .select("lang", lot.alias("lot"), F.substring(text, start, excerpt_bytes).alias("excerpt"))
     )
-    sample = top_k(excerpts, texts_per_language, ["lot"], by=["lang"])
+    sample = top_k(excerpts.distinct(), texts_per_language, ["lot"], by=["lang"])
     rows = sample.orderBy("position", "lang").limit(max_texts).select("lang", "excerpt").collect()
     languages = sorted({row.lang for row in rows})
     if not languages:

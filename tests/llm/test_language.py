@@ -6,7 +6,14 @@ import pytest
 from crossgrain.llm.byte_network import ByteNetwork, cut_windows
 from crossgrain.llm.language import fit_language_model, identify_language, keep_identified
 from tests.helpers import plan_of
-from tests.llm.corpus import SYLLABLES, assert_clashes_kept, documents, odd_rows, prose, with_clashes
+from tests.llm.corpus import (
+    SYLLABLES,
+    assert_clashes_kept,
+    documents,
+    odd_rows,
+    prose,
+    with_clashes,
+)
 
 LABELLED = [(n, prose(60, n, lang), lang) for n in range(40) for lang in SYLLABLES]
 
@@ -19,7 +26,8 @@ def model(spark):
 def test_gradients_match_finite_differences():
     texts, targets = [prose(40, n).encode()[:128] for n in range(4)], np.array([0, 1, 2, 0])
     fitted = ByteNetwork.fit(texts, targets, classes=3, steps=1, seed=0)
-    *filters, weights, bias = (v.astype(float) for v in (*fitted.filters, fitted.weights, fitted.bias))
+    parameters = (*fitted.filters, fitted.weights, fitted.bias)
+    *filters, weights, bias = (values.astype(float) for values in parameters)
     network, (windows, _) = ByteNetwork(filters, weights, bias), cut_windows(texts)
 
     def loss():
