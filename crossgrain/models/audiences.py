@@ -43,11 +43,8 @@ def audience_groups(ratings: DataFrame, groups: int = 8, sweeps: int = 8) -> Dat
 def _links_to_groups(graph: BipartiteGraph, movies: DataFrame, groups: int) -> DataFrame:
     """Per movie: its ``group``, ``fans``, ``links`` into each group and their sum, ``degree``."""
     group, numbers = F.col("group"), range(groups)
-    tastes = (
-        graph.from_minor(movies)
-        .groupBy("user_id")
-        .agg(F.count("*").alias("likes"), *(F.count_if(group == n).alias(f"in_{n}") for n in numbers))
-    )
+    by_group = (F.count_if(group == n).alias(f"in_{n}") for n in numbers)
+    tastes = graph.from_minor(movies).groupBy("user_id").agg(F.count("*").alias("likes"), *by_group)
 
     def weight(count: Column) -> Column:
         share = F.try_divide(count, F.col("likes") - 1).cast("decimal(8, 7)")
@@ -63,8 +60,12 @@ def _links_to_groups(graph: BipartiteGraph, movies: DataFrame, groups: int) -> D
             F.array(*(weight(F.col(f"in_{n}")) for n in numbers)).alias("links"),
         )
     )
-    to_others = F.transform("links", lambda link, n: link - (n == group).cast("int") * totals.to_itself)
-    return totals.join(movies, "movie_id").withColumn("links", to_others).drop("to_itself")
+
+    def to_others(link: Column, number: Column) -> Column:
+        return link - F.when(number == group, F.col("to_itself")).otherwise(0)
+
+    placed = totals.join(movies, "movie_id")
+    return placed.withColumn("links", F.transform("links", to_others)).drop("to_itself")
 
 
 def _best_group(linked: DataFrame, groups: int) -> Column:

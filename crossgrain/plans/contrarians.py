@@ -88,8 +88,8 @@ def _pool_among(
     if doubtful := [movie for movie in top if not finalists[movie]]:
         may_cover = total(rows, top) >= len(top) - len(doubtful)
         users = checkpoint(users.where(may_cover | (total(rows, doubtful) > 0)))
-        counts = measure(users, raters=F.array(*(F.count_if(rows[movie] > 0) for movie in doubtful)))
-        raters = dict(zip(doubtful, counts.raters, strict=True))
+        counts = F.array(*(F.count_if(rows[movie] > 0) for movie in doubtful))
+        raters = dict(zip(doubtful, measure(users, raters=counts).raters, strict=True))
         top = [movie for movie in top if finalists[movie] or raters[movie] >= settings.min_raters]
     top = top[: settings.movie_count]
     covered = rows if settings.rules.coverage_counts_rows else {m: F.sign(rows[m]) for m in top}

@@ -50,7 +50,7 @@ class Delivery(ABC):
 
     @abstractmethod
     def arrivals(self, files_per_batch: int, state: str) -> DataFrame:
-        """A stream of the arriving files, however old their date; it may keep notes in ``state``."""
+        """A stream of the arriving files, however old; it may keep notes in ``state``."""
 
     @abstractmethod
     def lines_of_batch(self, batch: DataFrame) -> DataFrame:

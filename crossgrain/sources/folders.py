@@ -46,7 +46,8 @@ class TextFolder:
             while rows := list(itertools.islice(files, _BATCH_ROWS)):
                 yield pa.record_batch(list(zip(*rows, strict=True)), ["path", "size", "micros"])
 
-        found = self._spark.range(0, 1, 1, 1).mapInArrow(walk, "path string, size long, micros long")
+        one_task = self._spark.range(1, numPartitions=1)
+        found = one_task.mapInArrow(walk, "path string, size bigint, micros bigint")
         modified_at = F.timestamp_micros("micros").cast("timestamp_ntz")
         return checkpoint(found.select("path", modified_at, "size").toDF(*LISTED_FILES))
 

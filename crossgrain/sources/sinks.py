@@ -34,7 +34,7 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 
 
 def write_split_table(frame: DataFrame, path: str, split_by: Sequence[str], page_rows: int) -> None:
-    """Write Parquet in partition folders and pages of ``page_rows``, replacing an earlier output."""
+    """Write Parquet in partition folders and small pages, replacing an earlier output."""
     storage.require_replaceable(frame.sparkSession, path, split_by)
     writer = _writer(frame).option("parquet.page.row.count.limit", page_rows)
     writer.partitionBy(*split_by).parquet(path, mode="overwrite")

@@ -44,8 +44,9 @@ def folder(tmp_path):
 
 @pytest.mark.parametrize("block_bytes", [7, 1 << 20])
 def test_batch_and_stream_read_every_file_alike(spark, folder, paths, monkeypatch, block_bytes):
+    in_blocks = partial(FolderDelivery, block_bytes=block_bytes)
     for module in (ingest, files):
-        monkeypatch.setattr(module, "open_delivery", partial(FolderDelivery, block_bytes=block_bytes))
+        monkeypatch.setattr(module, "open_delivery", in_blocks)
     loaded = ingest.load_files(spark, files=folder, **paths("output", "quarantine"))
     streamed = files.stream_files(spark, files=folder, output=paths("stream")["stream"])
     assert pairs(loaded) == pairs(streamed) == RATINGS
@@ -74,7 +75,7 @@ def test_a_packed_folder_keeps_all_bytes_and_serves_other_jobs(spark, folder, pa
         ingest.pack_files(spark, files=f"{folder}/nowhere", output=packed)
 
 
-def test_late_files_are_loaded_without_reading_the_days_between(spark, tmp_path, paths, monkeypatch):
+def test_late_files_are_loaded_without_opening_any_other(spark, tmp_path, paths, monkeypatch):
     opened, blocks = [], TextFolder.blocks
 
     def noting(self, listed):

@@ -255,4 +255,5 @@ def test_audience_groups_have_a_high_modularity(spark, sample):
 def test_a_movie_whose_fans_like_nothing_else_stays_alone(spark):
     loners = [(1, 100, 5, None), (1, 100, 4, None), (2, 101, 6, None), (2, 0, 3, None)]
     groups = audience_groups(frame(spark, "ratings", [*two_camps()[0], *loners]), 1, sweeps=1)
-    assert rows_of(groups) == [*((movie, 50, 0) for movie in range(12)), (100, 1, 100), (101, 1, 101)]
+    linked = [(movie, 50, 0) for movie in range(12)]
+    assert rows_of(groups) == [*linked, (100, 1, 100), (101, 1, 101)]

@@ -226,7 +226,7 @@ def test_keyed_table_ignores_half_a_version_and_refuses_to_go_back(spark, tmp_pa
 
 
 def test_a_few_keys_are_found_in_a_small_share_of_the_stored_rows(spark, tmp_path, configure):
-    table = KeyedTable(spark, str(tmp_path), {"user": "bigint", "movie": "bigint"}, {"stars": "int"})
+    table = KeyedTable(spark, str(tmp_path), {"user": "long", "movie": "long"}, {"stars": "int"})
     stored = spark.range(640_000).selectExpr("id div 10 AS user", "id % 997 AS movie", "3 AS stars")
     batch = stored.where("user < 3").withColumn("stars", stored.stars + 1)
     for version, (buckets, rows) in enumerate([(32, stored), (4, batch)]):
