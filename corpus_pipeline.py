@@ -3,8 +3,12 @@
 Each stage takes all that the one before kept. A null, empty or letterless text leaves at the first
 stage and a repeated row at the second. Other columns pass through, null or not, and an empty table
 stays empty.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,9 @@ from crossgrain.llm.language import fit_language_model, keep_identified
 from crossgrain.llm.mixing import Mixture
 from crossgrain.llm.queries import RECIPE, SHARDS, read_table
 from crossgrain.llm.sharding import assign_shards
+from crossgrain.session import session_builder
 from crossgrain.sources.scratch import stage
+from crossgrain.sources.storage import check_paths
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +64,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write one folder per shard, with its files and their rows in order of slot."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into shards of training text.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    given = parser.parse_args()
+    spark = session_builder().getOrCreate()
+    check_paths(spark, reads=[given.data_dir], creates=[given.output])
+    shards = run(spark, given.data_dir).orderBy("shard", "slot")
+    shards.write.partitionBy("shard").parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
