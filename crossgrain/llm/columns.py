@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SHUFFLE_ROUNDS = 32
+_SHUFFLE_STEPS = 32
 
 
 def unused_name(frame: DataFrame, stem: str) -> str:
@@ -65,7 +65,7 @@ def permuted(index: Column, length: Column, key: Column) -> Column:
         heads = F.xxhash64(key, step, F.greatest(place, partner)) < 0
         return F.when(heads, partner).otherwise(place)
 
-    steps = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
+    steps = F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS))
     return F.aggregate(steps, index.cast("bigint"), swap_or_not)
 
 

@@ -96,9 +96,10 @@ def _add_paragraphs(lanes: Column, text: Column, sign: int) -> Column:
 
 
 def _to_hex(lanes: Column) -> Column:
-    mask = (1 << _LANE_BITS) - 1
-    digits = F.transform(lanes, lambda lane: F.lpad(F.hex(lane.bitwiseAND(mask)), _LANE_DIGITS, "0"))
-    return F.lower(F.array_join(digits, ""))
+    def digits(lane: Column) -> Column:
+        return F.lpad(F.hex(lane.bitwiseAND((1 << _LANE_BITS) - 1)), _LANE_DIGITS, "0")
+
+    return F.lower(F.array_join(F.transform(lanes, digits), ""))
 
 
 def _lane(digest: Column, lane: Column) -> Column:

@@ -136,7 +136,8 @@ def _frequency_levels(texts: DataFrame, similarity: Similarity) -> np.ndarray:
             for chunk in chunks(batch[0], _COUNTING_BYTES):
                 hashes = np.sort(np.concatenate([similarity.hashes(text) for text in set(chunk)]))
                 repeats = frequency_slots(hashes[1:][hashes[1:] == hashes[:-1]])
-                yield pa.record_batch([*np.unique(repeats, return_counts=True)], ["slot", "repeats"])
+                slots, counts = np.unique(repeats, return_counts=True)
+                yield pa.record_batch([slots, counts], ["slot", "repeats"])
 
     counted = (
         texts.select(utf8(F.col("text")).alias("text"))

@@ -56,7 +56,7 @@ class Recipe:
     def __post_init__(self) -> None:
         weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
         if not weights or min(*weights, self.share) < 0:
-            raise ValueError("there must be a weight, and neither weights nor share may be negative")
+            raise ValueError("weights must be given, and no weight or share may be negative")
         if min(self.max_epochs, self.block_words, self.shard_blocks) < 1:
             raise ValueError("epochs, block length and shard length must be at least 1")
 
@@ -76,13 +76,14 @@ class Mixture:
 
     def __init__(self, documents: DataFrame, recipe: Recipe):
         self._documents, self._recipe = documents, recipe
+        words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0))
         sized = stage(
             documents.select(
                 self._row_key().alias("row"),
                 F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("lot"),
                 "doc_id",
                 F.col("source").cast("string"),
-                F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
+                words.cast("bigint").alias("size"),
             )
         )
         sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -209,7 +210,7 @@ class Mixture:
         )
 
     def _pieces(self, how: str) -> DataFrame:
-        """Each document with each draw of a block that it lies in: words to ``skip``, ``length``."""
+        """Per document and draw of one of its blocks: the words to ``skip``, and ``length``."""
         length, start = self._recipe.block_words, F.col("start")
         end, block_start = start + F.col("size"), F.col("block") * length
         spanned = F.sequence(quotient(start, length), quotient(end - 1, length))
@@ -230,9 +231,9 @@ def _blocks_in(words: Column, length: int) -> Column:
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if not isinstance(weights, Mapping):
         return constant_array(map(float, weights), "double")[F.col("rank") % len(weights)]
-    names = [name for name in weights if name is not None]
+    by_name = {name: float(weight) for name, weight in weights.items() if name is not None}
     table = F.map_from_arrays(
-        constant_array(names, "string"), constant_array((float(weights[n]) for n in names), "double")
+        constant_array(by_name, "string"), constant_array(by_name.values(), "double")
     )
     listed = F.coalesce(F.try_element_at(table, F.col("source")), F.lit(0.0))
     return F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(listed)
@@ -252,9 +253,9 @@ def _with_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     filling = Window.orderBy(F.try_divide(limit, weight).desc(), "rank")
     budget = F.sum("source_size").over(everything) * recipe.share
     full = F.sum(limit).over(everything) - F.sum(limit).over(filling)
-    levelled = weighted.withColumn("level", F.try_divide(budget - full, F.sum(weight).over(filling)))
+    level = F.try_divide(budget - full, F.sum(weight).over(filling))
     target = F.least(limit.cast("double"), weight * F.max("level").over(everything))
-    return levelled.withColumn("target", target).drop("level")
+    return weighted.withColumn("level", level).withColumn("target", target).drop("level")
 
 
 def _with_draws(sources: DataFrame, recipe: Recipe) -> DataFrame:

@@ -112,6 +112,10 @@ def _in_case_of(model: Column, character: Column) -> Column:
     return F.when(model != F.lower(model), F.upper(character)).otherwise(character)
 
 
+def _pick(letters: Column, draw: Column) -> Column:
+    return F.substring(letters, F.pmod(draw, F.length(letters)) + 1, 1)
+
+
 def _scrambled(text: Column, seed: Column) -> Column:
     """Digits for digits, vowels for vowels and so on; punctuation stays, and hex stays hex."""
 
@@ -122,7 +126,7 @@ def _scrambled(text: Column, seed: Column) -> Column:
             for members, letters in _ALPHABETS.items():
                 alphabet = alphabet.when(small.rlike(members), letters)
             draw = F.xxhash64(place, given["seed"])
-            chosen = bind(alphabet, lambda abc: F.substring(abc, F.pmod(draw, F.length(abc)) + 1, 1))
+            chosen = bind(alphabet, lambda letters: _pick(letters, draw))
             return F.coalesce(bind(chosen, lambda new: _in_case_of(character, new)), character)
 
         return F.array_join(F.transform(F.split(text, ""), replace), "")

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from crossgrain.llm.columns import held_out
 from crossgrain.llm.decontamination import find_contamination
+from crossgrain.llm.fingerprints import with_fingerprint
 from crossgrain.llm.jaccard import jaccard_classes
 from crossgrain.llm.language import fit_language_model, identify_language
 from crossgrain.llm.mixing import Mixture, Recipe
 from crossgrain.llm.pii import pseudonymise
 from crossgrain.llm.sharding import assign_shards
+from crossgrain.llm.texts import utf8
 from crossgrain.llm.token_counts import count_tokens, prove_vocabulary
 from crossgrain.llm.toxicity import fit_toxicity_model, score_toxicity
 from crossgrain.llm.warc import read_warc, write_warc
@@ -59,6 +61,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(documents, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, which ignores the order of its paragraphs."""
+    return with_fingerprint(_texts(spark, data_dir)).drop("text")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a classifier that never saw the held-out third."""
     documents, is_held_out = _texts(spark, data_dir), held_out(F.col("doc_id"))
@@ -70,10 +77,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 16 shards of near-equal bytes, with a checksum of its text.
 
-    Adding a shard moves every cut, so there is no ``grown_shard`` to promise.
+    A null text has the checksum of no bytes, 0. Adding a shard moves every cut, so there is no
+    ``grown_shard`` to promise.
     """
     documents = _texts(spark, data_dir)
-    checked = documents.withColumn("text_crc32", F.crc32(F.col("text").cast("binary")))
+    checked = documents.withColumn("text_crc32", F.crc32(utf8(F.col("text"))))
     return assign_shards(checked, shards=SHARDS).select(
         "doc_id",
         "size",

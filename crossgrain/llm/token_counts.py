@@ -36,7 +36,7 @@ _REMEMBERED_LENGTH = 64
 
 @dataclass(frozen=True)
 class ProvenVocabulary:
-    """A tokenizer's definition, and the strings of its vocabulary that encode alone as one token."""
+    """A tokenizer's definition, and its vocabulary strings that encode alone as one token."""
 
     definition: str
     whole_tokens: frozenset[str]

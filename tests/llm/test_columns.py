@@ -16,7 +16,8 @@ def test_permutations_are_bijections_of_any_length_and_differ_by_key(spark):
     cases = spark.range(2).selectExpr("id AS key", "explode(array(1, 2, 3, 7, 64, 1000)) AS length")
     indexes = cases.withColumn("index", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
     orders = {}
-    for row in indexes.withColumn("to", permuted(*map(F.col, ("index", "length", "key")))).collect():
+    target = permuted(F.col("index"), F.col("length"), F.col("key"))
+    for row in indexes.withColumn("to", target).collect():
         orders.setdefault((row.key, row.length), []).append(row.to)
     assert all(sorted(order) == list(range(length)) for (_, length), order in orders.items())
     assert sum(a == b for a, b in zip(orders[0, 1000], orders[1, 1000], strict=True)) < 10
@@ -26,7 +27,8 @@ def test_permutations_are_bijections_of_any_length_and_differ_by_key(spark):
 def test_ranges_and_folds_match_plain_python(spark):
     lists = [[], [5], [0, 3, 4, 9], [1, 2, 4, 8, 10, 11, 12]]
     found = (range_index(F.col("id"), bounds, "bigint") for bounds in lists)
-    for key, fold, *indexes in spark.range(-1, 14).select("id", held_out(F.col("id")), *found).collect():
+    keys = spark.range(-1, 14)
+    for key, fold, *indexes in keys.select("id", held_out(keys.id), *found).collect():
         assert indexes == [bisect.bisect_left(bounds, key) for bounds in lists]
         assert fold == (zlib.crc32(str(key).encode()) % 3 == 1)
 
@@ -38,9 +40,11 @@ def test_row_digests_tell_nulls_apart(spark):
 
 def test_offsets_are_running_totals_and_spread_a_hot_group(spark, configure, no_broadcast):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(4000).selectExpr("id % 7 AS n", "int(id % 50 = 0) AS g", "xxhash64(id) AS lot")
+    columns = ["id % 7 AS n", "int(id % 50 = 0) AS g", "xxhash64(id) AS lot"]
+    rows = spark.range(4000).selectExpr(*columns)
     result = with_offset(rows, "offset", *map(F.col, ("n", "g", "lot", "lot")))
-    result = sorted(result.withColumn("task", F.spark_partition_id()).collect(), key=lambda r: r.lot)
+    result = result.withColumn("task", F.spark_partition_id()).collect()
+    result.sort(key=lambda row: row.lot)
     for group in (0, 1):
         own = [row for row in result if row.g == group]
         assert [row.offset + row.n for row in own] == list(accumulate(row.n for row in own))

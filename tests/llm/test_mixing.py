@@ -37,7 +37,8 @@ def reshared_targets(rows):
 
 
 def assert_meets_targets(taken, rows):
-    assert Counter(row[:2] for row in taken) == Counter((r[0], len(split_words(r[1]))) for r in rows)
+    sizes = Counter((doc_id, len(split_words(text))) for doc_id, text, *_ in rows)
+    assert Counter(row[:2] for row in taken) == sizes
     for source, target in reshared_targets(rows).items():
         own = [row for row in taken if row.source == source]
         assert {row.source_size for row in own} == {sum(row.size for row in own)}

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from crossgrain.llm import queries, queries_sql
+from crossgrain.llm.__main__ import main
 from crossgrain.sources.scratch import stage
 from tests.helpers import assert_same_rows, sample_folder
 from tests.llm.corpus import assert_clashes_kept, documents, odd_rows, with_clashes
@@ -70,6 +71,13 @@ def test_no_address_or_card_number_survives(database):
     assert found > 0 and left == 0
 
 
+def test_the_command_line_saves_a_result(spark, tmp_path):
+    folder, saved = sample_folder("sf0.001"), str(tmp_path / "saved")
+    main(["document_fingerprints", "--data-dir", folder, "--save", saved])
+    originals = queries.read_table(spark, folder, "documents")
+    assert spark.read.parquet(saved).count() == originals.count()
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     folder = sample_folder("sf0.001")
     sample = queries.read_table(spark, folder, "documents")

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from crossgrain.llm.token_counts import count_tokens, prove_vocabulary, token_counter
 from tests.llm.corpus import assert_clashes_kept, documents, odd_rows, with_clashes
 
-TRICKY = ["<|endoftext|>", "<|end", " the", "'s", "'LL", " ", "\n", "\x1c", "\x85", "\xa0", "42", "é"]
+TRICKY = ["<|endoftext|>", "<|end", " the", "'s", "'LL", "42", *" \n\x1c\x85\xa0é"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
