@@ -2,8 +2,8 @@
 
 A changed rating has to be taken back from everything derived from it, which Spark's streaming
 aggregates cannot do. So each job keeps the current ratings in ``output/ratings`` and looks up
-what a batch replaces. Only the keys that a batch touches are shuffled and written. Events
-without user or rating go to ``output/quarantine``.
+what a batch replaces. Only the buckets that a batch touches are read, and only its keys are
+shuffled and written. Events without user or rating go to ``output/quarantine``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from crossgrain.plans.movies import ranking_order
 from crossgrain.plans.report import REPORT_COLUMNS
 from crossgrain.settings import DEFAULTS, ReportSettings
 from crossgrain.sources import storage, tables
-from crossgrain.sources.scratch import checkpoint
+from crossgrain.sources.scratch import checkpoint, measure
 from crossgrain.sources.sinks import read_report, write_report
 from crossgrain.streaming.keyed_table import KeyedTable, RunningTotals, as_increments
 from crossgrain.streaming.runner import CATCH_UP, StreamOptions, append_batch, run_batches
@@ -46,6 +46,29 @@ class CurrentRatings(KeyedTable):
         return before, self.upsert(latest_events(arrived.table.unionByName(before)), version)
 
 
+class TopMovieRaters(KeyedTable):
+    """The users who rated every top movie, with their mean and a digest of that top list."""
+
+    def __init__(self, spark: SparkSession, output: str, current: CurrentRatings):
+        super().__init__(spark, f"{output}/pool", _USER, {"top_mean": "double", "list": "bigint"})
+        self._current = current
+
+    def follow(
+        self, top: Lookup, changed: DataFrame, settings: ReportSettings, version: int
+    ) -> DataFrame:
+        """Make and return ``version``. While the list stands, only the changed users are judged."""
+        digest = F.lit(measure(top.table, digest=F.bit_xor(F.xxhash64("movie_id"))).digest)
+        before = self.read(version - 1)
+        if before.where(F.col("list") == digest).isEmpty():
+            outdated, wanted = before.select("user_id"), top
+        else:
+            wanted = Lookup(top.matching(changed).select("user_id").distinct(), ["user_id"])
+            outdated = wanted.table
+        fresh = users_rating_all(self._current.read(matching=wanted), top.table, settings)
+        self.upsert(outdated.join(fresh.withColumn("list", digest), "user_id", "full"), version)
+        return self.read(version)
+
+
 def stream_movie_means(
     spark: SparkSession,
     *,
@@ -107,26 +130,33 @@ def stream_report(
     listed = tables.read_movies(spark, movies)
     current = CurrentRatings(spark, output)
     means = RunningTotals(spark, f"{output}/means", _MOVIE)
+    raters = TopMovieRaters(spark, output, current)
     report = f"{output}/report"
 
-    def publish(version: int) -> None:
-        rows = _report_as_of(version, current, means, listed, settings)
+    def publish(pool: DataFrame) -> None:
+        picked = pick_contrarians(pool, settings).select("user_id")
+        cohort = current.read(matching=Lookup(picked, ["user_id"]))
+        rows = cohort_favourites(cohort, listed, settings.rules).select(REPORT_COLUMNS)
         # Computed beforehand, so that the old report gives way only for the moment of writing.
         write_report(checkpoint(rows), report, replace=True)
 
+    def publish_without_events() -> None:
+        top = _top_movies(means, listed, settings)
+        publish(users_rating_all(current.read(matching=top), top.table, settings))
+
     def update(events: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        means.add(_movie_increments(*current.merge(events, version)), version)
-        publish(version)
+        before, after = current.merge(events, batch_id + 1)
+        means.add(_movie_increments(before, after), batch_id + 1)
+        publish(raters.follow(_top_movies(means, listed, settings), after, settings, batch_id))
 
     if means.latest_version() < 0:
         stored = current.upsert(latest_events(tables.read_merged_ratings(spark, ratings)), 0)
         means.add(as_increments(stored, ["movie_id"]), 0)
     if options.every:
-        publish(means.latest_version())
+        publish_without_events()
     run_batches(_events(spark, feed, options), update, output, options)
     if not storage.is_complete(spark, report):
-        publish(means.latest_version())
+        publish_without_events()
     return read_report(spark, report)
 
 
@@ -138,19 +168,8 @@ def _movie_increments(before: DataFrame, after: DataFrame) -> DataFrame:
     return as_increments(after, ["movie_id"]).union(as_increments(before, ["movie_id"], sign=-1))
 
 
-def _report_as_of(
-    version: int,
-    current: CurrentRatings,
-    means: RunningTotals,
-    movies: DataFrame,
-    settings: ReportSettings,
-) -> DataFrame:
-    """The report from the running means and the rows of just the top movies and contrarians."""
-    supported = means.read(version).where(F.col("rows") >= settings.min_raters)
+def _top_movies(means: RunningTotals, movies: DataFrame, settings: ReportSettings) -> Lookup:
+    supported = means.read().where(F.col("rows") >= settings.min_raters)
     listed = supported.join(catalogue(movies), "movie_id")
     best = top_k(listed, settings.movie_count, ranking_order(settings.rules))
-    top = Lookup(best.select("movie_id"), ["movie_id"])
-    pool = users_rating_all(current.read(version, matching=top), top.table, settings)
-    picked = pick_contrarians(pool, settings).select("user_id")
-    cohort = current.read(version, matching=Lookup(picked, ["user_id"], settings.user_count))
-    return cohort_favourites(cohort, movies, settings.rules).select(REPORT_COLUMNS)
+    return Lookup(best.select("movie_id"), ["movie_id"])

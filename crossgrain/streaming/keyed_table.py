@@ -135,6 +135,8 @@ class KeyedTable:
             if some := next((name for name in names if name.startswith("bucket=")), None):
                 paths = (f"{folder}/bucket={one}" for one in touched(int(some.split("-")[-1])))
                 yield from (path for path in paths if storage.exists(self._spark, path))
+            else:
+                yield folder
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, [F.desc("version")], self.keys)

@@ -148,6 +148,22 @@ def test_lowered_ratings_move_the_favourite_and_can_take_it_away(spark, tmp_path
         assert [row.title for row in favourites.collect()] == titles
 
 
+def test_the_report_follows_its_users_whether_the_top_list_stands_or_not(spark, tmp_path):
+    stored = [(user, 1, stars, None) for user, stars in enumerate([5, 4, 5])] + [(9, 2, 3, None)]
+    arguments = {
+        "ratings": write_parquet(tmp_path / "r.parquet", "ratings", stored),
+        "movies": write_parquet(tmp_path / "m.parquet", "movies", [(1, 2001, "A"), (2, 2002, "B")]),
+        "feed": str(tmp_path / "feed"),
+        "output": str(tmp_path / "out"),
+        "settings": ReportSettings(1, 1, 2),
+    }
+    steps = [((7, 1, 3), {7, 1}), ((2, 1, 2), {2, 7}), ((9, 2, 5), {9})]
+    for number, (change, users) in enumerate(steps):
+        events = [event(number, *change, day=1)]
+        write_parquet(tmp_path / "feed" / f"{number}.parquet", "rating_feed", events)
+        assert {row.user_id for row in current.stream_report(spark, **arguments).collect()} == users
+
+
 def test_a_report_that_was_cut_off_is_published_again_without_new_events(spark, tmp_path):
     report = current.stream_report(
         spark,
