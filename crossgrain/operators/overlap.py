@@ -28,7 +28,7 @@ from crossgrain.functions.tiles import BLOCK_FIELDS, OVERLAP, multiply_tile, pac
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import top_k
 from crossgrain.session import cores, shuffle_partitions
-from crossgrain.sources.scratch import checkpoint, measure, stage
+from crossgrain.sources.scratch import checkpoint, stage
 
 # The multiplications planned per tile; a task needs 40 to 80 bytes of memory for each.
 TILE_WORK = 4_000_000
@@ -57,18 +57,23 @@ def most_similar_sets(
     blocks = math.ceil(math.sqrt(max(work / tile_work, cores(spark))))
     items = checkpoint(_items(memberships, heavy, min_size, blocks))
     sizes = items.groupBy("block").agg(F.sum("size"), F.count("*")).collect()
-    shards = _shards({block: rows for block, rows, _ in sizes}, blocks, work, tile_work)
+    # A tile's work does not show in its bytes, so adaptive execution must not merge these tasks.
+    tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * cores(spark))
+    # A tile that fits a task's memory and its share of the work need not be divided.
+    shard_work = 2 * max(tile_work, min(TILE_WORK, work / tasks))
+    shards = _shards({block: rows for block, rows, _ in sizes}, blocks, work, shard_work)
 
     item_count = sum(count for _, _, count in sizes)
     places = Lookup(items.select("item", "number"), ["item"], item_count, stored=True)
-    tiles = _tiles(places.attach(memberships.where(~F.col("member").isin(heavy))), items, shards)
+    entries = places.attach(memberships.where(~F.col("member").isin(heavy)))
+    tiles = _tiles(entries, items, shards, tasks)
     if shards.max() == 1:
         overlaps = _multiply(tiles, k, min_common)
     else:
         parts = _multiply(tiles.where(F.col("shards") > 1), k, min_common)
         summed = parts.groupBy(OVERLAP[:-1]).agg(F.sum("multiplied").alias("multiplied"))
         overlaps = _multiply(tiles.where(F.col("shards") == 1), k, min_common).union(summed)
-    overlaps = overlaps.withColumn("common", F.col("multiplied") + F.col("marked"))
+    overlaps = overlaps.select(*_PAIR, (F.col("multiplied") + F.col("marked")).alias("common"))
     nearest = _nearest(overlaps, k, min_common)
     if heavy and len(heavy) >= min_common:
         both = nearest[[*_PAIR, "common"]].union(_marked_pairs(items, k, len(heavy)))
@@ -98,12 +103,13 @@ def _marked_pairs(items: DataFrame, k: int, marks: int) -> DataFrame:
 def _plan_work(memberships: DataFrame, tile_work: int) -> tuple[list[int], float]:
     """The members to set aside, and a bound on the multiplications for all others."""
     squares = memberships.groupBy("member").agg((F.count("*") ** 2).alias("work"))
-    plan = measure(squares, most=F.max("work"), total=F.sum("work"))
-    if (plan.most or 0) <= tile_work:
-        return [], plan.total or 0.0
-    heavy = squares.where(F.col("work") > tile_work).orderBy(F.desc("work"), "member")
-    heavy = dict(heavy.limit(MARKED_MEMBERS).collect())
-    return list(heavy), plan.total - sum(heavy.values())
+    is_heavy = F.col("work") > tile_work
+    loads = squares.groupBy(F.when(is_heavy, F.col("member")).alias("member")).sum("work")
+    # Fewer members are heavy than there are tiles.
+    works = dict(loads.collect())
+    heavy = sorted(works.keys() - {None}, key=lambda member: (-works[member], member))
+    heavy = heavy[:MARKED_MEMBERS]
+    return heavy, sum(work for member, work in works.items() if member not in heavy)
 
 
 def _items(memberships: DataFrame, heavy: list[int], min_size: int, blocks: int) -> DataFrame:
@@ -120,18 +126,17 @@ def _items(memberships: DataFrame, heavy: list[int], min_size: int, blocks: int)
     return placed.select(*BLOCK_FIELDS, block, (place * blocks + block).alias("number"))
 
 
-def _shards(block_rows: dict[int, int], blocks: int, work: float, tile_work: int) -> np.ndarray:
+def _shards(block_rows: dict[int, int], blocks: int, work: float, shard_work: float) -> np.ndarray:
     """Into how many shards to divide the tile of each pair of blocks."""
     rows = np.array([block_rows.get(block, 0) for block in range(blocks)])
     shares = rows / max(1, rows.sum())
     load = np.outer(shares, shares) * work + np.diag(rows)
-    return np.ceil(load / (2 * tile_work)).clip(min=1).astype(np.int32)
+    return np.ceil(load / shard_work).clip(min=1).astype(np.int32)
 
 
-def _tiles(entries: DataFrame, items: DataFrame, shards: np.ndarray) -> DataFrame:
+def _tiles(entries: DataFrame, items: DataFrame, shards: np.ndarray, tasks: int) -> DataFrame:
     """One row per tile or shard, with its packed ``entries`` and the items of its two blocks."""
-    spark = entries.sparkSession
-    layout = spark.sparkContext.broadcast(shards)
+    layout = entries.sparkSession.sparkContext.broadcast(shards)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,8 +145,6 @@ def _tiles(entries: DataFrame, items: DataFrame, shards: np.ndarray) -> DataFram
             yield from pack_tiles(batch["lot"].to_numpy(), lengths, numbers, layout.value)
 
     tile = ["left", "right", "shard", "shards"]
-    # A tile's work does not show in its bytes, so adaptive execution must not merge these tasks.
-    tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * cores(spark))
     tiles = (
         entries.groupBy("member")
         .agg(F.collect_list("number").alias("numbers"))
