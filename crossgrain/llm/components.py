@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of ids. Small-star and large-star steps (Kiveris et al., 2014)
     alternate until only stars remain, which takes about the logarithm of the longest chain. They
     are a partial aggregate and joins that adaptive execution can split, so the neighbours of a hub
-    are never gathered. In between, each task contracts whatever edges it has at hand, which saves
+    are never gathered. In between, each task collapses whatever edges it has at hand, which saves
     iterations. Every iteration is written to shared storage.
     """
     edges = links.select(
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while True:
         dealt = edges.hint("rebalance", F.col("node"))
-        edges = stage(dealt.mapInArrow(_contract, "node bigint, root bigint").distinct())
+        edges = stage(dealt.mapInArrow(_collapse, "node bigint, root bigint").distinct())
         if _only_stars(edges):
             return edges
         edges = _star_steps(edges)
@@ -50,7 +50,7 @@ def _star_steps(edges: DataFrame) -> DataFrame:
     return large.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point each node to the lowest one that it reaches through the edges at hand."""
     return map(_stars, gathered(batches, _EDGES_AT_ONCE))
 

@@ -36,8 +36,8 @@ class Recipe:
     """What to mix.
 
     Attributes:
-        weights: by source, where a source not named weighs nothing; or a sequence that is dealt
-            round the sources in order of code points, null last.
+        weights: by source, where a source not named weighs nothing; or a sequence that repeats
+            over the sources in order of code points, null last.
         share: the size of the mix, as a multiple of the size of all sources.
         max_epochs: a source's target stops at this multiple of its size. The excess goes to the
             other sources by weight, until none is above.

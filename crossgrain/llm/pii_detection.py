@@ -1,8 +1,8 @@
 """Finding personal data with Spark's regular expressions.
 
-The kinds are ``email``, ``card``, ``ssn``, ``ipv4``, ``phone``, ``secret``, ``given_name`` and
-``surname``. A person is recognised by a title or a listed given name before a capitalised word.
-From then on either part of the name counts wherever it stands in the same text.
+The kinds are ``email``, ``card``, ``iban``, ``ssn``, ``ipv4``, ``ipv6``, ``phone``, ``secret``,
+``given_name`` and ``surname``. A person is recognised by a title or a listed given name before a
+capitalised word. Either part of the name then counts wherever it stands in the same text.
 """
 
 from pyspark.sql import Column
@@ -30,10 +30,16 @@ TITLES = "Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
 # How the access keys of some public services begin.
 KEY_PREFIX = "(?:AKIA|ASIA|gh[opsu]_|sk_live_)"
 
+_HEX = r"\p{XDigit}{1,4}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # What each kind looks like. At one place in a text, the first that fits is taken.
 _SHAPES = {
-    "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,8}",
+    "email": (
+        r"[._%+-]*+[\p{L}\p{N}][\p{L}\p{N}._%+-]*+"
+        r"@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,8}(?<=\p{L})"
+    ),
+    "iban": r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
+    "ipv6": rf"(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}}",
     "card": r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "ipv4": rf"{_OCTET}(?:\.{_OCTET}){{3}}",
@@ -50,7 +56,7 @@ _SECRET = (
 _NUMBERS = "|".join(shape for kind, shape in _SHAPES.items() if kind != "email")
 _WITHOUT_NAMES = (
     rf"(?<!\w)(?:(?<![\p{{L}}\p{{N}}.%+-]){_SHAPES['email']}"
-    rf"|(?=[\d+(])(?<!\d\.)(?:{_NUMBERS})(?!\w|\.\d)|{_SECRET})"
+    rf"|(?=[\d+(]|[A-Z]{{2}}\d|{_HEX}:)(?<!\d\.)(?:{_NUMBERS})(?!\w|\.\d)|{_SECRET})"
 )
 _ALL_GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
 _CAPITALISED = r"\p{Lu}\p{Ll}++"

@@ -36,24 +36,29 @@ _ALPHABETS = {
 # Endings of Russian, Polish, Czech and Greek surnames that tell the bearer's gender.
 _GENDERED_ENDING = "(?<=..)(?:[ое]ва?|ина?|ский|ская|[oe]va?|ski|ska|ová|ος|ου|ης|η|ας|α)$"
 _COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)"
-_DIGITS_ONLY = ["card", "ssn", "phone"]
+# The kinds that are written with or without separators.
+_GROUPED = ["card", "iban", "ssn", "phone"]
+_CASELESS = ["email", "ipv6"]
+# The beginning that a surrogate keeps, since it tells the issuer or country and not the person.
+_KEPT_PREFIXES = {"card": "^.", "iban": "^....", "phone": "^0", "secret": f"^{KEY_PREFIX}"}
 
 
 def entity_value(kind: Column, mention: Column) -> Column:
     """What all spellings of an entity share: no letter case, separators or country code."""
-    digits = F.regexp_replace(mention, rf"{_COUNTRY_CODE}|\D", "")
-    caseless = F.when(kind == "email", F.lower(mention)).otherwise(mention)
-    return F.when(kind.isin(_DIGITS_ONLY), digits).otherwise(caseless)
+    digits = F.regexp_replace(mention, f"{_COUNTRY_CODE}|[^0-9A-Z]", "")
+    caseless = F.when(kind.isin(_CASELESS), F.lower(mention)).otherwise(mention)
+    return F.when(kind.isin(_GROUPED), digits).otherwise(caseless)
 
 
 def spelled_like(kind: Column, mention: Column, surrogate: Column) -> Column:
     """An entity's surrogate with the case, separators and country code of one mention."""
     characters = F.split(surrogate, "")
-    gaps = F.split(F.regexp_replace(mention, _COUNTRY_CODE, ""), r"\d")
+    gaps = F.split(F.regexp_replace(mention, _COUNTRY_CODE, ""), "[0-9A-Z]")
     spaced = F.zip_with(gaps, characters, lambda gap, digit: F.concat_ws("", gap, digit))
     number = F.concat(F.regexp_extract(mention, _COUNTRY_CODE, 0), F.array_join(spaced, ""))
     cased = F.array_join(F.zip_with(F.split(mention, ""), characters, _in_case_of), "")
-    return F.when(kind.isin(_DIGITS_ONLY), number).when(kind == "email", cased).otherwise(surrogate)
+    respelled = F.when(kind.isin(_GROUPED), number).when(kind.isin(_CASELESS), cased)
+    return respelled.otherwise(surrogate)
 
 
 def candidate(key: bytes, kind: Column, value: Column, attempt: Column, slack: int) -> Column:
@@ -62,7 +67,8 @@ def candidate(key: bytes, kind: Column, value: Column, attempt: Column, slack: i
     With ``slack`` it is that many characters longer, or for an address any address at all. That
     makes room where a format is too short to give every entity a surrogate of its own.
     """
-    prefix = F.regexp_extract(value, f"^{KEY_PREFIX}|^[0-9](?=[0-9]{{14}})|^0(?=[0-9]*$)", 0)
+    kept = (F.when(kind == k, F.regexp_extract(value, p, 0)) for k, p in _KEPT_PREFIXES.items())
+    prefix = F.coalesce(*kept, F.lit(""))
     ending = F.when(kind == "surname", F.regexp_extract(value, _GENDERED_ENDING, 0)).otherwise(
         F.regexp_extract(value, "@.*", 0)
     )
@@ -70,7 +76,7 @@ def candidate(key: bytes, kind: Column, value: Column, attempt: Column, slack: i
     stem = F.substring(value, F.length(prefix) + 1, length)
     # Relatives keep a common stem, as the addresses of one organisation keep a common domain.
     seed = _keyed_hash(key, kind, F.when(kind == "surname", stem).otherwise(value), attempt)
-    widened = F.rpad(stem, length + slack, F.right(stem, F.lit(1)))
+    widened = F.rpad(stem, length + slack, F.regexp_extract(stem, r".*([\p{L}\p{N}])", 1))
     domain = F.regexp_extract(value, r"@.*\.", 0)
 
     def finish(new: Column) -> Column:
@@ -78,6 +84,7 @@ def candidate(key: bytes, kind: Column, value: Column, attempt: Column, slack: i
         return (
             F.when(kind == "email", F.concat(new, host, F.substring_index(value, ".", -1)))
             .when(kind == "card", _with_check_digit(F.left(new, F.length(new) - 1)))
+            .when(kind == "iban", _with_iban_check(new))
             .otherwise(F.concat(new, ending))
         )
 
@@ -131,7 +138,7 @@ def _scrambled(text: Column, seed: Column) -> Column:
 
         return F.array_join(F.transform(F.split(text, ""), replace), "")
 
-    is_hex = text.rlike(r"^\p{XDigit}{12,}$")
+    is_hex = text.rlike(r":|^\p{XDigit}{12,}$")
     return bind(F.struct(seed.alias("seed"), is_hex.alias("is_hex")), scramble)
 
 
@@ -147,6 +154,17 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _with_iban_check(iban: Column) -> Column:
+    """Set the two digits after the country so that the account number is 1 modulo 97."""
+    country, account = F.left(iban, F.lit(2)), F.substr(iban, F.lit(5))
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), append)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
+
+
 def _address(value: Column, seed: Column, slack: int) -> Column:
     def octet(old: Column, place: Column) -> Column:
         width = F.lit(0) if slack else F.length(old)

@@ -40,9 +40,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_classes(_texts(spark, data_dir))
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def pseudonymised_documents(
+    spark: SparkSession, data_dir: str, key: bytes | None = None
+) -> DataFrame:
     """Each document's text with surrogates in place of personal data, and what was put in."""
-    return pseudonymise(_texts(spark, data_dir)).select("doc_id", "text", "n_entities", "entities")
+    replaced = pseudonymise(_texts(spark, data_dir), key)
+    return replaced.select("doc_id", "text", "n_entities", "entities")
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
