@@ -56,6 +56,13 @@ def chunks(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[list[by
         yield texts[start:stop].to_pylist()
 
 
+def rows_of(batches: Iterator[pa.RecordBatch], step: int = 256) -> Iterator[dict]:
+    """A task's rows, of which only ``step`` at a time become Python objects."""
+    for batch in batches:
+        for start in range(0, len(batch), step):
+            yield from batch.slice(start, step).to_pylist()
+
+
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))

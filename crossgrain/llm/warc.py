@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -24,9 +24,8 @@ from pyspark.sql.types import StructType
 
 from crossgrain.llm import warc_records
 from crossgrain.llm.columns import range_index
-from crossgrain.llm.texts import utf8
+from crossgrain.llm.texts import rows_of, utf8
 from crossgrain.llm.warc_records import Capture
-from crossgrain.operators.lookup import Lookup
 from crossgrain.session import shuffle_partitions
 from crossgrain.sources import storage
 from crossgrain.sources.raw_files import locate
@@ -102,16 +101,16 @@ def write_warc(
     catalogue = stage(records.drop("sha1", "payload"))
     bounds = _range_bounds(catalogue, layout)
     ranges = (
-        _with_revisits(records, catalogue, min_revisit_bytes)
+        records.unionByName(_revisit_notes(catalogue, min_revisit_bytes), allowMissingColumns=True)
         .withColumn("range", range_index(_sort_key(), bounds, _KEY_TYPE))
         .repartitionById(len(bounds) + 1, F.col("range"))
-        .sortWithinPartitions("range", _sort_key(), "url", "page_id", "content")
+        .sortWithinPartitions("range", _sort_key(), "url", "page_id", "content", "sha1")
     )
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     schema = to_arrow_schema(StructType.fromDDL(_MANIFEST_FIELDS))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, rows in groupby(_rows(batches), itemgetter("range")):
+        for number, rows in groupby(rows_of(batches), itemgetter("range")):
             entries = list(_write_range(rows, folder, number, date, layout))
             yield pa.RecordBatch.from_pylist(entries, schema)
 
@@ -131,7 +130,7 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entry in _rows(batches):
+        for entry in rows_of(batches):
             for pages in _read_file(folder, entry["file"], entry["records"]):
                 yield pa.RecordBatch.from_pylist(pages, schema)
 
@@ -162,27 +161,21 @@ def _range_bounds(catalogue: DataFrame, layout: Layout) -> list[dict]:
     return [sample[cut - 1].asDict() for cut in sorted(cuts)]
 
 
-def _with_revisits(records: DataFrame, catalogue: DataFrame, min_bytes: int) -> DataFrame:
-    """Swap the payload of each revisit for its ``original``, before anything is sorted."""
+def _revisit_notes(catalogue: DataFrame, min_bytes: int) -> DataFrame:
+    """For each distinct page that is a revisit, a row that names its ``original``.
+
+    A note is sorted in just ahead of its page. A join would shuffle all payloads a second time.
+    """
     precedence = F.struct(F.col("page_id").isNull().alias("nameless"), "page_id", "url")
-    originals = (
+    originals = stage(
         catalogue.where(F.col("payload_bytes") >= min_bytes)
         .groupBy("content")
         .agg(F.min(precedence).alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
-        .select("content", "original.page_id", "original.url")
-        .toDF("content", "original_id", "original_url")
     )
-    original = F.col("original_id")
-    is_response = original.isNull() | original.eqNullSafe(F.col("page_id"))
-    marked = Lookup(originals, ["content"]).attach(records, "left", skewed=False)
-    return marked.withColumn("payload", F.when(is_response, F.col("payload")))
-
-
-def _rows(batches: Iterator[pa.RecordBatch], step: int = 256) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            yield from batch.slice(start, step).to_pylist()
+    is_response = F.col("original.page_id").eqNullSafe(F.col("page_id"))
+    revisits = catalogue.join(originals, "content").where(~is_response)
+    return revisits.select("page_id", "url", "content", "original").distinct()
 
 
 class _ArchiveFile:
@@ -224,14 +217,15 @@ class _ArchiveFile:
 
 
 def _members(rows: Iterator[dict], date: str, level: int) -> Iterator[tuple[bytes, str | None]]:
-    """The compressed record and the URL of each row."""
-    for (page_id, url, sha1), repeats in groupby(rows, itemgetter("page_id", "url", "sha1")):
-        for repeat, row in enumerate(repeats):
-            original = Capture(row["original_id"], row["original_url"])
-            content = original if row["payload"] is None else row["payload"]
-            record = warc_records.page_record(
-                Capture(page_id, url), repeat, date, sha1, row["payload_bytes"], content
-            )
+    """The compressed record and the URL of each page among sorted pages and revisit notes."""
+    for (page_id, url, _), equals in groupby(rows, itemgetter("page_id", "url", "content")):
+        revisited, repeats = None, count()
+        for row in equals:
+            if original := row["original"]:
+                revisited = Capture(original["page_id"], original["url"])
+                continue
+            payload = (row["sha1"], row["payload_bytes"], revisited or row["payload"])
+            record = warc_records.page_record(Capture(page_id, url), next(repeats), date, *payload)
             yield warc_records.compress(record, level), url
 
 
@@ -247,7 +241,8 @@ def _write_range(
                     yield current.commit()
                 name = f"pages-{number:06d}-{started:05d}.warc.gz"
                 info = warc_records.info_record(name, date)
-                current = _ArchiveFile(folder, name, warc_records.compress(info, layout.compression))
+                opening = warc_records.compress(info, layout.compression)
+                current = _ArchiveFile(folder, name, opening)
                 started += 1
             current.add(member, url)
         yield current.commit()

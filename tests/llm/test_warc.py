@@ -71,7 +71,7 @@ def test_files_are_sorted_rolled_and_listed(archive):
     assert targets == sorted(targets) and len(targets) == len(PAGES) - 2
 
 
-def test_the_bytes_do_not_depend_on_order_or_plan(spark, archive, tmp_path, configure, no_broadcast):
+def test_order_and_plan_change_no_byte(spark, archive, tmp_path, configure, no_broadcast):
     configure("spark.sql.shuffle.partitions", "3")
     write_warc(spark.createDataFrame(PAGES[::-1], SCHEMA).repartition(5), f"{tmp_path}/b", LAYOUT)
     assert contents(tmp_path / "b") == contents(archive[0])
@@ -104,7 +104,7 @@ def test_damage_is_noticed(spark, archive, tmp_path):
 def test_a_failed_attempt_leaves_no_file(tmp_path):
     def rows():
         page = {"page_id": 1, "url": "u", "sha1": b"", "payload": b"", "payload_bytes": 0}
-        yield page | {"original_id": None, "original_url": None}
+        yield page | {"content": "", "original": None}
         raise OSError("lost")
 
     with pytest.raises(OSError, match="lost"):
