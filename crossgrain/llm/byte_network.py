@@ -15,6 +15,8 @@ FILTERS_PER_WIDTH = 16
 _PAD = b"\xff"
 _BATCH_WINDOWS = 64
 _LEARNING_RATE = 0.03
+# No single window can rule a class out.
+_LEAST_VOTE = 1e-3
 # Case and the kind of white space say nothing about the language.
 _FOLD = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 
@@ -69,23 +71,29 @@ class ByteNetwork:
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The class probabilities of each window."""
-        return self._softmax(_pooled(self._responses(windows)))
+        return _softmax(_pooled(self._responses(windows)) @ self.weights + self.bias)
 
     def text_probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The mean probabilities over all windows of each text, weighted by their bytes."""
+        """The class probabilities of each text, from the log-probabilities of all its windows.
+
+        Windows that favour no class, such as boilerplate, thus take nothing from the others. Since
+        a text's windows are not independent, the evidence grows by the root of their number.
+        """
         windows, counts = cut_windows(texts)
         starts = range(0, len(windows), _BATCH_WINDOWS)
         votes = np.vstack([self.probabilities(windows[at : at + _BATCH_WINDOWS]) for at in starts])
-        filled = np.maximum(1, (windows != _PAD[0]).sum(axis=1, keepdims=True))
-        totals = np.add.reduceat(votes * filled, np.cumsum(counts) - counts)
-        return totals / totals.sum(axis=1, keepdims=True)
+        filled = np.maximum(1, (windows != _PAD[0]).sum(axis=1, keepdims=True)) / WINDOW_BYTES
+        firsts = np.cumsum(counts) - counts
+        lengths = np.add.reduceat(filled, firsts)
+        mean = np.add.reduceat(np.log(votes + _LEAST_VOTE) * filled, firsts) / lengths
+        return _softmax(mean * np.sqrt(np.maximum(lengths, 1)))
 
     def gradients(self, windows: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean cross-entropy for each filter bank, the weights and the bias."""
         responses = self._responses(windows)
         pooled = _pooled(responses)
         rows = np.arange(len(windows))
-        error = self._softmax(pooled)
+        error = _softmax(pooled @ self.weights + self.bias)
         error[rows, targets] -= 1
         error /= len(windows)
         shares = np.hsplit((error @ self.weights.T) * (pooled > 0), len(self.filters))
@@ -111,10 +119,10 @@ class ByteNetwork:
             responses.append(response)
         return responses
 
-    def _softmax(self, pooled: np.ndarray) -> np.ndarray:
-        logits = pooled @ self.weights + self.bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
 
 
 def _pooled(responses: list[np.ndarray]) -> np.ndarray:

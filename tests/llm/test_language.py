@@ -48,6 +48,16 @@ def test_unseen_texts_are_identified_whole_and_without_a_shuffle(spark, model):
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in result.collect())
 
 
+def test_boilerplate_of_all_languages_does_not_get_a_text_rejected(spark):
+    def pages(numbers):
+        notice = "[cookie-consent-widget] " * 25
+        rows = ((n, notice + prose(25, n, lang), lang) for n in numbers for lang in SYLLABLES)
+        return documents(spark, rows)
+
+    model = fit_language_model(pages(range(40)), steps_per_language=60)
+    assert keep_identified(pages(range(40, 60)), model).count() == 60
+
+
 def test_texts_without_letters_are_undetermined_and_dropped(spark, model):
     frame = with_clashes(documents(spark, [*odd_rows(), (1, "12 + 34 = 46 ²😀")]))
     rows = identify_language(frame, model).collect()
