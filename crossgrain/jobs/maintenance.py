@@ -15,10 +15,12 @@ from crossgrain.settings import DEFAULTS
 from crossgrain.sources import tables
 from crossgrain.sources.scratch import staging_folder
 from crossgrain.sources.sinks import write_table
-from crossgrain.sources.storage import check_paths
+from crossgrain.sources.storage import check_paths, is_own_output
 
 MIN_CORE_MOVIES = 5
 
+_MERGED = {"crossgrain.one_row_per_pair": True}
+
 
 def deduplicate_ratings(spark: SparkSession, *, ratings: str, output: str) -> DataFrame:
     """Reduce a ratings table to the latest rating of each user and movie."""
@@ -65,14 +67,18 @@ def merge_feed(
 ) -> DataFrame:
     """Merge feed events into the ratings; late or repeated events never undo newer ones.
 
-    The merged table keeps each row's event, so that the next merge can compare against it.
+    The merged table keeps each row's event, so that the next merge can compare against it. It is
+    also marked as having one row per user and movie, so the next merge shuffles only the rows that
+    its events concern.
     """
     check_paths(spark, reads=[ratings, feed], replaces=[output, quarantine])
     events = tables.read_feed(spark, feed)
     write_table(merging.unusable_events(events), quarantine)
-    stored = tables.read_merged_ratings(spark, ratings)
-    merged = write_table(merging.latest_events(stored.unionByName(events)), output)
-    return merging.with_source(merged)
+    raw = spark.read.parquet(ratings)
+    stored = tables.conform(raw, ratings, tables.RATING_EVENTS, optional=tables.EVENT_ORIGIN)
+    is_merged = raw.schema["user_id"].metadata == _MERGED and is_own_output(spark, ratings)
+    merged = merging.merge_events(stored, events, is_merged)
+    return merging.with_source(write_table(merged.withMetadata("user_id", _MERGED), output))
 
 
 def build_history(spark: SparkSession, *, ratings: str, feed: str, output: str) -> DataFrame:

@@ -24,6 +24,19 @@ def latest_events(events: DataFrame) -> DataFrame:
     return first_per_group(counted(events), _precedence(), PAIR)
 
 
+def merge_events(stored: DataFrame, events: DataFrame, is_merged: bool) -> DataFrame:
+    """The ``latest_events`` of a store and a feed.
+
+    If the store ``is_merged`` already, its rows that no event concerns pass without a shuffle.
+    """
+    if is_merged:
+        touched = Lookup(counted(events).select(PAIR).distinct(), PAIR)
+        if touched.is_small:
+            contested = touched.matching(stored).unionByName(events)
+            return touched.missing(stored).unionByName(latest_events(contested))
+    return latest_events(stored.unionByName(events))
+
+
 def rating_history(events: DataFrame) -> DataFrame:
     """The periods in which a user's rating of a movie stood at one value.
 

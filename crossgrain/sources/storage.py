@@ -82,26 +82,28 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
-def require_replaceable(spark: SparkSession, path: str, split_by: Sequence[str] = ()) -> None:
-    """Raise ``FileExistsError`` if ``path`` holds anything but this library's own output.
+def is_own_output(spark: SparkSession, path: str, split_by: Sequence[str] = ()) -> bool:
+    """Whether ``path`` is a folder with nothing but what this library's writers leave.
 
     That may lie in partition folders for the columns ``split_by``.
     """
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return
 
     def matches(*pattern: str) -> int:
         glob = _hadoop_class(spark, "Path")("/".join([as_pattern(path), *pattern]))
         return len(file_system.globStatus(glob))
 
     folders = [f"{name}=*" for name in split_by]
-    only_own = all(
+    return file_system.isDirectory(location) and all(
         matches(*folders[:depth], "*")
         == matches(*folders[:depth], "{" + ",".join([*_OWN_NAMES, *folders[depth:]]) + "}")
         for depth in range(len(folders) + 1)
     )
-    if not file_system.isDirectory(location) or not only_own:
+
+
+def require_replaceable(spark: SparkSession, path: str, split_by: Sequence[str] = ()) -> None:
+    """Raise ``FileExistsError`` if ``path`` holds anything but this library's own output."""
+    if exists(spark, path) and not is_own_output(spark, path, split_by):
         raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
 
 

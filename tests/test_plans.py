@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crossgrain.jobs import maintenance
 from crossgrain.plans import contrarians, favourites, merging, parsing, report, support
-from crossgrain.queries.folder import store
+from crossgrain.queries.folder import DataFolder, store
 from crossgrain.sources.tables import RATINGS, TEXT_LINES
 from tests.helpers import plan_of, sample_folder
 
@@ -55,6 +55,18 @@ def test_groups_are_cut_to_their_first_row_before_the_only_shuffle(tables):
         assert "WindowGroupLimit" in steps[steps.index("Exchange") :]
 
 
+def test_a_second_merge_shuffles_only_the_rows_that_the_feed_concerns(spark, paths, monkeypatch):
+    plans, write = [], maintenance.write_table
+    monkeypatch.setattr(
+        maintenance, "write_table", lambda rows, to: plans.append(plan_of(rows)) or write(rows, to)
+    )
+    data = DataFolder(spark, sample_folder("sf0.001"))
+    first, second, rejects = paths("first", "second", "rejects").values()
+    for old, new in ((data.ratings, first), (first, second)):
+        maintenance.merge_feed(spark, ratings=old, feed=data.feed, output=new, quarantine=rejects)
+    assert re.findall(r"BroadcastHashJoin .*(Left\w+)", plans[-1]) == ["LeftAnti", "LeftSemi"]
+
+
 def test_a_catalogue_beyond_the_limit_is_not_broadcast(tables, no_broadcast):
     plan = plan_of(favourites.user_favourites(*tables))
     assert re.search(r"SortMergeJoin \[movie_id#\w+, _salt", plan)
