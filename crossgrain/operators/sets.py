@@ -46,10 +46,22 @@ def divide(
             F.count("*").alias("rows"), F.avg(measure).alias("mean"), covers.alias("_covers")
         )
         return totals.where("_covers").drop("_covers")
+    per_item = item_totals(rows, [*keys, member], measure)
+    return divide_totals(per_item, wanted, member, by, count_repeats)
 
-    per_item = rows.groupBy(*keys, member).agg(
-        F.count("*").alias("_rows"), F.sum(measure).alias("_sum")
-    )
+
+def item_totals(facts: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """The facts reduced to one row per item and member, as ``divide_totals`` takes them."""
+    return facts.groupBy(*keys).agg(F.count("*").alias("_rows"), F.sum(measure).alias("_sum"))
+
+
+def divide_totals(
+    per_item: DataFrame, wanted: Lookup, member: str, by: Sequence[str], count_repeats: bool = False
+) -> DataFrame:
+    """``divide`` for facts that are ``item_totals`` already."""
+    if by and wanted.is_small and not set(by) & set(wanted.on):
+        # A member has few rows then, and can be gathered before every list gets a copy of them.
+        per_item = wanted.matching(per_item).repartition(member)
     totals = (
         wanted.attach(per_item)
         .groupBy(*by, member)

@@ -4,7 +4,7 @@ A mean is one division of two exact integers, so means that are equal as fractio
 doubles and really tie.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,7 +49,8 @@ def top_movies(
     """
     rating_groups = [column for column in by if column in ratings.columns]
     screened = support.screen(ratings, [settings.min_raters], settings.rules, rating_groups)
-    return top_lists(screened, ratings, movies, settings, by, with_raters).drop("min_raters")
+    confirm = support.count_raters if with_raters else support.settle_doubts
+    return top_lists(screened, ratings, movies, settings, confirm, by).drop("min_raters")
 
 
 def few_finalists(
@@ -75,18 +76,18 @@ def top_lists(
     ratings: DataFrame,
     movies: DataFrame,
     settings: ReportSettings,
+    confirm: Callable[..., DataFrame],
     by: Sequence[str] = (),
-    with_raters: bool = False,
 ) -> DataFrame:
     """The M best of the screened movies in each group ``by``, counting as few raters as possible.
 
     Only finalists can make a list: the movies with fewer than M proven ones ahead of them. They
     are sought among the first places, and among all movies only if these leave a list short.
+    ``confirm`` keeps those with enough raters, as ``support.settle_doubts`` does.
     """
     count, order = settings.movie_count, ranking_order(settings.rules)
     rating_groups = [column for column in by if column in ratings.columns]
     contenders = screened.join(catalogue(movies), "movie_id")
-    confirm = support.count_raters if with_raters else support.settle_doubts
 
     def best_of(candidates: DataFrame, max_rows: int | None = None) -> DataFrame:
         return top_k(confirm(candidates, ratings, rating_groups, max_rows), count, order, by)
@@ -132,13 +133,9 @@ def top_list_margins(
     list. For any other, as many five-star ratings put it ahead of the last top movie. Drawing
     level is enough where the tie then goes that way. It is null where no number would do.
     """
-    totals = (
-        counted(ratings)
-        .groupBy("movie_id")
-        .agg(F.struct(F.count("*").alias("rows"), F.sum("rating").alias("stars")).alias("own"))
-    )
-    supported = support.supported_movies(ratings, settings.min_raters, settings.rules)
-    listed = supported.join(totals, "movie_id").join(catalogue(movies), "movie_id")
+    own = F.struct(F.count("*").alias("rows"), F.sum("rating").alias("stars"))
+    supported = support.supported_movies(ratings, settings.min_raters, settings.rules, own=own)
+    listed = supported.join(catalogue(movies), "movie_id")
     ranked = with_position(listed, ranking_order(settings.rules))
     age = F.lit(0) if settings.rules.movie_ties_ignore_year else -F.col("release_year").cast("long")
     tie_key = F.struct(age.alias("age"), "title", "movie_id").alias("tie_key")

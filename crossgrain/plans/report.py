@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import top_k
-from crossgrain.operators.sets import remainder
+from crossgrain.operators.sets import divide_totals, remainder
 from crossgrain.plans.contrarians import contrarians, pick_contrarians, ratings_of, users_rating_all
 from crossgrain.plans.favourites import cohort_favourites
 from crossgrain.plans.inputs import catalogue, dated, is_counted
 from crossgrain.plans.movies import ranking_order, top_lists
-from crossgrain.plans.support import PROVEN, screen, settle_doubts, supported_movies
+from crossgrain.plans.support import PROVEN, FinalistTotals, screen, settle_doubts, supported_movies
 from crossgrain.settings import DEFAULTS, LEGACY_RULES, STANDARD_RULES, ReportSettings
 from crossgrain.sources.scratch import checkpoint, measure, stage
 
@@ -69,14 +69,16 @@ def report_sweep(ratings: DataFrame, movies: DataFrame, runs: DataFrame) -> Data
     )
     widest = ReportSettings(movie_count=span.movie_count, user_count=span.user_count)
     top_list = ["min_raters", "movie_count"]
+    screened, finalists = screen(ratings, span.thresholds), FinalistTotals()
     top = (
-        top_lists(screen(ratings, span.thresholds), ratings, movies, widest, by=["min_raters"])
+        top_lists(screened, ratings, movies, widest, finalists.confirm, by=["min_raters"])
         .join(runs.select(top_list).distinct(), "min_raters")
         .where(F.col("position") <= F.col("movie_count"))
         .select(*top_list, "movie_id")
     )
+    pool = divide_totals(finalists.per_user, Lookup(top, ["movie_id"]), "user_id", top_list)
     members = checkpoint(
-        pick_contrarians(users_rating_all(ratings, top, widest, top_list), widest, top_list)
+        pick_contrarians(pool.withColumnRenamed("mean", "top_mean"), widest, top_list)
         .join(runs, top_list)
         .where(F.col("position") <= F.col("user_count"))
         .select("run_id", "user_id")

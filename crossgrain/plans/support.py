@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from crossgrain.functions.aggregates import PROVABLE, distinct_lower_bound
 from crossgrain.operators.lookup import Lookup
+from crossgrain.operators.sets import item_totals
 from crossgrain.plans.inputs import counted
 from crossgrain.settings import DEFAULTS, STANDARD_RULES, Rules
-from crossgrain.sources.scratch import checkpoint
+from crossgrain.sources.scratch import checkpoint, stage
 
 # The column with which ``screen`` marks the movies that certainly have enough raters.
 PROVEN = "_proven"
@@ -42,11 +43,17 @@ def min_support_movies(ratings: DataFrame, min_raters: int = DEFAULTS.min_raters
 
 
 def supported_movies(
-    ratings: DataFrame, min_raters: int = DEFAULTS.min_raters, rules: Rules = STANDARD_RULES
+    ratings: DataFrame,
+    min_raters: int = DEFAULTS.min_raters,
+    rules: Rules = STANDARD_RULES,
+    **also: Column,
 ) -> DataFrame:
-    """Exactly the movies with at least ``min_raters`` distinct raters, with ``mean_rating``."""
-    screened = checkpoint(screen(ratings, [min_raters], rules))
-    return settle_doubts(screened, ratings).select("movie_id", "mean_rating")
+    """Exactly the movies with at least ``min_raters`` distinct raters, with ``mean_rating``.
+
+    Further aggregates over each movie's rows come from the same scan, as ``also`` names them.
+    """
+    screened = checkpoint(screen(ratings, [min_raters], rules, **also))
+    return settle_doubts(screened, ratings).select("movie_id", "mean_rating", *also)
 
 
 def screen(
@@ -54,6 +61,7 @@ def screen(
     thresholds: Sequence[int],
     rules: Rules = STANDARD_RULES,
     by: Sequence[str] = (),
+    **also: Column,
 ) -> DataFrame:
     """One row per movie and threshold (``min_raters``) for which the movie has enough rows.
 
@@ -62,10 +70,11 @@ def screen(
     rows = F.count("*")
     wanted = max((r for r in thresholds if r <= PROVABLE), default=PROVABLE)
     certain = rows if rules.support_counts_rows else distinct_lower_bound("user_id", wanted)
+    totals = {"mean_rating": F.avg("rating"), "_rows": rows, "_certain": certain, **also}
     return (
         counted(ratings)
         .groupBy(*by, "movie_id")
-        .agg(F.avg("rating").alias("mean_rating"), rows.alias("_rows"), certain.alias("_certain"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
         .withColumn("min_raters", F.explode(F.lit(list(thresholds)).cast("array<bigint>")))
         .where(F.col("_rows") >= F.col("min_raters"))
         .withColumn(PROVEN, F.col("_certain") >= F.col("min_raters"))
@@ -98,5 +107,21 @@ def count_raters(
     return screened.join(counts, keys).where(_has_enough()).drop(PROVEN)
 
 
+class FinalistTotals:
+    """Counts raters from each user's totals per finalist, and keeps these as ``per_user``."""
+
+    per_user: DataFrame
+
+    def confirm(
+        self, screened: DataFrame, ratings: DataFrame, by: Sequence[str], max_rows: int | None
+    ) -> DataFrame:
+        """Like ``count_raters``."""
+        keys = [*by, "movie_id"]
+        rows = Lookup(screened.select(keys), keys, max_rows, stored=True).narrow(counted(ratings))
+        self.per_user = stage(item_totals(rows, [*keys, "user_id"], "rating"))
+        counts = self.per_user.groupBy(keys).agg(F.count("*").alias("raters"))
+        return screened.join(counts, keys).where(_has_enough()).drop(PROVEN)
+
+
 def _has_enough() -> Column:
     return F.col(PROVEN) | (F.col("raters") >= F.col("min_raters"))

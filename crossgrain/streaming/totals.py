@@ -7,7 +7,7 @@ from crossgrain.functions.aggregates import bitmap_words
 from crossgrain.plans.inputs import counted
 from crossgrain.plans.movies import RANKING_COLUMNS, top_lists
 from crossgrain.plans.parsing import accepted, flag_nulls, rejected
-from crossgrain.plans.support import PROVEN
+from crossgrain.plans.support import PROVEN, count_raters
 from crossgrain.settings import DEFAULTS, ReportSettings
 from crossgrain.sources.scratch import cached, checkpoint
 from crossgrain.sources.sinks import write_table
@@ -51,7 +51,7 @@ def stream_top_movies(
         proof = {"min_raters": F.lit(min_raters), PROVEN: sum(map(F.bit_count, bits)) >= min_raters}
         screened = screened.withColumns(proof).select("movie_id", "mean_rating", *proof)
         so_far = read_output(spark, log, RATINGS)
-        return top_lists(screened, so_far, listed, settings, with_raters=True)[RANKING_COLUMNS]
+        return top_lists(screened, so_far, listed, settings, count_raters)[RANKING_COLUMNS]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = append_batch(counted(batch).sortWithinPartitions("movie_id"), log, batch_id)
