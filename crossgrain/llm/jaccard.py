@@ -21,14 +21,8 @@ from pyspark.sql import functions as F
 
 from crossgrain.llm.columns import row_digest, unused_name
 from crossgrain.llm.components import connected_components
-from crossgrain.llm.rtree import CountTree
-from crossgrain.llm.shingles import (
-    FREQUENCY_SLOTS,
-    Similarity,
-    count_vector,
-    frequency_slots,
-    group_count,
-)
+from crossgrain.llm.jaccard_pairs import bounded_pairs, verified_links
+from crossgrain.llm.shingles import FREQUENCY_SLOTS, Similarity, frequency_slots
 from crossgrain.llm.texts import annotate, chunks, utf8
 from crossgrain.operators.lookup import Lookup
 from crossgrain.sources.scratch import stage
@@ -38,7 +32,8 @@ TILE_POINTS = 512
 
 _CROWD = 16
 _COUNTING_BYTES = 16 << 20
-_BLOCK = ["cell", "low_tile", "high_tile"]
+# Stands for the members of a cell that can only be the larger of two partners there.
+_LARGER_ONLY = -1
 
 
 def jaccard_classes(
@@ -48,9 +43,9 @@ def jaccard_classes(
 
     ``component_id`` is the smallest id that a document reaches through links, itself included,
     and ``class_size`` counts the rows that it reaches. Texts of any length are read whole. A null
-    or blank text has no shingles and links with nothing. Every row counts on its own, also if its
-    id is repeated or null; a class without any id has a null ``component_id``. An empty table
-    gives an empty result. ``tile_points`` changes the plan and never the result.
+    or blank text has no shingles and links with nothing, so its class is the row and its repeats.
+    Rows with a repeated or null id link by their own texts; a class without any id has a null
+    ``component_id``. An empty table gives an empty result. ``tile_points`` changes only the plan.
     """
     classified = _classify(documents, similarity, tile_points)
     return classified.select(
@@ -101,14 +96,15 @@ def _classify(documents: DataFrame, similarity: Similarity, tile_points: int) ->
     distinct = Lookup(sets.select("point"), ["point"], stored=True)
     members = _cell_members(distinct.matching(profiles, skewed=False), similarity)
 
-    def links(candidates: DataFrame) -> DataFrame:
-        return _verified(stage(candidates.distinct()), profiles, texts, similarity)
+    def links(blocks: DataFrame, one_partner: bool) -> DataFrame:
+        candidates = bounded_pairs(blocks, similarity, one_partner)
+        return verified_links(candidates, profiles.select("point", "row"), texts, similarity)
 
     vectors = profiles.select("point", "size", "counts")
     crowds = _crowd_tiles(members).join(vectors, "point")
-    united = connected_components(links(_search(crowds, similarity, one_partner=True)))
+    united = connected_components(links(crowds, one_partner=True))
     unsettled = _tile_pairs(_with_label(members, united), vectors, tile_points)
-    roots = connected_components(united.union(links(_search(unsettled, similarity))))
+    roots = connected_components(united.union(links(unsettled, one_partner=False)))
 
     labelled = _with_label(sets, roots)
     classes = stage(
@@ -165,30 +161,32 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _cell_members(points: DataFrame, similarity: Similarity) -> DataFrame:
-    """``cell``, ``point``, ``reach``, and the cell's ``population`` and lowest point, ``leader``.
+    """Each ``point`` of each ``cell``, with the shingles ``before`` that anchor in its set.
 
-    A pair is sought in the cell of the first shingle that it shares. Its overlap cannot exceed the
-    ``reach`` of either set: the shingles from that anchor on. Of anchors with the same members, as
-    near copies have many, only the first needs a cell.
+    A pair is sought in the cell of the first shingle that it shares, so the shingles before are
+    lost to its overlap. ``can_be_smaller`` says that enough remain for a partner of the point's own
+    size or more. Of anchors with the same members, as near copies have many, only the first needs
+    a cell. ``population`` is the cell's number of points.
     """
+    size, percent = F.col("size").cast("bigint"), similarity.percent
     anchored = points.select("point", "size", F.posexplode("anchors").alias("before", "cell"))
-    anchored = anchored.withColumn("reach", F.col("size") - F.col("before"))
-    size, reach, percent = F.col("size").cast("bigint"), F.col("reach"), similarity.percent
-    can_be_smaller_partner = reach.cast("bigint") * (100 + percent) >= size * 2 * percent
+    anchored = anchored.withColumn(
+        "can_be_smaller", (size - F.col("before")) * (100 + percent) >= size * 2 * percent
+    )
     cells = (
         anchored.groupBy("cell")
         .agg(
             F.count("*").alias("population"),
-            F.min("point").alias("leader"),
+            F.min("point").alias("lowest"),
             F.bit_xor(F.xxhash64("point")).alias("membership"),
-            F.max(can_be_smaller_partner).alias("viable"),
+            F.max("can_be_smaller").alias("viable"),
         )
         .where((F.col("population") > 1) & F.col("viable"))
-        .groupBy("population", "leader", "membership")
+        .groupBy("population", "lowest", "membership")
         .agg(F.min("cell").alias("cell"))
     )
     members = anchored.join(cells, "cell")
-    return stage(members.select("cell", "point", "reach", "population", "leader"))
+    return stage(members.select("cell", "point", "before", "can_be_smaller", "population"))
 
 
 def _tile(tiles: Column) -> Column:
@@ -196,34 +194,41 @@ def _tile(tiles: Column) -> Column:
 
 
 def _crowd_tiles(members: DataFrame) -> DataFrame:
-    """The members of crowded cells in small tiles, each of which also gets the cell's leader."""
+    """The members of crowded cells in small tiles, each of which also gets the cell's leader.
+
+    That is the member with the fewest rarer shingles: among near copies, the least altered one.
+    """
     crowded = members.where(F.col("population") > _CROWD)
     tiled = crowded.withColumn("low_tile", _tile(F.ceil(F.col("population") / _CROWD)))
-    leaders = tiled.select("cell", "low_tile", F.col("leader").alias("point")).distinct()
-    followers = tiled.where(F.col("point") != F.col("leader"))
-    return followers.unionByName(leaders, allowMissingColumns=True).withColumns(
-        {"high_tile": F.col("low_tile"), "label": F.col("point"), "side": F.col("point")}
-    )
+    leaders = crowded.groupBy("cell").agg(F.min(F.struct("before", "point")).alias("leader"))
+    guests = tiled.select("cell", "low_tile").distinct().join(stage(leaders), "cell")
+    guests = guests.select("cell", "low_tile", "leader.*")
+    own = {"high_tile": F.col("low_tile"), "label": F.col("point"), "side": F.col("point")}
+    return tiled.select(guests.columns).union(guests).withColumns(own)
 
 
 def _tile_pairs(members: DataFrame, vectors: DataFrame, tile_points: int) -> DataFrame:
     """Each cell's points, repeated for every pair of tiles that can hold a new link.
 
-    In a cell too large for one tile, the largest class gets the last tiles to itself. These are
-    paired with the tiles of the other members, and never with each other.
+    No pair is needed within a class, or among members that can only be the larger partner, such as
+    pages of one template. In a cell too large for one tile, the largest of these groups gets the
+    last tiles to itself. They are paired with the other tiles, and never with each other.
     """
+    label, larger_only = F.col("label"), F.when(~F.col("can_be_smaller"), _LARGER_ONLY)
+    groups = F.array_compact(F.array(label, larger_only))
     largest = stage(
-        members.groupBy("cell", "population", "label")
+        members.withColumn("label", F.explode(groups))
+        .groupBy("cell", "population", "label")
         .count()
         .groupBy("cell", "population")
-        .agg(F.max("count").alias("majority"), F.max_by("label", "count").alias("major_label"))
+        .agg(F.max("count").alias("majority"), F.max_by("label", "count").alias("major_group"))
         .where(F.col("majority") < F.col("population"))
         .drop("population")
     )
     mixed_tiles = F.ceil((F.col("population") - F.col("majority")) / tile_points)
     is_cut = F.col("population") > tile_points
     major_tiles = F.when(is_cut, F.ceil(F.col("majority") / tile_points)).otherwise(0)
-    set_apart = is_cut & (F.col("label") == F.col("major_label"))
+    set_apart = is_cut & F.array_contains(groups, F.col("major_group"))
     tile = F.when(set_apart, mixed_tiles + _tile(major_tiles)).otherwise(_tile(mixed_tiles))
     partners = F.when(set_apart, mixed_tiles).otherwise(mixed_tiles + major_tiles)
 
@@ -237,98 +242,3 @@ def _tile_pairs(members: DataFrame, vectors: DataFrame, tile_points: int) -> Dat
             "side": F.when(within, F.col("point")).otherwise(F.col("tile")),
         }
     )
-
-
-def _search(points: DataFrame, similarity: Similarity, one_partner: bool = False) -> DataFrame:
-    """The pairs ``low``, ``high`` of one block that differ in label and side and pass the bound.
-
-    With ``one_partner``, only the lowest partner of each point in each block.
-    """
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, blocks in _whole_blocks(batches):
-            ids = table["point"].to_numpy()
-            pairs = _bounded_pairs(table, blocks, similarity)
-            for low, high in [_lowest_partners(pairs, len(ids))] if one_partner else pairs:
-                if len(low):
-                    yield pa.record_batch([ids[low], ids[high]], ["low", "high"])
-
-    reach = F.coalesce("reach", "size").alias("reach")
-    return (
-        points.select(*_BLOCK, "point", "label", "side", "size", reach, "counts")
-        .repartition(*_BLOCK)
-        .sortWithinPartitions(*_BLOCK, "point")
-        .mapInArrow(search, "low bigint, high bigint")
-    )
-
-
-def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Sorted batches, cut anew so that none ends inside a block, with a block number per row."""
-    held = []
-    for batch in batches:
-        table = pa.Table.from_batches([*held, batch])
-        keys = np.column_stack([table[name].to_numpy() for name in _BLOCK])
-        blocks = np.append(0, np.cumsum((keys[1:] != keys[:-1]).any(axis=1)))
-        complete = int(np.searchsorted(blocks, blocks[-1]))
-        held = table.slice(complete).to_batches()
-        if complete:
-            yield table.slice(0, complete), blocks[:complete]
-    if held:
-        table = pa.Table.from_batches(held)
-        yield table, np.zeros(len(table), np.int64)
-
-
-def _bounded_pairs(
-    table: pa.Table, blocks: np.ndarray, similarity: Similarity
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the surviving pairs, the lower first.
-
-    Longer texts have more groups. There is one tree for each number of groups, which also takes
-    the folded vectors of larger sets that could have a partner in it.
-    """
-    sizes = table["size"].to_numpy().astype(np.int64)
-    reach, packed = table["reach"].to_numpy(), table["counts"].to_pylist()
-    kin = np.column_stack([table["label"].to_numpy(), table["side"].to_numpy()])
-    most = np.array([group_count(size) for size in sizes.tolist()])
-    fewest = np.array([group_count(size) for size in similarity.least_overlap(sizes).tolist()])
-    for groups in np.unique(most).tolist():
-        rows = np.flatnonzero((fewest <= groups) & (groups <= most))
-        counts = np.stack([count_vector(packed[row], int(sizes[row]), groups) for row in rows])
-        tree = CountTree(counts, sizes[rows], reach[rows], blocks[rows], kin[rows])
-        for one, other in tree.pairs(similarity.percent):
-            yield rows[np.minimum(one, other)], rows[np.maximum(one, other)]
-
-
-def _lowest_partners(
-    pairs: Iterator[tuple[np.ndarray, np.ndarray]], rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    lowest = np.arange(rows)
-    for low, high in pairs:
-        np.minimum.at(lowest, high, low)
-    partnered = np.flatnonzero(lowest < np.arange(rows))
-    return lowest[partnered], partnered
-
-
-def _verified(
-    candidates: DataFrame, profiles: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The candidates whose texts link. Only the texts of candidates are fetched."""
-    involved = candidates.select(F.explode(F.array("low", "high")).alias("point")).distinct()
-    wanted = Lookup(profiles.select("point", "row").join(involved, "point"), ["row"])
-    if not wanted.max_rows:
-        return candidates
-    fetched = wanted.attach(texts, skewed=False).select("point", utf8(F.col("text")).alias("text"))
-    fetched = stage(fetched.distinct())
-
-    @F.arrow_udf("boolean")
-    def link(lows: pa.Array, highs: pa.Array) -> pa.Array:
-        pairs = zip(lows, highs, strict=True)
-        return pa.array([similarity.links(a.as_py(), b.as_py()) for a, b in pairs], pa.bool_())
-
-    return (
-        candidates.join(fetched.toDF("high", "high_text"), "high")
-        .join(fetched.toDF("low", "low_text"), "low")
-        .select("low", "high", link.asNondeterministic()("low_text", "high_text").alias("links"))
-        .where("links")
-        .drop("links")
-    )

@@ -47,8 +47,11 @@ class Similarity:
     def links(self, one: bytes, other: bytes) -> bool:
         """Whether two texts link, decided on their words and not on hashes."""
         left, right = self.shingles(one), self.shingles(other)
-        shared = len(left & right)
-        return shared > 0 and 100 * shared >= self.percent * (len(left) + len(right) - shared)
+        return self.suffices(len(left & right), len(left), len(right))
+
+    def suffices(self, shared: int, size: int, other_size: int) -> bool:
+        """Whether sets of these sizes link if they share so many shingles."""
+        return shared > 0 and 100 * shared >= self.percent * (size + other_size - shared)
 
     def least_overlap(self, size: int | np.ndarray) -> int | np.ndarray:
         """The fewest shingles that a set of ``size`` shares with any partner."""

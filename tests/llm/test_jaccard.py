@@ -76,13 +76,13 @@ def test_classes_equal_brute_force_with_tiny_tiles_and_no_broadcast(spark, no_br
 
 
 def test_a_mass_of_near_copies_costs_few_comparisons_and_leaves_one(spark, monkeypatch):
-    verified, verify = [], jaccard._verified
+    verified, verify = [], jaccard.verified_links
 
     def counting(candidates, *rest):
-        verified.append(candidates.count())
+        verified.append(candidates.select("low", "high").distinct().count())
         return verify(candidates, *rest)
 
-    monkeypatch.setattr(jaccard, "_verified", counting)
+    monkeypatch.setattr(jaccard, "verified_links", counting)
     rows = [(n, edited(words(150, 1), 1, n)) for n in range(1500)]
     frame = with_clashes(documents(spark, [*rows, rows[0], *odd_rows()]))
     result = drop_near_duplicates(frame)
@@ -93,6 +93,21 @@ def test_a_mass_of_near_copies_costs_few_comparisons_and_leaves_one(spark, monke
     assert sum(verified) < 10 * len(rows)
 
 
+def test_pages_of_one_template_are_not_paired_with_each_other(spark, monkeypatch):
+    searched, search = [], jaccard.bounded_pairs
+
+    def counting(points, *rest):
+        searched.append(points.count())
+        return search(points, *rest)
+
+    monkeypatch.setattr(jaccard, "bounded_pairs", counting)
+    template = prose(104, "template")
+    rows = [(n, f"{template} {prose(20 if n else 10, n)}") for n in range(1000)]
+    classes = jaccard_classes(documents(spark, rows), tile_points=8).collect()
+    assert all(row.class_size == 1 for row in classes)
+    assert len(rows) < sum(searched) < 5 * len(rows)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
