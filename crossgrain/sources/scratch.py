@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from crossgrain.session import cores
 from crossgrain.sources.sinks import write_table
 from crossgrain.sources.storage import make_temporary_folder
 
@@ -53,6 +54,14 @@ def stage(frame: DataFrame) -> DataFrame:
     return write_table(frame, staging_folder(frame.sparkSession))
 
 
+def stage_narrow(frame: DataFrame) -> DataFrame:
+    """Like ``stage``, for a frame far smaller than the data that the shuffles are sized for.
+
+    It gets one file per core, instead of a tiny one per shuffle partition.
+    """
+    return stage(frame.coalesce(cores(frame.sparkSession)))
+
+
 def measure(frame: DataFrame, **aggregates: Column) -> Row:
     """Evaluate named aggregates over a whole frame, for a decision about the next step."""
     return frame.agg(*(value.alias(name) for name, value in aggregates.items())).collect()[0]
