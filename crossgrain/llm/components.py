@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossgrain.functions.kernels import gathered
-from crossgrain.sources.scratch import stage
+from crossgrain.sources.scratch import stage_narrow
 
 _EDGES_AT_ONCE = 1_000_000
 
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while True:
         dealt = edges.hint("rebalance", F.col("node"))
-        edges = stage(dealt.mapInArrow(_collapse, "node bigint, root bigint").distinct())
+        edges = stage_narrow(dealt.mapInArrow(_collapse, "node bigint, root bigint").distinct())
         if _only_stars(edges):
             return edges
         edges = _star_steps(edges)
@@ -43,7 +43,7 @@ def _only_stars(edges: DataFrame) -> bool:
 def _star_steps(edges: DataFrame) -> DataFrame:
     """Point the smaller neighbours of each node to its lowest one, and then the larger ones."""
     # Written out, so that both sides of each join are plain shuffles whose skew can be split.
-    lowest = stage(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+    lowest = stage_narrow(edges.groupBy("node").agg(F.min("root").alias("lowest")))
     mover = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     small = edges.join(lowest, "node").select(mover, "lowest").toDF("node", "root")
     large = small.join(lowest.toDF("root", "lowest"), "root", "left")

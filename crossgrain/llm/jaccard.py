@@ -25,7 +25,7 @@ from crossgrain.llm.jaccard_pairs import bounded_pairs, verified_links
 from crossgrain.llm.shingles import FREQUENCY_SLOTS, Similarity, frequency_slots
 from crossgrain.llm.texts import annotate, chunks, utf8
 from crossgrain.operators.lookup import Lookup
-from crossgrain.sources.scratch import stage
+from crossgrain.sources.scratch import stage, stage_narrow
 
 NEAR_DUPLICATES = Similarity(words=5, percent=80)
 TILE_POINTS = 512
@@ -61,7 +61,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class of ``jaccard_classes``: one with the smallest id."""
     key = unused_name(documents, "row")
-    rows = stage(
+    rows = stage_narrow(
         _classify(documents, similarity, TILE_POINTS)
         .where(F.col("class_size") > 1)
         .groupBy(F.col("row").alias(key), (F.col("row") == F.col("first.row")).alias("stays"))
@@ -86,7 +86,7 @@ def _classify(documents: DataFrame, similarity: Similarity, tile_points: int) ->
     texts = documents.select(_row_key().alias("row"), "doc_id", "text")
     profiles = _profiles(texts, similarity)
     precedence = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")
-    sets = stage(
+    sets = stage_narrow(
         profiles.groupBy("digest").agg(
             F.min("point").alias("point"),
             F.min(precedence).alias("first"),
@@ -107,7 +107,7 @@ def _classify(documents: DataFrame, similarity: Similarity, tile_points: int) ->
     roots = connected_components(united.union(links(unsettled, one_partner=False)))
 
     labelled = _with_label(sets, roots)
-    classes = stage(
+    classes = stage_narrow(
         labelled.groupBy("label").agg(
             F.min("first").alias("first"), F.sum("copies").alias("class_size")
         )
@@ -186,7 +186,7 @@ def _cell_members(points: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min("cell").alias("cell"))
     )
     members = anchored.join(cells, "cell")
-    return stage(members.select("cell", "point", "before", "can_be_smaller", "population"))
+    return stage_narrow(members.select("cell", "point", "before", "can_be_smaller", "population"))
 
 
 def _tile(tiles: Column) -> Column:
@@ -201,7 +201,7 @@ def _crowd_tiles(members: DataFrame) -> DataFrame:
     crowded = members.where(F.col("population") > _CROWD)
     tiled = crowded.withColumn("low_tile", _tile(F.ceil(F.col("population") / _CROWD)))
     leaders = crowded.groupBy("cell").agg(F.min(F.struct("before", "point")).alias("leader"))
-    guests = tiled.select("cell", "low_tile").distinct().join(stage(leaders), "cell")
+    guests = tiled.select("cell", "low_tile").distinct().join(stage_narrow(leaders), "cell")
     guests = guests.select("cell", "low_tile", "leader.*")
     own = {"high_tile": F.col("low_tile"), "label": F.col("point"), "side": F.col("point")}
     return tiled.select(guests.columns).union(guests).withColumns(own)
@@ -216,7 +216,7 @@ def _tile_pairs(members: DataFrame, vectors: DataFrame, tile_points: int) -> Dat
     """
     label, larger_only = F.col("label"), F.when(~F.col("can_be_smaller"), _LARGER_ONLY)
     groups = F.array_compact(F.array(label, larger_only))
-    largest = stage(
+    largest = stage_narrow(
         members.withColumn("label", F.explode(groups))
         .groupBy("cell", "population", "label")
         .count()

@@ -13,7 +13,7 @@ from crossgrain.llm.rtree import CountTree
 from crossgrain.llm.shingles import Similarity, count_vector, group_count
 from crossgrain.llm.texts import rows_of, utf8
 from crossgrain.operators.lookup import Lookup
-from crossgrain.sources.scratch import stage
+from crossgrain.sources.scratch import stage_narrow
 
 _BLOCK = ["cell", "low_tile", "high_tile"]
 _CANDIDATE = ["low", "high", "low_label", "high_label", "block", "scale"]
@@ -68,7 +68,7 @@ def verified_links(
         F.min(F.xxhash64("block", "scale", *parts)).alias("bundle")
     )
     ends = "stack(2, low, low_label, NULL, high, high_label, low) AS (point, label, partner)"
-    duties = stage(
+    duties = stage_narrow(
         bundled.selectExpr("bundle", ends)
         .groupBy("bundle", "point", "label")
         .agg(F.collect_list("partner").alias("partners"))
@@ -86,7 +86,7 @@ def verified_links(
             yield pa.record_batch(list(zip(*some, strict=True)), ["one", "other"])
 
     return (
-        duties.join(stage(fetched.distinct()), "row")
+        duties.join(stage_narrow(fetched.distinct()), "row")
         .drop("row")
         .repartition("bundle")
         .sortWithinPartitions("bundle", "point")
