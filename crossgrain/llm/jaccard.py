@@ -93,8 +93,9 @@ def _classify(documents: DataFrame, similarity: Similarity, tile_points: int) ->
             F.count("*").alias("copies"),
         )
     )
-    distinct = Lookup(sets.select("point"), ["point"], stored=True)
-    members = _cell_members(distinct.matching(profiles, skewed=False), similarity)
+    copies = stage_narrow(profiles.select("point").join(sets, "point", "anti"))
+    distinct = Lookup(copies, ["point"], stored=True).missing(profiles, skewed=False)
+    members = _cell_members(distinct, similarity)
 
     def links(blocks: DataFrame, one_partner: bool) -> DataFrame:
         candidates = bounded_pairs(blocks, similarity, one_partner)
