@@ -50,28 +50,30 @@ def pseudonymise(documents: DataFrame, key: bytes | None = None) -> DataFrame:
         .withColumn("value", entity_value(F.col("kind"), F.col("mention")))
         .distinct()
     )
-    surrogates = assign_surrogates(mentions.select(_ENTITY), key)
-    spelled = spelled_like(*map(F.col, ("kind", "mention", "surrogate"))).alias("surrogate")
+    surrogates = assign_surrogates(mentions.select(_ENTITY).dropna(), key)
+    spelled = spelled_like(*map(F.col, ("kind", "mention", "surrogate")))
     in_order = F.array_sort(F.collect_list(F.struct("pos", "entity")))["entity"]
     edits = stage(
         Lookup(surrogates, _ENTITY, stored=True)
-        .attach(mentions)
-        .withColumn("entity", F.struct("kind", spelled))
+        .attach(mentions, "left")
+        .withColumn("entity", F.struct("kind", F.coalesce(spelled, "mention").alias("surrogate")))
         .groupBy(digest)
         .agg(F.max(parts).alias(parts), F.to_json(in_order).alias(found))
     )
 
-    entities = F.from_json(
+    matches = F.from_json(
         F.coalesce(found, F.lit("[]")), "array<struct<kind: string, surrogate: string>>"
     )
     gaps = F.split("text", mention_pattern(F.col(parts)))
     woven = F.zip_with(gaps, "entities.surrogate", lambda gap, new: F.concat_ws("", gap, new))
     text = F.when(F.col(found).isNull(), F.col("text")).otherwise(F.array_join(woven, ""))
+    entities = F.filter("entities", lambda match: match["kind"].isNotNull())
+    count = F.size(entities).cast("bigint")
     return (
         Lookup(edits, [digest], stored=True)
         .attach(keyed, "left", skewed=False)
-        .withColumn("entities", entities)
-        .withColumns({"text": text, "n_entities": F.size("entities").cast("bigint")})
+        .withColumn("entities", matches)
+        .withColumns({"text": text, "entities": entities, "n_entities": count})
         .drop(digest, parts, found)
     )
 

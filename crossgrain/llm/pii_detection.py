@@ -5,6 +5,8 @@ The kinds are ``email``, ``card``, ``iban``, ``ssn``, ``ipv4``, ``ipv6``, ``phon
 capitalised word. Either part of the name then counts wherever it stands in the same text.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,9 +85,24 @@ def mention_pattern(parts: Column) -> Column:
     return bind(parts, extended)
 
 
+def with_luhn_check(number: Column) -> Column:
+    """A card number with the last digit that makes it pass the Luhn check."""
+    digits = F.left(number, F.length(number) - 1)
+
+    def worth(digit: Column, place: Column) -> Column:
+        doubled = F.translate(digit, string.digits, "0246813579")
+        return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
+
+    values = F.transform(F.split(F.reverse(digits), ""), worth)
+    total = F.aggregate(values, F.lit(0), lambda so_far, value: so_far + value)
+    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
+
+
 def kind_of(mention: Column) -> Column:
-    """The kind of a mention that was found."""
+    """The kind of a match; null for a number that looks like a card but fails the Luhn check."""
+    digits = F.regexp_replace(mention, r"\D", "")
     kind = F.when(mention.isin(_ALL_GIVEN), "given_name")
     for name, shape in {**_SHAPES, "surname": _CAPITALISED}.items():
-        kind = kind.when(mention.rlike(f"^(?:{shape})$"), name)
+        verified = F.when(with_luhn_check(digits) == digits, name) if name == "card" else name
+        kind = kind.when(mention.rlike(f"^(?:{shape})$"), verified)
     return kind.otherwise("secret")

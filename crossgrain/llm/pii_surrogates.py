@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crossgrain.llm.columns import bind, constant_array
-from crossgrain.llm.pii_detection import GIVEN_NAMES, KEY_PREFIX
+from crossgrain.llm.pii_detection import GIVEN_NAMES, KEY_PREFIX, with_luhn_check
 
 
 def _code_points(first: str, count: int) -> str:
@@ -83,7 +83,7 @@ def candidate(key: bytes, kind: Column, value: Column, attempt: Column, slack: i
         host = _scrambled(domain, _keyed_hash(key, domain))
         return (
             F.when(kind == "email", F.concat(new, host, F.substring_index(value, ".", -1)))
-            .when(kind == "card", _with_check_digit(F.left(new, F.length(new) - 1)))
+            .when(kind == "card", with_luhn_check(new))
             .when(kind == "iban", _with_iban_check(new))
             .otherwise(F.concat(new, ending))
         )
@@ -142,18 +142,6 @@ def _scrambled(text: Column, seed: Column) -> Column:
     return bind(F.struct(seed.alias("seed"), is_hex.alias("is_hex")), scramble)
 
 
-def _with_check_digit(digits: Column) -> Column:
-    """Append the digit that makes a card number pass the Luhn check."""
-
-    def worth(digit: Column, place: Column) -> Column:
-        doubled = F.translate(digit, string.digits, "0246813579")
-        return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
-
-    values = F.transform(F.split(F.reverse(digits), ""), worth)
-    total = F.aggregate(values, F.lit(0), lambda so_far, value: so_far + value)
-    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
-
-
 def _with_iban_check(iban: Column) -> Column:
     """Set the two digits after the country so that the account number is 1 modulo 97."""
     country, account = F.left(iban, F.lit(2)), F.substr(iban, F.lit(5))

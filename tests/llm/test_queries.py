@@ -12,6 +12,7 @@ from crossgrain.llm.__main__ import main
 from crossgrain.sources.scratch import stage
 from tests.helpers import assert_same_rows, sample_folder
 from tests.llm.corpus import assert_clashes_kept, documents, odd_rows, with_clashes
+from tests.llm.test_pii import passes_luhn
 
 EXACT = ["near_duplicate_classes", "archived_pages", "benchmark_contamination"]
 OTHERS = [
@@ -62,13 +63,16 @@ def test_held_out_documents_are_classified_well(database):
     assert accuracy > 0.98 and precision > 0.9 and recall > 0.5
 
 
-def test_no_address_or_card_number_survives(database):
-    found, left = database.sql(
-        r"""SELECT count(*), count_if(contains(new.text, item))
+def test_addresses_and_cards_are_replaced_and_other_numbers_stay(database):
+    items = database.sql(
+        r"""SELECT item, contains(new.text, item)
             FROM (SELECT doc_id, unnest(regexp_extract_all(text, '\S+@\S+|\b\d{16}\b')) AS item
                   FROM documents) JOIN pseudonymised_documents new USING (doc_id)"""
-    ).fetchall()[0]
-    assert found > 0 and left == 0
+    ).fetchall()
+    assert {stays for _, stays in items} == {True, False}
+    for item, stays in items:
+        is_personal = "@" in item or (item[0] in "23456" and passes_luhn(item))
+        assert stays != is_personal, item
 
 
 def test_the_command_line_saves_a_result(spark, tmp_path):
