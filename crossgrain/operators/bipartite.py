@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossgrain.operators.lookup import Lookup
-from crossgrain.operators.salting import SALT, HotKeys
+from crossgrain.operators.salting import HotKeys
 from crossgrain.session import partitions_for
 from crossgrain.sources.scratch import cached, checkpoint
 
@@ -32,8 +32,8 @@ class BipartiteGraph(ExitStack):
     @property
     def edges(self) -> DataFrame:
         """The cached edges."""
-        _, edges = self._layout(self._major)
-        return edges.drop(SALT)
+        hot, edges = self._layout(self._major)
+        return edges.drop(hot.salt)
 
     def from_major(self, values: DataFrame) -> DataFrame:
         """The edges, each with the values of its major node."""
@@ -53,7 +53,7 @@ class BipartiteGraph(ExitStack):
 
     def _join_in_place(self, values: DataFrame, node: str) -> DataFrame:
         hot, edges = self._layout(node)
-        return edges.join(hot.replicate(values).hint("merge"), hot.join_keys).drop(SALT)
+        return edges.join(hot.replicate(values).hint("merge"), hot.join_keys).drop(hot.salt)
 
     def _layout(self, node: str) -> tuple[HotKeys, DataFrame]:
         if node not in self._layouts:

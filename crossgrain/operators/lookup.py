@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType
 
-from crossgrain.operators.salting import SALT, HotKeys
+from crossgrain.operators.salting import HotKeys
 from crossgrain.sources.scratch import checkpoint, measure
 
 BROADCAST_SETTING = "spark.crossgrain.broadcastBytes"
@@ -72,7 +72,7 @@ class Lookup:
             return facts.join(self.table.hint("merge"), self.on, how)
         hot = HotKeys(facts, self.on)
         replicated = hot.replicate(self.table).hint("merge")
-        return hot.scatter(facts).join(replicated, hot.join_keys, how).drop(SALT)
+        return hot.scatter(facts).join(replicated, hot.join_keys, how).drop(hot.salt)
 
     def matching(self, facts: DataFrame, skewed: bool = True) -> DataFrame:
         """The facts whose key is in the table."""

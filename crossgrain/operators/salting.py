@@ -2,18 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DateType, NumericType, StringType
 
+from crossgrain.functions.names import named, unused_name
 from crossgrain.session import shuffle_partitions
 from crossgrain.sources.scratch import checkpoint, measure
 
-SALT = "_salt"
-
-_SLOT = "_slot"
-_PIECES = "_pieces"
 _SLOTS_PER_PARTITION = 32
 _PIECES_PER_PARTITION = 4
+# The columns that choose a row's salt. Some others, such as maps, cannot be hashed.
+_SALTING_TYPES = (NumericType, StringType, BinaryType, DateType)
+
+
+def salted_join(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join facts to a table with few rows per key, so that no task gets a whole hot key.
+
+    Adaptive execution is no substitute. It goes by compressed bytes, of which copies have few,
+    and it leaves a join alone if the next step can reuse its partitioning.
+    """
+    return HotKeys(facts, on).join(facts, table, how)
 
 
 class HotKeys:
@@ -22,23 +33,35 @@ class HotKeys:
     Rows are counted per hash slot of their key, so the search shuffles a few counters however
     many keys there are. A slot is cut into pieces of at most a quarter of an even partition.
     Fewer than four slots per shuffle partition can therefore be hot, and their list is always
-    small enough to broadcast. Join ``scatter(facts)`` to ``replicate(table)`` on ``join_keys``.
+    small enough to broadcast.
+
+    Attributes:
+        salt: the column that ``scatter`` and ``replicate`` add, if any key is hot.
+        join_keys: the columns on which their results meet.
     """
 
     def __init__(self, facts: DataFrame, on: Sequence[str]):
         partitions = shuffle_partitions(facts.sparkSession)
         # Equal numbers of different types hash differently, so both sides use the facts' types.
         keys = (F.col(name).try_cast(facts.schema[name].dataType) for name in on)
-        self._slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS_PER_PARTITION * partitions))
+        self._slot_of_key = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS_PER_PARTITION * partitions))
+        self.salt, self._slot, self._pieces = (
+            unused_name(facts, stem) for stem in ("salt", "slot", "pieces")
+        )
 
-        slots = checkpoint(facts.groupBy(self._slot.alias(_SLOT)).agg(F.count("*").alias("rows")))
+        by_slot = facts.groupBy(self._slot_of_key.alias(self._slot))
+        slots = checkpoint(by_slot.agg(F.count("*").alias("rows")))
         load = measure(slots, total=F.sum("rows"), heaviest=F.max("rows"))
         self.total_rows = load.total or 0
         piece_rows = max(1, self.total_rows // (_PIECES_PER_PARTITION * partitions))
         pieces = F.ceil(F.col("rows") / piece_rows).cast("int")
-        self._hot = slots.where(pieces > 1).select(_SLOT, pieces.alias(_PIECES))
+        self._hot = slots.where(pieces > 1).select(self._slot, pieces.alias(self._pieces))
         self._any = (load.heaviest or 0) > piece_rows
-        self.join_keys = [*on, SALT] if self._any else list(on)
+        self.join_keys = [*on, self.salt] if self._any else list(on)
+
+    def join(self, facts: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the facts, or some of them; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``."""
+        return self.scatter(facts).join(self.replicate(table), self.join_keys, how).drop(self.salt)
 
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Give each row one of its key's salts.
@@ -48,16 +71,21 @@ class HotKeys:
         """
         if not self._any:
             return facts
-        spread = F.hash(*facts.columns, F.spark_partition_id())
-        return self._with_pieces(facts).withColumn(SALT, F.pmod(spread, _PIECES)).drop(_PIECES)
+        plain = (field.name for field in facts.schema if isinstance(field.dataType, _SALTING_TYPES))
+        spread = F.hash(*map(named, plain), F.spark_partition_id())
+        return self._with_salt(facts, F.pmod(spread, self._pieces))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row once for every salt of its key."""
         if not self._any:
             return table
-        salts = F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1))
-        return self._with_pieces(table).withColumn(SALT, salts).drop(_PIECES)
+        return self._with_salt(table, F.explode(F.sequence(F.lit(0), F.col(self._pieces) - 1)))
 
-    def _with_pieces(self, frame: DataFrame) -> DataFrame:
-        slotted = frame.withColumn(_SLOT, self._slot).join(F.broadcast(self._hot), _SLOT, "left")
-        return slotted.drop(_SLOT).fillna({_PIECES: 1})
+    def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
+        return (
+            frame.withColumn(self._slot, self._slot_of_key)
+            .join(F.broadcast(self._hot), self._slot, "left")
+            .withColumn(self._pieces, F.coalesce(self._pieces, F.lit(1)))
+            .withColumn(self.salt, salt)
+            .drop(self._slot, self._pieces)
+        )

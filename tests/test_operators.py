@@ -16,7 +16,7 @@ from crossgrain.operators.matching import best_unseen_matches
 from crossgrain.operators.overlap import most_similar_sets
 from crossgrain.operators.ranking import sort_evenly, top_k, with_position
 from crossgrain.operators.regression import ridge_per_group
-from crossgrain.operators.salting import HotKeys
+from crossgrain.operators.salting import HotKeys, salted_join
 from crossgrain.operators.sets import divide, remainder
 from crossgrain.operators.unseen import first_unseen
 from tests.helpers import assert_same_rows, plan_of, rows_of
@@ -121,6 +121,14 @@ def test_a_hot_null_key_is_cut_too(skewed):
     assert pieces.agg(F.max("count")).first()[0] < 9000 / 8
 
 
+def test_salting_keeps_columns_of_any_name_and_type(skewed, labels):
+    more = ["1 AS _SALT", "2 AS _slot", "NULL AS _pieces", "'x' AS `a.b`", "map(1, 2) AS pairs"]
+    facts = skewed.selectExpr("*", *more)
+    salted, plain = salted_join(facts, labels, ["key"], "left"), facts.join(labels, "key", "left")
+    assert salted.columns == plain.columns
+    assert rows_of(salted.drop("pairs")) == rows_of(plain.drop("pairs"))
+
+
 def test_even_keys_are_not_salted(spark):
     assert HotKeys(spark.range(1000), ["id"]).join_keys == ["id"]
 
