@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crossgrain.functions.aggregates import bitmap_words
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import GROUP_LIMIT, top_k, with_position
 from crossgrain.plans import support
@@ -167,20 +168,25 @@ def top_list_margins(
 def rating_spread(ratings: DataFrame, min_raters: int = DEFAULTS.min_raters) -> DataFrame:
     """Star counts, mean, population deviation and lower median of each supported movie.
 
-    All come from the movie's histogram, so its rows are never sorted or gathered.
+    All come from the movie's histogram, so its rows are never sorted or gathered. The same scan
+    proves most movies to have enough raters; only those in doubt are read again.
     """
-    histogram = counted(ratings).groupBy("movie_id", "rating").agg(F.count("*").alias("rows"))
+    words = bitmap_words("user_id", min_raters)
+    bits = {f"bits_{n}": F.bit_or(F.expr(word)) for n, word in enumerate(words)}
+    totals = (total.alias(name) for name, total in {"rows": F.count("*"), **bits}.items())
+    histogram = counted(ratings).groupBy("movie_id", "rating").agg(*totals)
     movie = Window.partitionBy("movie_id")
     rating, rows = F.col("rating"), F.col("rows")
+    mean = F.sum(rows * rating).over(movie) / F.sum(rows).over(movie)
     past_middle = F.sum(rows).over(movie.orderBy(rating)) * 2 >= F.sum(rows).over(movie)
     squared_gaps = F.sum(rows * (rating - F.col("mean_rating")) ** 2)
+    certain_raters = sum(F.bit_count(F.bit_or(name)) for name in bits)
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, rows).otherwise(0))
 
-    return (
-        histogram.join(support.supported_movies(ratings, min_raters), "movie_id")
-        .withColumn("past_middle", past_middle)
+    screened = (
+        histogram.withColumns({"mean_rating": mean, "past_middle": past_middle})
         .groupBy("movie_id")
         .agg(
             *(rows_where(rating == stars).alias(f"stars_{stars}") for stars in STARS),
@@ -188,8 +194,13 @@ def rating_spread(ratings: DataFrame, min_raters: int = DEFAULTS.min_raters) ->
             F.max("mean_rating").alias("mean_rating"),
             F.sqrt(squared_gaps / F.sum(rows)).alias("std_rating"),
             F.min(F.when(F.col("past_middle"), rating)).alias("median_rating"),
+            F.sum(rows).alias("rating_rows"),
+            (certain_raters >= min_raters).alias(support.PROVEN),
         )
+        .where(F.col("rating_rows") >= min_raters)
+        .withColumn("min_raters", F.lit(min_raters))
     )
+    return support.settle_doubts(checkpoint(screened), ratings).drop("rating_rows", "min_raters")
 
 
 def _finalists(leaders: DataFrame, count: int, by: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossgrain.jobs import maintenance
-from crossgrain.plans import contrarians, favourites, merging, parsing, report, support
+from crossgrain.plans import contrarians, favourites, merging, movies, parsing, report, support
 from crossgrain.queries.folder import DataFolder, store
 from crossgrain.sources.tables import RATINGS, TEXT_LINES
 from tests.helpers import plan_of, sample_folder
@@ -42,6 +42,16 @@ def test_contrarians_come_from_one_scan_for_the_finalists_without_a_full_sort(ta
     assert "rangepartitioning" not in plan
 
 
+def test_the_spread_takes_one_scan_and_another_for_the_movies_in_doubt(tables, monkeypatch):
+    plans, checkpoint = [], movies.checkpoint
+    for module in (movies, support):
+        monkeypatch.setattr(
+            module, "checkpoint", lambda frame: plans.append(plan_of(frame)) or checkpoint(frame)
+        )
+    plan = "".join([plan_of(movies.rating_spread(tables[0])), *plans])
+    assert plan.count("FileScan") == 2
+
+
 def test_favourites_in_the_report_come_from_the_rows_of_the_contrarians(tables):
     plan = plan_of(report.contrarian_report(*tables))
     assert "In(user_id" in plan
