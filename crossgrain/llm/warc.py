@@ -26,6 +26,7 @@ from crossgrain.llm import warc_records
 from crossgrain.llm.columns import range_index
 from crossgrain.llm.texts import rows_of, utf8
 from crossgrain.llm.warc_records import Capture
+from crossgrain.operators.salting import salted_join
 from crossgrain.session import shuffle_partitions
 from crossgrain.sources import storage
 from crossgrain.sources.raw_files import locate
@@ -174,7 +175,7 @@ def _revisit_notes(catalogue: DataFrame, min_bytes: int) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     is_response = F.col("original.page_id").eqNullSafe(F.col("page_id"))
-    revisits = catalogue.join(originals, "content").where(~is_response)
+    revisits = salted_join(catalogue, originals, ["content"]).where(~is_response)
     return revisits.select("page_id", "url", "content", "original").distinct()
 
 
