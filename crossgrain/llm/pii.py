@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossgrain.llm.columns import unused_name
+from crossgrain.functions.names import unused_name
 from crossgrain.llm.pii_detection import kind_of, mention_pattern, name_parts
 from crossgrain.llm.pii_surrogates import candidate, entity_value, spelled_like
 from crossgrain.operators.lookup import Lookup
@@ -71,7 +71,7 @@ def pseudonymise(documents: DataFrame, key: bytes | None = None) -> DataFrame:
     count = F.size(entities).cast("bigint")
     return (
         Lookup(edits, [digest], stored=True)
-        .attach(keyed, "left", skewed=False)
+        .attach(keyed, "left")
         .withColumn("entities", matches)
         .withColumns({"text": text, "entities": entities, "n_entities": count})
         .drop(digest, parts, found)
