@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossgrain.functions.kernels import gathered
+from crossgrain.operators.salting import salted_join
 from crossgrain.sources.scratch import stage_narrow
 
 _EDGES_AT_ONCE = 1_000_000
@@ -18,9 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of ids. Small-star and large-star steps (Kiveris et al., 2014)
     alternate until only stars remain, which takes about the logarithm of the longest chain. They
-    are a partial aggregate and joins that adaptive execution can split, so the neighbours of a hub
-    are never gathered. In between, each task collapses whatever edges it has at hand, which saves
-    iterations. Every iteration is written to shared storage.
+    are a partial aggregate and a salted join, so the neighbours of a hub are never gathered. In
+    between, each task collapses whatever edges it has at hand, which saves iterations and leaves a
+    node one smaller neighbour per batch. Every iteration is written to shared storage.
     """
     edges = links.select(
         F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
@@ -42,11 +43,10 @@ def _only_stars(edges: DataFrame) -> bool:
 
 def _star_steps(edges: DataFrame) -> DataFrame:
     """Point the smaller neighbours of each node to its lowest one, and then the larger ones."""
-    # Written out, so that both sides of each join are plain shuffles whose skew can be split.
     lowest = stage_narrow(edges.groupBy("node").agg(F.min("root").alias("lowest")))
     mover = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     small = edges.join(lowest, "node").select(mover, "lowest").toDF("node", "root")
-    large = small.join(lowest.toDF("root", "lowest"), "root", "left")
+    large = salted_join(small, lowest.toDF("root", "lowest"), ["root"], "left")
     return large.select("node", F.coalesce("lowest", "root").alias("root"))
 
 

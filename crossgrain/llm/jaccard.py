@@ -19,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossgrain.llm.columns import row_digest, unused_name
+from crossgrain.functions.names import unused_name
+from crossgrain.llm.columns import row_digest
 from crossgrain.llm.components import connected_components
 from crossgrain.llm.jaccard_pairs import bounded_pairs, verified_links
 from crossgrain.llm.shingles import FREQUENCY_SLOTS, Similarity, frequency_slots
 from crossgrain.llm.texts import annotate, chunks, utf8
 from crossgrain.operators.lookup import Lookup
+from crossgrain.operators.salting import HotKeys, salted_join
 from crossgrain.sources.scratch import stage, stage_narrow
 
 NEAR_DUPLICATES = Similarity(words=5, percent=80)
@@ -81,40 +83,58 @@ def _row_key() -> Column:
     return row_digest("doc_id", F.md5(utf8(F.col("text"))))
 
 
+class _Corpus:
+    """The rows of a corpus as points, ready to be searched.
+
+    Attributes:
+        texts: the ``doc_id`` and ``text`` of each ``row``.
+        profiles: each row's ``point``, with the ``size`` and ``digest`` of its set.
+        vectors: each point's ``size`` and ``counts``.
+        sets: per ``digest`` the ``point`` that stands for it, its ``first`` row and ``copies``.
+        members: those points in their cells.
+        hot_cells: splits the crowded cells in joins.
+    """
+
+    def __init__(self, documents: DataFrame, similarity: Similarity):
+        self.texts = documents.select(_row_key().alias("row"), "doc_id", "text")
+        self.profiles = profiles = _profiles(self.texts, similarity)
+        self.vectors = profiles.select("point", "size", "counts")
+        precedence = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")
+        self.sets = stage_narrow(
+            profiles.groupBy("digest").agg(
+                F.min("point").alias("point"),
+                F.min(precedence).alias("first"),
+                F.count("*").alias("copies"),
+            )
+        )
+        copies = stage_narrow(profiles.select("point").join(self.sets, "point", "anti"))
+        distinct = Lookup(copies, ["point"], stored=True).missing(profiles, skewed=False)
+        anchored = distinct.select("point", "size", F.posexplode("anchors").alias("before", "cell"))
+        self.hot_cells = HotKeys(anchored, ["cell"])
+        self.members = _cell_members(anchored, self.hot_cells, similarity)
+
+
 def _classify(documents: DataFrame, similarity: Similarity, tile_points: int) -> DataFrame:
     """Per row: its key, ``doc_id``, ``size``, and the size and ``first`` row of its class."""
-    texts = documents.select(_row_key().alias("row"), "doc_id", "text")
-    profiles = _profiles(texts, similarity)
-    precedence = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")
-    sets = stage_narrow(
-        profiles.groupBy("digest").agg(
-            F.min("point").alias("point"),
-            F.min(precedence).alias("first"),
-            F.count("*").alias("copies"),
-        )
-    )
-    copies = stage_narrow(profiles.select("point").join(sets, "point", "anti"))
-    distinct = Lookup(copies, ["point"], stored=True).missing(profiles, skewed=False)
-    members = _cell_members(distinct, similarity)
+    corpus = _Corpus(documents, similarity)
 
     def links(blocks: DataFrame, one_partner: bool) -> DataFrame:
         candidates = bounded_pairs(blocks, similarity, one_partner)
-        return verified_links(candidates, profiles.select("point", "row"), texts, similarity)
+        return verified_links(candidates, corpus.profiles, corpus.texts, similarity)
 
-    vectors = profiles.select("point", "size", "counts")
-    crowds = _crowd_tiles(members).join(vectors, "point")
-    united = connected_components(links(crowds, one_partner=True))
-    unsettled = _tile_pairs(_with_label(members, united), vectors, tile_points)
+    united = connected_components(links(_crowd_tiles(corpus), one_partner=True))
+    unsettled = _tile_pairs(corpus, _with_label(corpus.members, united), tile_points)
     roots = connected_components(united.union(links(unsettled, one_partner=False)))
 
-    labelled = _with_label(sets, roots)
+    labelled = _with_label(corpus.sets, roots)
     classes = stage_narrow(
         labelled.groupBy("label").agg(
             F.min("first").alias("first"), F.sum("copies").alias("class_size")
         )
     )
-    by_digest = labelled.select("digest", "label").join(classes, "label")
-    return profiles.select("digest", "row", "doc_id", "size").join(by_digest, "digest")
+    by_digest = salted_join(labelled.select("digest", "label"), classes, ["label"])
+    rows = corpus.profiles.select("digest", "row", "doc_id", "size")
+    return salted_join(rows, by_digest, ["digest"])
 
 
 def _with_label(points: DataFrame, roots: DataFrame) -> DataFrame:
@@ -161,7 +181,7 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return stage(profiles.withColumns({"digest": digest, "point": F.monotonically_increasing_id()}))
 
 
-def _cell_members(points: DataFrame, similarity: Similarity) -> DataFrame:
+def _cell_members(anchored: DataFrame, hot_cells: HotKeys, similarity: Similarity) -> DataFrame:
     """Each ``point`` of each ``cell``, with the shingles ``before`` that anchor in its set.
 
     A pair is sought in the cell of the first shingle that it shares, so the shingles before are
@@ -170,7 +190,6 @@ def _cell_members(points: DataFrame, similarity: Similarity) -> DataFrame:
     a cell. ``population`` is the cell's number of points.
     """
     size, percent = F.col("size").cast("bigint"), similarity.percent
-    anchored = points.select("point", "size", F.posexplode("anchors").alias("before", "cell"))
     anchored = anchored.withColumn(
         "can_be_smaller", (size - F.col("before")) * (100 + percent) >= size * 2 * percent
     )
@@ -186,7 +205,7 @@ def _cell_members(points: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("population", "lowest", "membership")
         .agg(F.min("cell").alias("cell"))
     )
-    members = anchored.join(cells, "cell")
+    members = hot_cells.join(anchored, cells)
     return stage(members.select("cell", "point", "before", "can_be_smaller", "population"))
 
 
@@ -194,22 +213,22 @@ def _tile(tiles: Column) -> Column:
     return F.pmod(F.xxhash64("point", "cell"), tiles)
 
 
-def _crowd_tiles(members: DataFrame) -> DataFrame:
+def _crowd_tiles(corpus: _Corpus) -> DataFrame:
     """The members of crowded cells in small tiles, each of which also gets the cell's leader.
 
     That is the member with the fewest rarer shingles: among near copies, the least altered one.
     """
-    crowded = members.where(F.col("population") > _CROWD)
+    crowded = corpus.members.where(F.col("population") > _CROWD)
     tiled = crowded.withColumn("low_tile", _tile(F.ceil(F.col("population") / _CROWD)))
     leaders = crowded.groupBy("cell").agg(F.min(F.struct("before", "point")).alias("leader"))
-    guests = tiled.select("cell", "low_tile").distinct().join(stage_narrow(leaders), "cell")
-    guests = guests.select("cell", "low_tile", "leader.*")
+    tiles = tiled.select("cell", "low_tile").distinct()
+    guests = corpus.hot_cells.join(tiles, stage_narrow(leaders)).select(*tiles.columns, "leader.*")
     own = {"high_tile": F.col("low_tile"), "label": F.col("point"), "side": F.col("point")}
-    return tiled.select(guests.columns).union(guests).withColumns(own)
+    return tiled.select(guests.columns).union(guests).withColumns(own).join(corpus.vectors, "point")
 
 
-def _tile_pairs(members: DataFrame, vectors: DataFrame, tile_points: int) -> DataFrame:
-    """Each cell's points, repeated for every pair of tiles that can hold a new link.
+def _tile_pairs(corpus: _Corpus, members: DataFrame, tile_points: int) -> DataFrame:
+    """Each cell's labelled ``members``, repeated for every pair of tiles that can hold a new link.
 
     No pair is needed within a class, or among members that can only be the larger partner, such as
     pages of one template. In a cell too large for one tile, the largest of these groups gets the
@@ -233,7 +252,8 @@ def _tile_pairs(members: DataFrame, vectors: DataFrame, tile_points: int) -> Dat
     tile = F.when(set_apart, mixed_tiles + _tile(major_tiles)).otherwise(_tile(mixed_tiles))
     partners = F.when(set_apart, mixed_tiles).otherwise(mixed_tiles + major_tiles)
 
-    points = members.join(largest, "cell").join(vectors, "point").withColumn("tile", tile)
+    points = corpus.hot_cells.join(members, largest).join(corpus.vectors, "point")
+    points = points.withColumn("tile", tile)
     paired = points.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     within = F.col("tile") == F.col("partner")
     return paired.withColumns(

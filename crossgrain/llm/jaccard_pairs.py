@@ -72,7 +72,7 @@ def verified_links(
         bundled.selectExpr("bundle", ends)
         .groupBy("bundle", "point", "label")
         .agg(F.collect_list("partner").alias("partners"))
-        .join(rows, "point")
+        .join(rows.select("point", "row"), "point")
     )
     wanted = Lookup(duties.select("row"), ["row"], stored=True)
     if not wanted.max_rows:
