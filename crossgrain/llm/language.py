@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossgrain.functions.names import unused_name
 from crossgrain.llm.byte_network import ByteNetwork
-from crossgrain.llm.columns import unused_name
 from crossgrain.llm.texts import Reader, annotate, utf8
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import top_k
@@ -47,7 +47,7 @@ def fit_language_model(
     is_drawn = lot / 2.0**63 * F.col("count") < _OVERSAMPLING * texts_per_language
     excerpts = (
         Lookup(counts, ["lang"])
-        .attach(labelled, skewed=False)
+        .attach(labelled)
         .where(is_drawn)
         .select("lang", lot.alias("lot"), F.substring(text, start, excerpt_bytes).alias("excerpt"))
     )

@@ -15,14 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossgrain.llm.columns import (
-    constant_array,
-    named,
-    permuted,
-    quotient,
-    row_digest,
-    unused_name,
-)
+from crossgrain.functions.names import named, unused_name
+from crossgrain.llm.columns import constant_array, permuted, quotient, row_digest
 from crossgrain.llm.offsets import with_offset
 from crossgrain.operators.lookup import Lookup
 from crossgrain.session import shuffle_partitions
@@ -90,9 +84,8 @@ class Mixture:
         self.sources = stage(_with_draws(_with_targets(sizes, recipe), recipe))
         self._by_rank = Lookup(self.sources, ["rank"], stored=True)
         ranks = self.sources.select(row_digest("source").alias("key"), "rank")
-        ranked = Lookup(ranks, ["key"], stored=True).attach(
-            sized.withColumn("key", row_digest("source")), skewed=False
-        )
+        keyed = sized.withColumn("key", row_digest("source"))
+        ranked = Lookup(ranks, ["key"], stored=True).attach(keyed)
         self._wordless = ranked.where(F.col("size") == 0)
         laid = ranked.where(F.col("size") > 0).select("row", "lot", "doc_id", "rank", "size")
         self._laid = with_offset(laid, "start", *map(F.col, ("size", "rank", "lot", "row")))
@@ -110,7 +103,7 @@ class Mixture:
             .drop("start")
         )
         wordless = self._wordless.select("rank", "doc_id", "size", F.lit(0))
-        rows = self._by_rank.attach(taken.union(wordless), skewed=False)
+        rows = self._by_rank.attach(taken.union(wordless))
         return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from crossgrain.llm.columns import bind, constant_array, quotient, unused_name
+from crossgrain.functions.names import unused_name
+from crossgrain.llm.columns import bind, constant_array, quotient
 from crossgrain.llm.offsets import with_offset
 from crossgrain.sources.scratch import measure, stage
 
