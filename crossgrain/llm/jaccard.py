@@ -13,6 +13,7 @@ second takes every pair that is still in different classes, so no link is lost.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from crossgrain.functions.names import unused_name
 from crossgrain.llm.columns import row_digest
 from crossgrain.llm.components import connected_components
-from crossgrain.llm.jaccard_pairs import bounded_pairs, verified_links
+from crossgrain.llm.jaccard_pairs import bounded_pairs, verified_links, verified_pairs
 from crossgrain.llm.shingles import FREQUENCY_SLOTS, Similarity, frequency_slots
 from crossgrain.llm.texts import annotate, chunks, utf8
 from crossgrain.operators.lookup import Lookup
@@ -38,6 +39,52 @@ _COUNTING_BYTES = 16 << 20
 _LARGER_ONLY = -1
 
 
+class JaccardJoin(NamedTuple):
+    """The links between different sets of shingles, and the documents that have each set.
+
+    Attributes:
+        links: the representatives ``one`` and ``other`` of two linked sets, the smaller id first,
+            with their ``shared`` shingles and their ``similarity``.
+        members: per row its ``doc_id``, ``n_shingles``, ``representative`` (the smallest id with
+            the same set) and ``n_links`` (the other rows that it links with, copies included).
+    """
+
+    links: DataFrame
+    members: DataFrame
+
+
+def jaccard_join(
+    documents: DataFrame, similarity: Similarity = NEAR_DUPLICATES, tile_points: int = TILE_POINTS
+) -> JaccardJoin:
+    """Every link between different sets, once. Copies are counted and never paired.
+
+    The work follows the number of links, which is quadratic in a mass of near copies. Where their
+    classes are enough, ``jaccard_classes`` finds those at linear cost.
+
+    Texts of any length are read whole. A null or blank text has no links and represents itself.
+    Repeated rows are copies. A null id counts as the largest. An empty table gives empty results.
+    """
+    corpus = _Corpus(documents, similarity)
+    blocks = _tile_pairs(corpus, corpus.members.withColumn("label", F.col("point")), tile_points)
+    candidates = bounded_pairs(blocks, similarity, one_partner=False)
+    pairs = verified_pairs(candidates, corpus.profiles, corpus.texts, similarity)
+    sets = corpus.sets.join(corpus.vectors.drop("counts"), "point")
+    for end in ("one", "other"):
+        whole = F.struct("first", "digest", "size", "copies").alias(f"{end}_set")
+        pairs = salted_join(stage(pairs), sets.select(F.col("point").alias(end), whole), [end])
+    ends = F.sort_array(F.array("one_set", "other_set")).alias("ends")
+    pairs = stage(pairs.select(ends, "shared"))
+
+    one, other, shared = F.col("ends")[0], F.col("ends")[1], F.col("shared")
+    links = pairs.select(
+        one["first"]["doc_id"].alias("one"),
+        other["first"]["doc_id"].alias("other"),
+        shared,
+        (shared / (one["size"] - shared + other["size"])).alias("similarity"),
+    )
+    return JaccardJoin(links, _link_counts(corpus, pairs))
+
+
 def jaccard_classes(
     documents: DataFrame, similarity: Similarity = NEAR_DUPLICATES, tile_points: int = TILE_POINTS
 ) -> DataFrame:
@@ -137,6 +184,25 @@ def _classify(documents: DataFrame, similarity: Similarity, tile_points: int) ->
     return salted_join(rows, by_digest, ["digest"])
 
 
+def _link_counts(corpus: _Corpus, pairs: DataFrame) -> DataFrame:
+    """The ``members`` of a join, from the two ``ends`` of each link."""
+    both = F.col("ends")[0]["copies"] + F.col("ends")[1]["copies"]
+    partners = (
+        pairs.select(both.alias("both"), F.inline("ends"))
+        .groupBy("digest")
+        .agg(F.sum(F.col("both") - F.col("copies")).alias("partners"))
+    )
+    by_digest = corpus.sets.join(partners, "digest", "left").fillna({"partners": 0})
+    rows = corpus.profiles.select("digest", "doc_id", "size")
+    n_links = F.when(F.col("size") > 0, F.col("partners") + F.col("copies") - 1).otherwise(0)
+    return salted_join(rows, by_digest, ["digest"]).select(
+        "doc_id",
+        F.col("size").cast("bigint").alias("n_shingles"),
+        F.col("first.doc_id").alias("representative"),
+        n_links.alias("n_links"),
+    )
+
+
 def _with_label(points: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = points.join(roots.withColumnRenamed("node", "point"), "point", "left")
     return rooted.withColumn("label", F.coalesce("root", "point")).drop("root")

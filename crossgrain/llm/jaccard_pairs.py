@@ -1,6 +1,7 @@
 """The two steps of the Jaccard join that look at pairs: the R-tree search and the verification."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -54,15 +55,38 @@ def bounded_pairs(points: DataFrame, similarity: Similarity, one_partner: bool)
 def verified_links(
     candidates: DataFrame, rows: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Links between labels that connect all that the true candidates connect.
+    """Links between the labels ``one`` and ``other`` that connect all that true candidates connect.
 
-    Only the texts of candidates are fetched, and each travels once per bundle of pairs, not once
-    per pair. A bundle is the pairs of one block, or a part of them if the texts are long, so that
-    its texts fit a task. A pair whose ends are already connected there needs no verification.
+    A pair whose ends are already connected within its bundle needs no verification.
 
     Args:
         rows: the ``row`` of ``texts`` that each ``point`` stands for.
     """
+    check = partial(_spanning_links, similarity=similarity)
+    return _verify(candidates, rows, texts, check, ["one", "other"])
+
+
+def verified_pairs(
+    candidates: DataFrame, rows: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Like ``verified_links``, but every true candidate once, with its ``shared`` shingles."""
+    check = partial(_all_links, similarity=similarity)
+    return _verify(candidates, rows, texts, check, ["one", "other", "shared"])
+
+
+def _verify(
+    candidates: DataFrame,
+    rows: DataFrame,
+    texts: DataFrame,
+    check: Callable[[Iterator[dict]], Iterator[tuple]],
+    columns: list[str],
+) -> DataFrame:
+    """The integer ``columns`` that ``check`` yields for each bundle of candidates.
+
+    Only the texts of candidates are fetched, and each travels once per bundle of pairs, not once
+    per pair. A bundle is the pairs of one block, or a part of them if the texts are long, so that
+    its texts fit a task.
+    """
     parts = (F.pmod(F.xxhash64(end), F.col("scale")) for end in ("low", "high"))
     bundled = candidates.groupBy("low", "high", "low_label", "high_label").agg(
         F.min(F.xxhash64("block", "scale", *parts)).alias("bundle")
@@ -76,21 +100,21 @@ def verified_links(
     )
     wanted = Lookup(duties.select("row"), ["row"], stored=True)
     if not wanted.max_rows:
-        return duties.selectExpr("label AS one", "label AS other")
+        return duties.select(*(F.col("label").alias(name) for name in columns))
     fetched = wanted.matching(texts, skewed=False).select("row", utf8(F.col("text")).alias("text"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundles = groupby(rows_of(batches), itemgetter("bundle"))
-        links = (link for _, points in bundles for link in _spanning_links(points, similarity))
+        links = (link for _, points in bundles for link in check(points))
         while some := list(islice(links, _LINKS_AT_ONCE)):
-            yield pa.record_batch(list(zip(*some, strict=True)), ["one", "other"])
+            yield pa.record_batch(list(zip(*some, strict=True)), columns)
 
     return (
         duties.join(stage(fetched.distinct()), "row")
         .drop("row")
         .repartition("bundle")
         .sortWithinPartitions("bundle", "point")
-        .mapInArrow(verify, "one bigint, other bigint")
+        .mapInArrow(verify, ", ".join(f"{name} bigint" for name in columns))
     )
 
 
@@ -140,6 +164,18 @@ def _first_partners(
     return first[partnered], partnered
 
 
+def _all_links(points: Iterator[dict], similarity: Similarity) -> Iterator[tuple[int, int, int]]:
+    """The labels and the overlap of each point of a bundle and those ``partners`` that it links."""
+    earlier = {}
+    for point in points:
+        own = similarity.shingles(point["text"])
+        for other_text, other_label in map(earlier.get, point["partners"]):
+            other = similarity.shingles(other_text)
+            if similarity.suffices(shared := len(own & other), len(own), len(other)):
+                yield point["label"], other_label, shared
+        earlier[point["point"]] = point["text"], point["label"]
+
+
 def _spanning_links(points: Iterator[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Verify each point of a bundle against its ``partners``, which came before it."""
     earlier, parents = {}, {}

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crossgrain.llm import jaccard
-from crossgrain.llm.jaccard import drop_near_duplicates, jaccard_classes
+from crossgrain.llm.jaccard import drop_near_duplicates, jaccard_classes, jaccard_join
 from crossgrain.llm.rtree import CountTree
 from crossgrain.llm.shingles import FREQUENCY_SLOTS, Similarity, count_vector, group_count
 from tests.llm.corpus import (
@@ -75,6 +75,28 @@ def test_classes_equal_brute_force_with_tiny_tiles_and_no_broadcast(spark, no_br
     assert Counter(map(tuple, found.collect())) == brute_force(rows)
 
 
+def test_the_join_has_every_link_once_and_counts_those_of_copies(spark):
+    rows = [*enumerate(hard_texts() + hard_texts()[:5]), *odd_rows(), (None, "one two")]
+    sets = [frozenset(shingles(row[1])) for row in rows]
+    ids = {own: {row[0] for row, its in zip(rows, sets, strict=True) if its == own} for own in sets}
+    first = {own: min(named - {None}, default=None) for own, named in ids.items() if own}
+    copies = Counter(sets)
+    links, partners = Counter(), {own: copies[own] - 1 for own in first}
+    for one, other in combinations(first, 2):
+        shared = len(one & other)
+        if 100 * shared >= 80 * (union := len(one) + len(other) - shared):
+            links[*sorted([first[one], first[other]]), shared, shared / union] += 1
+            partners[one] += copies[other]
+            partners[other] += copies[one]
+
+    joined = jaccard_join(with_clashes(documents(spark, rows)), tile_points=16)
+    assert Counter(map(tuple, joined.links.collect())) == links
+    assert Counter(map(tuple, joined.members.collect())) == Counter(
+        (row[0], len(own), first.get(own, row[0]), partners.get(own, 0))
+        for row, own in zip(rows, sets, strict=True)
+    )
+
+
 def test_a_mass_of_near_copies_costs_few_comparisons_and_leaves_one(spark, monkeypatch):
     verified, verify = [], jaccard.verified_links
 
@@ -108,8 +130,9 @@ def test_pages_of_one_template_are_not_paired_with_each_other(spark, monkeypatch
     assert len(rows) < sum(searched) < 5 * len(rows)
 
 
-def test_an_empty_table_has_no_classes(spark):
+def test_an_empty_table_has_no_classes_and_no_links(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+    assert [part.collect() for part in jaccard_join(documents(spark, []))] == [[], []]
 
 
 @pytest.mark.parametrize("points", [1, 2, 9, 300])
