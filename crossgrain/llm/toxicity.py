@@ -4,6 +4,9 @@ It is a sparse logistic model over the words of a text and their beginnings. Tra
 counterfactual logit pairing of Garg et al. (2019): each labelled text that names a group is paired
 with a copy that names another, and the squared difference of their logits is added to the loss.
 Weights are never negative, so padding an insult with harmless text cannot hide it.
+
+A weight is penalised relative to the evidence for its feature. Insults that occur together thus
+each keep a weight, while a rare word that merely stood beside them gets almost none.
 """
 
 import math
@@ -49,7 +52,8 @@ class Training:
     Attributes:
         rows_per_label: the sample has at most this many texts of either label.
         features: how many of the features that go most with toxicity get a weight.
-        sparsity: the L1 penalty, in units of one text's loss.
+        sparsity: the L1 penalty on weight per evidence, in units of one text's loss.
+        shrinkage: the L2 penalty on the same.
         fairness: the penalty on logit differences between a text and its counterfactual.
         identity_terms: the lower-case words that are swapped for each other.
         steps: the number of gradient steps over the sample.
@@ -57,7 +61,8 @@ class Training:
 
     rows_per_label: int = 8000
     features: int = 2048
-    sparsity: float = 0.5
+    sparsity: float = 1.0
+    shrinkage: float = 100.0
     fairness: float = 5.0
     identity_terms: tuple[str, ...] = IDENTITY_TERMS
     steps: int = 400
@@ -120,7 +125,7 @@ def fit_toxicity_model(
     fields = "present array<int>, lost array<int>, gained array<int>"
     encoded = annotate(examples, lambda: lambda texts: map(encode, texts), fields).drop("text")
     table = encoded.toArrow().sort_by([("lot", "ascending"), ("toxic", "ascending")])
-    bias, weights = _fit(table, len(vocabulary), training)
+    bias, weights = _fit(table, np.array(list(vocabulary.values())), training)
     return ToxicityModel(bias, {f: w for f, w in zip(vocabulary, weights, strict=True) if w > 0})
 
 
@@ -153,8 +158,8 @@ def _sample(documents: DataFrame, labels: DataFrame, rows_per_label: int) -> Dat
     return stage(texts.select("toxic", "text", F.xxhash64("text").alias("lot")).distinct())
 
 
-def _telling_features(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The features whose texts are toxic more often than chance explains, by likelihood ratio."""
+def _telling_features(examples: DataFrame, toxic_share: float, limit: int) -> dict[str, float]:
+    """The features whose texts are most clearly toxic, with the log likelihood ratio for that."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,10 +182,10 @@ def _telling_features(examples: DataFrame, toxic_share: float, limit: int) -> li
         examples.mapInArrow(count, "feature string, texts bigint, toxic bigint")
         .groupBy("feature")
         .agg(evidence.alias("evidence"), (rate > toxic_share).alias("incriminates"))
-        .where("incriminates")
+        .where(F.col("incriminates") & (F.col("evidence") > 0))
         .orderBy(F.desc("evidence"), "feature")
     )
-    return [row.feature for row in ranked.limit(limit).collect()]
+    return {row.feature: row.evidence for row in ranked.limit(limit).collect()}
 
 
 class _Indicators:
@@ -198,8 +203,9 @@ class _Indicators:
         return np.bincount(self._columns, by_row[self._rows], self._width)
 
 
-def _fit(examples: pa.Table, width: int, training: Training) -> tuple[float, list[float]]:
-    """Projected gradient descent on the log loss, the L1 penalty and the pairing penalty."""
+def _fit(examples: pa.Table, evidence: np.ndarray, training: Training) -> tuple[float, list[float]]:
+    """Projected gradient descent on the log loss, the weights' penalties and the pairing one."""
+    width = len(evidence)
     present, lost, gained = (_Indicators(examples[n], width) for n in ("present", "lost", "gained"))
     toxic = examples["toxic"].to_numpy()
     counts = np.bincount(toxic)
@@ -210,7 +216,8 @@ def _fit(examples: pa.Table, width: int, training: Training) -> tuple[float, lis
         error = importance * ((1 + np.tanh((present.times(weights) + bias) / 2)) / 2 - toxic)
         pull = 2 * training.fairness * importance * (lost.times(weights) - gained.times(weights))
         pairing = lost.transposed_times(pull) - gained.transposed_times(pull)
-        gradient = present.transposed_times(error) + pairing + training.sparsity
+        penalty = (training.sparsity + training.shrinkage * weights / evidence) / evidence
+        gradient = present.transposed_times(error) + pairing + penalty
         rate = _LEARNING_RATE * (1 - step / training.steps)
         optimiser.step([gradient, error.sum(keepdims=True)], rate)
         np.maximum(weights, 0, out=weights)

@@ -54,6 +54,11 @@ def test_insults_are_found_in_unseen_texts_of_any_length(spark, model):
     assert len(wrong) < 5 and all(row.doc_id > 0 for row in wrong)
 
 
+def test_a_word_seen_in_one_mislabelled_text_is_no_insult(spark):
+    examples = [*biased_examples(), (f"{prose(12, 'mislabelled')} teapot", 1)]
+    assert fit(spark, examples).score(examples[-1][0]) < 0.7
+
+
 def test_odd_rows_are_scored(spark, model):
     rows = score_toxicity(with_clashes(documents(spark, odd_rows())), model).collect()
     assert len(rows) == len(odd_rows()) and all(0 <= row.score <= 1 for row in rows)
