@@ -6,7 +6,9 @@ import pytest
 
 from crossgrain.models.factors import FactorSettings, fit_factors
 from crossgrain.operators.bipartite import NODE_VALUES_SETTING, BipartiteGraph
-from tests.helpers import assert_same_rows, frame
+from crossgrain.operators.lookup import BROADCAST_SETTING
+from crossgrain.queries import learned
+from tests.helpers import assert_same_rows, frame, write_data_folder
 
 # User 0 has rated every movie, and user 99 only one.
 RATINGS = [
@@ -39,3 +41,13 @@ def test_users_are_fitted_where_their_ratings_lie(spark, configure, shuffled_sid
     joined = fit_factors(ratings, settings).to_table().selectExpr("*", "posexplode(taste)")
     assert shuffled_sides == ["user_id"]
     assert_same_rows(in_place.drop("taste").collect(), joined.drop("taste").collect())
+
+
+def test_predicting_keeps_ratings_in_place_beyond_the_limit_for_joins(
+    spark, tmp_path, configure, shuffled_sides
+):
+    configure(BROADCAST_SETTING, "500")
+    predicted = learned.predict_ratings(spark, write_data_folder(tmp_path, ratings=RATINGS))
+    assert shuffled_sides == []
+    later = [row[:3] for row in RATINGS if row[3].year == 2024]
+    assert_same_rows(predicted.dropna().drop("predicted_rating").collect(), later)
