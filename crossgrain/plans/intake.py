@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crossgrain.operators.grouping import fold_groups
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import first_per_group
 from crossgrain.plans.inputs import PAIR
@@ -48,7 +49,7 @@ def file_repeats(file_lines: DataFrame) -> DataFrame:
     """
     arrival = ["modified_at", "file_path"]
     delivered = stage(accepted(parse_file_lines(file_lines), [*RATINGS, *arrival]))
-    firsts = first_per_group(delivered, arrival, list(RATINGS))
+    firsts = fold_groups(delivered, [*RATINGS], lambda rows, by: first_per_group(rows, arrival, by))
     new = firsts.groupBy("file_path").agg(F.count("*").alias("new_lines"))
     repeated = F.col("accepted_lines") - F.coalesce("new_lines", F.lit(0))
     return (
