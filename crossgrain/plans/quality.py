@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crossgrain.operators.grouping import sum_groups
 from crossgrain.operators.lookup import Lookup
 from crossgrain.plans.inputs import PAIR, STARS, catalogue, counted
 
@@ -31,8 +32,7 @@ def quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         rows_where(F.col("review_year") < F.col("release_year")).alias("before_release"),
     )
     surplus = (
-        ratings.groupBy(ratings.columns)
-        .agg(F.count("*").alias("rows"))
+        sum_groups(ratings.withColumn("rows", F.lit(1)), PAIR, ["rows"])
         .groupBy(PAIR)
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("variants"))
         .agg(

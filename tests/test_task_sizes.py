@@ -40,3 +40,8 @@ def test_repeated_lines_are_sought_in_small_tasks(spark, tmp_path, plan_in_small
     lines = QUERIES["load_rating_files"](spark, str(tmp_path)).count()
     plan = plan_in_small_tasks("rating_file_repeats", lines)
     assert fewest_tasks(plan, "user_id") > usual_tasks(spark)
+
+
+def test_copies_are_counted_in_small_tasks(spark, plan_in_small_tasks):
+    plan = plan_in_small_tasks("ratings_quality_report", len(ODD["ratings"]))
+    assert fewest_tasks(plan, "user_id") > usual_tasks(spark)
