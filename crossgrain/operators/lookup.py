@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType
 
+from crossgrain.functions.names import named
 from crossgrain.operators.salting import HotKeys
+from crossgrain.session import cores, shuffle_partitions, tasks_for
 from crossgrain.sources.scratch import checkpoint, measure
 
 BROADCAST_SETTING = "spark.crossgrain.broadcastBytes"
@@ -31,7 +33,8 @@ class Lookup:
 
     * A few ids become a filter, with which a Parquet scan skips row groups and pages.
     * A table within ``spark.crossgrain.broadcastBytes`` is broadcast.
-    * A larger one is shuffled along with the facts, whose hot keys are salted.
+    * A larger one is shuffled along with the facts, whose hot keys are salted. The join takes
+      more tasks than the session has shuffle partitions if the facts are too many for these.
 
     Args:
         table: columns of scalars, strings or arrays of numbers.
@@ -76,8 +79,12 @@ class Lookup:
         if not skewed:
             return facts.join(self.table.hint("merge"), self.on, how)
         hot = HotKeys(facts, self.on)
-        replicated = hot.replicate(self.table).hint("merge")
-        return hot.scatter(facts).join(replicated, hot.join_keys, how).drop(hot.salt)
+        spark, sides = facts.sparkSession, (hot.scatter(facts), hot.replicate(self.table))
+        tasks = tasks_for(spark, hot.total_rows)
+        if tasks > max(cores(spark), shuffle_partitions(spark)):
+            sides = (side.repartition(tasks, *map(named, hot.join_keys)) for side in sides)
+        scattered, replicated = sides
+        return scattered.join(replicated.hint("merge"), hot.join_keys, how).drop(hot.salt)
 
     def matching(self, facts: DataFrame, skewed: bool = True) -> DataFrame:
         """The facts whose key is in the table."""

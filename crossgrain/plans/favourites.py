@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crossgrain.operators.grouping import fold_groups
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import first_per_group, top_k
 from crossgrain.plans.inputs import PAIR, catalogue, counted, with_titles
@@ -83,9 +84,14 @@ def tie_kinds(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def top_movies_per_user(ratings: DataFrame, movies: DataFrame, movie_count: int = 3) -> DataFrame:
     """Each user's best listed movies, a movie counting once at its highest rating."""
-    best = counted(ratings).groupBy(PAIR).agg(F.max("rating").alias("rating"))
     order = [F.desc("rating"), *tie_order()]
-    ranked = top_k(with_titles(best, movies), movie_count, order, ["user_id"])
+
+    def best_few(titled: DataFrame, by: list[str]) -> DataFrame:
+        per_movie = titled.groupBy(*by, "movie_id", "title", "release_year")
+        return top_k(per_movie.agg(F.max("rating").alias("rating")), movie_count, order, by)
+
+    rows = counted(ratings).select(*PAIR, "rating")
+    ranked = fold_groups(with_titles(rows, movies), ["user_id"], best_few, sized_like=rows)
     return ranked.select("user_id", "position", "movie_id", "title", "release_year", "rating")
 
 

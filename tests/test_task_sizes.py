@@ -5,6 +5,7 @@ import re
 import pytest
 
 from crossgrain import session
+from crossgrain.operators.lookup import Lookup
 from crossgrain.queries import QUERIES
 from tests.helpers import assert_matches_sql, plan_of, sql_of, write_data_folder
 from tests.odd_data import odd_tables
@@ -45,3 +46,17 @@ def test_repeated_lines_are_sought_in_small_tasks(spark, tmp_path, plan_in_small
 def test_copies_are_counted_in_small_tasks(spark, plan_in_small_tasks):
     plan = plan_in_small_tasks("ratings_quality_report", len(ODD["ratings"]))
     assert fewest_tasks(plan, "user_id") > usual_tasks(spark)
+
+
+def test_each_users_movies_are_ranked_in_small_tasks(spark, plan_in_small_tasks):
+    plan = plan_in_small_tasks("top_movies_per_user", len(ODD["ratings"]))
+    assert fewest_tasks(plan, "user_id") > usual_tasks(spark)
+
+
+def test_a_shuffled_lookup_runs_in_small_tasks(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    tasks = 2 * usual_tasks(spark)
+    facts = spark.range(50 * tasks).selectExpr("id % 10 AS key", "id")
+    joined = Lookup(spark.range(5).toDF("key"), ["key"], stored=True).attach(facts)
+    assert fewest_tasks(plan_of(joined), "key") == tasks
+    assert joined.count() == 25 * tasks
