@@ -7,12 +7,14 @@ windows here hold at most one row per calendar month, however popular a movie is
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crossgrain.operators.grouping import sum_groups
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import top_k
-from crossgrain.plans.inputs import catalogue, dated
+from crossgrain.plans.inputs import PAIR, catalogue, dated
 from crossgrain.plans.movies import ranking_order
+from crossgrain.session import tasks_for
 from crossgrain.settings import DEFAULTS
-from crossgrain.sources.scratch import stage
+from crossgrain.sources.scratch import measure, stage
 
 # The variance that rounding to whole stars causes, even among raters who all agree.
 _ROUNDING_VARIANCE = 1 / 12
@@ -33,8 +35,11 @@ def top_movies_by_month(
     )
     history = Window.partitionBy("movie_id").orderBy("step")
     last_step = calendar.table.agg(F.max("step")).scalar()
+    # A movie may come to stand in every month.
+    rated = measure(changes, movies=F.approx_count_distinct("movie_id")).movies
     standings = (
         calendar.attach(changes)
+        .repartition(tasks_for(ratings.sparkSession, rated * calendar.max_rows), "movie_id")
         .select(
             "movie_id",
             F.sum("new_raters").over(history).alias("raters"),
@@ -103,16 +108,10 @@ def _by_month(ratings: DataFrame) -> DataFrame:
 
 def _monthly_changes(ratings: DataFrame) -> DataFrame:
     """What each month adds to each movie: ``rows``, ``stars`` and first-time ``new_raters``."""
-    keys = ["movie_id", "month_start"]
-    monthly = _by_month(ratings)
-    volume = monthly.select(*keys, F.lit(1).alias("rows"), F.col("rating").alias("stars"))
-    debuts = (
-        monthly.groupBy("movie_id", "user_id")
-        .agg(F.min("month_start").alias("month_start"))
-        .select(*keys, F.lit(1).alias("new_raters"))
-    )
-    return (
-        volume.unionByName(debuts, allowMissingColumns=True)
-        .groupBy(keys)
-        .agg(*(F.sum(name).alias(name) for name in ("rows", "stars", "new_raters")))
+    keys, volume = ["movie_id", "month_start"], ["rows", "stars"]
+    monthly = _by_month(ratings).select(
+        *keys, "user_id", F.lit(1).alias("rows"), F.col("rating").alias("stars")
     )
+    is_debut = F.row_number().over(Window.partitionBy(PAIR).orderBy("month_start")) == 1
+    per_rater = sum_groups(monthly, PAIR, volume).withColumn("new_raters", is_debut.cast("int"))
+    return sum_groups(per_rater.drop("user_id"), keys, [*volume, "new_raters"], sized_like=monthly)

@@ -6,6 +6,7 @@ import pytest
 
 from crossgrain import session
 from crossgrain.operators.lookup import Lookup
+from crossgrain.plans import trends
 from crossgrain.queries import QUERIES
 from tests.helpers import assert_matches_sql, plan_of, sql_of, write_data_folder
 from tests.odd_data import odd_tables
@@ -60,3 +61,11 @@ def test_a_shuffled_lookup_runs_in_small_tasks(spark, monkeypatch, no_broadcast)
     joined = Lookup(spark.range(5).toDF("key"), ["key"], stored=True).attach(facts)
     assert fewest_tasks(plan_of(joined), "key") == tasks
     assert joined.count() == 25 * tasks
+
+
+def test_debuts_and_standings_are_found_in_small_tasks(spark, monkeypatch, plan_in_small_tasks):
+    staged, stage = [], trends.stage
+    monkeypatch.setattr(trends, "stage", lambda rows: staged.append(plan_of(rows)) or stage(rows))
+    plan = plan_in_small_tasks("top_movies_by_month", len(ODD["ratings"]))
+    assert min(fewest_tasks(staged[0], key) for key in ("user_id", "movie_id")) > usual_tasks(spark)
+    assert re.search(r"hashpartitioning\(movie_id#.*REPARTITION_BY_NUM", plan)
