@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossgrain.operators.grouping import fold_groups
+from crossgrain.operators.grouping import fold_groups, sum_groups
 from crossgrain.operators.lookup import Lookup
 from crossgrain.operators.ranking import first_per_group, top_k
 from crossgrain.plans.inputs import PAIR, catalogue, counted, with_titles
@@ -60,11 +60,9 @@ def favourite_candidates(
 def tie_kinds(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Whether each user's favourite is ``unique``, decided ``by_year`` or ``by_title``."""
     years = Lookup(catalogue(movies).drop("title"), ["movie_id"], stored=True)
-    per_year = (
-        years.attach(counted(ratings).select(*PAIR, "rating"), "left")
-        .groupBy("user_id", "rating", "release_year")
-        .agg(F.count("*").alias("copies"))
-    )
+    rows = counted(ratings).select(*PAIR, "rating", F.lit(1).alias("copies"))
+    with_years = years.attach(rows, "left").drop("movie_id")
+    per_year = sum_groups(with_years, ["user_id"], ["copies"], sized_like=rows)
     kind = (
         F.when(F.col("candidates") == 1, "unique")
         .when(F.col("latest_year_candidates") == 1, "by_year")

@@ -69,3 +69,8 @@ def test_debuts_and_standings_are_found_in_small_tasks(spark, monkeypatch, plan_
     plan = plan_in_small_tasks("top_movies_by_month", len(ODD["ratings"]))
     assert min(fewest_tasks(staged[0], key) for key in ("user_id", "movie_id")) > usual_tasks(spark)
     assert re.search(r"hashpartitioning\(movie_id#.*REPARTITION_BY_NUM", plan)
+
+
+def test_ties_are_counted_in_small_tasks(spark, plan_in_small_tasks):
+    plan = plan_in_small_tasks("favourite_tie_kinds", len(ODD["ratings"]))
+    assert fewest_tasks(plan, "user_id") > usual_tasks(spark)
