@@ -5,30 +5,35 @@ A movie's links into a group follow from how many movies each of its fans has th
 costs two sums over the likes, however many movies one user likes.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossgrain.operators.bipartite import BipartiteGraph
+from crossgrain.operators.bipartite import GroupedGraph, Summary
 from crossgrain.operators.lookup import Lookup
 from crossgrain.plans.inputs import likes
+from crossgrain.session import tasks_for
 from crossgrain.sources.scratch import checkpoint, stage
 
 # If all movies moved at once, neighbours would trade places for ever.
 _MOVING_PERCENT = 70
+# A link of weight 1 counts as this many whole units.
+_UNITS = 10_000_000
 
 
 def audience_groups(ratings: DataFrame, groups: int = 8, sweeps: int = 8) -> DataFrame:
     """``fans`` and ``group_id``, the lowest movie id in its group, for each movie with a fan.
 
     Linked movies start in one of ``groups`` groups by hash. A movie whose fans like nothing else
-    stays alone. Links are summed as exact decimals, so reruns agree on any cluster.
+    stays alone. Links are summed as whole numbers, so reruns agree on any cluster.
     """
     if groups < 1 or sweeps < 1:
         raise ValueError("there must be at least one group and one sweep")
     edges = stage(likes(ratings))
     start = F.pmod(F.xxhash64("movie_id"), F.lit(groups)).cast("int")
-    movies = edges.select("movie_id").distinct().withColumn("group", start)
-    with BipartiteGraph(edges, major="user_id", minor="movie_id") as graph:
+    by_fan = edges.repartition(tasks_for(ratings.sparkSession, edges.count()), "user_id")
+    with GroupedGraph(by_fan, major="user_id", minor="movie_id") as graph:
+        movies = checkpoint(graph.edges.select("movie_id").distinct().withColumn("group", start))
         for sweep in range(sweeps):
             linked = checkpoint(_links_to_groups(graph, movies.select("movie_id", "group"), groups))
             moves = F.pmod(F.xxhash64("movie_id", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
@@ -40,24 +45,42 @@ def audience_groups(ratings: DataFrame, groups: int = 8, sweeps: int = 8) -> Dat
     return named.select("movie_id", "fans", F.coalesce("first", "movie_id").alias("group_id"))
 
 
-def _links_to_groups(graph: BipartiteGraph, movies: DataFrame, groups: int) -> DataFrame:
-    """Per movie: its ``group``, ``fans``, ``links`` into each group and their sum, ``degree``."""
-    group, numbers = F.col("group"), range(groups)
-    by_group = (F.count_if(group == n).alias(f"in_{n}") for n in numbers)
-    tastes = graph.from_minor(movies).groupBy("user_id").agg(F.count("*").alias("likes"), *by_group)
+def _fan_shares(groups: int) -> Summary:
+    """The units that a fan gives to one link, ``each``, and to all their movies ``in_`` a group.
+
+    Halves are rounded up. A fan of one movie gives nothing.
+    """
+    numbers = range(groups)
+
+    def of_rows(edges: DataFrame) -> DataFrame:
+        counts = {"each": "1L"} | {f"in_{n}": f"count_if(`group` = {n})" for n in numbers}
+        others = "nullif(count(*) - 1, 0)"
+        shares = (
+            F.expr(f"coalesce(({count} * {_UNITS} + {others} div 2) div {others}, 0)").alias(name)
+            for name, count in counts.items()
+        )
+        return edges.groupBy("user_id").agg((F.count("*") > 1).alias("is_link"), *shares)
 
-    def weight(count: Column) -> Column:
-        share = F.try_divide(count, F.col("likes") - 1).cast("decimal(8, 7)")
-        return F.coalesce(F.sum(share).cast("double"), F.lit(0.0))
+    def of_runs(edges: dict[str, np.ndarray], starts: np.ndarray) -> list[np.ndarray]:
+        counts = [np.add.reduceat(edges["group"] == n, starts, dtype=np.int64) for n in numbers]
+        others = sum(counts) - 1
+        units, divisor = (others > 0) * _UNITS, np.maximum(others, 1)
+        return [others > 0, *((count * units + others // 2) // divisor for count in (1, *counts))]
 
+    return Summary(of_rows, of_runs)
+
+
+def _links_to_groups(graph: GroupedGraph, movies: DataFrame, groups: int) -> DataFrame:
+    """Per movie: its ``group``, ``fans``, ``links`` into each group and their sum, ``degree``."""
+    group = F.col("group")
     totals = (
-        graph.from_major(tastes)
+        graph.round_trip(movies, _fan_shares(groups))
         .groupBy("movie_id")
         .agg(
             F.count("*").alias("fans"),
-            F.count_if(F.col("likes") > 1).alias("degree"),
-            weight(F.lit(1)).alias("to_itself"),
-            F.array(*(weight(F.col(f"in_{n}")) for n in numbers)).alias("links"),
+            F.count_if("is_link").alias("degree"),
+            (F.sum("each") / _UNITS).alias("to_itself"),
+            F.array(*(F.sum(f"in_{n}") / _UNITS for n in range(groups))).alias("links"),
         )
     )
 

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from crossgrain.models.audiences import audience_groups
 from crossgrain.models.factors import FactorSettings, fit_factors
 from crossgrain.operators.bipartite import NODE_VALUES_SETTING, BipartiteGraph
 from crossgrain.operators.lookup import BROADCAST_SETTING
@@ -51,3 +52,12 @@ def test_predicting_keeps_ratings_in_place_beyond_the_limit_for_joins(
     assert shuffled_sides == []
     later = [row[:3] for row in RATINGS if row[3].year == 2024]
     assert_same_rows(predicted.dropna().drop("predicted_rating").collect(), later)
+
+
+def test_fans_are_weighed_where_their_likes_lie(spark, configure, shuffled_sides):
+    ratings = frame(spark, "ratings", RATINGS)
+    in_place = audience_groups(ratings, 3, sweeps=2).collect()
+    assert shuffled_sides == []
+    configure(NODE_VALUES_SETTING, "0")
+    assert_same_rows(in_place, audience_groups(ratings, 3, sweeps=2).collect())
+    assert shuffled_sides == ["user_id"] * 2
