@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossgrain.operators.bipartite import GroupedGraph, Summary
+from crossgrain.operators.bipartite import Arrays, GroupedGraph, Summary
 from crossgrain.operators.lookup import Lookup
 from crossgrain.plans.inputs import likes
 from crossgrain.session import tasks_for
@@ -59,29 +59,32 @@ def _fan_shares(groups: int) -> Summary:
             F.expr(f"coalesce(({count} * {_UNITS} + {others} div 2) div {others}, 0)").alias(name)
             for name, count in counts.items()
         )
-        return edges.groupBy("user_id").agg((F.count("*") > 1).alias("is_link"), *shares)
+        is_link = (F.count("*") > 1).cast("bigint")
+        return edges.groupBy("user_id").agg(is_link.alias("is_link"), *shares)
 
     def of_runs(edges: dict[str, np.ndarray], starts: np.ndarray) -> list[np.ndarray]:
         counts = [np.add.reduceat(edges["group"] == n, starts, dtype=np.int64) for n in numbers]
         others = sum(counts) - 1
-        units, divisor = (others > 0) * _UNITS, np.maximum(others, 1)
-        return [others > 0, *((count * units + others // 2) // divisor for count in (1, *counts))]
+        is_link = (others > 0).astype(np.int64)
+        units, divisor = is_link * _UNITS, np.maximum(others, 1)
+        return [is_link, *((count * units + others // 2) // divisor for count in (1, *counts))]
 
     return Summary(of_rows, of_runs)
 
 
 def _links_to_groups(graph: GroupedGraph, movies: DataFrame, groups: int) -> DataFrame:
     """Per movie: its ``group``, ``fans``, ``links`` into each group and their sum, ``degree``."""
-    group = F.col("group")
-    totals = (
-        graph.round_trip(movies, _fan_shares(groups))
-        .groupBy("movie_id")
-        .agg(
-            F.count("*").alias("fans"),
-            F.count_if("is_link").alias("degree"),
-            (F.sum("each") / _UNITS).alias("to_itself"),
-            F.array(*(F.sum(f"in_{n}") / _UNITS for n in range(groups))).alias("links"),
-        )
+    group, shares = F.col("group"), [f"in_{n}" for n in range(groups)]
+
+    def terms(edges: DataFrame | Arrays) -> list[tuple]:
+        return [("fans", 1), *((name, edges[name]) for name in ("is_link", "each", *shares))]
+
+    totals = graph.round_trip(movies, _fan_shares(groups), terms).select(
+        "movie_id",
+        "fans",
+        F.col("is_link").alias("degree"),
+        (F.col("each") / _UNITS).alias("to_itself"),
+        F.array(*(F.col(share) / _UNITS for share in shares)).alias("links"),
     )
 
     def to_others(link: Column, number: Column) -> Column:

@@ -1,15 +1,18 @@
 """Iterations shuffle nothing per user, and give what the joins for the largest catalogues give."""
 
+import re
 from datetime import date
+from functools import partial
 
 import pytest
 
 from crossgrain.models.audiences import audience_groups
 from crossgrain.models.factors import FactorSettings, fit_factors
-from crossgrain.operators.bipartite import NODE_VALUES_SETTING, BipartiteGraph
+from crossgrain.operators.bipartite import NODE_VALUES_SETTING, BipartiteGraph, GroupedGraph
 from crossgrain.operators.lookup import BROADCAST_SETTING
 from crossgrain.queries import learned
-from tests.helpers import assert_same_rows, frame, write_data_folder
+from crossgrain.session import cores
+from tests.helpers import assert_same_rows, frame, plan_of, write_data_folder
 
 # User 0 has rated every movie, and user 99 only one.
 RATINGS = [
@@ -61,3 +64,37 @@ def test_fans_are_weighed_where_their_likes_lie(spark, configure, shuffled_sides
     configure(NODE_VALUES_SETTING, "0")
     assert_same_rows(in_place, audience_groups(ratings, 3, sweeps=2).collect())
     assert shuffled_sides == ["user_id"] * 2
+
+
+@pytest.mark.parametrize(
+    "iterate",
+    [
+        partial(fit_factors, settings=FactorSettings(rank=1, iterations=1)),
+        partial(audience_groups, groups=2, sweeps=1),
+    ],
+    ids=["tastes", "audiences"],
+)
+def test_a_task_sends_each_movie_once_and_has_no_aggregate_to_spill(spark, monkeypatch, iterate):
+    users, movies = 10 * cores(spark), 3
+    ratings = spark.range(users * movies).selectExpr(
+        f"id div {movies} AS user_id", f"id % {movies} AS movie_id", "5 AS rating"
+    )
+    mapped, map_in_arrow = [], type(ratings).mapInArrow
+
+    def recording(edges, *arguments):
+        mapped.append(map_in_arrow(edges, *arguments))
+        return mapped[-1]
+
+    plans, round_trip = [], GroupedGraph.round_trip
+
+    def planning(graph, *arguments):
+        totals = round_trip(graph, *arguments)
+        plans.append(plan_of(totals))
+        return totals
+
+    monkeypatch.setattr(type(ratings), "mapInArrow", recording)
+    monkeypatch.setattr(GroupedGraph, "round_trip", planning)
+    iterate(ratings)
+    sent = mapped[0].selectExpr("spark_partition_id()", "movie_id").collect()
+    assert len(sent) == len(set(sent)) >= movies
+    assert re.search(r"Exchange hashpartitioning\(movie_id#.*\n.*MapInArrow", plans[0])

@@ -5,10 +5,13 @@ import re
 import pytest
 
 from crossgrain import session
+from crossgrain.models import prediction
+from crossgrain.models.factors import FactorModel
+from crossgrain.operators import lookup
 from crossgrain.operators.lookup import Lookup
 from crossgrain.plans import trends
 from crossgrain.queries import QUERIES
-from tests.helpers import assert_matches_sql, plan_of, sql_of, write_data_folder
+from tests.helpers import assert_matches_sql, plan_of, rows_of, sql_of, write_data_folder
 from tests.odd_data import odd_tables
 
 ODD = odd_tables(seed=3)
@@ -74,3 +77,37 @@ def test_debuts_and_standings_are_found_in_small_tasks(spark, monkeypatch, plan_
 def test_ties_are_counted_in_small_tasks(spark, plan_in_small_tasks):
     plan = plan_in_small_tasks("favourite_tie_kinds", len(ODD["ratings"]))
     assert fewest_tasks(plan, "user_id") > usual_tasks(spark)
+
+
+@pytest.fixture
+def model(spark):
+    """Predicts 3.75 for the first thousand users and movies."""
+    users, movies = (
+        spark.range(1000).selectExpr(f"id AS {node}", "0.25D AS bias", "array(0.5D) AS taste")
+        for node in ("user_id", "movie_id")
+    )
+    return FactorModel(3.0, users, movies)
+
+
+def test_held_out_ratings_are_averaged_in_small_tasks(spark, monkeypatch, model):
+    monkeypatch.setattr(session, "TASK_ROWS", max(1, 200 // (2 * usual_tasks(spark))))
+    plans, stage = [], prediction.stage
+    monkeypatch.setattr(prediction, "stage", lambda it: plans.append(plan_of(it)) or stage(it))
+    held_out = spark.range(200).selectExpr(
+        "id div 2 AS user_id", "id div 20 AS movie_id", "int(id % 2 + 1) AS rating"
+    )
+    predicted = rows_of(prediction.predict_held_out(model, held_out))
+    assert predicted == [(user, user // 10, 1.5, 3.75) for user in range(100)]
+    assert fewest_tasks(plans[0], "user_id") > usual_tasks(spark)
+
+
+def test_predicting_finds_hot_movies_without_joining_the_users_twice(
+    spark, monkeypatch, no_broadcast, model
+):
+    plans, hot_keys = [], lookup.HotKeys
+    monkeypatch.setattr(
+        lookup, "HotKeys", lambda facts, on: plans.append(plan_of(facts)) or hot_keys(facts, on)
+    )
+    pairs = spark.range(100).selectExpr("id AS user_id", "7L AS movie_id")
+    assert rows_of(model.predict(pairs)) == [(user, 7, 3.75) for user in range(100)]
+    assert ["Join" in plan for plan in plans] == [False, False]
