document_shards (op7): stop recomputing each text's metadata

Symptom: Sharding 0.51 GB of documents took 103 JVM CPU seconds, 61 of them in the stage that only places the rows.
Evidence: That stage scanned the texts a second time, and the join on the nullable shard added a null check that worked out every text's lengths and hashes yet again.
Fix: Make the shard column non-nullable, and let callers who don't need the text (keep_text=False) place rows from the metadata that is already staged.
Effect: at 0.6 GB of input CPU 319 -> 204 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 0.80 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1193 -> 511 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 13.75 -> 7.86 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 214 -> 171 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.34 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 35 -> 36 MB.

@@ -85,7 +85,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = _texts(spark, data_dir)
     checked = documents.withColumn("text_crc32", F.crc32(utf8(F.col("text"))))
-    return assign_shards(checked, shards=SHARDS).select(
+    return assign_shards(checked, shards=SHARDS, keep_text=False).select(
         "doc_id",
         "size",
         "text_crc32",

@@ -45,6 +45,7 @@ def assign_shards(
     shards: int | None = None,
     target_bytes: int | None = None,
     dimensions: Sequence[Column | str] | None = None,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot``, the row's place in its shard, both counted from 0.
 
@@ -58,6 +59,7 @@ def assign_shards(
     Args:
         dimensions: the metadata, by default ``text_metadata``. Numbers are scaled to their range,
             with null and non-finite ones lowest. Other values are hashed, so equal ones gather.
+        keep_text: if false, the result lacks ``text``, and the texts are read once, not twice.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("give either shards or target_bytes, as a positive number")
@@ -70,11 +72,12 @@ def assign_shards(
         F.xxhash64(text_hash, "doc_id").alias("lot"),
     )
     own = unused_name(documents, "point")
-    points = stage(documents.select(point.alias(own)))
+    measured = documents.withColumn(own, point)
+    points = stage(measured.select(own) if keep_text else measured.drop("text"))
     tree = _Tree(points, F.col(own), len(dimensions))
     tree.grow(shards or max(1, math.ceil(tree.total_bytes / target_bytes)))
 
-    placed = documents.withColumn(own, point)
+    placed = measured if keep_text else points
     placed = placed.withColumns({"size": F.col(own)["size"], "shard": tree.leaf()})
     summary = points.withColumn("shard", tree.leaf())
     lot, ties = F.col(own)["lot"], F.col("doc_id")
@@ -162,7 +165,10 @@ class _Tree:
         )
 
     def leaf(self) -> Column:
-        """The node that a point reaches."""
+        """The node that a point reaches, as a column that is known never to be null.
+
+        Otherwise a join on it adds a null check, which works out the whole point once more.
+        """
 
         def descend(keys: Column) -> Column:
             def step(node: Column, splits: Column) -> Column:
@@ -172,7 +178,7 @@ class _Tree:
 
             return F.aggregate(F.array(*self._levels), F.lit(0), step)
 
-        return bind(self._keys, descend) if self._levels else F.lit(0)
+        return F.coalesce(bind(self._keys, descend), F.lit(0)) if self._levels else F.lit(0)
 
     def grow(self, shards: int) -> None:
         """Split until there are ``shards`` leaves."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossgrain.llm.sharding import assign_shards
-from tests.helpers import plan_of
+from tests.helpers import plan_of, rows_of
 from tests.llm.corpus import assert_clashes_kept, documents, odd_rows, prose, with_clashes
 
 HOT = prose(30, "hot")
@@ -69,6 +69,22 @@ def test_odd_rows_are_all_placed(spark):
     assert_clashes_kept(rows, replaced=["size"])
 
 
+def test_placing_works_out_a_texts_metadata_at_most_once(spark, tmp_path):
+    documents(spark, ROWS[:20]).write.parquet(str(tmp_path / "texts"))
+    stored = spark.read.parquet(str(tmp_path / "texts"))
+    assert plan_of(assign_shards(stored, shards=2)).count("replace(text") == 1
+    assert "text#" not in plan_of(assign_shards(stored, shards=2, keep_text=False))
+
+
+def test_odd_rows_get_the_same_places_without_their_texts(spark):
+    frame = documents(spark, odd_rows())
+    expected = assign_shards(frame, shards=2).drop("text")
+    bare = assign_shards(frame, shards=2, keep_text=False)
+    assert bare.dtypes == expected.dtypes
+    assert rows_of(bare) == rows_of(expected)
+    assert assign_shards(documents(spark, []), shards=2, keep_text=False).collect() == []
+
+
 def test_an_empty_table_and_unclear_requests(spark):
     empty = documents(spark, [])
     assert assign_shards(empty, shards=4).collect() == []
